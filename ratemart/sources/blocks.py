@@ -1,0 +1,106 @@
+"""Decoding many files in parallel into blocks of text cells.
+
+Exports differ in format, column order and column types from one file to the next, and some are damaged,
+so no single Spark scan can read them. Tasks only turn bytes into text cells here; checking headers,
+binding columns and typing values are ordinary Spark expressions over the result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from datetime import datetime
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from ratemart.feeds import BIZ_DATE
+from ratemart.sources.formats import Grid, UnreadableFile, as_text, decode
+from ratemart.sources.manifest import spread_files
+from ratemart.sources.storage import open_folder, ship_package
+
+HeaderRule = Callable[[str], str]
+
+BLOCK_ROWS = 1_000
+
+_BATCH_ROWS = 10_000
+_BLOCK = pa.schema(
+    {
+        "file_path": pa.string(),
+        "feed": pa.string(),
+        "error": pa.string(),
+        "block_no": pa.int32(),
+        "header": pa.list_(pa.string()),
+        "names": pa.list_(pa.string()),
+        "row_numbers": pa.list_(pa.int32()),
+        "rows": pa.list_(pa.list_(pa.string())),
+    }
+)
+
+
+def read_blocks(files: DataFrame, header_rule: HeaderRule = str.strip, *, with_rows: bool = True) -> DataFrame:
+    """Decode the output of `table_files`. Every file gives a block 0, and more blocks if it is long.
+
+    A block has the file's `header` as stored, the `names` that `header_rule` makes of it, and up to
+    `BLOCK_ROWS` `rows` of text with their `row_numbers`. An unreadable file has only an `error`.
+    Storage faults are not taken for bad files: they fail the task, and Spark tries it again.
+    """
+
+    def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, row_count = [], 0
+        for file in each_file(batches):
+            for block in _blocks(file, header_rule, with_rows):
+                pending.append(block)
+                row_count += len(block.get("rows", ())) + 1
+                if row_count >= _BATCH_ROWS:
+                    yield pa.RecordBatch.from_pylist(pending, _BLOCK)
+                    pending, row_count = [], 0
+        if pending:
+            yield pa.RecordBatch.from_pylist(pending, _BLOCK)
+
+    ship_package(files.sparkSession)
+    return spread_files(files).mapInArrow(decode_files, from_arrow_schema(_BLOCK))
+
+
+def each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Inside a task: the rows of a table of files."""
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
+def read_grid(file: dict) -> Grid:
+    """Inside a task: fetch and decode one file."""
+    content = file["content"] if "content" in file else open_folder(file["folder"]).read(file["file_path"])
+    return decode(content, file["file_format"])
+
+
+def _blocks(file: dict, header_rule: HeaderRule, with_rows: bool) -> Iterator[dict]:
+    identity = {"file_path": file["file_path"], "feed": file["feed"]}
+    try:
+        grid = read_grid(file)
+    except UnreadableFile as error:
+        yield {**identity, "block_no": 0, "error": str(error)}
+        return
+
+    names = list(map(header_rule, grid.header))
+    row_count = len(grid.rows) if with_rows else 0
+    for block_no, start in enumerate(range(0, max(row_count, 1), BLOCK_ROWS)):
+        part = slice(start, min(start + BLOCK_ROWS, row_count))
+        yield {
+            **identity,
+            "block_no": block_no,
+            "header": grid.header,
+            "names": names,
+            "row_numbers": list(grid.row_numbers[part]),
+            "rows": grid.rows[part] if file["file_format"] == "csv" else _text_rows(grid.header, grid.rows[part]),
+        }
+
+
+def _text_rows(header: list[str], rows: list) -> list[list]:
+    renderers = [_as_date_text if heading.strip() == BIZ_DATE.header else as_text for heading in header]
+    return [[render(cell) for render, cell in zip(renderers, row)] for row in rows]
+
+
+def _as_date_text(cell: object) -> str | None:
+    """A business date that is stored as a time still means just its day."""
+    return as_text(cell.date() if isinstance(cell, datetime) else cell)
