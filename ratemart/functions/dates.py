@@ -29,7 +29,7 @@ def month_start(day: Column | str) -> Column:
 
 def as_instant(wall_clock: Column) -> Column:
     """Read a wall-clock time as UTC whatever the session's zone, since watermarks need instants."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_WALL_CLOCK_EPOCH), wall_clock))
+    return F.timestamp_seconds((wall_clock - F.expr(_WALL_CLOCK_EPOCH)).cast("decimal(18,6)"))
 
 
 def as_wall_clock(instant: Column) -> Column:

@@ -34,7 +34,7 @@ def cluster_routes(damage_detail: DataFrame, clusters: int = 4, starts: int = 3,
     K-means can settle on a poor solution, so it is started several times and the tightest result is kept.
     """
     profiles = materialize(route_profiles(damage_detail))
-    if profiles.isEmpty():
+    if profiles.select(*SHARES).distinct().count() < 2:
         return profiles.withColumn("cluster_no", F.lit(0))
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(profiles)
     k_means = KMeans(k=clusters, predictionCol="cluster_no", maxIter=50)

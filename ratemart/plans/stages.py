@@ -63,7 +63,7 @@ def refresh_summaries(warehouse: Warehouse) -> DataFrame:
     """Rebuild both daily summaries from one scan of the damage detail. Returns their control totals."""
     with cached(summaries.route_daily(warehouse.read(DAMAGE_DETAIL))) as routes:
         publish_by_date(warehouse, {ROUTE_DAILY: routes, CENTER_DAILY: summaries.center_daily(routes)})
-    return table_totals(warehouse, (ROUTE_DAILY, CENTER_DAILY), "damaged", "loose")
+    return table_totals(warehouse, (ROUTE_DAILY, CENTER_DAILY), "damaged", "loose").fillna(0)
 
 
 def refresh_marts(warehouse: Warehouse) -> None:

@@ -176,7 +176,7 @@ def _row_xml(row_no: int, values: Sequence) -> bytes:
     cells = [
         f'<c r="{_column_letters(column)}{row_no}"{_cell_xml(value)}</c>'
         for column, value in enumerate(values)
-        if value is not None and value != ""
+        if value not in (None, "") and not (isinstance(value, float) and math.isnan(value))
     ]
     return f'<row r="{row_no}">{"".join(cells)}</row>'.encode()
 

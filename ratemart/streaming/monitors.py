@@ -34,8 +34,8 @@ _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.lo
 
 def is_timely() -> Column:
     """Whether a report was loaded 0 to 72 hours after it was made; false if its time is unknown."""
-    delay = F.timestamp_diff("MICROSECOND", "reported_at", "loaded_at")
-    return F.coalesce(delay.between(0, TIMELY_HOURS * 3_600_000_000), F.lit(False))
+    deadline = F.col("reported_at") + F.expr(f"INTERVAL {TIMELY_HOURS} HOURS")
+    return F.coalesce(F.col("loaded_at").between(F.col("reported_at"), deadline), F.lit(False))
 
 
 def stream_center_windows(
