@@ -8,26 +8,33 @@ from pyspark.sql import functions as F
 from ratemart.functions.text import route_key
 from ratemart.operators.cleaning import clean_damage, filter_date_range, in_known_provinces
 from ratemart.operators.joins import join_as_of, join_null_safe
+from ratemart.session import materialize
+
+_LEG_SEPARATOR = " > "
 
 
 def repeat_damage_trails(raw_damage: DataFrame) -> DataFrame:
     """The parcels reported damaged on two or more legs, with their routes in order.
 
-    Repeated reports of a leg are merged first, so a list holds only what the trail itself has to show.
+    Each day's part of a trail is put together first. A waybill with a large share of all reports is thus
+    spread over its dates, and its last step only joins one piece of text per date.
     """
-    legs = F.col("in_order")
+    routes, days = F.sort_array(F.collect_set("route")), F.col("days")
+    day = F.struct("biz_date", routes[0].alias("first_route"), F.array_join(routes, _LEG_SEPARATOR).alias("trail"))
     return (
         clean_damage(raw_damage.where(F.col("waybill_no").isNotNull()), keep=["waybill_no"])
+        .groupBy("waybill_no", "biz_date")
+        .agg(F.size(routes).alias("legs"), day.alias("day"))
         .groupBy("waybill_no")
-        .agg(F.sort_array(F.collect_set(F.struct("biz_date", "route"))).alias("in_order"))
-        .where(F.size(legs) > 1)
+        .agg(F.sum("legs").alias("legs"), F.sort_array(F.collect_list("day")).alias("days"))
+        .where(F.col("legs") > 1)
         .select(
             "waybill_no",
-            F.size(legs).cast("bigint").alias("legs"),
-            legs[0]["biz_date"].alias("first_date"),
-            F.element_at(legs, -1)["biz_date"].alias("last_date"),
-            legs[0]["route"].alias("first_route"),
-            F.array_join(legs["route"], " > ").alias("trail"),
+            "legs",
+            days[0]["biz_date"].alias("first_date"),
+            F.element_at(days, -1)["biz_date"].alias("last_date"),
+            days[0]["first_route"].alias("first_route"),
+            F.array_join(days["trail"], _LEG_SEPARATOR).alias("trail"),
         )
     )
 
@@ -43,7 +50,9 @@ def complaints_by_route(raw_complaints: DataFrame, raw_damage: DataFrame) -> Dat
     reports = raw_damage.select(
         "waybill_no", F.col("reported_at").alias("at"), route_key("center", "reporting_center").alias("route")
     )
-    complained_about = reports.join(raw_complaints.select("waybill_no").distinct(), "waybill_no", "left_semi")
+    # Adaptive execution can split a hot waybill in this join only if the other side isn't a pending aggregation.
+    waybills = materialize(raw_complaints.select("waybill_no").distinct())
+    complained_about = reports.join(waybills, "waybill_no", "left_semi")
     return (
         join_as_of(tickets, complained_about, key="waybill_no", time="at", value="route")
         .groupBy("route")

@@ -94,15 +94,16 @@ def _fit_roles(links: DataFrame, base_rate: float, sweeps: int) -> tuple[DataFra
     def refit(rows: DataFrame, end: str, factor: str, other_factor: str) -> DataFrame:
         expected = F.sum(base_rate * F.col("unloaded") * F.col(other_factor))
         observed = F.sum("damaged")
-        return rows.groupBy(end).agg(observed.alias("damaged"), ((1 + observed) / (1 + expected)).alias(factor))
+        ratio = (1 + observed) / (1 + expected)
+        return materialize(rows.groupBy(end).agg(observed.alias("damaged"), ratio.alias(factor)))
 
     with_receivers = links.withColumn("receiver_factor", F.lit(1.0))
     for _ in range(sweeps):
         senders = refit(with_receivers, "center", "sender_factor", "receiver_factor")
         with_senders = links.join(senders.drop("damaged"), "center")
-        receivers = materialize(refit(with_senders, "dest_center", "receiver_factor", "sender_factor"))
+        receivers = refit(with_senders, "dest_center", "receiver_factor", "sender_factor")
         with_receivers = links.join(receivers.drop("damaged"), "dest_center")
-    return materialize(senders), receivers
+    return senders, receivers
 
 
 def _shrunk_ratio(fitted: DataFrame) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,12 @@ def project_rename(rows: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return rows.select(*map(quoted, mapping)).toDF(*mapping.values())
 
 
+def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Put tables on top of each other, each with its name in a leading `label` column. Absent columns are null."""
+    labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
+
+
 def sanitize_columns(rows: DataFrame) -> DataFrame:
     """Give every column a database-safe name, refusing names that come out blank or equal."""
     names = [clean_name(column) for column in rows.columns]

@@ -69,4 +69,4 @@ def top_rates_daily(mart: DataFrame, places: int = 10) -> DataFrame:
         .where(F.col("rate_rank") <= places)
         .select("biz_date", "damage_rate", F.col("rate_rank").cast("int"))
     )
-    return mart.join(ranks, ["biz_date", "damage_rate"])
+    return mart.join(materialize(ranks), ["biz_date", "damage_rate"])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from ratemart.feeds import NOT_BAGGED
 from ratemart.functions.rates import share_pct
 from ratemart.operators.cleaning import in_known_provinces
+from ratemart.operators.columns import stack
 
 CENTER_DAY = ("biz_date", "province", "center")
 ROUTE_DAY = (*CENTER_DAY, "route")
@@ -45,9 +45,9 @@ def control_totals(tables: Mapping[str, DataFrame], *measures: str) -> DataFrame
     A wide report's `period_` column stands in for the measure of that name. A table without it gives null.
     """
 
-    def totals(name: str, rows: DataFrame) -> DataFrame:
+    def totals(rows: DataFrame) -> DataFrame:
         columns = {column.removeprefix("period_"): column for column in rows.columns}
         sums = [F.sum(columns.get(measure, F.lit(None).cast("bigint"))).alias(measure) for measure in measures]
-        return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), *sums)
+        return rows.agg(F.count("*").alias("row_count"), *sums)
 
-    return reduce(DataFrame.unionByName, (totals(name, rows) for name, rows in tables.items()))
+    return stack("table_name", {name: totals(rows) for name, rows in tables.items()})

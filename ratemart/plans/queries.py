@@ -5,12 +5,14 @@ A job writes its table to the given warehouse, or to a new scratch one, and retu
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratemart.feeds import read_damage, read_feeds, read_table, read_volume
-from ratemart.functions.dates import ALL_DATES
+from ratemart.functions.dates import ALL_DATES, select_dates
 from ratemart.operators import cleaning, marts, reports, summaries
-from ratemart.plans import replay, stages
+from ratemart.plans import replay, stages, volume
 from ratemart.warehouse import Warehouse
 
 
@@ -24,6 +26,16 @@ def clean_volume(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     return _store_by_date(warehouse, stages.VOLUME_DETAIL, cleaning.clean_volume(read_volume(spark, data_dir)))
 
 
+def append_volume_strict(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = date(2024, 3, 1)
+) -> DataFrame:
+    """The append-only volume cleaner: a load of all dates, then the daily run of `as_of`, which repeats a day."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    for dates in (ALL_DATES, select_dates(as_of=as_of)):
+        volume.append_volume_strict(warehouse, read_volume(spark, data_dir), dates)
+    return warehouse.read_dated(stages.VOLUME_DETAIL)
+
+
 def route_daily(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Damaged and loose parcels per day and route."""
     return _publish(warehouse, stages.ROUTE_DAILY, _route_summary(spark, data_dir))
@@ -71,7 +83,7 @@ def _route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _store_by_date(warehouse: Warehouse | None, table: str, rows: DataFrame) -> DataFrame:
     warehouse = warehouse or Warehouse.scratch(rows.sparkSession)
     warehouse.replace_dates(table, rows, ALL_DATES)
-    return warehouse.read(table).select(*rows.columns)
+    return warehouse.read_dated(table)
 
 
 def _publish(warehouse: Warehouse | None, table: str, rows: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ def refresh_summaries(warehouse: Warehouse) -> DataFrame:
     """Rebuild both daily summaries from one scan of the damage detail. Returns their control totals."""
     with cached(summaries.route_daily(warehouse.read(DAMAGE_DETAIL))) as routes:
         publish_by_date(warehouse, {ROUTE_DAILY: routes, CENTER_DAILY: summaries.center_daily(routes)})
-    return table_totals(warehouse, (ROUTE_DAILY, CENTER_DAILY), "damaged", "loose").fillna(0)
+    stored = {table: warehouse.read(table) for table in (ROUTE_DAILY, CENTER_DAILY)}
+    return summaries.control_totals(stored, "damaged", "loose").fillna(0)
 
 
 def refresh_marts(warehouse: Warehouse) -> None:
@@ -82,8 +83,3 @@ def refresh_reports(warehouse: Warehouse) -> None:
 def publish_by_date(warehouse: Warehouse, tables: dict[str, DataFrame]) -> None:
     """Publish tables with each file sorted by date, so that a reader of one date skips most of it."""
     warehouse.publish({table: rows.sortWithinPartitions("biz_date") for table, rows in tables.items()})
-
-
-def table_totals(warehouse: Warehouse, tables: tuple[str, ...], *measures: str) -> DataFrame:
-    """The control totals of stored tables."""
-    return summaries.control_totals({table: warehouse.read(table) for table in tables}, *measures)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratemart.feeds import DAMAGE, MISSING_MARKER, OTHER_PROVINCE, VOLUME, Feed, RawFeeds
 from ratemart.functions.dates import is_canonical_date, parse_biz_date
+from ratemart.operators.columns import stack
 from ratemart.warehouse import Warehouse
 
 ACCEPTED = "ok"
@@ -18,10 +19,7 @@ _PADDING = (" ", "\N{IDEOGRAPHIC SPACE}")
 
 def for_both_feeds(raw: RawFeeds, measure: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
     """Apply `measure` to each feed and stack the results under a leading `feed` column."""
-    damage, volume = (
-        measure(rows, feed).select(F.lit(feed.name).alias("feed"), "*") for rows, feed in zip(raw, (DAMAGE, VOLUME))
-    )
-    return damage.unionByName(volume)
+    return stack("feed", {DAMAGE.name: measure(raw.damage, DAMAGE), VOLUME.name: measure(raw.volume, VOLUME)})
 
 
 def date_spellings(raw: RawFeeds) -> DataFrame:

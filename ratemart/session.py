@@ -17,10 +17,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One refresh compiles several hundred classes, which the default cache of 100 would keep evicting.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_RUN = uuid.uuid4().hex
+
 
 def build_session(app_name: str = "ratemart", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Master and sizing come from `settings` or spark-submit."""
@@ -67,9 +73,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_root(spark: SparkSession) -> str:
+    """This process's own corner of the shared folder."""
+    return f"{shared_folder(spark)}/ratemart-{_RUN}"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path inside the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/ratemart/{purpose}-{uuid.uuid4().hex}"
+    """A path for working files that nothing has used before."""
+    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -7,15 +7,16 @@ binding columns and typing values are ordinary Spark expressions over the result
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ratemart.feeds import BIZ_DATE
-from ratemart.sources.formats import Grid, UnreadableFile, as_text, decode
+from ratemart.sources.formats import Grid, UnreadableFile, as_text
 from ratemart.sources.manifest import spread_files
 from ratemart.sources.storage import open_folder, ship_package
 
@@ -71,7 +72,7 @@ def each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def read_grid(file: dict) -> Grid:
     """Inside a task: fetch and decode one file."""
     content = file["content"] if "content" in file else open_folder(file["folder"]).read(file["file_path"])
-    return decode(content, file["file_format"])
+    return Grid(content, file["file_format"])
 
 
 def _blocks(file: dict, header_rule: HeaderRule, with_rows: bool) -> Iterator[dict]:
@@ -83,20 +84,20 @@ def _blocks(file: dict, header_rule: HeaderRule, with_rows: bool) -> Iterator[di
         return
 
     names = list(map(header_rule, grid.header))
-    row_count = len(grid.rows) if with_rows else 0
-    for block_no, start in enumerate(range(0, max(row_count, 1), BLOCK_ROWS)):
-        part = slice(start, min(start + BLOCK_ROWS, row_count))
+    chunks = batched(grid.numbered_rows() if with_rows else (), BLOCK_ROWS)
+    for block_no, chunk in enumerate(chain([next(chunks, ())], chunks)):
+        rows = [cells for _, cells in chunk]
         yield {
             **identity,
             "block_no": block_no,
             "header": grid.header,
             "names": names,
-            "row_numbers": list(grid.row_numbers[part]),
-            "rows": grid.rows[part] if file["file_format"] == "csv" else _text_rows(grid.header, grid.rows[part]),
+            "row_numbers": [row_no for row_no, _ in chunk],
+            "rows": rows if file["file_format"] == "csv" else _text_rows(grid.header, rows),
         }
 
 
-def _text_rows(header: list[str], rows: list) -> list[list]:
+def _text_rows(header: list[str], rows: list[Sequence]) -> list[list]:
     renderers = [_as_date_text if heading.strip() == BIZ_DATE.header else as_text for heading in header]
     return [[render(cell) for render, cell in zip(renderers, row)] for row in rows]
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from decimal import Decimal
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -16,13 +17,18 @@ from ratemart.sources import formats
 from ratemart.sources.blocks import each_file, read_grid
 from ratemart.sources.formats import FORMATS, Grid, SheetOverflow, UnreadableFile
 from ratemart.sources.inspection import MISSING_FIELDS, infer_csv_types, measure_files
-from ratemart.sources.manifest import list_file_or_folder, spread_files, table_files
+from ratemart.sources.manifest import find_files, spread_files
 from ratemart.sources.storage import open_folder
 
 _OUTCOME = pa.schema({"file_path": pa.string(), "status": pa.string(), "reason": pa.string()})
 
-_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string()}
-_PARSERS = {"bigint": int, "double": float, "boolean": lambda field: field.lower() == "true", "string": str}
+_MISSING = {None, *MISSING_FIELDS}
+_INFERRED_TYPES = {
+    "bigint": (pa.int64(), int),
+    "double": (pa.float64(), float),
+    "boolean": (pa.bool_(), lambda field: field.lower() == "true"),
+    "string": (pa.string(), str),
+}
 
 # Numbers that a spreadsheet shows exactly as they are spelled: no leading or trailing zeros, and short.
 _PLAIN_NUMBER = re.compile(r"(?=.{1,15}\Z)(0|-?[1-9][0-9]*|-?(0|[1-9][0-9]*)\.[0-9]{0,3}[1-9])")
@@ -43,10 +49,8 @@ def convert_files(
     if not {source_format, target_format} <= set(FORMATS):
         raise ValueError(f"can't convert {source_format} to {target_format}: the formats are {', '.join(FORMATS)}")
 
-    listing, requested = list_file_or_folder(spark, path)
-    sources = table_files(listing.where(requested), source_format).withColumn(
-        "target_path", F.concat("stem", F.lit(f".{target_format}"))
-    )
+    sources, listing = find_files(spark, path, source_format)
+    sources = sources.withColumn("target_path", F.concat("stem", F.lit(f".{target_format}")))
     pending = sources.join(listing.select(F.col("file_path").alias("target_path")), "target_path", "left_anti")
     if (source_format, target_format) == ("csv", "parquet"):
         pending = materialize(pending.join(_column_types(pending), "file_path", "left"))
@@ -88,29 +92,19 @@ def _convert(file: dict) -> dict:
 
 
 def _write(stream: BinaryIO, grid: Grid, file: dict) -> None:
+    rows = grid.rows()
     if file["target_path"].endswith(".csv"):
-        formats.encode_csv(stream, grid)
+        formats.encode_csv(stream, grid.header, rows)
     elif file["target_path"].endswith(".xlsx"):
-        formats.encode_xlsx(stream, _with_number_cells(grid) if file["file_format"] == "csv" else grid)
-    elif types := file.get("column_types"):
-        formats.encode_parquet(stream, _with_types(grid, types), [_ARROW_TYPES[name] for name in types])
+        formats.encode_xlsx(stream, grid.header, map(_number_cells, rows) if file["file_format"] == "csv" else rows)
+    elif names := file.get("column_types"):
+        types, parsers = zip(*(_INFERRED_TYPES[name] for name in names))
+        typed = ([None if field in _MISSING else parse(field) for parse, field in zip(parsers, row)] for row in rows)
+        formats.encode_parquet(stream, grid.header, typed, types)
     else:
-        formats.encode_parquet(stream, grid)
-
-
-def _with_types(grid: Grid, types: list[str]) -> Grid:
-    parsers = [_PARSERS[name] for name in types]
-    missing = {None, *MISSING_FIELDS}
-    rows = [[None if field in missing else parse(field) for parse, field in zip(parsers, row)] for row in grid.rows]
-    return grid._replace(rows=rows)
+        formats.encode_parquet(stream, grid.header, rows, grid.cell_types())
 
 
-def _with_number_cells(grid: Grid) -> Grid:
+def _number_cells(fields: Sequence[str | None]) -> list:
     """Let spreadsheet users calculate with numbers, but keep codes such as `0000105` as text."""
-
-    def cell(field: str | None) -> object:
-        if field and _PLAIN_NUMBER.fullmatch(field):
-            return float(field) if "." in field else int(field)
-        return field
-
-    return grid._replace(rows=[list(map(cell, row)) for row in grid.rows])
+    return [Decimal(field) if field and _PLAIN_NUMBER.fullmatch(field) else field for field in fields]

@@ -8,8 +8,11 @@ import json
 import math
 import zipfile
 import zlib
-from collections.abc import Sequence
-from typing import BinaryIO, NamedTuple
+from codecs import BOM_UTF8
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import date, datetime
+from itertools import batched, chain
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -19,7 +22,11 @@ from ratemart.sources import xlsx
 
 FORMATS = ("csv", "xlsx", "parquet")
 
+# The most rows that a task holds as Python objects at one time.
+ROWS_IN_MEMORY = 50_000
+
 _LONGEST_FIELD = 2**31 - 1
+_CELL_TYPES = {int: pa.int64(), float: pa.float64(), bool: pa.bool_(), date: pa.date32(), datetime: pa.timestamp("us")}
 # What the parsers raise for damaged bytes. They read from memory, so an OSError is no storage fault.
 _PARSE_ERRORS = (
     ValueError,
@@ -34,6 +41,8 @@ _PARSE_ERRORS = (
     ElementTree.ParseError,
 )
 
+NumberedRows = Iterator[tuple[int, Sequence]]
+
 
 class UnreadableFile(Exception):
     """The file is empty, cut off or not in the format that its name claims."""
@@ -43,23 +52,48 @@ class SheetOverflow(Exception):
     """The rows don't fit in one sheet of a workbook."""
 
 
-class Grid(NamedTuple):
-    """A file's header and data rows, all of one width. `row_numbers` places each row; the header is row 1."""
-
-    header: list[str]
-    rows: list[Sequence]
-    row_numbers: Sequence[int]
-
-
-def decode(content: bytes, file_format: str) -> Grid:
-    """Read a whole file, so that damage anywhere in it is found before any row is used."""
-    if not content:
-        raise UnreadableFile("the file is empty")
-    read = {"csv": _read_csv, "xlsx": _read_xlsx, "parquet": _read_parquet}[file_format]
-    try:
-        return read(content)
-    except _PARSE_ERRORS as error:
-        raise UnreadableFile(f"not valid {file_format}: {error}") from error
+class Grid:
+    """A file's `header` and data rows, all of one width.
+
+    The whole file is parsed at once, so damage anywhere in it raises `UnreadableFile` before any row is
+    used. A short file's rows are kept from that pass; a long one is parsed again as its rows are read.
+    Short rows are padded with nulls, and cells beyond the header get a blank heading so that none is lost.
+    """
+
+    def __init__(self, content: bytes, file_format: str):
+        if not content:
+            raise UnreadableFile("the file is empty")
+        self._content = content
+        self._parse = {"csv": _parse_csv, "xlsx": xlsx.read_rows, "parquet": _parse_parquet}[file_format]
+        header, width, self._kept = [], 0, ()
+        try:
+            for chunk_no, chunk in enumerate(batched(self._parse(content), ROWS_IN_MEMORY)):
+                header = chunk[0][1] if chunk[0][0] == 1 else header
+                width = max(width, *(len(cells) for _, cells in chunk))
+                self._kept = None if chunk_no else chunk
+        except _PARSE_ERRORS as error:
+            raise UnreadableFile(f"not valid {file_format}: {error}") from error
+        self.header = [as_text(cell) or "" for cell in header] + [""] * (width - len(header))
+
+    def numbered_rows(self) -> NumberedRows:
+        """The data rows with their place in the file, where the header is row 1."""
+        width = len(self.header)
+        for row_no, cells in self._parse(self._content) if self._kept is None else self._kept:
+            if row_no > 1:
+                yield row_no, cells if len(cells) == width else [*cells, *[None] * (width - len(cells))]
+
+    def rows(self) -> Iterator[Sequence]:
+        return (cells for _, cells in self.numbered_rows())
+
+    def cell_types(self) -> list[pa.DataType]:
+        """Each column's type if it holds all its cells exactly, and otherwise text."""
+        kinds, largest = [set() for _ in self.header], [0] * len(self.header)
+        for row in self.rows():
+            for place, cell in enumerate(row):
+                kinds[place].add(type(cell))
+                if isinstance(cell, int):
+                    largest[place] = max(largest[place], abs(cell))
+        return list(map(_common_type, kinds, largest))
 
 
 def as_text(value: object) -> str | None:
@@ -73,55 +107,48 @@ def as_text(value: object) -> str | None:
     return "NaN" if isinstance(value, float) and math.isnan(value) else str(value)
 
 
-def encode_csv(stream: BinaryIO, grid: Grid) -> None:
-    text = io.StringIO(newline="")
-    writer = csv.writer(text)
-    writer.writerow(grid.header)
-    writer.writerows(map(as_text, row) for row in grid.rows)
-    stream.write(text.getvalue().encode())
+def encode_csv(stream: BinaryIO, header: Sequence[str], rows: Iterable[Sequence]) -> None:
+    for chunk in batched(chain([header], rows), ROWS_IN_MEMORY):
+        text = io.StringIO(newline="")
+        csv.writer(text).writerows(map(as_text, row) for row in chunk)
+        stream.write(text.getvalue().encode())
 
 
-def encode_xlsx(stream: BinaryIO, grid: Grid) -> None:
-    rows = ([as_text(cell) if isinstance(cell, (bytes, list, dict)) else cell for cell in row] for row in grid.rows)
-    if xlsx.write_rows(stream, grid.header, rows) < len(grid.rows):
-        raise SheetOverflow(f"{len(grid.rows)} rows don't fit in one sheet")
+def encode_xlsx(stream: BinaryIO, header: Sequence[str], rows: Iterable[Sequence]) -> None:
+    flat = ([as_text(cell) if isinstance(cell, (bytes, list, dict)) else cell for cell in row] for row in rows)
+    written = xlsx.write_rows(stream, header, flat)
+    if next(flat, None) is not None:
+        raise SheetOverflow(f"the sheet is full after {written} rows")
 
 
-def encode_parquet(stream: BinaryIO, grid: Grid, types: Sequence[pa.DataType] | None = None) -> None:
-    """Without `types`, a column keeps the type of its cells, or becomes text if they differ."""
-    columns = [[row[place] for row in grid.rows] for place in range(len(grid.header))]
-    arrays = list(map(pa.array, columns, types)) if types else list(map(_uniform_array, columns))
-    pq.write_table(pa.Table.from_arrays(arrays, names=grid.header), stream)
+def encode_parquet(
+    stream: BinaryIO, header: Sequence[str], rows: Iterable[Sequence], types: Sequence[pa.DataType]
+) -> None:
+    def column(cells: Sequence, dtype: pa.DataType) -> pa.Array:
+        return pa.array(list(map(as_text, cells)) if dtype == pa.string() else cells, dtype)
 
+    with pq.ParquetWriter(stream, pa.schema(zip(header, types))) as writer:
+        for chunk in batched(rows, ROWS_IN_MEMORY):
+            writer.write_batch(pa.record_batch(list(map(column, zip(*chunk), types)), schema=writer.schema))
 
-def _uniform_array(cells: list) -> pa.Array:
-    kinds = {type(cell) for cell in cells if cell is not None}
-    fits_doubles = kinds == {int, float} and all(abs(cell) <= 2**53 for cell in cells if type(cell) is int)
-    fits_one_type = len(kinds) == 1 and all(abs(cell) < 2**63 for cell in cells if type(cell) is int)
-    return pa.array(cells) if fits_doubles or fits_one_type else pa.array(list(map(as_text, cells)), pa.string())
 
+def _common_type(kinds: set[type], largest_integer: int) -> pa.DataType:
+    kinds = kinds - {type(None)}
+    if kinds == {int, float} and largest_integer <= 2**53:
+        return pa.float64()
+    if len(kinds) == 1 and largest_integer < 2**63:
+        return _CELL_TYPES.get(kinds.pop(), pa.string())
+    return pa.string()
 
-def _read_csv(content: bytes) -> Grid:
-    csv.field_size_limit(_LONGEST_FIELD)
-    records = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))
-    numbered = [(row_no, record) for row_no, record in enumerate(records, 1) if record]
-    return _squared(numbered[0][1] if numbered else [], numbered[1:])
-
-
-def _read_xlsx(content: bytes) -> Grid:
-    numbered = list(xlsx.read_rows(content))
-    header = numbered.pop(0)[1] if numbered and numbered[0][0] == 1 else []
-    return _squared([as_text(cell) or "" for cell in header], numbered)
 
-
-def _read_parquet(content: bytes) -> Grid:
-    table = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
-    rows = list(zip(*(column.to_pylist(maps_as_pydicts="strict") for column in table.columns)))
-    return Grid(table.column_names, rows, range(2, len(rows) + 2))
+def _parse_csv(content: bytes) -> NumberedRows:
+    csv.field_size_limit(_LONGEST_FIELD)
+    records = csv.reader(io.TextIOWrapper(io.BytesIO(content.removeprefix(BOM_UTF8)), "utf-8", newline=""))
+    return enumerate(filter(None, records), 1)
 
 
-def _squared(header: list[str], numbered: list[tuple[int, list]]) -> Grid:
-    """Pad short rows with nulls. Cells beyond the header get a blank heading, so that none is lost."""
-    width = max([len(header), *(len(row) for _, row in numbered)])
-    rows = [row if len(row) == width else row + [None] * (width - len(row)) for _, row in numbered]
-    return Grid(header + [""] * (width - len(header)), rows, [row_no for row_no, _ in numbered])
+def _parse_parquet(content: bytes) -> NumberedRows:
+    file = pq.ParquetFile(pa.BufferReader(content))
+    batches = file.iter_batches(ROWS_IN_MEMORY, use_threads=False)
+    rows = (zip(*(column.to_pylist(maps_as_pydicts="strict") for column in batch.columns)) for batch in batches)
+    return enumerate(chain([file.schema_arrow.names], chain.from_iterable(rows)), 1)

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemart.feeds import FEEDS
@@ -39,13 +39,17 @@ def list_files(spark: SparkSession, folder: str, *, recursive: bool = False) ->
     return materialize(found).withColumn("folder", F.lit(uri))
 
 
-def list_file_or_folder(spark: SparkSession, path: str) -> tuple[DataFrame, Column]:
-    """List the folder that `path` is or lies in, with a condition that picks what `path` stands for."""
+def find_files(spark: SparkSession, path: str, file_format: str) -> tuple[DataFrame, DataFrame]:
+    """The files in one format that `path`, a file or a folder, stands for, and the listing of their folder."""
     uri = qualify(spark, path)
     parent, _, name = uri.rpartition("/")
-    if "." in name and open_folder(parent).has_file(name):
-        return list_files(spark, parent), F.col("file_path") == name
-    return list_files(spark, uri), F.lit(True)
+    if not open_folder(uri).is_file():
+        listing = list_files(spark, uri)
+        return table_files(listing, file_format), listing
+    if not name.endswith(f".{file_format}"):
+        raise ValueError(f"{path} is not a .{file_format} file")
+    listing = list_files(spark, parent)
+    return table_files(listing.where(F.col("file_path") == name)), listing
 
 
 def stored_files(archive: DataFrame) -> DataFrame:

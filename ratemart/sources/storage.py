@@ -7,7 +7,7 @@ import re
 import uuid
 import zipfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-from ratemart.session import scratch_path
+from ratemart.session import scratch_path, scratch_root
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]+):(//(?P<authority>[^/]*))?(?P<path>/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3"}
@@ -53,6 +53,10 @@ class Folder:
     def make(self) -> None:
         self.filesystem.create_dir(self.root)
 
+    def is_file(self) -> bool:
+        """Whether the URI turns out to name a file instead of a folder."""
+        return self.filesystem.get_file_info(self.root).is_file
+
     def has_file(self, name: str) -> bool:
         return self.filesystem.get_file_info(self._path(name)).is_file
 
@@ -109,6 +113,13 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(context)
 
 
+def discard_scratch(spark: SparkSession) -> None:
+    """At the very end of a run, remove the working files that this process made in the shared folder."""
+    scratch = open_folder(qualify(spark, scratch_root(spark)))
+    with suppress(FileNotFoundError):
+        scratch.filesystem.delete_dir(scratch.root)
+
+
 def _python_files(package: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
     for entry in package.iterdir():
         if entry.is_dir():

@@ -18,7 +18,7 @@ from ratemart.sources import xlsx
 from ratemart.sources.blocks import read_blocks
 from ratemart.sources.exports import bind_rows
 from ratemart.sources.headers import expected_names, rejection_reason
-from ratemart.sources.manifest import list_file_or_folder, table_files
+from ratemart.sources.manifest import find_files
 from ratemart.sources.storage import open_folder, qualify, ship_package
 
 # Hashing deals rows out a little unevenly, so the parts of a large group aim somewhat below a full sheet.
@@ -43,15 +43,6 @@ def write_xlsx(
         raise FileExistsError(f"{folder} is not empty")
 
     header = rows.columns
-    cells = [f"cell_{place}" for place in range(len(header))]
-    stem = _file_stem(F.col(cells[header.index(split_by)])) if split_by else F.lit("rows")
-    labelled = flatten_to_text(rows).toDF(*cells).withColumn("stem", stem)
-    size = F.count("*")
-    parts = F.when(size < sheet_rows, 1).otherwise(F.ceil(size / ((sheet_rows - 1) * _TARGET_FILL)))
-    part = F.format_string("%s-%04d", "stem", F.pmod(F.xxhash64(*cells), "parts") + 1)
-    assigned = labelled.join(labelled.groupBy("stem").agg(parts.alias("parts")), "stem").select(
-        part.alias("part"), *cells
-    )
 
     def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record for batch in batches for record in zip(*(column.to_pylist() for column in batch.columns)))
@@ -64,11 +55,8 @@ def write_xlsx(
                 yield pa.record_batch({"file_path": [file_path], "row_count": [row_count]})
 
     ship_package(spark)
-    written = materialize(
-        assigned.repartition("part")
-        .sortWithinPartitions("part", *cells)
-        .mapInArrow(write_parts, "file_path string, row_count bigint")
-    )
+    parts = _in_parts(rows, split_by, capacity=sheet_rows - 1)
+    written = materialize(parts.mapInArrow(write_parts, "file_path string, row_count bigint"))
     if split_by or not written.isEmpty():
         return written
     with open_folder(uri).create("rows-0001.xlsx") as stream:
@@ -82,8 +70,7 @@ def scan_xlsx(spark: SparkSession, path: str, schema: StructType | str | None =
     Without a schema all columns are text and the first workbook names them. A workbook that is
     unreadable or has other columns fails the query, so the result is never silently incomplete.
     """
-    listing, requested = list_file_or_folder(spark, path)
-    files = table_files(listing.where(requested), "xlsx")
+    files, _ = find_files(spark, path, "xlsx")
     if schema is None:
         first = read_blocks(files.orderBy("file_path").limit(1), with_rows=False).first()
         if first is None or first.error:
@@ -100,6 +87,19 @@ def scan_xlsx(spark: SparkSession, path: str, schema: StructType | str | None =
     return rows.drop("file_path", "sheet_row").toDF(*(field.name for field in fields))
 
 
+def _in_parts(rows: DataFrame, split_by: str | None, capacity: int) -> DataFrame:
+    """Put the name of its workbook in front of each row, and bring each workbook's rows together in order."""
+    cells = [f"cell_{place}" for place in range(len(rows.columns))]
+    stem = _file_stem(F.col(cells[rows.columns.index(split_by)])) if split_by else F.lit("rows")
+    labelled = flatten_to_text(rows).toDF(*cells).withColumn("stem", stem)
+
+    size = F.count("*")
+    part_count = F.when(size <= capacity, 1).otherwise(F.ceil(size / (capacity * _TARGET_FILL)))
+    groups = materialize(labelled.groupBy("stem").agg(part_count.alias("parts")))
+    part = F.format_string("%s-%04d", "stem", F.pmod(F.xxhash64(*cells), "parts") + 1).alias("part")
+    return labelled.join(groups, "stem").select(part, *cells).repartition("part").sortWithinPartitions("part", *cells)
+
+
 def _file_stem(group: Column) -> Column:
     """A readable, safe file name. The digest keeps apart groups that differ only in case or punctuation."""
     label = group.cast("string")

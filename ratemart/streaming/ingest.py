@@ -39,10 +39,12 @@ def stream_exports(
 
     load(list_files(spark, uri).where((F.col("size_bytes") == 0) | F.col("file_path").rlike("^[_.]")))
 
+    any_marker = "*{" + ",".join(feed.marker for feed in feeds) + "}*"
     entries = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, **KEEP_LATE_FILES)
+        # Without a recursive lookup, subfolders named like `year=2023` would be taken for partitions.
+        .options(recursiveFileLookup=True, pathGlobFilter=any_marker, **KEEP_LATE_FILES)
         .load(uri)
     )
     arrivals = entries.where(_depth(F.col("path")) == _depth(F.lit(uri)) + 1).select(

@@ -24,21 +24,17 @@ LIVE_ROUTE_DAILY = "live_route_daily"
 LIVE_ROUTE_RATE = "live_route_rate"
 
 
-def stream_damage_detail(
-    runner: StreamRunner, warehouse: Warehouse, raw_damage: DataFrame, files_per_date: int = 4
-) -> StreamingQuery:
+def stream_damage_detail(runner: StreamRunner, warehouse: Warehouse, raw_damage: DataFrame) -> StreamingQuery:
     """Append cleaned damage reports as they arrive, dropping rows that were sent before.
 
     A row is a repeat if all its feed columns match an earlier row's. State holds only a SHA-256 digest per
-    report, however long its remark. A batch writes each date with up to `files_per_date` tasks.
+    report, however long its remark. The digest also spreads a batch evenly, even if it is all of one date.
     """
     # Adding zero makes -0.0 and 0.0 the same weight.
     values = [(F.col(name) + 0.0).alias(name) if name == "weight_kg" else name for name in DAMAGE.columns]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*values), LOSSLESS_JSON), 256))
     first_seen = filter_date_range(raw_damage).withColumn("digest", digest).drop("remark").dropDuplicates(["digest"])
-    detail = clean_damage(first_seen, keep=["waybill_no", "digest"])
-    by_date = detail.repartition(DATE, F.pmod(F.xxhash64("digest"), files_per_date)).drop("digest")
-    return runner.append(by_date, warehouse, LIVE_DAMAGE_DETAIL, [DATE])
+    return runner.append(clean_damage(first_seen, keep=["waybill_no"]), warehouse, LIVE_DAMAGE_DETAIL, [DATE])
 
 
 def stream_route_daily(runner: StreamRunner, warehouse: Warehouse, raw_damage: DataFrame) -> StreamingQuery:

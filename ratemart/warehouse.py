@@ -57,6 +57,11 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(table))
         return self.spark.table(self.qualified(table))
 
+    def read_dated(self, table: str) -> DataFrame:
+        """A table that is partitioned by business date, with that column in front instead of at the end."""
+        rows = self.read(table)
+        return rows.select(DATE, *map(quoted, rows.drop(DATE).columns))
+
     def partition_values(self, table: str, column: str) -> set[str]:
         """The stored values of a partition column, as text, taken from the catalog without a scan."""
         return {partition[column] for partition in self._partitions(table)}

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from ratemart.session import build_session
+from ratemart.sources.storage import discard_scratch
 from ratemart.warehouse import Warehouse
 from tests.awkward_feeds import write_awkward_tables, write_empty_tables
 from tests.helpers import data_dir
@@ -24,7 +25,8 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    return session
+    yield session
+    discard_scratch(session)
 
 
 @pytest.fixture

@@ -7,17 +7,26 @@ import io
 import zipfile
 from collections.abc import Sequence
 from pathlib import Path
+from typing import NamedTuple
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from ratemart.sources.formats import Grid
+
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 OFFICE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 DATE_STYLE, TIME_STYLE, CHINESE_DATE_STYLE, UNIT_STYLE = 1, 2, 3, 4
 
 
+class Decoded(NamedTuple):
+    header: list[str]
+    rows: list[list]
+    row_numbers: list[int]
+
+
 def csv_bytes(*rows: Sequence, line_end: str = "\n") -> bytes:
     text = io.StringIO(newline="")
     csv.writer(text, lineterminator=line_end).writerows(rows)
@@ -95,3 +104,9 @@ def volume_record(biz_date: str = "2024-03-01", center: str = "A", unloaded: obj
 
 def damage_record(biz_date: str = "2024-03-01", center: str = "A") -> list:
     return [biz_date, "East", "001", center, "X", "NaN", "否", "大件", "是", 7, f"{biz_date} 08:00:00", 1.5, None]
+
+
+def decode(content: bytes, file_format: str) -> Decoded:
+    """A file as the library reads it, in plain lists."""
+    grid = Grid(content, file_format)
+    return Decoded(grid.header, list(map(list, grid.rows())), [row_no for row_no, _ in grid.numbered_rows()])

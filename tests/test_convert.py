@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from ratemart.sources.convert import convert_files
-from ratemart.sources.formats import FORMATS, as_text, decode
-from tests.export_builders import BUILDERS, csv_bytes, drop
+from ratemart.sources.formats import FORMATS, as_text
+from tests.export_builders import BUILDERS, csv_bytes, decode, drop
 from tests.helpers import assert_same_rows, tuples
 
 HEADER = [" 中心", "n", "note"]

@@ -19,6 +19,7 @@ from tests.helpers import assert_matches_sql
 DEFINITIONS = {
     plans.clean_damage: plans_sql.DAMAGE_DETAIL_SQL,
     plans.clean_volume: plans_sql.VOLUME_DETAIL_SQL,
+    plans.append_volume_strict: plans_sql.APPENDED_VOLUME_SQL,
     plans.route_daily: plans_sql.ROUTE_DAILY_SQL,
     plans.center_daily: plans_sql.CENTER_DAILY_SQL,
     plans.route_rate: plans_sql.ROUTE_RATE_SQL,

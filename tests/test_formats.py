@@ -10,16 +10,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratemart.sources import formats, xlsx
-from ratemart.sources.formats import Grid, UnreadableFile, decode
+from ratemart.sources.formats import Grid, UnreadableFile
 from ratemart.sources.storage import Folder
-from tests.export_builders import BUILDERS, CHINESE_DATE_STYLE, DATE_STYLE, TIME_STYLE, UNIT_STYLE, workbook
+from tests.export_builders import BUILDERS, CHINESE_DATE_STYLE, DATE_STYLE, TIME_STYLE, UNIT_STYLE, decode, workbook
 
 without_deadline = settings(deadline=None, database=None)
 
 
-def encoded(encode, header, rows):
+def encoded(encode, *table):
     sink = io.BytesIO()
-    encode(sink, Grid(header, rows, range(2, len(rows) + 2)))
+    encode(sink, *table)
     return sink.getvalue()
 
 
@@ -62,7 +62,7 @@ def test_sparse_sheets_keep_their_row_numbers_and_stray_cells():
         '<row r="2"><c r="A2" s="1"/><c r="B2" t="inlineStr"><is><t/></is></c></row>'
         '<row r="7"><c r="C7" t="b"><v>0</v></c></row>'
     )
-    assert decode(workbook(rows), "xlsx") == Grid(["a", "2", ""], [[None, None, False]], [7])
+    assert decode(workbook(rows), "xlsx") == (["a", "2", ""], [[None, None, False]], [7])
 
 
 def test_csv_dialect():
@@ -128,10 +128,17 @@ def test_nan_is_an_empty_cell():
 
 
 def test_mixed_columns_lose_no_value_in_parquet():
-    rows = [[1, 2**53 + 1, date(2024, 2, 29), None], [2.5, 0.5, "2024/3/1", None]]
-    grid = decode(encoded(formats.encode_parquet, ["same", "same", "", "empty"], rows), "parquet")
-    assert grid.header == ["same", "same", "", "empty"]
-    assert grid.rows == [(1.0, "9007199254740993", "2024-02-29", None), (2.5, "0.5", "2024/3/1", None)]
+    header = ["same", "same", "", "empty"]
+    sheet = Grid(BUILDERS["xlsx"](header, [1, 2**53 + 1, True, None], [2.5, 0.5, "2024/3/1", None]), "xlsx")
+    grid = decode(encoded(formats.encode_parquet, sheet.header, sheet.rows(), sheet.cell_types()), "parquet")
+    assert grid.header == header
+    assert grid.rows == [[1.0, "9007199254740993", "True", None], [2.5, "0.5", "2024/3/1", None]]
+
+
+@pytest.mark.parametrize("file_format", formats.FORMATS)
+def test_a_file_too_long_to_keep_in_memory_reads_the_same(file_format):
+    rows = [[str(no)] for no in range(formats.ROWS_IN_MEMORY + 5)]
+    assert decode(BUILDERS[file_format](["n"], *rows), file_format) == (["n"], rows, list(range(2, len(rows) + 2)))
 
 
 def test_a_failed_write_leaves_no_file(tmp_path):

@@ -7,7 +7,7 @@ import pytest
 
 from ratemart.feeds import DAMAGE, VOLUME
 from ratemart.functions.dates import ALL_DATES, select_dates
-from ratemart.plans import stages, volume
+from ratemart.plans import stages, status, volume
 from ratemart.plans.refresh import StaleInputWarning, daily_refresh, run_stages
 from ratemart.warehouse import Warehouse
 from tests.export_builders import csv_bytes, damage_record, drop, volume_record, xlsx_bytes
@@ -38,7 +38,7 @@ def test_mornings_clean_only_yesterday_until_a_backfill(warehouse, tmp_path):
 
 def test_an_empty_folder_gives_empty_tables(warehouse, tmp_path):
     daily_refresh(warehouse, str(tmp_path))
-    assert_same_rows(stages.table_totals(warehouse, stages.TABLES), [(table, 0) for table in stages.TABLES])
+    assert_same_rows(status.layer_totals(warehouse), [(table, 0, None, None) for table in stages.TABLES])
     assert_same_rows(stages.refresh_summaries(warehouse), [("route_daily", 0, 0, 0), ("center_daily", 0, 0, 0)])
 
 

@@ -6,10 +6,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from ratemart.sources.formats import decode
 from ratemart.sources.tables import scan_csv, scan_parquet, write_csv
 from ratemart.sources.workbooks import scan_xlsx, write_xlsx
-from tests.export_builders import csv_bytes, drop, xlsx_bytes
+from tests.export_builders import csv_bytes, decode, drop, xlsx_bytes
 from tests.helpers import assert_same_rows, frame, tuples
 
 
