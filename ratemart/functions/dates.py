@@ -19,8 +19,11 @@ def parse_biz_date(text: Column) -> Column:
 
 
 def is_canonical_date(text: Column) -> Column:
-    """Whether the text is exactly a real YYYY-MM-DD date, the only spelling that cleaning accepts."""
-    return text.try_cast("date").isNotNull() & text.rlike(_ZERO_PADDED)
+    """Whether the text is exactly a real YYYY-MM-DD date, the only spelling that cleaning accepts.
+
+    The pattern goes first because a cast that fails costs as much as hundreds that succeed.
+    """
+    return text.rlike(_ZERO_PADDED) & text.try_cast("date").isNotNull()
 
 
 def month_start(day: Column | str) -> Column:

@@ -49,7 +49,8 @@ def parse_value(text: Column, dtype: str) -> Column:
     text = F.trim(text)
     if dtype in ("tinyint", "smallint", "int", "bigint"):
         number = text.try_cast("decimal(38,18)")
-        return F.coalesce(text.try_cast(dtype), F.when(number % 1 == 0, number.try_cast(dtype)))
+        has_no_fraction = text.rlike(DECIMAL_NUMBER) & (number % 1 == 0)
+        return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(dtype)).when(has_no_fraction, number.try_cast(dtype))
     if dtype == "boolean":
         return F.when(text.rlike(TRUE_OR_FALSE), text.try_cast(dtype))
     if dtype in ("date", "timestamp", "timestamp_ntz"):

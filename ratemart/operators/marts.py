@@ -1,13 +1,13 @@
 """Summary layer to marts: damage per 100,000 unloaded parcels, and its change from the last observation.
 
 The marts start from damage, so volume on a route-day without damage isn't counted. A volume key that was
-sent several times yields several mart rows. Such copies travel through the join and the window as one row
-with a count, so a key repeated millions of times costs no more than any other until the rows are written.
+sent several times yields several mart rows. Equal ones travel through the join as one row with a count, so
+a key repeated millions of times costs only its distinct figures until the rows are written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratemart.feeds import RawFeeds
@@ -43,33 +43,59 @@ def with_damage_rate(rows: DataFrame) -> DataFrame:
     return rows.withColumn("damage_rate", rate_per_100k(F.col("damaged"), F.col("unloaded")))
 
 
-def route_series() -> WindowSpec:
-    """A route's observations in order. It runs on across date gaps and changes of province."""
-    return Window.partitionBy("center", "route").orderBy("biz_date", "province", F.asc_nulls_last("unloaded"))
+def route_rate(pairs: DataFrame) -> DataFrame:
+    """The route mart, from the output of `join_volume`.
+
+    A route's rows follow each other by date, province and volume, across any gaps. One window over all of
+    them would bring a busy route into a single task, so the previous rate is found in two steps: within
+    each route-day, and then from one route-day to the next.
+    """
+    return expand_copies(link_days(link_figures(pairs))).drop("copy_no")
 
 
-def expand_copies(pairs: DataFrame) -> DataFrame:
-    """One row per copy of each pairing, numbered by `copy_no`, with `change_pct` from `previous_rate`.
+def link_figures(pairs: DataFrame) -> DataFrame:
+    """Rate each pairing, and add its `previous_rate` within the route-day and the day's `closing_rate`.
 
-    Every copy after the first follows its own twin. A pairing with n copies is cut into about sqrt(n)
-    pieces that are spread over the cluster before they are expanded.
+    A pairing with n copies becomes about sqrt(n) rows, each standing for one `piece` of them. The one that
+    holds the route-day's first mart row `opens_day`.
     """
-    pieces = F.ceil(F.sqrt("copies"))
-    preceding = F.when(F.col("copy_no") == 1, F.col("previous_rate")).otherwise(F.col("damage_rate"))
+    by_volume = Window.partitionBy(*ROUTE_DAY).orderBy(F.asc_nulls_last("unloaded"))
+    whole_day = by_volume.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    neighbours = {
+        "figure_no": F.row_number().over(by_volume),
+        "previous_rate": F.lag("damage_rate").over(by_volume),
+        "closing_rate": F.last("damage_rate").over(whole_day),
+    }
     return (
-        pairs.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
-        .repartition(*ROUTE_DAY, "unloaded", "piece")
-        .withColumn("copy_no", F.explode(F.sequence("piece", "copies", pieces)))
-        .withColumn("previous_rate", preceding)
-        .withColumn("change_pct", change_pct(F.col("damage_rate"), F.col("previous_rate")))
-        .select(*ROUTE_DAY, *MART_MEASURES, "copy_no")
+        with_damage_rate(pairs)
+        .withColumns(neighbours)
+        .withColumn("piece", F.explode(F.sequence(F.lit(1), _piece_count())))
+        .withColumn("opens_day", (F.col("figure_no") == 1) & (F.col("piece") == 1))
+        .drop("figure_no")
     )
 
 
-def route_rate(pairs: DataFrame) -> DataFrame:
-    """The route mart, from the output of `join_volume`."""
-    rated = with_damage_rate(pairs).withColumn("previous_rate", F.lag("damage_rate").over(route_series()))
-    return expand_copies(rated).drop("copy_no")
+def link_days(linked: DataFrame) -> DataFrame:
+    """Give each row that `opens_day` the `closing_rate` of its route's preceding day as its `previous_rate`.
+
+    A route's window holds only those rows. The same shuffle scatters all others over the cluster.
+    """
+    opens_day = F.col("opens_day")
+    lane = F.when(~opens_day, F.hash("biz_date", "province", "unloaded", "piece"))
+    days = Window.partitionBy("center", "route", lane).orderBy("biz_date", "province")
+    previous = F.when(opens_day, F.lag("closing_rate").over(days)).otherwise(F.col("previous_rate"))
+    return linked.withColumn("previous_rate", previous)
+
+
+def expand_copies(linked: DataFrame) -> DataFrame:
+    """One mart row per copy of each pairing, numbered by `copy_no`. Every copy after the first follows its twin."""
+    previous = F.when(F.col("copy_no") == 1, F.col("previous_rate")).otherwise(F.col("damage_rate"))
+    return (
+        linked.withColumn("copy_no", F.explode(F.sequence("piece", "copies", _piece_count())))
+        .withColumn("previous_rate", previous)
+        .withColumn("change_pct", change_pct(F.col("damage_rate"), F.col("previous_rate")))
+        .select(*ROUTE_DAY, *MART_MEASURES, "copy_no")
+    )
 
 
 def center_rollup(pairs: DataFrame) -> DataFrame:
@@ -91,3 +117,7 @@ def center_rate(pairs: DataFrame) -> DataFrame:
         .withColumn("change_pct", change_pct(F.col("damage_rate"), F.col("previous_rate")))
         .select(*CENTER_DAY, *MART_MEASURES)
     )
+
+
+def _piece_count() -> Column:
+    return F.ceil(F.sqrt("copies"))

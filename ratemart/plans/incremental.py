@@ -42,11 +42,11 @@ def apply_increment(warehouse: Warehouse, increment_id: int, increment: RawFeeds
     touched = distinct_dates(shares.where(F.col("increment_id") == increment_id))
     is_touched = F.col(DATE).isin(touched)
 
-    fresh = _pairs(shares.where(is_touched)).withColumn("closing_rate", F.col("damage_rate"))
-    warehouse.create(MART, marts.expand_copies(_with_previous_rate(fresh)).schema, [DATE])
+    fresh = marts.link_figures(_pairs(shares.where(is_touched)))
+    warehouse.create(MART, marts.expand_copies(fresh).schema, [DATE])
     stored = warehouse.read(MART)
     edges = _stretch_edges(stored.where(~is_touched), touched)
-    timeline = materialize(_with_previous_rate(fresh.unionByName(edges, allowMissingColumns=True)))
+    timeline = materialize(marts.link_days(fresh.unionByName(edges, allowMissingColumns=True)))
 
     new_change = change_pct(F.col("damage_rate"), F.col("previous_rate"))
     patches = (
@@ -83,11 +83,7 @@ def _pairs(shares: DataFrame) -> DataFrame:
         .agg(F.sum("damaged").alias("damaged"), F.sum("loose").alias("loose"))
     )
     figures = shares.dropna(subset="copies").groupBy(*ROUTE_DAY, "unloaded").agg(F.sum("copies").alias("copies"))
-    return marts.with_damage_rate(marts.join_figures(with_loose_pct(counts), figures))
-
-
-def _with_previous_rate(timeline: DataFrame) -> DataFrame:
-    return timeline.withColumn("previous_rate", F.lag("closing_rate").over(marts.route_series()))
+    return marts.join_figures(with_loose_pct(counts), figures)
 
 
 def _stretch_edges(untouched: DataFrame, touched: list[date]) -> DataFrame:
@@ -98,7 +94,7 @@ def _stretch_edges(untouched: DataFrame, touched: list[date]) -> DataFrame:
     return (
         untouched.groupBy("center", "route", _stretch_no(touched).alias("stretch_no"))
         .agg(first.alias("first"), last["damage_rate"].alias("closing_rate"))
-        .select("center", "route", "first.*", "closing_rate")
+        .select("center", "route", "first.*", "closing_rate", F.lit(True).alias("opens_day"))
         .drop("unknown_volume")
     )
 
