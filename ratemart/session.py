@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +26,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_RUN = uuid.uuid4().hex
+_run_id = ContextVar("run_id", default=uuid.uuid4().hex)
 
 
 def build_session(app_name: str = "ratemart", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -74,8 +75,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """This process's own corner of the shared folder."""
-    return f"{shared_folder(spark)}/ratemart-{_RUN}"
+    """This run's own corner of the shared folder."""
+    return f"{shared_folder(spark)}/ratemart-{_run_id.get()}"
+
+
+@contextmanager
+def separate_scratch() -> Iterator[None]:
+    """Give a block a `scratch_root` of its own."""
+    outer = _run_id.set(uuid.uuid4().hex)
+    try:
+        yield
+    finally:
+        _run_id.reset(outer)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -83,7 +94,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
     This cuts the lineage, fixes the outcome of anything that isn't repeatable, and gives the optimizer
@@ -91,5 +102,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -9,99 +9,138 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
-from itertools import batched, chain
+from itertools import accumulate, chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ratemart.feeds import BIZ_DATE
-from ratemart.sources.formats import Grid, UnreadableFile, as_text
-from ratemart.sources.manifest import spread_files
-from ratemart.sources.storage import open_folder, ship_package
+from ratemart.session import materialize
+from ratemart.sources import formats
+from ratemart.sources.formats import Block, Cells, UnreadableFile
+from ratemart.sources.pieces import cut_large_files, each_file, measure_workload, open_file
+from ratemart.sources.storage import ship_package
 
 HeaderRule = Callable[[str], str]
 
-BLOCK_ROWS = 1_000
+_BATCH_BYTES = 4 * 2**20
+# A stored block is thousands of rows in one, and Spark reads up to a whole row group of them at a time.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 2**20)}
 
-_BATCH_ROWS = 10_000
-_BLOCK = pa.schema(
+_DESCRIPTION = pa.schema(
     {
         "file_path": pa.string(),
         "feed": pa.string(),
+        "is_piece": pa.bool_(),
+        "opens_file": pa.bool_(),
         "error": pa.string(),
-        "block_no": pa.int32(),
         "header": pa.list_(pa.string()),
         "names": pa.list_(pa.string()),
+        "width": pa.int32(),
+        "row_count": pa.int32(),
         "row_numbers": pa.list_(pa.int32()),
-        "rows": pa.list_(pa.list_(pa.string())),
     }
 )
+_COLUMNS = pa.field("columns", pa.list_(pa.list_(pa.string())))
 
 
-def read_blocks(files: DataFrame, header_rule: HeaderRule = str.strip, *, with_rows: bool = True) -> DataFrame:
-    """Decode the output of `table_files`. Every file gives a block 0, and more blocks if it is long.
+def read_blocks(
+    files: DataFrame, header_rule: HeaderRule = str.strip, *, with_rows: bool = True, once: bool = False
+) -> DataFrame:
+    """Decode the output of `table_files`. Every file gives a block that `opens_file`, and more if it is long.
 
-    A block has the file's `header` as stored, the `names` that `header_rule` makes of it, and up to
-    `BLOCK_ROWS` `rows` of text with their `row_numbers`. An unreadable file has only an `error`.
-    Storage faults are not taken for bad files: they fail the task, and Spark tries it again.
+    A block has the file's `header` as stored, the `names` that `header_rule` makes of it, and `row_count`
+    rows as `columns` of text. Stray cells beyond the header get a blank heading, so that none is lost.
+    `row_numbers` is empty for a file that was cut into pieces, which a workbook never is.
+
+    Damage anywhere in a file puts an `error` on all its blocks. Storage faults are not taken for bad
+    files: they fail the task, and Spark tries it again. With `once`, the files are read now and not again.
     """
 
     def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, row_count = [], 0
+        pending, size = [], 0
         for file in each_file(batches):
-            for block in _blocks(file, header_rule, with_rows):
+            for block in _decode_file(file, header_rule, with_rows):
                 pending.append(block)
-                row_count += len(block.get("rows", ())) + 1
-                if row_count >= _BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist(pending, _BLOCK)
-                    pending, row_count = [], 0
+                size += sum(column.get_total_buffer_size() for column in block["columns"])
+                if size >= _BATCH_BYTES:
+                    yield _as_batch(pending)
+                    pending, size = [], 0
         if pending:
-            yield pa.RecordBatch.from_pylist(pending, _BLOCK)
+            yield _as_batch(pending)
 
     ship_package(files.sparkSession)
-    return spread_files(files).mapInArrow(decode_files, from_arrow_schema(_BLOCK))
+    tasks, has_large_files = measure_workload(files)
+    pieces = cut_large_files(files) if has_large_files else files
+    blocks = pieces.repartition(tasks).mapInArrow(decode_files, from_arrow_schema(_DESCRIPTION.append(_COLUMNS)))
+    if once or has_large_files:
+        blocks = materialize(blocks, _SMALL_ROW_GROUPS)
+    if has_large_files:
+        blocks = blocks.where(~F.col("is_piece")).unionByName(_share_findings(blocks.where("is_piece")))
+    return blocks.withColumns({name: _padded(name) for name in ("header", "names")}).drop("is_piece", "width")
 
 
-def each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Inside a task: the rows of a table of files."""
-    for batch in batches:
-        yield from batch.to_pylist()
+def _share_findings(blocks: DataFrame) -> DataFrame:
+    """Tell every block of a large file what only one of its pieces has seen: the header, damage or stray cells."""
+    findings = ("error", "header", "names", "width")
+    per_file = blocks.groupBy("file_path").agg(*(F.max(name).alias(name) for name in findings))
+    return blocks.drop(*findings).join(materialize(per_file), "file_path")
 
 
-def read_grid(file: dict) -> Grid:
-    """Inside a task: fetch and decode one file."""
-    content = file["content"] if "content" in file else open_folder(file["folder"]).read(file["file_path"])
-    return Grid(content, file["file_format"])
+def _padded(headings: str) -> Column:
+    return F.concat(headings, F.array_repeat(F.lit(""), F.col("width") - F.size(headings)))
 
 
-def _blocks(file: dict, header_rule: HeaderRule, with_rows: bool) -> Iterator[dict]:
-    identity = {"file_path": file["file_path"], "feed": file["feed"]}
+def _decode_file(file: dict, header_rule: HeaderRule, with_rows: bool) -> Iterator[dict]:
+    """A small file is judged whole before any block leaves the task; a large one's blocks leave as they come."""
+    piece = None if file.get("start") is None else range(file["start"], file["end"])
+    identity = {"file_path": file["file_path"], "feed": file["feed"], "is_piece": piece is not None}
+    opens_file = not (piece and piece.start)
     try:
-        grid = read_grid(file)
+        blocks = _text_blocks(file, piece, header_rule, with_rows)
+        if piece is None:
+            blocks = list(blocks)
+            identity["width"] = max(block["width"] for block in blocks)
+        for block in blocks:
+            yield {**block, **identity, "opens_file": opens_file}
+            opens_file = False
     except UnreadableFile as error:
-        yield {**identity, "block_no": 0, "error": str(error)}
-        return
-
-    names = list(map(header_rule, grid.header))
-    chunks = batched(grid.numbered_rows() if with_rows else (), BLOCK_ROWS)
-    for block_no, chunk in enumerate(chain([next(chunks, ())], chunks)):
-        rows = [cells for _, cells in chunk]
-        yield {
-            **identity,
-            "block_no": block_no,
-            "header": grid.header,
-            "names": names,
-            "row_numbers": [row_no for row_no, _ in chunk],
-            "rows": rows if file["file_format"] == "csv" else _text_rows(grid.header, rows),
-        }
-
+        yield {**identity, "opens_file": opens_file, "error": str(error), "columns": []}
+
+
+def _text_blocks(file: dict, piece: range | None, header_rule: HeaderRule, with_rows: bool) -> Iterator[dict]:
+    is_numbered = with_rows and piece in (None, range(file["size_bytes"]))
+    with open_file(file) as stream:
+        header, blocks = formats.decode(stream, file["file_format"], piece)
+        names = list(map(header_rule, header))
+        date_places = {place for place, heading in enumerate(header) if heading.strip() == BIZ_DATE.header}
+        for row_numbers, columns in chain([next(blocks, Block((), []))], blocks):
+            cells = (_as_days(column) if place in date_places else column for place, column in enumerate(columns))
+            yield {
+                "header": header,
+                "names": names,
+                "width": max(len(header), len(columns)),
+                "row_count": len(row_numbers),
+                "row_numbers": row_numbers if is_numbered else (),
+                "columns": list(map(formats.text_column, cells)) if with_rows else [],
+            }
+
+
+def _as_days(cells: Cells) -> Cells:
+    """A business date that is stored as a time still means just its day."""
+    if isinstance(cells, pa.Array):
+        return cells.cast(pa.date32(), safe=False) if pa.types.is_timestamp(cells.type) else cells
+    return [cell.date() if isinstance(cell, datetime) else cell for cell in cells]
 
-def _text_rows(header: list[str], rows: list[Sequence]) -> list[list]:
-    renderers = [_as_date_text if heading.strip() == BIZ_DATE.header else as_text for heading in header]
-    return [[render(cell) for render, cell in zip(renderers, row)] for row in rows]
 
+def _as_batch(blocks: list[dict]) -> pa.RecordBatch:
+    def nest(values: pa.Array, groups: Sequence[Sequence]) -> pa.Array:
+        return pa.ListArray.from_arrays(list(accumulate(map(len, groups), initial=0)), values)
 
-def _as_date_text(cell: object) -> str | None:
-    """A business date that is stored as a time still means just its day."""
-    return as_text(cell.date() if isinstance(cell, datetime) else cell)
+    by_block = [block["columns"] for block in blocks]
+    columns = list(chain.from_iterable(by_block))
+    cells = pa.chunked_array(columns, pa.string()).combine_chunks()
+    described = pa.RecordBatch.from_pylist(blocks, _DESCRIPTION)
+    return described.append_column(_COLUMNS, nest(nest(cells, columns), by_block))

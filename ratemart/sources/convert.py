@@ -1,34 +1,32 @@
-"""Bulk conversion among xlsx, CSV and Parquet, with one target beside each source."""
+"""Bulk conversion among xlsx, CSV and Parquet, with one target beside each source.
+
+A target is a single file, so one task writes it, a block at a time. To have many tasks share one very large
+source, read it with a `scan_` function and write it as a table instead.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from datetime import date, datetime
 from decimal import Decimal
 from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from ratemart.session import materialize
 from ratemart.sources import formats
-from ratemart.sources.blocks import each_file, read_grid
-from ratemart.sources.formats import FORMATS, Grid, SheetOverflow, UnreadableFile
+from ratemart.sources.formats import FORMATS, Block, Cells, Grid, SheetOverflow, UnreadableFile
 from ratemart.sources.inspection import MISSING_FIELDS, infer_csv_types, measure_files
-from ratemart.sources.manifest import find_files, spread_files
+from ratemart.sources.manifest import find_files
+from ratemart.sources.pieces import map_files, measure_workload, open_file
 from ratemart.sources.storage import open_folder
 
-_OUTCOME = pa.schema({"file_path": pa.string(), "status": pa.string(), "reason": pa.string()})
-
-_MISSING = {None, *MISSING_FIELDS}
-_INFERRED_TYPES = {
-    "bigint": (pa.int64(), int),
-    "double": (pa.float64(), float),
-    "boolean": (pa.bool_(), lambda field: field.lower() == "true"),
-    "string": (pa.string(), str),
-}
+_INFERRED_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string()}
+_CELL_TYPES = {int: pa.int64(), float: pa.float64(), bool: pa.bool_(), date: pa.date32(), datetime: pa.timestamp("us")}
 
 # Numbers that a spreadsheet shows exactly as they are spelled: no leading or trailing zeros, and short.
 _PLAIN_NUMBER = re.compile(r"(?=.{1,15}\Z)(0|-?[1-9][0-9]*|-?(0|[1-9][0-9]*)\.[0-9]{0,3}[1-9])")
@@ -51,18 +49,23 @@ def convert_files(
 
     sources, listing = find_files(spark, path, source_format)
     sources = sources.withColumn("target_path", F.concat("stem", F.lit(f".{target_format}")))
-    pending = sources.join(listing.select(F.col("file_path").alias("target_path")), "target_path", "left_anti")
+    present = listing.select(F.col("file_path").alias("target_path"))
+    pending = sources.join(present, "target_path", "left_anti")
+    tasks = measure_workload(pending).tasks
     if (source_format, target_format) == ("csv", "parquet"):
-        pending = materialize(pending.join(_column_types(pending), "file_path", "left"))
+        pending = pending.join(_column_types(pending), "file_path", "left")
 
-    outcomes = materialize(spread_files(pending).mapInArrow(_convert_each, from_arrow_schema(_OUTCOME)))
-    report = sources.join(outcomes, "file_path", "left").fillna({"status": "exists"})
-    targets = report.where(F.col("status") == "converted").select(
-        F.col("target_path").alias("file_path"), "size_bytes", "folder"
+    outcome_columns = "status string, reason string, target_bytes bigint"
+    outcomes = materialize(map_files(pending.repartition(tasks), _convert, outcome_columns))
+    targets = outcomes.where(F.col("status") == "converted").select(
+        F.col("target_path").alias("file_path"), F.col("target_bytes").alias("size_bytes"), "folder"
     )
     measures = measure_files(targets).withColumnRenamed("file_path", "target_path")
-    return report.join(measures, "target_path", "left").select(
-        "file_path", "target_path", "status", "row_count", "column_count", "filled_cells", "reason"
+    skipped = sources.join(present, "target_path", "left_semi").withColumn("status", F.lit("exists"))
+    return (
+        outcomes.join(measures, "target_path", "left")
+        .unionByName(skipped, allowMissingColumns=True)
+        .select("file_path", "target_path", "status", "row_count", "column_count", "filled_cells", "reason")
     )
 
 
@@ -71,40 +74,75 @@ def _column_types(files: DataFrame) -> DataFrame:
     return infer_csv_types(files).groupBy("file_path").agg(in_order["inferred_type"].alias("column_types"))
 
 
-def _convert_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    outcomes = [{"file_path": file["file_path"], **_convert(file)} for file in each_file(batches)]
-    yield pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
-
-
 def _convert(file: dict) -> dict:
     """A target that has appeared since the listing is the work of an earlier attempt at this task."""
-    folder = open_folder(file["folder"])
+    folder, target_path = open_folder(file["folder"]), file["target_path"]
     try:
-        grid = read_grid(file)
-        if not folder.has_file(file["target_path"]):
-            with folder.create(file["target_path"]) as stream:
-                _write(stream, grid, file)
+        if folder.size(target_path) is None:
+            with open_file(file) as source, folder.create(target_path) as target:
+                _write(target, formats.decode(source, file["file_format"]), file)
     except UnreadableFile as error:
         return {"status": "unreadable", "reason": str(error)}
     except SheetOverflow as error:
         return {"status": "too_large", "reason": str(error)}
-    return {"status": "converted"}
+    return {"status": "converted", "target_bytes": folder.size(target_path)}
 
 
-def _write(stream: BinaryIO, grid: Grid, file: dict) -> None:
-    rows = grid.rows()
-    if file["target_path"].endswith(".csv"):
-        formats.encode_csv(stream, grid.header, rows)
-    elif file["target_path"].endswith(".xlsx"):
-        formats.encode_xlsx(stream, grid.header, map(_number_cells, rows) if file["file_format"] == "csv" else rows)
-    elif names := file.get("column_types"):
-        types, parsers = zip(*(_INFERRED_TYPES[name] for name in names))
-        typed = ([None if field in _MISSING else parse(field) for parse, field in zip(parsers, row)] for row in rows)
-        formats.encode_parquet(stream, grid.header, typed, types)
-    else:
-        formats.encode_parquet(stream, grid.header, rows, grid.cell_types())
+def _write(target: BinaryIO, grid: Grid, file: dict) -> None:
+    match file["file_format"], file["target_path"].rpartition(".")[2]:
+        case _, "csv":
+            formats.encode_csv(target, grid)
+        case "csv", "xlsx":
+            formats.encode_xlsx(target, Grid(grid.header, map(_with_number_cells, grid.blocks)))
+        case _, "xlsx":
+            formats.encode_xlsx(target, grid)
+        case "csv", "parquet":
+            formats.encode_parquet(target, *_typed_fields(grid, file["column_types"]))
+        case _:
+            formats.encode_parquet(target, *_typed_cells(grid))
 
 
-def _number_cells(fields: Sequence[str | None]) -> list:
+def _with_number_cells(block: Block) -> Block:
     """Let spreadsheet users calculate with numbers, but keep codes such as `0000105` as text."""
-    return [Decimal(field) if field and _PLAIN_NUMBER.fullmatch(field) else field for field in fields]
+
+    def cell(field: str | None) -> object:
+        return Decimal(field) if field and _PLAIN_NUMBER.fullmatch(field) else field
+
+    return Block(block.row_numbers, [list(map(cell, fields)) for fields in block.columns])
+
+
+def _typed_fields(grid: Grid, type_names: list[str] | None) -> tuple[Grid, list[pa.DataType]]:
+    """A CSV file's text with its missing fields as nulls, and the types that were inferred for it."""
+    if grid.header and not type_names:
+        raise UnreadableFile("not valid csv")
+    types = [_INFERRED_TYPES[name] for name in type_names or ()]
+    missing = pa.array(MISSING_FIELDS)
+
+    def present(fields: Cells, dtype: pa.DataType) -> pa.Array:
+        text = formats.text_column(fields)
+        text = pc.if_else(pc.is_in(text, missing), None, text)
+        # Arrow reads no plus sign in front of a whole number.
+        return pc.utf8_ltrim(text, "+") if dtype == pa.int64() else text
+
+    blocks = (Block(row_numbers, list(map(present, columns, types))) for row_numbers, columns in grid.blocks)
+    return Grid(grid.header, blocks), types
+
+
+def _typed_cells(sheet: Grid) -> tuple[Grid, list[pa.DataType]]:
+    """A sheet's text, and for each column the type that holds all its cells exactly, which may again be text."""
+    blocks, kinds, largest = [], defaultdict(set), defaultdict(int)
+    for row_numbers, columns in sheet.blocks:
+        blocks.append(Block(row_numbers, list(map(formats.text_column, columns))))
+        for place, cells in enumerate(columns):
+            kinds[place].update(map(type, cells))
+            largest[place] = max([largest[place], *(abs(cell) for cell in cells if isinstance(cell, int))])
+    places = range(max(len(sheet.header), len(kinds)))
+    return Grid(sheet.header, blocks), [_common_type(kinds[place] - {type(None)}, largest[place]) for place in places]
+
+
+def _common_type(kinds: set[type], largest_integer: int) -> pa.DataType:
+    if kinds == {int, float} and largest_integer <= 2**53:
+        return pa.float64()
+    if len(kinds) == 1 and largest_integer < 2**63:
+        return _CELL_TYPES.get(kinds.pop(), pa.string())
+    return pa.string()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemart.feeds import Feed, Field
@@ -16,17 +16,15 @@ from ratemart.sources.manifest import list_files, table_files
 
 def bind_rows(blocks: DataFrame, fields: Sequence[Field], header_rule: HeaderRule = str.strip) -> DataFrame:
     """Unpack blocks into `file_path`, `sheet_row` and one typed column per field. Empty cells are null."""
-    places = F.array(*(F.array_position("names", header_rule(field.header)).cast("int") - 1 for field in fields))
-    records = blocks.withColumn("places", places).select(
-        "file_path", "places", F.inline(F.arrays_zip("row_numbers", "rows")).alias("sheet_row", "cells")
-    )
-    texts = records.select(
-        "file_path",
-        "sheet_row",
-        *(F.nullif(F.get("cells", F.col("places")[no]), F.lit("")).alias(f"text_{no}") for no in range(len(fields))),
-    )
-    values = (parse_value(F.col(f"text_{no}"), field.dtype).alias(field.name) for no, field in enumerate(fields))
-    return texts.select("file_path", "sheet_row", *values)
+    texts = {f"text_{no}": field for no, field in enumerate(fields)}
+
+    def cells(field: Field) -> Column:
+        place = F.array_position("names", header_rule(field.header)).cast("int") - 1
+        return F.coalesce(F.get("columns", place), F.array())
+
+    records = F.inline(F.arrays_zip("row_numbers", *map(cells, fields))).alias("sheet_row", *texts)
+    values = (parse_value(F.nullif(text, F.lit("")), field.dtype).alias(field.name) for text, field in texts.items())
+    return blocks.select("file_path", records).select("file_path", "sheet_row", *values)
 
 
 def scan_exports(spark: SparkSession, folder: str, feed: Feed, *formats: str) -> DataFrame:

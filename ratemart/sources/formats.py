@@ -1,4 +1,7 @@
-"""One file's bytes to rows and back. This is all that file tasks do in Python; Spark does the rest."""
+"""One file's bytes to columns of cells and back. This is all that file tasks do in Python; Spark does the rest.
+
+Files are streamed a block of rows at a time, so a task's memory doesn't depend on their length.
+"""
 
 from __future__ import annotations
 
@@ -10,24 +13,22 @@ import zipfile
 import zlib
 from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator, Sequence
-from datetime import date, datetime
-from itertools import batched, chain
-from typing import BinaryIO
+from contextlib import contextmanager
+from itertools import batched, chain, zip_longest
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from ratemart.sources import xlsx
 
 FORMATS = ("csv", "xlsx", "parquet")
-
-# The most rows that a task holds as Python objects at one time.
-ROWS_IN_MEMORY = 50_000
+BLOCK_ROWS = 2_000
 
 _LONGEST_FIELD = 2**31 - 1
-_CELL_TYPES = {int: pa.int64(), float: pa.float64(), bool: pa.bool_(), date: pa.date32(), datetime: pa.timestamp("us")}
-# What the parsers raise for damaged bytes. They read from memory, so an OSError is no storage fault.
+# What the parsers raise for damaged bytes. Trouble with the storage reaches them as `StorageFault` instead.
 _PARSE_ERRORS = (
     ValueError,
     LookupError,
@@ -41,7 +42,7 @@ _PARSE_ERRORS = (
     ElementTree.ParseError,
 )
 
-NumberedRows = Iterator[tuple[int, Sequence]]
+type Cells = pa.Array | Sequence
 
 
 class UnreadableFile(Exception):
@@ -52,48 +53,38 @@ class SheetOverflow(Exception):
     """The rows don't fit in one sheet of a workbook."""
 
 
-class Grid:
-    """A file's `header` and data rows, all of one width.
-
-    The whole file is parsed at once, so damage anywhere in it raises `UnreadableFile` before any row is
-    used. A short file's rows are kept from that pass; a long one is parsed again as its rows are read.
-    Short rows are padded with nulls, and cells beyond the header get a blank heading so that none is lost.
-    """
-
-    def __init__(self, content: bytes, file_format: str):
-        if not content:
-            raise UnreadableFile("the file is empty")
-        self._content = content
-        self._parse = {"csv": _parse_csv, "xlsx": xlsx.read_rows, "parquet": _parse_parquet}[file_format]
-        header, width, self._kept = [], 0, ()
-        try:
-            for chunk_no, chunk in enumerate(batched(self._parse(content), ROWS_IN_MEMORY)):
-                header = chunk[0][1] if chunk[0][0] == 1 else header
-                width = max(width, *(len(cells) for _, cells in chunk))
-                self._kept = None if chunk_no else chunk
-        except _PARSE_ERRORS as error:
-            raise UnreadableFile(f"not valid {file_format}: {error}") from error
-        self.header = [as_text(cell) or "" for cell in header] + [""] * (width - len(header))
-
-    def numbered_rows(self) -> NumberedRows:
-        """The data rows with their place in the file, where the header is row 1."""
-        width = len(self.header)
-        for row_no, cells in self._parse(self._content) if self._kept is None else self._kept:
-            if row_no > 1:
-                yield row_no, cells if len(cells) == width else [*cells, *[None] * (width - len(cells))]
-
-    def rows(self) -> Iterator[Sequence]:
-        return (cells for _, cells in self.numbered_rows())
-
-    def cell_types(self) -> list[pa.DataType]:
-        """Each column's type if it holds all its cells exactly, and otherwise text."""
-        kinds, largest = [set() for _ in self.header], [0] * len(self.header)
-        for row in self.rows():
-            for place, cell in enumerate(row):
-                kinds[place].add(type(cell))
-                if isinstance(cell, int):
-                    largest[place] = max(largest[place], abs(cell))
-        return list(map(_common_type, kinds, largest))
+class Block(NamedTuple):
+    """Consecutive data rows, by column. The header is row 1, and stray cells beyond it make further columns."""
+
+    row_numbers: Sequence[int]
+    columns: list[Cells]
+
+
+class Grid(NamedTuple):
+    """A file's header and its blocks. Damage further on raises `UnreadableFile` only when its block is reached."""
+
+    header: list[str]
+    blocks: Iterable[Block]
+
+
+def decode(stream: BinaryIO, file_format: str, piece: range | None = None) -> Grid:
+    """Read a file, or a byte range of it: whole records of CSV, or that share of a Parquet file's row groups."""
+    size = stream.seek(0, io.SEEK_END)
+    if not size:
+        raise UnreadableFile("the file is empty")
+
+    def checked(blocks: Iterable[Block]) -> Iterator[Block]:
+        with _damage_reported(file_format):
+            yield from blocks
+
+    with _damage_reported(file_format):
+        if file_format == "csv":
+            header, blocks = _decode_csv(stream, piece)
+        elif file_format == "xlsx":
+            header, blocks = _decode_xlsx(stream)
+        else:
+            header, blocks = _decode_parquet(stream, piece or range(size), size)
+    return Grid(header, checked(blocks))
 
 
 def as_text(value: object) -> str | None:
@@ -107,48 +98,105 @@ def as_text(value: object) -> str | None:
     return "NaN" if isinstance(value, float) and math.isnan(value) else str(value)
 
 
-def encode_csv(stream: BinaryIO, header: Sequence[str], rows: Iterable[Sequence]) -> None:
-    for chunk in batched(chain([header], rows), ROWS_IN_MEMORY):
+def as_values(cells: Cells) -> Sequence:
+    return cells.to_pylist(maps_as_pydicts="strict") if isinstance(cells, pa.Array) else cells
+
+
+def text_column(cells: Cells) -> pa.Array:
+    """`as_text` for a whole column. Only the types that Arrow would spell differently go cell by cell."""
+    if not isinstance(cells, pa.Array):
+        is_text = set(map(type, cells)) <= {str, type(None)}
+        return pa.array(cells if is_text else list(map(as_text, cells)), pa.string())
+    if pa.types.is_dictionary(cells.type):
+        return text_column(cells.dictionary).take(cells.indices)
+    if cells.type in (pa.string(), pa.large_string(), pa.date32()) or pa.types.is_integer(cells.type):
+        return cells.cast(pa.string())
+    if pa.types.is_timestamp(cells.type) and not cells.type.tz:
+        return pc.replace_substring_regex(cells.cast(pa.string()), r"\.0+$", "")
+    with _damage_reported("parquet"):
+        return text_column(as_values(cells))
+
+
+def encode_csv(stream: BinaryIO, grid: Grid) -> None:
+    def write(rows: Iterable[Sequence]) -> None:
         text = io.StringIO(newline="")
-        csv.writer(text).writerows(map(as_text, row) for row in chunk)
+        csv.writer(text).writerows(rows)
         stream.write(text.getvalue().encode())
 
+    write([grid.header])
+    for block in grid.blocks:
+        write(zip(*(text_column(cells).to_numpy(zero_copy_only=False) for cells in block.columns)))
+
 
-def encode_xlsx(stream: BinaryIO, header: Sequence[str], rows: Iterable[Sequence]) -> None:
-    flat = ([as_text(cell) if isinstance(cell, (bytes, list, dict)) else cell for cell in row] for row in rows)
-    written = xlsx.write_rows(stream, header, flat)
-    if next(flat, None) is not None:
+def encode_xlsx(stream: BinaryIO, grid: Grid) -> None:
+    def flat(cells: Cells) -> list:
+        return [as_text(cell) if isinstance(cell, (bytes, list, dict)) else cell for cell in as_values(cells)]
+
+    rows = (row for block in grid.blocks for row in zip(*map(flat, block.columns)))
+    written = xlsx.write_rows(stream, grid.header, rows)
+    if next(rows, None) is not None:
         raise SheetOverflow(f"the sheet is full after {written} rows")
 
 
-def encode_parquet(
-    stream: BinaryIO, header: Sequence[str], rows: Iterable[Sequence], types: Sequence[pa.DataType]
-) -> None:
-    def column(cells: Sequence, dtype: pa.DataType) -> pa.Array:
-        return pa.array(list(map(as_text, cells)) if dtype == pa.string() else cells, dtype)
+def encode_parquet(stream: BinaryIO, grid: Grid, types: Sequence[pa.DataType], row_group_blocks: int = 64) -> None:
+    """Write columns of Arrow text as `types`. Columns beyond the header get a blank name."""
+    schema = pa.schema(zip_longest(grid.header, types, fillvalue=""))
+
+    def typed(block: Block) -> pa.RecordBatch:
+        columns = zip_longest(block.columns, types, fillvalue=pa.nulls(len(block.row_numbers)))
+        return pa.record_batch([cells.cast(dtype) for cells, dtype in columns], schema=schema)
 
-    with pq.ParquetWriter(stream, pa.schema(zip(header, types))) as writer:
-        for chunk in batched(rows, ROWS_IN_MEMORY):
-            writer.write_batch(pa.record_batch(list(map(column, zip(*chunk), types)), schema=writer.schema))
+    with pq.ParquetWriter(stream, schema) as writer:
+        for batches in batched(map(typed, grid.blocks), row_group_blocks):
+            writer.write_table(pa.Table.from_batches(batches))
 
 
-def _common_type(kinds: set[type], largest_integer: int) -> pa.DataType:
-    kinds = kinds - {type(None)}
-    if kinds == {int, float} and largest_integer <= 2**53:
-        return pa.float64()
-    if len(kinds) == 1 and largest_integer < 2**63:
-        return _CELL_TYPES.get(kinds.pop(), pa.string())
-    return pa.string()
+@contextmanager
+def _damage_reported(file_format: str) -> Iterator[None]:
+    try:
+        yield
+    except _PARSE_ERRORS as error:
+        raise UnreadableFile(f"not valid {file_format}: {error}") from error
 
 
-def _parse_csv(content: bytes) -> NumberedRows:
+def _decode_csv(stream: BinaryIO, piece: range | None) -> Grid:
+    start = piece.start if piece else 0
+    stream.seek(start)
+    if start or stream.read(len(BOM_UTF8)) != BOM_UTF8:
+        stream.seek(start)
+    if piece:
+        stream = io.BytesIO(stream.read(piece.stop - stream.tell()))
     csv.field_size_limit(_LONGEST_FIELD)
-    records = csv.reader(io.TextIOWrapper(io.BytesIO(content.removeprefix(BOM_UTF8)), "utf-8", newline=""))
-    return enumerate(filter(None, records), 1)
+    records = filter(None, csv.reader(io.TextIOWrapper(stream, "utf-8", newline="")))
+    header = [] if start else next(records, [])
+    return Grid(header, _by_column(enumerate(records, 2), len(header)))
+
+
+def _decode_xlsx(stream: BinaryIO) -> Grid:
+    rows = xlsx.read_rows(stream)
+    row_no, cells = next(rows, (1, []))
+    if row_no > 1:
+        return Grid([], _by_column(chain([(row_no, cells)], rows), 0))
+    return Grid([as_text(cell) or "" for cell in cells], _by_column(rows, len(cells)))
+
+
+def _decode_parquet(stream: BinaryIO, piece: range, size: int) -> Grid:
+    file = pq.ParquetFile(stream, buffer_size=2**20)
+    row_groups = [no for no in range(file.num_row_groups) if no * size // file.num_row_groups in piece]
+
+    def blocks() -> Iterator[Block]:
+        row_no = 2
+        for batch in file.iter_batches(BLOCK_ROWS, row_groups, use_threads=False):
+            batch.validate(full=True)
+            yield Block(range(row_no, row_no + len(batch)), batch.columns)
+            row_no += len(batch)
+
+    return Grid(file.schema_arrow.names, blocks())
 
 
-def _parse_parquet(content: bytes) -> NumberedRows:
-    file = pq.ParquetFile(pa.BufferReader(content))
-    batches = file.iter_batches(ROWS_IN_MEMORY, use_threads=False)
-    rows = (zip(*(column.to_pylist(maps_as_pydicts="strict") for column in batch.columns)) for batch in batches)
-    return enumerate(chain([file.schema_arrow.names], chain.from_iterable(rows)), 1)
+def _by_column(rows: Iterable[tuple[int, Sequence]], width: int) -> Iterator[Block]:
+    """Numbered rows as blocks of at least `width` columns. Short rows are padded with nulls."""
+    for chunk in batched(rows, BLOCK_ROWS):
+        row_numbers, records = zip(*chunk)
+        columns = list(zip_longest(*records))
+        yield Block(row_numbers, columns + [(None,) * len(chunk)] * (width - len(columns)))

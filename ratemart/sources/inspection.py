@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemart.feeds import MISSING_MARKER
@@ -20,24 +22,28 @@ def infer_csv_types(files: DataFrame) -> DataFrame:
     Whole numbers make a `bigint` only if none is missing, and otherwise a `double`, as does a column
     with no value at all. Dates and times stay `string`, like every column of a file without rows.
     """
-    field = F.col("field")
-    missing = field.isNull() | field.isin(*MISSING_FIELDS)
+    present = F.filter("column.columns", lambda field: ~field.isin(*MISSING_FIELDS))
+
+    def all_present(condition: Callable[[Column], Column]) -> Column:
+        return F.every(F.forall("present", condition))
+
     evidence = (
         read_blocks(table_files(files, "csv"))
-        .select("file_path", "rows", F.posexplode("header").alias("place", "header"))
-        .withColumn("field", F.explode_outer(F.transform("rows", lambda cells: F.get(cells, "place"))))
-        .groupBy("file_path", (F.col("place") + 1).alias("column_no"), "header")
+        .where(F.col("error").isNull())
+        .select("file_path", "row_count", F.posexplode(F.arrays_zip("header", "columns")).alias("place", "column"))
+        .withColumn("present", F.coalesce(present, F.array()))
+        .groupBy("file_path", (F.col("place") + 1).alias("column_no"), "column.header")
         .agg(
-            F.bool_or(F.size("rows") > 0).alias("has_rows"),
-            F.count_if(missing & (F.size("rows") > 0)).alias("missing_count"),
-            F.every(~missing & field.rlike(WHOLE_NUMBER) & field.try_cast("bigint").isNotNull()).alias("whole"),
-            F.every(missing | field.rlike(DECIMAL_NUMBER)).alias("numeric"),
-            F.every(missing | field.rlike(TRUE_OR_FALSE)).alias("logical"),
+            F.sum("row_count").alias("row_count"),
+            F.sum(F.col("row_count") - F.size("present")).alias("missing_count"),
+            all_present(lambda field: field.rlike(WHOLE_NUMBER) & field.try_cast("bigint").isNotNull()).alias("whole"),
+            all_present(lambda field: field.rlike(DECIMAL_NUMBER)).alias("numeric"),
+            all_present(lambda field: field.rlike(TRUE_OR_FALSE)).alias("logical"),
         )
     )
     inferred_type = (
-        F.when(~F.col("has_rows"), "string")
-        .when(F.col("whole"), "bigint")
+        F.when(F.col("row_count") == 0, "string")
+        .when(F.col("whole") & (F.col("missing_count") == 0), "bigint")
         .when(F.col("numeric"), "double")
         .when(F.col("logical"), "boolean")
         .otherwise("string")
@@ -47,13 +53,13 @@ def infer_csv_types(files: DataFrame) -> DataFrame:
 
 def measure_files(files: DataFrame) -> DataFrame:
     """Each readable file's `row_count`, `column_count` and `filled_cells`: those that aren't empty or NaN."""
-    filled = F.filter(F.flatten("rows"), lambda cell: ~cell.isin("", MISSING_MARKER))
+    filled = F.filter(F.flatten("columns"), lambda cell: ~cell.isin("", MISSING_MARKER))
     return (
         read_blocks(table_files(files))
         .where(F.col("error").isNull())
         .groupBy("file_path")
         .agg(
-            F.sum(F.size("rows")).alias("row_count"),
+            F.sum("row_count").alias("row_count"),
             F.max(F.size("header")).alias("column_count"),
             F.sum(F.size(filled)).alias("filled_cells"),
         )

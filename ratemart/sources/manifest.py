@@ -7,7 +7,6 @@ chosen ones are ever opened.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from itertools import batched
 
@@ -20,9 +19,6 @@ from ratemart.session import materialize
 from ratemart.sources.formats import FORMATS
 from ratemart.sources.storage import open_folder, qualify, ship_package
 
-BYTES_PER_TASK = 32 * 2**20
-OPEN_COST_BYTES = 16 * 2**10
-
 _LISTING_BATCH = 10_000
 
 
@@ -83,11 +79,3 @@ def table_files(files: DataFrame, *formats: str) -> DataFrame:
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The table files in a drop folder with their size and feed. No file is opened."""
     return table_files(list_files(spark, folder)).select("file_path", "file_format", "stem", "size_bytes", "feed")
-
-
-def spread_files(files: DataFrame) -> DataFrame:
-    """Deal the files out over enough tasks to use every core and to keep each task's share small."""
-    count, size = files.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(count, cores), math.ceil((size + count * OPEN_COST_BYTES) / BYTES_PER_TASK))
-    return files.repartition(tasks, "file_path")

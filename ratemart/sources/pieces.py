@@ -1,0 +1,126 @@
+"""Dealing files out to tasks: small ones many at a time, and large ones in pieces that many tasks read at once."""
+
+from __future__ import annotations
+
+import io
+import math
+import re
+from codecs import BOM_UTF8
+from collections.abc import Callable, Iterator
+from typing import BinaryIO, NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from ratemart.sources.storage import open_folder, ship_package
+
+# How many bytes of CSV make a task's worth of work. Workbooks and Parquet are compressed, so they count for more.
+TASK_BYTES_SETTING = "spark.ratemart.files.bytesPerTask"
+
+_DEFAULT_TASK_BYTES = 16 * 2**20
+_COMPRESSION = 8
+_MOST_FILES_PER_TASK = 4_000
+
+# CSV text that leaves no quoted field open: plain text, quotes inside an unquoted field, and whole quoted fields.
+_ALL_QUOTES_CLOSED = re.compile(rb'(?:[^"]++|(?<=[^,\r\n])"|"[^"]*+(?:""[^"]*+)*+")*+')
+
+
+class Workload(NamedTuple):
+    """How many tasks some files deserve, and whether any of them is more than one task's worth."""
+
+    tasks: int
+    has_large_files: bool
+
+
+def measure_workload(files: DataFrame) -> Workload:
+    """Size a job so that it uses every core and no task's share grows with the data."""
+    share = F.col("size_bytes") / _task_bytes(files.sparkSession)
+    count, shares, largest = files.agg(F.count("*"), F.sum(share), F.max(share)).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    needed = math.ceil((shares or 0) + count / _MOST_FILES_PER_TASK)
+    return Workload(max(1, min(count, cores), needed), (largest or 0) > 1)
+
+
+def cut_large_files(files: DataFrame) -> DataFrame:
+    """One row per piece of each large file, with its `start` and `end` byte. Other files keep one row, with nulls.
+
+    A workbook, whose size its format limits, stays in one piece, and so does a file that is held in a table.
+    """
+    size, task_bytes = F.col("size_bytes"), _task_bytes(files.sparkSession)
+    can_be_cut = (F.col("file_format") != "xlsx") & F.lit("content" not in files.columns)
+    step = F.when(can_be_cut, task_bytes).otherwise(size)
+    starts = F.when(size > task_bytes, F.sequence(F.lit(0), size - 1, step))
+    ranges = files.withColumn("start", F.explode_outer(starts)).withColumn("end", F.col("start") + step)
+    is_cut_csv = can_be_cut & (F.col("file_format") == "csv") & (size > task_bytes)
+    return ranges.where(~is_cut_csv).unionByName(_cut_between_records(ranges.where(is_cut_csv)))
+
+
+def each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Inside a task: the rows of a table of files."""
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
+def open_file(file: dict) -> BinaryIO:
+    """Inside a task: the bytes of one row of a table of files."""
+    return io.BytesIO(file["content"]) if "content" in file else open_folder(file["folder"]).open(file["file_path"])
+
+
+def map_files(files: DataFrame, work: Callable[[dict], dict], columns: str) -> DataFrame:
+    """Call `work` on each file in the tasks, and add the `columns` (as DDL) that it returns."""
+    schema = StructType([*files.schema, *StructType.fromDDL(columns)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def work_on_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([file | work(file) for file in batch.to_pylist()], arrow_schema)
+
+    ship_package(files.sparkSession)
+    return files.mapInArrow(work_on_each, schema)
+
+
+def _task_bytes(spark: SparkSession) -> Column:
+    budget = int(spark.conf.get(TASK_BYTES_SETTING, str(_DEFAULT_TASK_BYTES)))
+    return F.when(F.col("file_format") == "csv", budget).otherwise(math.ceil(budget / _COMPRESSION))
+
+
+def _cut_between_records(ranges: DataFrame) -> DataFrame:
+    """Move the cuts in CSV files to line breaks, and drop those that lie inside a quoted field.
+
+    A range can't tell whether it starts inside one, so it is scanned for both cases. If they end alike,
+    that settles the matter whatever came before; otherwise the range either keeps or flips the state.
+    """
+    in_order = Window.partitionBy("file_path").orderBy("start")
+    since_settled = Window.partitionBy("file_path", "settlements").orderBy("start")
+    flags = "open_from_outside boolean, open_from_inside boolean"
+    return (
+        map_files(ranges.repartition(max(1, ranges.count())), _scan_quotes, flags)
+        .where(F.col("open_from_outside").isNotNull())
+        .withColumn("settlements", F.count_if(F.col("open_from_outside") == F.col("open_from_inside")).over(in_order))
+        .withColumn("is_last", F.lead("start").over(in_order).isNull())
+        .withColumn("ends_record", F.count_if("open_from_outside").over(since_settled) % 2 == 0)
+        .where(F.col("ends_record") | F.col("is_last"))
+        .withColumn("start", F.lag("end", default=0).over(in_order))
+        .select(*ranges.columns)
+    )
+
+
+def _scan_quotes(piece: dict) -> dict:
+    """Where the lines that start in a byte range `end`, and whether they leave a quoted field open."""
+    start, end = piece["start"], min(piece["end"], piece["size_bytes"])
+    with open_file(piece) as stream:
+        if start:
+            stream.seek(start - 1)
+            start += len(stream.readline(end - start + 1)) - 1
+        if start == end:
+            return {}
+        lines = stream.read(end - start - 1) + stream.readline()
+    text = lines if start else lines.removeprefix(BOM_UTF8)
+    return {
+        "end": start + len(lines),
+        "open_from_outside": not _ALL_QUOTES_CLOSED.fullmatch(text),
+        "open_from_inside": not _ALL_QUOTES_CLOSED.fullmatch(b'"' + text),
+    }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import re
 import uuid
@@ -11,6 +12,7 @@ from contextlib import contextmanager, suppress
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
+from typing import BinaryIO
 from urllib.parse import quote
 from weakref import WeakSet
 
@@ -19,11 +21,12 @@ from pyarrow import fs
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-from ratemart.session import scratch_path, scratch_root
+from ratemart.session import scratch_path, scratch_root, separate_scratch
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]+):(//(?P<authority>[^/]*))?(?P<path>/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3"}
 _PACKAGE = __name__.partition(".")[0]
+_REQUEST_BYTES = 2**20
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
@@ -40,6 +43,38 @@ def qualify(spark: SparkSession, path: str) -> str:
     return default.rstrip("/") + path.rstrip("/")
 
 
+class StorageFault(Exception):
+    """A file couldn't be fetched, which says nothing about its content."""
+
+
+class _StoredFile(io.RawIOBase):
+    """Parsers raise `OSError` for damaged bytes too, so this keeps the storage's own errors apart from theirs."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file = file
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readinto(self, buffer: memoryview) -> int:
+        if self._file.tell() >= self._file.size():
+            return 0
+        try:
+            return self._file.readinto(buffer)
+        except OSError as error:
+            raise StorageFault(str(error)) from error
+
+    def close(self) -> None:
+        super().close()
+        self._file.close()
+
+
 class Folder:
     """A folder on any file system that Arrow supports. Names are relative to it."""
 
@@ -57,8 +92,9 @@ class Folder:
         """Whether the URI turns out to name a file instead of a folder."""
         return self.filesystem.get_file_info(self.root).is_file
 
-    def has_file(self, name: str) -> bool:
-        return self.filesystem.get_file_info(self._path(name)).is_file
+    def size(self, name: str) -> int | None:
+        """A file's length, or None if there is no such file."""
+        return self.filesystem.get_file_info(self._path(name)).size
 
     def is_empty(self) -> bool:
         return not self.filesystem.get_file_info(fs.FileSelector(self.root))
@@ -69,9 +105,13 @@ class Folder:
             if entry.is_file:
                 yield entry.path[len(self.root) + 1 :], entry.size
 
-    def read(self, name: str) -> bytes:
-        with self.filesystem.open_input_file(self._path(name)) as stream:
-            return stream.read()
+    def open(self, name: str) -> BinaryIO:
+        """Open a file for reading. A small one is fetched with a single request."""
+        file = self.filesystem.open_input_file(self._path(name))
+        if file.size() > _REQUEST_BYTES:
+            return io.BufferedReader(_StoredFile(file), _REQUEST_BYTES)
+        with file:
+            return io.BytesIO(file.read())
 
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
@@ -114,12 +154,23 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """At the very end of a run, remove the working files that this process made in the shared folder."""
-    scratch = open_folder(qualify(spark, scratch_root(spark)))
+    """Once nothing reads them any more, remove the working files that this run made in the shared folder."""
+    scratch = Folder(qualify(spark, scratch_root(spark)))
     with suppress(FileNotFoundError):
         scratch.filesystem.delete_dir(scratch.root)
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the working files of a block as it ends, so that a stream that runs for months piles up none."""
+    ship_package(spark)
+    with separate_scratch():
+        try:
+            yield
+        finally:
+            discard_scratch(spark)
+
+
 def _python_files(package: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
     for entry in package.iterdir():
         if entry.is_dir():

@@ -36,9 +36,9 @@ _ESCAPE_SEQUENCE = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 
 
-def read_rows(content: bytes) -> Iterator[tuple[int, list]]:
+def read_rows(stream: BinaryIO) -> Iterator[tuple[int, list]]:
     """The non-blank rows of a workbook's first sheet: row number and values, without trailing blanks."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    with zipfile.ZipFile(stream) as archive:
         yield from _Workbook(archive).first_sheet()
 
 
@@ -67,26 +67,35 @@ class _Workbook:
         parts = self._relationships(main_part)
         book = self._parse(main_part)
         namespace = book.tag.removesuffix("workbook")
-        self._row, self._value, self._inline, self._run, self._text = (
-            namespace + tag for tag in ("row", "v", "is", "r", "t")
-        )
+        self._value, self._inline, self._run, self._text = (namespace + tag for tag in ("v", "is", "r", "t"))
 
         sheet = book.findall("{*}sheets/{*}sheet")[0]
         self._sheet_part = parts[{key.rpartition("}")[2]: value for key, value in sheet.items()}["id"]]
         uses_1904 = any(options.get("date1904") in ("1", "true") for options in book.findall("{*}workbookPr"))
         self._epoch = _EPOCH_1904 if uses_1904 else _EPOCH_1900
-        self._strings = [self._rich_text(item) for item in self._parse(parts.get("sharedStrings"))]
+        shared = self._children(parts["sharedStrings"], "{*}sst") if "sharedStrings" in parts else ()
+        self._strings = list(map(self._rich_text, shared))
         self._calendar_styles = _calendar_styles(self._parse(parts.get("styles")))
 
     def first_sheet(self) -> Iterator[tuple[int, list]]:
         row_no = 0
-        with self._archive.open(self._sheet_part) as part:
-            for _, element in ElementTree.iterparse(part):
-                if element.tag == self._row:
-                    row_no = int(element.get("r", row_no + 1))
-                    if values := self._row_values(element):
-                        yield row_no, values
-                    element.clear()
+        for row in self._children(self._sheet_part, "*/{*}sheetData"):
+            row_no = int(row.get("r", row_no + 1))
+            if values := self._row_values(row):
+                yield row_no, values
+
+    def _children(self, part: str, path: str) -> Iterator[ElementTree.Element]:
+        """The children of the element at `path`, taken off the tree as it grows so that it stays small."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+        with self._archive.open(part) as xml:
+            while chunk := xml.read(2**15):
+                parser.feed(chunk)
+                if (parent := document.find(path)) is not None:
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.findall(f"{path}/*")
 
     def _row_values(self, row: ElementTree.Element) -> list:
         found, column = {}, -1
@@ -96,12 +105,13 @@ class _Workbook:
             value = self._cell_value(cell)
             if value != "":
                 found[column] = value
-        return [found.get(column) for column in range(max(found, default=-1) + 1)]
+        return list(map(found.get, range(max(found, default=-1) + 1)))
 
     def _cell_value(self, cell: ElementTree.Element) -> object:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            return "".join(map(self._rich_text, cell.findall(self._inline)))
+            item = cell.find(self._inline)
+            return "" if item is None else self._rich_text(item)
         stored = cell.findtext(self._value, "")
         if not stored or kind in ("str", "e"):
             return _unescape(stored)
@@ -125,8 +135,10 @@ class _Workbook:
         return moment.date() if shown_as is date and moment.time() == time.min else moment
 
     def _rich_text(self, item: ElementTree.Element) -> str:
-        runs = [item, *item.findall(self._run)]
-        return _unescape("".join([run.findtext(self._text, "") for run in runs]))
+        text = item.findtext(self._text, "")
+        for run in item.findall(self._run):
+            text += run.findtext(self._text, "")
+        return _unescape(text)
 
     def _parse(self, part: str | None) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(part)) if part else ElementTree.Element("absent")

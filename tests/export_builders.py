@@ -13,7 +13,7 @@ from xml.sax.saxutils import escape
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from ratemart.sources.formats import Grid
+from ratemart.sources import formats
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 OFFICE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -108,5 +108,9 @@ def damage_record(biz_date: str = "2024-03-01", center: str = "A") -> list:
 
 def decode(content: bytes, file_format: str) -> Decoded:
     """A file as the library reads it, in plain lists."""
-    grid = Grid(content, file_format)
-    return Decoded(grid.header, list(map(list, grid.rows())), [row_no for row_no, _ in grid.numbered_rows()])
+    header, blocks = formats.decode(io.BytesIO(content), file_format)
+    decoded = Decoded(header, [], [])
+    for row_numbers, columns in blocks:
+        decoded.rows.extend(map(list, zip(*map(formats.as_values, columns))))
+        decoded.row_numbers.extend(row_numbers)
+    return decoded

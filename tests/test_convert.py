@@ -45,7 +45,7 @@ def test_a_folder_is_converted_once(spark, tmp_path, source, target):
 
 
 def test_a_single_csv_file_gets_inferred_types(spark, tmp_path):
-    content = csv_bytes(["code", "n", "flag", "text"], ["007", "1", "true", "NULL"], ["8", "", "N/A", "x"])
+    content = csv_bytes(["code", "n", "flag", "text"], ["007", "1", "true", "NULL"], ["+8", "", "N/A", "x"])
     drop(tmp_path, {"a.csv": content, "other.csv": content})
     assert tuples(convert_files(spark, str(tmp_path / "a.csv"), "csv").select("target_path")) == [("a.parquet",)]
     table = pq.read_table(tmp_path / "a.parquet")
@@ -54,6 +54,23 @@ def test_a_single_csv_file_gets_inferred_types(spark, tmp_path):
     assert not (tmp_path / "other.parquet").exists()
 
 
+def test_mixed_columns_lose_no_value_in_parquet(spark, tmp_path):
+    header = ["same", "same", "", "empty"]
+    sheet = BUILDERS["xlsx"](header, [1, 2**53 + 1, True, None], [2.5, 0.5, "2024/3/1", None])
+    convert_files(spark, drop(tmp_path, {"a.xlsx": sheet}))
+    grid = decode((tmp_path / "a.parquet").read_bytes(), "parquet")
+    assert grid.header == header
+    assert grid.rows == [[1.0, "9007199254740993", "True", None], [2.5, "0.5", "2024/3/1", None]]
+
+
+@pytest.mark.parametrize("source", ["csv", "xlsx"])
+def test_a_type_or_stray_cell_that_shows_only_in_the_last_row_counts(spark, tmp_path, source):
+    content = BUILDERS[source](["n", "code"], *[[1, 7]] * 5_000, [2.5, "x", True])
+    convert_files(spark, drop(tmp_path, {f"a.{source}": content}), source)
+    grid = decode((tmp_path / "a.parquet").read_bytes(), "parquet")
+    assert (grid.header, grid.rows) == (["n", "code", ""], [*[[1.0, "7", None]] * 5_000, [2.5, "x", True]])
+
+
 def test_workbooks_get_number_cells_only_where_nothing_changes(spark, tmp_path):
     fields = ["12", "-0.25", "007", "1.50", "9007199254740993", "NULL"]
     convert_files(spark, drop(tmp_path, {"a.csv": csv_bytes(list("abcdef"), fields)}), "csv", "xlsx")

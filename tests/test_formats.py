@@ -3,23 +3,25 @@
 import io
 import zipfile
 from datetime import date, datetime
+from types import SimpleNamespace
 from xml.etree import ElementTree
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratemart.sources import formats, xlsx
-from ratemart.sources.formats import Grid, UnreadableFile
-from ratemart.sources.storage import Folder
+from ratemart.sources.formats import Block, Grid, UnreadableFile
+from ratemart.sources.storage import Folder, StorageFault
 from tests.export_builders import BUILDERS, CHINESE_DATE_STYLE, DATE_STYLE, TIME_STYLE, UNIT_STYLE, decode, workbook
 
 without_deadline = settings(deadline=None, database=None)
 
 
-def encoded(encode, *table):
+def encoded(encode, header, rows):
     sink = io.BytesIO()
-    encode(sink, *table)
+    encode(sink, Grid(header, [Block(range(len(rows)), list(zip(*rows)))]))
     return sink.getvalue()
 
 
@@ -34,7 +36,7 @@ def test_every_way_of_storing_text(namespace):
         '<c t="str"><f>A1</f><v>calculated</v></c><c t="e"><v>#N/A</v></c>'
     )
     content = workbook(f"<row>{cells}</row>", strings, namespace=namespace)
-    assert list(xlsx.read_rows(content)) == [(1, [" a ", "破损", "x\r", "calculated", "#N/A"])]
+    assert list(xlsx.read_rows(io.BytesIO(content))) == [(1, [" a ", "破损", "x\r", "calculated", "#N/A"])]
 
 
 @pytest.mark.parametrize(
@@ -53,7 +55,7 @@ def test_every_way_of_storing_text(namespace):
 )
 def test_date_cells(serial, style, date1904, expected):
     content = workbook(f'<row><c s="{style}"><v>{serial}</v></c></row>', date1904=date1904)
-    assert list(xlsx.read_rows(content)) == [(1, [expected])]
+    assert list(xlsx.read_rows(io.BytesIO(content))) == [(1, [expected])]
 
 
 def test_sparse_sheets_keep_their_row_numbers_and_stray_cells():
@@ -62,7 +64,7 @@ def test_sparse_sheets_keep_their_row_numbers_and_stray_cells():
         '<row r="2"><c r="A2" s="1"/><c r="B2" t="inlineStr"><is><t/></is></c></row>'
         '<row r="7"><c r="C7" t="b"><v>0</v></c></row>'
     )
-    assert decode(workbook(rows), "xlsx") == (["a", "2", ""], [[None, None, False]], [7])
+    assert decode(workbook(rows), "xlsx") == (["a", "2"], [[None, None, False]], [7])
 
 
 def test_csv_dialect():
@@ -127,17 +129,28 @@ def test_nan_is_an_empty_cell():
     assert decode(encoded(formats.encode_xlsx, ["a", "b"], [[float("nan"), 0]]), "xlsx").rows == [[None, 0]]
 
 
-def test_mixed_columns_lose_no_value_in_parquet():
-    header = ["same", "same", "", "empty"]
-    sheet = Grid(BUILDERS["xlsx"](header, [1, 2**53 + 1, True, None], [2.5, 0.5, "2024/3/1", None]), "xlsx")
-    grid = decode(encoded(formats.encode_parquet, sheet.header, sheet.rows(), sheet.cell_types()), "parquet")
-    assert grid.header == header
-    assert grid.rows == [[1.0, "9007199254740993", "True", None], [2.5, "0.5", "2024/3/1", None]]
+@pytest.mark.parametrize(
+    "column",
+    [
+        pa.array([" a", "", None], pa.large_string()),
+        pa.array(["a", None, "a"]).dictionary_encode(),
+        pa.array([2**64 - 1, None], pa.uint64()),
+        pa.array([1e21, 20_000.0, float("nan"), None]),
+        pa.array([True, False, None]),
+        pa.array([date(2024, 2, 29), date(987, 1, 2), None]),
+        pa.array([datetime(2024, 3, 1), datetime(2024, 3, 1, 8, 0, 10, 500), None]),
+        pa.array([[1, None], None]),
+        pa.nulls(2),
+    ],
+    ids=lambda column: str(column.type),
+)
+def test_a_column_is_spelled_like_its_cells(column):
+    assert formats.text_column(column).to_pylist() == list(map(formats.as_text, column.to_pylist()))
 
 
 @pytest.mark.parametrize("file_format", formats.FORMATS)
 def test_a_file_too_long_to_keep_in_memory_reads_the_same(file_format):
-    rows = [[str(no)] for no in range(formats.ROWS_IN_MEMORY + 5)]
+    rows = [[str(no)] for no in range(25 * formats.BLOCK_ROWS + 5)]
     assert decode(BUILDERS[file_format](["n"], *rows), file_format) == (["n"], rows, list(range(2, len(rows) + 2)))
 
 
@@ -146,3 +159,15 @@ def test_a_failed_write_leaves_no_file(tmp_path):
         stream.write(b"half")
         raise ZeroDivisionError
     assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("file_format", formats.FORMATS)
+def test_a_storage_fault_is_not_taken_for_a_damaged_file(tmp_path, file_format):
+    class Unreachable(pa.BufferReader):
+        def readinto(self, buffer):
+            raise OSError("made-up outage")
+
+    folder = Folder(f"file://{tmp_path}")
+    folder.filesystem = SimpleNamespace(open_input_file=lambda _: Unreachable(bytes(2**21)))
+    with pytest.raises(StorageFault, match="made-up outage"):
+        formats.decode(folder.open("any"), file_format)
