@@ -23,8 +23,9 @@ SHARES = {
 
 def route_profiles(damage_detail: DataFrame, min_reports: int = 30) -> DataFrame:
     """The `SHARES` of each route that has enough reports for them to mean something."""
-    shares = [(F.count_if(F.col(column) == value) / F.count("*")).alias(name) for name, (column, value) in SHARES.items()]
-    profiles = in_known_provinces(damage_detail).groupBy("route").agg(F.count("*").alias("damaged"), *shares)
+    reports = F.count("*")
+    shares = [(F.count_if(F.col(column) == value) / reports).alias(name) for name, (column, value) in SHARES.items()]
+    profiles = in_known_provinces(damage_detail).groupBy("route").agg(reports.alias("damaged"), *shares)
     return profiles.where(F.col("damaged") >= min_reports)
 
 

@@ -9,13 +9,15 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemart.feeds import DAMAGE_ATTRIBUTES, MISSING_LABEL, MISSING_MARKER, OTHER_PROVINCE, RawFeeds
 from ratemart.functions.dates import ALL_DATES, DateRange, is_canonical_date
 from ratemart.functions.text import route_key, route_key_strict
 
+VOLUME_KEY = ("biz_date", "province", "center", "dest_center")
+
 _ROUTE_COLUMNS = ("biz_date", "province", "center_code", "center", "route")
 
 
@@ -73,3 +75,14 @@ def clean_volume(
 def clean_feeds(raw: RawFeeds) -> tuple[DataFrame, DataFrame]:
     """The damage detail and the volume detail for all dates."""
     return clean_damage(raw.damage), clean_volume(raw.volume)
+
+
+def latest_figure() -> Column:
+    """Aggregate: (`loaded_at`, `unloaded`) of the row loaded last; of simultaneous rows, the greatest figure."""
+    return F.max(F.struct("loaded_at", "unloaded"))
+
+
+def current_volume(volume: DataFrame) -> DataFrame:
+    """One row per date, province, center and destination with its `latest_figure`, so that corrections count."""
+    winners = volume.groupBy(*VOLUME_KEY).agg(latest_figure().alias("latest"))
+    return winners.select(*VOLUME_KEY, "latest.unloaded", "latest.loaded_at")

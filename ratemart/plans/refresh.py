@@ -6,6 +6,8 @@ import logging
 import warnings
 from collections.abc import Callable, Iterable
 from datetime import date
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from ratemart.feeds import RawFeeds
 from ratemart.functions.dates import DateRange, select_dates
 from ratemart.plans import stages
 from ratemart.plans.ingest import load_files, read_raw_feeds
+from ratemart.session import run_together
 from ratemart.sources.manifest import list_files
 from ratemart.warehouse import Warehouse
 
@@ -67,25 +70,25 @@ def run_stages(
         if source in skip and stage not in skip:
             warnings.warn(f"{stage} runs without {source}, so it may use stale tables", StaleInputWarning, stacklevel=2)
 
-    steps: list[tuple[str, str, Callable[[], object]]] = [
-        ("clean", stages.DAMAGE_DETAIL, lambda: stages.refresh_damage_detail(warehouse, raw.damage, dates)),
-        ("clean", stages.VOLUME_DETAIL, lambda: stages.refresh_volume_detail(warehouse, raw.volume, dates)),
-        ("summarize", "summaries", lambda: stages.refresh_summaries(warehouse)),
-        ("marts", "marts", lambda: stages.refresh_marts(warehouse)),
-        ("reports", "reports", lambda: stages.refresh_reports(warehouse)),
-    ]
-    finished = _finished_steps(warehouse, run_id)
-    stages_run = set()
-    for stage, step, refresh in steps:
-        if stage in skip or step in finished:
-            log.info("leaving %s untouched", step)
+    steps = {
+        "clean": {
+            stages.DAMAGE_DETAIL: lambda: stages.refresh_damage_detail(warehouse, raw.damage, dates),
+            stages.VOLUME_DETAIL: lambda: stages.refresh_volume_detail(warehouse, raw.volume, dates),
+        },
+        "summarize": {"summaries": lambda: stages.refresh_summaries(warehouse)},
+        "marts": {"marts": lambda: stages.refresh_marts(warehouse)},
+        "reports": {"reports": lambda: stages.refresh_reports(warehouse)},
+    }
+    journal, stages_run = _Journal(warehouse, run_id), 0
+    for stage in STAGES:
+        left = {step: refresh for step, refresh in steps[stage].items() if step not in journal.finished}
+        if stage in skip or not left:
+            log.info("leaving the tables of the %s stage untouched", stage)
             continue
-        log.info("refreshing %s", step)
-        refresh()
-        _record_step(warehouse, run_id, step)
-        stages_run.add(stage)
-    log.info("%d stage(s) ran", len(stages_run))
-    return len(stages_run)
+        run_together(warehouse.spark, *(partial(journal.run, step, refresh) for step, refresh in left.items()))
+        stages_run += 1
+    log.info("%d stage(s) ran", stages_run)
+    return stages_run
 
 
 def _known_stages(names: Iterable[str]) -> set[str]:
@@ -95,13 +98,20 @@ def _known_stages(names: Iterable[str]) -> set[str]:
     return names
 
 
-def _finished_steps(warehouse: Warehouse, run_id: str | None) -> set[str]:
-    if run_id is None or not warehouse.exists(JOURNAL):
-        return set()
-    return set(warehouse.read(JOURNAL).where(F.col("run_id") == run_id).agg(F.collect_set("step")).first()[0])
+class _Journal:
+    """The steps that a run has finished. They are stored only if the run has an id."""
 
+    def __init__(self, warehouse: Warehouse, run_id: str | None):
+        self._warehouse, self._run_id, self._one_writer = warehouse, run_id, Lock()
+        self.finished: list[str] = []
+        if run_id is not None and warehouse.exists(JOURNAL):
+            entries = warehouse.read(JOURNAL).where(F.col("run_id") == run_id)
+            self.finished = entries.agg(F.collect_set("step")).first()[0]
 
-def _record_step(warehouse: Warehouse, run_id: str | None, step: str) -> None:
-    if run_id is not None:
-        entry = "SELECT :run_id AS run_id, :step AS step, current_timestamp() AS finished_at"
-        warehouse.append(JOURNAL, warehouse.spark.sql(entry, {"run_id": run_id, "step": step}))
+    def run(self, step: str, refresh: Callable[[], object]) -> None:
+        log.info("refreshing %s", step)
+        refresh()
+        if self._run_id is not None:
+            entry = "SELECT :run_id AS run_id, :step AS step, current_timestamp() AS finished_at"
+            with self._one_writer:
+                self._warehouse.append(JOURNAL, self._warehouse.spark.sql(entry, dict(run_id=self._run_id, step=step)))

@@ -10,7 +10,7 @@ from ratemart.feeds import RawFeeds
 from ratemart.functions.dates import DateRange, select_dates
 from ratemart.operators import marts, reports, summaries
 from ratemart.operators.cleaning import clean_damage, clean_volume
-from ratemart.session import cached
+from ratemart.session import cached, run_together
 from ratemart.warehouse import Warehouse
 
 DAMAGE_DETAIL, VOLUME_DETAIL = "damage_detail", "volume_detail"
@@ -55,8 +55,11 @@ def backfill_detail(
     inclusive range, which selects nothing if it is reversed.
     """
     dates = select_dates(start, end, as_of=as_of, days=days)
-    refresh_damage_detail(warehouse, raw.damage, dates)
-    refresh_volume_detail(warehouse, raw.volume, dates)
+    run_together(
+        warehouse.spark,
+        lambda: refresh_damage_detail(warehouse, raw.damage, dates),
+        lambda: refresh_volume_detail(warehouse, raw.volume, dates),
+    )
 
 
 def refresh_summaries(warehouse: Warehouse) -> DataFrame:
@@ -76,8 +79,11 @@ def refresh_marts(warehouse: Warehouse) -> None:
 def refresh_reports(warehouse: Warehouse) -> None:
     """Recreate both wide reports from the marts, so that each new date appears as a column."""
     route_mart, center_mart = warehouse.read_published(ROUTE_RATE, CENTER_RATE)
-    warehouse.replace_table(ROUTE_REPORT, reports.route_report(route_mart))
-    warehouse.replace_table(CENTER_REPORT, reports.center_report(center_mart))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.replace_table(ROUTE_REPORT, reports.route_report(route_mart)),
+        lambda: warehouse.replace_table(CENTER_REPORT, reports.center_report(center_mart)),
+    )
 
 
 def publish_by_date(warehouse: Warehouse, tables: dict[str, DataFrame]) -> None:

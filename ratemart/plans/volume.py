@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ratemart.functions.dates import DateRange, select_dates
-from ratemart.operators.cleaning import clean_volume, dated
+from ratemart.operators.cleaning import VOLUME_KEY, clean_volume, current_volume, dated
 from ratemart.plans.stages import VOLUME_DETAIL
 from ratemart.warehouse import DATE, Warehouse
 
 CURRENT_VOLUME = "current_volume"
 
-_VOLUME_KEY = ("biz_date", "province", "center", "dest_center")
-
 
 def append_volume_strict(warehouse: Warehouse, raw_volume: DataFrame, dates: DateRange | None = None) -> None:
     """Append `dates` (by default yesterday) to the volume detail, with a null route where a center is missing.
@@ -23,20 +20,11 @@ def append_volume_strict(warehouse: Warehouse, raw_volume: DataFrame, dates: Dat
     warehouse.append(VOLUME_DETAIL, clean_volume(raw_volume, dates or select_dates(), strict=True), [DATE])
 
 
-def latest_figure() -> Column:
-    """Aggregate: (`loaded_at`, `unloaded`) of the row loaded last; of simultaneous rows, the greatest figure."""
-    return F.max(F.struct("loaded_at", "unloaded"))
-
-
 def upsert_volume(warehouse: Warehouse, load: DataFrame) -> None:
     """Merge raw volume rows into `current_volume`, where each key has one row and corrections replace it.
 
     The winner depends only on the rows themselves, so loads may come in any order or more than once.
     Only the dates in the load are rewritten.
     """
-
-    def keep_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        winners = stored.unionByName(incoming).groupBy(*_VOLUME_KEY).agg(latest_figure().alias("latest"))
-        return winners.select(*_VOLUME_KEY, "latest.unloaded", "latest.loaded_at")
-
-    warehouse.merge(CURRENT_VOLUME, dated(load).select(*_VOLUME_KEY, "unloaded", "loaded_at"), keep_latest)
+    figures = dated(load).select(*VOLUME_KEY, "unloaded", "loaded_at")
+    warehouse.merge(CURRENT_VOLUME, figures, lambda stored, incoming: current_volume(stored.unionByName(incoming)))

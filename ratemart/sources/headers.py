@@ -69,7 +69,7 @@ def check_export_columns(files: DataFrame) -> DataFrame:
 
 
 def _read_headers(files: DataFrame) -> DataFrame:
-    return read_blocks(files, clean_name, with_rows=False).where(F.col("error").isNull())
+    return read_blocks(files, clean_name, with_rows=False).where(F.col("opens_file") & F.col("error").isNull())
 
 
 def _uses(name: Column) -> Column:

@@ -10,13 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratemart.feeds import FEEDS, Feed
 from ratemart.functions.text import clean_name
-from ratemart.plans.ingest import load_files
+from ratemart.plans.ingest import load_files, load_report
 from ratemart.sources.blocks import HeaderRule
 from ratemart.sources.manifest import list_files
 from ratemart.sources.storage import qualify
 from ratemart.streaming.runner import KEEP_LATE_FILES, StreamRunner
 from ratemart.warehouse import Warehouse
 
+_LOOKUP_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def stream_exports(
     runner: StreamRunner,
@@ -29,7 +31,8 @@ def stream_exports(
 
     The stream carries only file names. Each batch goes through `load_files`, whose ledger records bad
     files with their reason and keeps a replayed batch from loading anything twice. Spark's file source
-    passes over empty files and names that start with `_` or `.`, so those are looked for at each start.
+    passes over empty files and names that start with `_` or `.`, and never offers a file twice. Those files,
+    and the ones rejected before, are therefore tried at each start.
     """
     spark = warehouse.spark
     uri = qualify(spark, folder)
@@ -37,7 +40,9 @@ def stream_exports(
     def load(files: DataFrame) -> None:
         load_files(warehouse, files, feeds, header_rule)
 
-    load(list_files(spark, uri).where((F.col("size_bytes") == 0) | F.col("file_path").rlike("^[_.]")))
+    listing = list_files(spark, uri)
+    is_passed_over = (F.col("size_bytes") == 0) | F.col("file_path").rlike("^[_.]") | (F.col("status") == "rejected")
+    load(listing.join(load_report(warehouse, listing), "file_path").where(is_passed_over).select(*listing.columns))
 
     any_marker = "*{" + ",".join(feed.marker for feed in feeds) + "}*"
     entries = (
@@ -52,7 +57,9 @@ def stream_exports(
         F.col("length").alias("size_bytes"),
         F.lit(uri).alias("folder"),
     )
-    return runner.for_each_batch(arrivals, "exports", load)
+    # Spark would otherwise start one task per new file just to look up its size.
+    few_lookups = {_LOOKUP_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)}
+    return runner.for_each_batch(arrivals, "exports", load, few_lookups)
 
 
 def _depth(uri: Column) -> Column:

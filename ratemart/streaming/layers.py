@@ -1,7 +1,7 @@
 """Live counterparts of the detail, summary and rate tables.
 
 Corrections come weeks after their business date and must still count, so these jobs have no watermark.
-Their state is kept in RocksDB and grows with the number of distinct reports or route-days.
+The aggregations keep their state in RocksDB, where it grows with the number of route-days.
 """
 
 from __future__ import annotations
@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratemart.feeds import DAMAGE, RawFeeds
-from ratemart.operators.cleaning import clean_damage, clean_volume, filter_date_range, in_known_provinces
+from ratemart.operators.cleaning import clean_damage, clean_volume, in_known_provinces, latest_figure
 from ratemart.operators.columns import LOSSLESS_JSON
 from ratemart.operators.marts import with_damage_rate
 from ratemart.operators.summaries import ROUTE_DAY, route_daily
-from ratemart.plans.volume import latest_figure
 from ratemart.streaming.runner import StreamRunner
-from ratemart.warehouse import DATE, Warehouse
+from ratemart.warehouse import Warehouse
 
 LIVE_DAMAGE_DETAIL = "live_damage_detail"
 LIVE_ROUTE_DAILY = "live_route_daily"
@@ -27,14 +26,15 @@ LIVE_ROUTE_RATE = "live_route_rate"
 def stream_damage_detail(runner: StreamRunner, warehouse: Warehouse, raw_damage: DataFrame) -> StreamingQuery:
     """Append cleaned damage reports as they arrive, dropping rows that were sent before.
 
-    A row is a repeat if all its feed columns match an earlier row's. State holds only a SHA-256 digest per
-    report, however long its remark. The digest also spreads a batch evenly, even if it is all of one date.
+    A row is a repeat if all its feed columns match an earlier row's, which a SHA-256 `digest` stored with
+    each report shows. Spark's streaming `dropDuplicates` would keep every report ever seen as state and send
+    all copies of one to the same task; here copies are merged before the shuffle, and there is no state.
     """
     # Adding zero makes -0.0 and 0.0 the same weight.
     values = [(F.col(name) + 0.0).alias(name) if name == "weight_kg" else name for name in DAMAGE.columns]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*values), LOSSLESS_JSON), 256))
-    first_seen = filter_date_range(raw_damage).withColumn("digest", digest).drop("remark").dropDuplicates(["digest"])
-    return runner.append(clean_damage(first_seen, keep=["waybill_no"]), warehouse, LIVE_DAMAGE_DETAIL, [DATE])
+    reports = clean_damage(raw_damage.withColumn("digest", digest), keep=["waybill_no", "digest"])
+    return runner.append_new(reports, warehouse, LIVE_DAMAGE_DETAIL, key="digest")
 
 
 def stream_route_daily(runner: StreamRunner, warehouse: Warehouse, raw_damage: DataFrame) -> StreamingQuery:

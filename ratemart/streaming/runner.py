@@ -42,20 +42,21 @@ class StreamRunner:
         return f"{self.checkpoint_root}/{name}"
 
     def append(
-        self,
-        rows: DataFrame,
-        warehouse: Warehouse,
-        table: str,
-        partition_by: Sequence[str] = (),
-        settings: Mapping[str, str] | None = None,
+        self, rows: DataFrame, warehouse: Warehouse, table: str, settings: Mapping[str, str] | None = None
     ) -> StreamingQuery:
         """Append a stream to a table of its own. The file sink's log makes each batch count exactly once."""
-        return self._start(
-            rows,
-            table,
-            lambda writer: writer.toTable(warehouse.qualified(table), "parquet", "append", list(partition_by) or None),
-            settings,
-        )
+        target = warehouse.qualified(table)
+        return self._start(rows, table, lambda writer: writer.toTable(target, "parquet", "append"), settings)
+
+    def append_new(self, rows: DataFrame, warehouse: Warehouse, table: str, key: str) -> StreamingQuery:
+        """Append each distinct row whose `key` the table lacks. A replayed batch thus adds nothing."""
+        warehouse.create(table, rows.schema, [DATE])
+
+        def write_batch(batch: DataFrame) -> None:
+            with cached(batch.distinct()) as arrivals:
+                warehouse.append_new(table, arrivals, key)
+
+        return self.for_each_batch(rows, table, write_batch)
 
     def upsert(
         self, rows: DataFrame, warehouse: Warehouse, table: str, keys: Sequence[str], date_column: str = DATE
@@ -69,13 +70,15 @@ class StreamRunner:
 
         return self.for_each_batch(rows, table, write_batch)
 
-    def for_each_batch(self, rows: DataFrame, name: str, write: Callable[[DataFrame], None]) -> StreamingQuery:
+    def for_each_batch(
+        self, rows: DataFrame, name: str, write: Callable[[DataFrame], None], settings: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
         """Hand each batch's new or changed rows to `write`, which must tolerate getting a batch twice."""
         return self._start(
             rows,
             name,
             lambda writer: writer.outputMode("update").foreachBatch(lambda batch, _: write(batch)).start(),
-            {"spark.sql.streaming.noDataMicroBatches.enabled": "false"},
+            {"spark.sql.streaming.noDataMicroBatches.enabled": "false", **(settings or {})},
         )
 
     def _start(

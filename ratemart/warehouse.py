@@ -7,24 +7,25 @@ One job at a time may write a given table, and one at a time may call `publish`.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from datetime import date
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratemart.functions.dates import DateRange
 from ratemart.functions.text import quoted
 from ratemart.operators.columns import align_columns
 from ratemart.operators.joins import join_null_safe
-from ratemart.session import scratch_path, session_settings
+from ratemart.session import run_together, scratch_path
 
 DATE = "biz_date"
 
 _LIVE_SLOTS = "live_slots"
-_ONLY_WRITTEN_PARTITIONS = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+# Without this table option, overwriting one partition would delete all the others.
+_ONLY_WRITTEN_PARTITIONS = "('partitionOverwriteMode' = 'dynamic')"
 
 
 def distinct_dates(rows: DataFrame, column: str = DATE) -> list[date]:
@@ -71,7 +72,7 @@ class Warehouse:
         layout = f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({schema.toNullable().toDDL()}) "
-            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic'){layout}"
+            f"USING parquet OPTIONS {_ONLY_WRITTEN_PARTITIONS}{layout}"
         )
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -79,30 +80,36 @@ class Warehouse:
         self.create(table, rows.schema, partition_by)
         self._insert(table, rows.hint("rebalance", *partition_by), overwrite=False)
 
+    def append_new(self, table: str, rows: DataFrame, key: str) -> None:
+        """Add the rows whose `key` isn't yet stored under their date. Only that column of those dates is read.
+
+        The dates are entered in the catalog first, so a repeat sees whatever a failed attempt has written.
+        """
+        self.create(table, rows.schema, [DATE])
+        if touched := distinct_dates(rows):
+            partitions = " ".join(_clause({DATE: day}) for day in touched)
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {partitions}")
+            stored = self.read(table).where(F.col(DATE).isin(touched))
+            self.append(table, rows.join(stored, [DATE, key], "left_anti"), [DATE])
+
     def overwrite_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions for which `rows` has data, once all tasks have succeeded.
 
         Rebalancing gives a small partition one file and splits a large one over many tasks.
         """
         self.create(table, rows.schema, partition_by)
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET SERDEPROPERTIES {_ONLY_WRITTEN_PARTITIONS}")
         self._insert(table, rows.hint("rebalance", *partition_by), overwrite=True)
 
     def drop_partitions(self, table: str, column: str, values: Iterable[object]) -> None:
         """Remove the rows whose partition column has one of `values`."""
         unwanted = set(map(str, values))
-        clauses = [
-            "PARTITION (" + ", ".join(f"{quoted(name)} = {_literal(value)}" for name, value in partition.items()) + ")"
-            for partition in self._partitions(table)
-            if partition[column] in unwanted
-        ]
+        clauses = [_clause(partition) for partition in self._partitions(table) if partition[column] in unwanted]
         if clauses:
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP {', '.join(clauses)}")
 
-    def replace_dates(self, table: str, rows: DataFrame, dates: DateRange) -> None:
+    def replace_dates(self, table: str, rows: DataFrame, dates: Container[date]) -> None:
         """Make the stored rows of `dates` equal to `rows`, emptying dates that no longer have any."""
-        self.create(table, rows.schema, [DATE])
-        if dates.is_empty:
-            return
         stored = {day for day in map(date.fromisoformat, self.partition_values(table, DATE)) if day in dates}
         emptied = stored.difference(distinct_dates(rows)) if stored else set()
         self.overwrite_partitions(table, rows, [DATE])
@@ -144,8 +151,7 @@ class Warehouse:
         """
         live = self._live_slots()
         staged = {table: 1 - live.get(table, 1) for table in tables}
-        for table, rows in tables.items():
-            self.stage(table, rows, staged[table])
+        run_together(self.spark, *(partial(self.stage, table, rows, staged[table]) for table, rows in tables.items()))
 
         columns = ", ".join(f"{slot} AS {quoted(table)}" for table, slot in {**live, **staged}.items())
         pointer = self.qualified(_LIVE_SLOTS)
@@ -182,14 +188,17 @@ class Warehouse:
         return self.read(_LIVE_SLOTS).first().asDict() if self.exists(_LIVE_SLOTS) else {}
 
     def _insert(self, table: str, rows: DataFrame, *, overwrite: bool) -> None:
-        aligned = align_columns(rows, table, self.read(table).columns)
-        with session_settings(aligned.sparkSession, _ONLY_WRITTEN_PARTITIONS):
-            aligned.write.insertInto(self.qualified(table), overwrite=overwrite)
+        aligned = align_columns(rows, table, self.spark.table(self.qualified(table)).columns)
+        aligned.write.insertInto(self.qualified(table), overwrite=overwrite)
 
 
 def _slots(table: str) -> str:
     return f"{table}_slots"
 
 
+def _clause(partition: Mapping[str, object]) -> str:
+    return "PARTITION (" + ", ".join(f"{quoted(name)} = {_literal(value)}" for name, value in partition.items()) + ")"
+
+
 def _literal(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

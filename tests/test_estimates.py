@@ -41,7 +41,8 @@ def test_trailing_distinct_parcels(spark, folder):
 
 def test_sketches_answer_any_date_range(spark):
     reports = [damage_row(biz_date=f"2024-03-0{no}", waybill_no=no // 2) for no in range(1, 8)]
-    daily = sketches.parcel_sketches(damage_frame(spark, [*reports, damage_row(biz_date="2024-03-02", province="West")]))
+    reports.append(damage_row(biz_date="2024-03-02", province="West"))
+    daily = sketches.parcel_sketches(damage_frame(spark, reports))
     estimates = sketches.distinct_parcels(daily, DateRange(day("2024-03-02"), day("2024-03-05")))
     assert_same_rows(estimates, [("East", 4, 2), ("West", 1, 0)])
 

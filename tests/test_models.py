@@ -35,7 +35,8 @@ def deviance(actual, predicted):
 
 def test_every_later_route_day_gets_a_positive_prediction(spark, folder):
     scored = queries.predict_route_damage(spark, folder)
-    assert_matches_sql(scored.drop("predicted"), f"FROM ({ROUTE_DAYS_SQL}) WHERE biz_date >= '{TRAINING_CUTOFF}'", folder)
+    later_days = f"FROM ({ROUTE_DAYS_SQL}) WHERE biz_date >= '{TRAINING_CUTOFF}'"
+    assert_matches_sql(scored.drop("predicted"), later_days, folder)
     assert all(0 < value < math.inf for (value,) in tuples(scored.select("predicted")))
 
 
@@ -119,7 +120,9 @@ def test_route_profiles(spark, folder):
         f"avg(coalesce({column} = '{value}', false)::INT) AS {name}"
         for name, (column, value) in route_clusters.SHARES.items()
     )
-    expected = f"SELECT route, count(*) AS damaged, {shares} FROM ({REPORTED_DAMAGE_SQL}) GROUP BY 1 HAVING damaged >= 30"
+    expected = f"""
+        SELECT route, count(*) AS damaged, {shares} FROM ({REPORTED_DAMAGE_SQL}) GROUP BY 1 HAVING damaged >= 30
+    """
     assert_matches_sql(queries.cluster_routes(spark, folder).drop("cluster_no"), expected, folder)
 
 

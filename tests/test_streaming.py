@@ -62,6 +62,13 @@ def test_each_export_is_loaded_once(runner, warehouse, tmp_path):
     assert_same_rows(rejected, [("下车 empty.csv",), ("下车.parquet",)])
 
 
+def test_a_file_caught_half_copied_is_loaded_after_a_restart(runner, warehouse, tmp_path):
+    content = xlsx_bytes(VOLUME.headers, volume_record())
+    for copied, rows in ((200, 0), (len(content), 1)):
+        await_queries(stream_exports(runner, warehouse, drop(tmp_path / "drop", {"下车.xlsx": content[:copied]})))
+        assert read_raw(warehouse, VOLUME).count() == rows
+
+
 def test_reports_sent_again_are_dropped_however_late(runner, warehouse, deliver):
     much_later = {"loaded_at": datetime(2030, 1, 1)}
     report = damage_row(waybill_no=1, weight_kg=float("nan"), reported_at=NOON)

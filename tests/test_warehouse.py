@@ -1,11 +1,11 @@
-from types import SimpleNamespace
+"""The ways in which tables change, and what each guarantees when it fails."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from ratemart.functions.dates import ALL_DATES, DateRange
 from ratemart.operators.columns import ColumnMismatch, sanitize_columns
-from ratemart.session import session_settings, shared_folder
+from ratemart.warehouse import Warehouse
 from tests.helpers import assert_same_rows, day, frame, tuples
 
 FIRST, SECOND, THIRD = day("2024-03-01"), day("2024-03-02"), day("2024-03-03")
@@ -57,10 +57,26 @@ def test_append_goes_by_name_and_refuses_other_columns(spark, warehouse):
     assert_same_rows(warehouse.read("t"), [("a1", "b1"), ("a2", "b2")])
 
 
+def test_appending_new_rows_sees_what_a_failed_attempt_left(spark, warehouse):
+    class Crashing(Warehouse):
+        def append(self, table, rows, partition_by=()):
+            """Store one row's file, but stop before the catalog hears of it."""
+            folder = f"{spark.catalog.getDatabase(self.name).locationUri}/{table}"
+            rows.where("n = 1").write.partitionBy(partition_by).parquet(folder, mode="append")
+            raise ConnectionError
+
+    batch = rows(spark, (1, FIRST), (2, FIRST), (2, SECOND))
+    with pytest.raises(ConnectionError):
+        Crashing(spark, warehouse.name).append_new("t", batch, key="n")
+    for _ in range(2):
+        warehouse.append_new("t", batch, key="n")
+        assert_same_rows(warehouse.read("t"), batch)
+
+
 def test_upsert_treats_null_keys_as_equal(spark, warehouse):
-    schema = "k string, n int, biz_date date"
-    warehouse.upsert("t", frame(spark, [(None, 1, FIRST), ("", 2, FIRST), (None, 3, SECOND)], schema), ["biz_date", "k"])
-    warehouse.upsert("t", frame(spark, [(None, 10, FIRST)], schema), ["biz_date", "k"])
+    schema, keys = "k string, n int, biz_date date", ["biz_date", "k"]
+    warehouse.upsert("t", frame(spark, [(None, 1, FIRST), ("", 2, FIRST), (None, 3, SECOND)], schema), keys)
+    warehouse.upsert("t", frame(spark, [(None, 10, FIRST)], schema), keys)
     assert_same_rows(warehouse.read("t"), [(None, 10, FIRST), ("", 2, FIRST), (None, 3, SECOND)])
 
 
@@ -100,19 +116,3 @@ def test_publishing_keeps_the_schema(spark, warehouse):
 def test_blank_and_colliding_column_names_are_refused(spark, names):
     with pytest.raises(ValueError, match="blank or collide"):
         sanitize_columns(rows(spark).toDF(*names))
-
-
-def test_settings_are_put_back_after_a_failure(spark):
-    with pytest.raises(ZeroDivisionError), session_settings(spark, {"spark.sql.shuffle.partitions": "3", "x.y": "1"}):
-        raise ZeroDivisionError
-    assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("x.y", None)) == ("8", None)
-
-
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_has_to_name_its_shared_folder(master):
-    def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
-
-    assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session({}))
