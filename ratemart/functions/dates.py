@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 _YEAR_MONTH_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _ZERO_PADDED = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_LOOSELY_SPELLED = r"\A *([0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2})([ T][0-9:.]+)? *\z"
 _WALL_CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -26,6 +27,11 @@ def is_canonical_date(text: Column) -> Column:
     return text.rlike(_ZERO_PADDED) & text.try_cast("date").isNotNull()
 
 
+def respell_date(text: Column) -> Column:
+    """The YYYY-MM-DD text of a date with slashes, without zero padding, or with spaces or a time behind; else null."""
+    return parse_biz_date(F.translate(F.regexp_extract(text, _LOOSELY_SPELLED, 1), "/", "-")).cast("string")
+
+
 def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 

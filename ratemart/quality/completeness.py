@@ -16,6 +16,8 @@ from ratemart.quality.validation import for_both_feeds
 # The daily run cleans a date on the following day; whatever is loaded later needs a backfill.
 ON_TIME_DAYS = 1
 
+REPORT_IDENTITY = ("waybill_no", "biz_date", "center", "reporting_center")
+
 _RESTATED_FIGURES = ("damaged", "unloaded", "damage_rate", "change_pct")
 
 
@@ -117,14 +119,13 @@ def dedupe_damage(raw_damage: DataFrame) -> DataFrame:
 
     Rows without a waybill can't be told apart, so they all stay and never enter the shuffle.
     """
-    identity = ("waybill_no", "biz_date", "center", "reporting_center")
     details = ("province", "severity", "bagged")
     has_waybill = F.col("waybill_no").isNotNull()
     reports = (
         raw_damage.where(has_waybill)
-        .groupBy(*identity)
+        .groupBy(*REPORT_IDENTITY)
         .agg(F.min(F.struct("loaded_at", *details)).alias("first"), F.count("*").alias("copies"))
-        .select(*identity, "first.*", "copies")
+        .select(*REPORT_IDENTITY, "first.*", "copies")
     )
-    unidentified = raw_damage.where(~has_waybill).select(*identity, *details, "loaded_at", F.lit(1).alias("copies"))
-    return unidentified.unionByName(reports)
+    unidentified = raw_damage.where(~has_waybill).select(*REPORT_IDENTITY, *details, "loaded_at")
+    return unidentified.withColumn("copies", F.lit(1)).unionByName(reports)

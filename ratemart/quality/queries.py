@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratemart.feeds import read_damage, read_feeds, read_volume
 from ratemart.operators.cleaning import clean_feeds, clean_volume
-from ratemart.quality import centers, completeness, validation
+from ratemart.quality import centers, completeness, distortion, validation
 from ratemart.warehouse import Warehouse
 
 
@@ -50,6 +50,21 @@ def dedupe_damage(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.dedupe_damage(read_damage(spark, data_dir))
 
 
+def reloaded_center_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of a center whose damage export was loaded a second time."""
+    return distortion.reloaded_center_days(read_damage(spark, data_dir))
+
+
+def volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily volumes that are far off what is usual for their route."""
+    return distortion.volume_outliers(read_volume(spark, data_dir))
+
+
+def corrected_center_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each center's published period rate beside what it would be without the feeds' known faults."""
+    return distortion.corrected_center_rates(read_feeds(spark, data_dir))
+
+
 def center_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each center code's history of names and provinces."""
     return centers.center_history(clean_volume(read_volume(spark, data_dir)))

@@ -7,6 +7,8 @@ from ratemart.functions.sql import (
     IS_DATED_SQL,
     REPORTED_DAMAGE_SQL,
     REPORTED_VOLUME_SQL,
+    change_sql,
+    period_totals_sql,
 )
 from ratemart.plans.sql import CENTER_RATE_SQL
 
@@ -156,3 +158,60 @@ SELECT r.center, first(o.center ORDER BY o.row_count DESC, o.center) AS standard
     n.row_count
 FROM reach r JOIN names n ON n.center = r.center JOIN names o ON o.center = r.other GROUP BY r.center, n.row_count
 """
+
+RELOADED_CENTER_DAYS_SQL = f"""
+WITH marked AS (
+    SELECT *, (waybill_no, reporting_center) AS report,
+        loaded_at > min(loaded_at) OVER (PARTITION BY waybill_no, biz_date, center, reporting_center) AS came_later
+    FROM ({DATED_DAMAGE_SQL}) WHERE waybill_no IS NOT NULL
+)
+SELECT center, biz_date, count(DISTINCT report) AS reports, count(DISTINCT report) FILTER (came_later) AS reloaded,
+    count(*) - reports AS surplus_rows, max(loaded_at) FILTER (came_later) AS reloaded_at
+FROM marked GROUP BY center, biz_date HAVING reloaded >= 3 AND reloaded * 2 >= reports
+"""
+
+VOLUME_OUTLIERS_SQL = f"""
+WITH days AS (
+    SELECT center, dest_center, biz_date, sum(unloaded)::BIGINT AS unloaded FROM ({DATED_VOLUME_SQL}) GROUP BY ALL
+), links AS (
+    SELECT center, dest_center, median(unloaded) AS typical_unloaded
+    FROM days WHERE unloaded > 0 GROUP BY ALL HAVING count(*) >= 7
+)
+SELECT *, CASE WHEN unloaded <= 0 THEN 'not_positive' WHEN unloaded > typical_unloaded THEN 'too_high'
+    ELSE 'too_low' END AS finding
+FROM days JOIN links USING (center, dest_center) WHERE unloaded / typical_unloaded NOT BETWEEN 0.125 AND 8
+"""
+
+_RESPELLED_DATE_SQL = """
+CASE WHEN regexp_full_match(biz_date, ' *[0-9]{4}([-/][0-9][0-9]?){2}([ T][0-9:.]+)? *') AND biz_date NOT LIKE '0000%'
+    THEN try_cast(replace(regexp_extract(biz_date, '[-/0-9]+'), '/', '-') AS DATE) END
+"""
+
+CORRECTED_CENTER_RATES_SQL = f"""
+WITH reports AS (
+    FROM (SELECT * REPLACE ({_RESPELLED_DATE_SQL} AS biz_date) FROM raw_damage)
+    QUALIFY waybill_no IS NULL OR 1 = row_number() OVER (
+        PARTITION BY waybill_no, biz_date, center, reporting_center ORDER BY loaded_at, province NULLS FIRST
+    )
+), figures AS (
+    FROM (SELECT * REPLACE ({_RESPELLED_DATE_SQL} AS biz_date) FROM raw_volume)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY biz_date, province, center, dest_center ORDER BY loaded_at DESC, unloaded DESC NULLS LAST
+    )
+), days AS (
+    SELECT center, unloaded, coalesce(damaged, 0) AS damaged
+    FROM (
+        SELECT center, dest_center, biz_date, sum(unloaded) AS unloaded
+        FROM figures WHERE province <> '其他' AND biz_date IS NOT NULL AND dest_center IS NOT NULL GROUP BY ALL
+    ) LEFT JOIN (
+        SELECT center, reporting_center AS dest_center, biz_date, count(*) AS damaged
+        FROM reports WHERE province <> '其他' GROUP BY ALL
+    ) USING (center, dest_center, biz_date)
+    WHERE unloaded BETWEEN 1 AND 10000000
+)
+SELECT published.*, corrected.period_unloaded AS corrected_unloaded, corrected.period_damaged AS corrected_damaged,
+    corrected.period_rate AS corrected_rate, {change_sql("published.period_rate", "corrected_rate")} AS overstated_pct
+FROM ({period_totals_sql(f"({CENTER_RATE_SQL})", "center")}) published
+LEFT JOIN ({period_totals_sql("days", "center")}) corrected ON corrected.center = published.center
+WHERE published.center IS NOT NULL
+"""

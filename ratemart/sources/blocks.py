@@ -20,7 +20,7 @@ from ratemart.feeds import BIZ_DATE
 from ratemart.session import materialize
 from ratemart.sources import formats
 from ratemart.sources.formats import Block, Cells, UnreadableFile
-from ratemart.sources.pieces import cut_large_files, each_file, measure_workload, open_file
+from ratemart.sources.pieces import cut_large_files, each_file, measure_workload, open_file, spread
 from ratemart.sources.storage import ship_package
 
 HeaderRule = Callable[[str], str]
@@ -74,7 +74,7 @@ def read_blocks(
     ship_package(files.sparkSession)
     tasks, has_large_files = measure_workload(files)
     pieces = cut_large_files(files) if has_large_files else files
-    blocks = pieces.repartition(tasks).mapInArrow(decode_files, from_arrow_schema(_DESCRIPTION.append(_COLUMNS)))
+    blocks = spread(pieces, tasks).mapInArrow(decode_files, from_arrow_schema(_DESCRIPTION.append(_COLUMNS)))
     if once or has_large_files:
         blocks = materialize(blocks, _SMALL_ROW_GROUPS)
     if has_large_files:

@@ -22,7 +22,7 @@ from ratemart.sources import formats
 from ratemart.sources.formats import FORMATS, Block, Cells, Grid, SheetOverflow, UnreadableFile
 from ratemart.sources.inspection import MISSING_FIELDS, infer_csv_types, measure_files
 from ratemart.sources.manifest import find_files
-from ratemart.sources.pieces import map_files, measure_workload, open_file
+from ratemart.sources.pieces import map_files, measure_workload, open_file, spread
 from ratemart.sources.storage import open_folder
 
 _INFERRED_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string()}
@@ -56,7 +56,7 @@ def convert_files(
         pending = pending.join(_column_types(pending), "file_path", "left")
 
     outcome_columns = "status string, reason string, target_bytes bigint"
-    outcomes = materialize(map_files(pending.repartition(tasks), _convert, outcome_columns))
+    outcomes = materialize(map_files(spread(pending, tasks), _convert, outcome_columns))
     targets = outcomes.where(F.col("status") == "converted").select(
         F.col("target_path").alias("file_path"), F.col("target_bytes").alias("size_bytes"), "folder"
     )

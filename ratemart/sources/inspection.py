@@ -1,7 +1,8 @@
-"""What is inside files of unknown layout: their column types and how much they hold."""
+"""What is inside files of unknown layout: their column types, how much they hold, and which are copies."""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 
 from ratemart.feeds import MISSING_MARKER
 from ratemart.functions.text import DECIMAL_NUMBER, TRUE_OR_FALSE, WHOLE_NUMBER
+from ratemart.session import materialize
 from ratemart.sources.blocks import read_blocks
 from ratemart.sources.manifest import table_files
+from ratemart.sources.pieces import map_files, measure_workload, open_file, spread
 
 # The spellings of "no value" in CSV files of unknown origin.
 MISSING_FIELDS = ("", "NaN", "nan", "NULL", "null", "None", "NA", "N/A", "n/a")
@@ -64,3 +67,29 @@ def measure_files(files: DataFrame) -> DataFrame:
             F.sum(F.size(filled)).alias("filled_cells"),
         )
     )
+
+
+def duplicate_exports(files: DataFrame) -> DataFrame:
+    """The exports that repeat another file of their feed byte for byte, with the `row_count` that they double.
+
+    Loading goes by name, so a copy under a new name is loaded again. Of equal files, the one with the
+    shortest name is taken for the original. Equal files without rows do no harm and aren't listed.
+    """
+    exports = table_files(files).where(F.col("feed").isNotNull())
+    digested = map_files(spread(exports, measure_workload(exports).tasks), _digest, "digest binary")
+    digests = materialize(digested.select("file_path", "feed", "digest"))
+    shortest = F.min(F.struct(F.length("file_path"), "file_path"))["file_path"]
+    originals = digests.groupBy("feed", "digest").agg(shortest.alias("original_path"), F.count("*").alias("files"))
+    originals = materialize(originals.where(F.col("files") > 1))
+    measures = measure_files(files.join(originals, F.col("file_path") == F.col("original_path"), "left_semi"))
+    return (
+        digests.join(originals, ["feed", "digest"])
+        .join(measures.withColumnRenamed("file_path", "original_path"), "original_path")
+        .where((F.col("file_path") != F.col("original_path")) & (F.col("row_count") > 0))
+        .select("file_path", "feed", "original_path", "row_count")
+    )
+
+
+def _digest(file: dict) -> dict:
+    with open_file(file) as stream:
+        return {"digest": hashlib.file_digest(stream, "sha256").digest()}

@@ -44,6 +44,12 @@ def measure_workload(files: DataFrame) -> Workload:
     return Workload(max(1, min(count, cores), needed), (largest or 0) > 1)
 
 
+def spread(files: DataFrame, tasks: int) -> DataFrame:
+    """Deal files out evenly. A large table that holds their content is already split by its scan, and stays so."""
+    is_split = "content" in files.columns and tasks > files.sparkSession.sparkContext.defaultParallelism
+    return files if is_split else files.repartition(tasks)
+
+
 def cut_large_files(files: DataFrame) -> DataFrame:
     """One row per piece of each large file, with its `start` and `end` byte. Other files keep one row, with nulls.
 

@@ -34,6 +34,11 @@ def check_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.check_export_columns(_archived_files(spark, data_dir))
 
 
+def duplicate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived exports that are copies of another under a new name, and so count twice."""
+    return inspection.duplicate_exports(_archived_files(spark, data_dir))
+
+
 def flatten_nested_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaint tickets fit for a flat sink: NaN as null, and lists, maps and structs as JSON text."""
     scalars = ("ticket_id", "payment_ref", "channel", "reply_hours", "rating")

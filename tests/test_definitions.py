@@ -42,6 +42,9 @@ DEFINITIONS = {
     quality.late_rows_audit: quality_sql.LATE_ROWS_SQL,
     quality.restated_center_rates: quality_sql.RESTATED_CENTER_RATES_SQL,
     quality.dedupe_damage: quality_sql.DISTINCT_REPORTS_SQL,
+    quality.reloaded_center_days: quality_sql.RELOADED_CENTER_DAYS_SQL,
+    quality.volume_outliers: quality_sql.VOLUME_OUTLIERS_SQL,
+    quality.corrected_center_rates: quality_sql.CORRECTED_CENTER_RATES_SQL,
     quality.center_history: quality_sql.CENTER_HISTORY_SQL,
     quality.route_key_collisions: quality_sql.ROUTE_KEY_COLLISIONS_SQL,
     quality.unify_center_names: quality_sql.STANDARD_CENTER_NAMES_SQL,

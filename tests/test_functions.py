@@ -59,6 +59,13 @@ def test_date_spellings(spark):
     assert tuples(texts.select("t", dates.parse_biz_date(texts.t), dates.is_canonical_date(texts.t))) == expected
 
 
+def test_only_unmistakable_dates_are_respelled(spark):
+    sloppy = ["2024-02-03", "2024-2-3", "2024/02/03", " 2024-02-03 ", "2024-02-03 00:00:00", "2024/2/3T08:15"]
+    hopeless = [None, "", "45321", "03/02/2024", "2024/02/30", "2024-02-033", "2024-02-03 to 2024-02-04"]
+    texts = frame(spark, zip(sloppy + hopeless), "t string")
+    assert tuples(texts.select(dates.respell_date(texts.t))) == [("2024-02-03",)] * 6 + [(None,)] * 7
+
+
 def test_selecting_dates():
     first, later, as_of = day("2024-02-01"), day("2024-02-05"), day("2024-03-01")
     assert dates.select_dates(as_of=as_of) == dates.DateRange(day("2024-02-29"), day("2024-02-29"))

@@ -7,7 +7,8 @@ import pytest
 
 from ratemart.feeds import DAMAGE, VOLUME
 from ratemart.functions.dates import ALL_DATES, select_dates
-from ratemart.plans import stages, status, volume
+from ratemart.operators.cleaning import clean_damage
+from ratemart.plans import catch_up, stages, status, volume
 from ratemart.plans.refresh import StaleInputWarning, daily_refresh, run_stages
 from ratemart.warehouse import Warehouse
 from tests.export_builders import csv_bytes, damage_record, drop, volume_record, xlsx_bytes
@@ -81,10 +82,26 @@ def test_a_restart_does_only_what_is_left(spark, warehouse):
     assert run_stages(warehouse, raw, ALL_DATES, run_id="monday's run") == 0
 
 
+def test_catching_up_rebuilds_late_and_withdrawn_dates_only(spark, warehouse):
+    def feeds(*damage_dates):
+        return raw_feeds(spark, [damage_row(biz_date=f"2024-03-0{no}") for no in damage_dates], [volume_row()])
+
+    assert catch_up.backfill_stale_dates(warehouse, feeds(1, 2, 3)).count() == 4
+    files_before = set(warehouse.read(stages.DAMAGE_DETAIL).inputFiles())
+    assert_same_rows(
+        catch_up.backfill_stale_dates(warehouse, feeds(1, 1, 2, 4)),
+        [("damage", day(f"2024-03-0{no}"), stored, raw) for no, stored, raw in ((1, 1, 2), (3, 1, 0), (4, 0, 1))],
+    )
+    assert len(files_before.intersection(warehouse.read(stages.DAMAGE_DETAIL).inputFiles())) == 1
+    assert_same_rows(warehouse.read_dated(stages.DAMAGE_DETAIL), clean_damage(feeds(1, 1, 2, 4).damage))
+    assert catch_up.backfill_stale_dates(warehouse, feeds(1, 1, 2, 4)).isEmpty()
+
+
 def test_strict_appends_keep_stored_rows(spark, warehouse):
     raw = volume_frame(spark, [volume_row(dest_center=None), volume_row(biz_date="2024-03-02", dest_center="")])
     volume.append_volume_strict(warehouse, raw, ALL_DATES)
     volume.append_volume_strict(warehouse, raw, select_dates(as_of=day("2024-03-02")))
+    volume.append_volume_strict(warehouse, raw, select_dates(day("2024-03-02"), day("2024-03-01")))
     assert_same_rows(warehouse.read(stages.VOLUME_DETAIL).select("route"), [(None,), (None,), ("A-",)])
 
 
