@@ -2,45 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratemart.functions.rates import rate_per_100k
 from ratemart.operators.totals import LINK
 
+# Observations per side, and the score that a shift needs over that span. The long span finds small shifts on
+# quiet routes and the short one dates brief levels. A steady route shows a false shift about once in 400 quarters.
+MIN_SCORE_BY_SPAN = {21: 4.5, 56: 4.0}
+
 _SPIKE_NEIGHBOURS = 3
 _SPIKE_DEVIATIONS = 4
 
 
 def rate_level_shifts(
-    route_days: DataFrame, span: int = 21, min_days: int = 7, min_score: float = 4.5, min_ratio: float = 1.4
+    route_days: DataFrame,
+    min_scores: Mapping[int, float] = MIN_SCORE_BY_SPAN,
+    min_days: int = 7,
+    min_ratio: float = 1.4,
 ) -> DataFrame:
     """One row per link and `shift_date`, the first day of a new level, with the rates on both sides of it.
 
-    Isolated spikes are set aside first. Each remaining day then divides the `span` observations before it
-    from the `span` that start with it. The `score` says in standard deviations how much better two rates
+    Isolated spikes are set aside first. Each remaining day then divides a span of observations before it
+    from the span that starts with it. The `score` says in standard deviations how much better two rates
     explain them than one (a Poisson likelihood ratio, discounted by any excess scatter within the sides).
-    A shift is the best-scoring day among its neighbours, if it reaches `min_score`, has `min_days`
-    observations on each side and changes the rate by a factor of at least `min_ratio`.
+    A shift is the best-scoring rise or fall among its neighbours, if it has `min_days` observations on
+    each side and changes the rate by a factor of at least `min_ratio`.
     """
     series = Window.partitionBy(*LINK).orderBy("biz_date")
+    scored = _with_best_split(_without_spikes(route_days, series), series, min_scores)
+
     before, after, score = F.col("before"), F.col("after"), F.col("score")
-    scored = (
-        _without_spikes(route_days, series)
-        .withColumns({"before": _side(series.rowsBetween(-span, -1)), "after": _side(series.rowsBetween(0, span - 1))})
-        .where(before.days > 0)
-        .withColumn("score", _score(before, after))
-    )
-    standing = F.struct("score", "biz_date")
     rate_before, rate_after = before.damaged / before.unloaded, after.damaged / after.unloaded
+    is_rise = rate_after > rate_before
+    standing = F.struct(F.when(is_rise, score).otherwise(-score).alias("signed_score"), "biz_date")
+    reach = max(min_scores)
+    neighbours = Window.partitionBy(*LINK).orderBy("position").rangeBetween(-reach, reach)
+    extreme = F.when(is_rise, F.max(standing).over(neighbours)).otherwise(F.min(standing).over(neighbours))
     return (
-        scored.withColumn("is_peak", standing == F.max(standing).over(series.rowsBetween(-span, span)))
-        .where(F.col("is_peak") & (score >= min_score) & (F.least(before.days, after.days) >= min_days))
+        scored.withColumn("is_peak", standing == extreme)
+        .where(F.col("is_peak") & (F.least(before.days, after.days) >= min_days))
         .where(F.greatest(rate_before, rate_after) >= min_ratio * F.least(rate_before, rate_after))
         .select(
             *LINK,
             F.col("biz_date").alias("shift_date"),
-            F.when(rate_after > rate_before, "up").otherwise("down").alias("direction"),
+            F.when(is_rise, "up").otherwise("down").alias("direction"),
             rate_per_100k(before.damaged, before.unloaded).alias("rate_before"),
             rate_per_100k(after.damaged, after.unloaded).alias("rate_after"),
             before.days.alias("days_before"),
@@ -50,6 +59,29 @@ def rate_level_shifts(
     )
 
 
+def _with_best_split(route_days: DataFrame, series: WindowSpec, min_scores: Mapping[int, float]) -> DataFrame:
+    """The days that score enough over some span, with the `score`, `before` and `after` of the best such span."""
+
+    def split(span: int) -> Column:
+        before, after = F.col(f"before_{span}"), F.col(f"after_{span}")
+        score = _score(before, after)
+        found = F.struct(score.alias("score"), before.alias("before"), after.alias("after"))
+        return F.when(score >= min_scores[span], found)
+
+    return (
+        route_days.select(
+            *LINK,
+            "biz_date",
+            F.row_number().over(series).alias("position"),
+            *(_side(series.rowsBetween(-span, -1)).alias(f"before_{span}") for span in min_scores),
+            *(_side(series.rowsBetween(0, span - 1)).alias(f"after_{span}") for span in min_scores),
+        )
+        .withColumn("best", F.array_max(F.array(*map(split, min_scores))))
+        .where(F.col("best").isNotNull())
+        .select(*LINK, "biz_date", "position", "best.*")
+    )
+
+
 def _without_spikes(route_days: DataFrame, series: WindowSpec) -> DataFrame:
     """Leave out days far above both their neighbourhoods. The first day of a new level matches the later one."""
 

@@ -163,3 +163,17 @@ def test_level_shifts_are_found_and_spikes_are_not(spark):
         (kind, kind, link) for kind in ("down", "up") for link in range(40)
     ]
     assert all(abs((shift.shift_date - start).days - shift_day) <= 3 for shift in shifts)
+
+
+def test_a_level_that_lasts_a_month_has_a_start_and_an_end(spark):
+    start = date(2024, 1, 1)
+    rows = [("A", "B", start + timedelta(no), 30 if 60 <= no < 90 else 10, 20_000) for no in range(150)]
+    shifts = rate_level_shifts(frame(spark, rows, ROUTE_DAY_SCHEMA)).select("shift_date", "direction")
+    assert_same_rows(shifts, [(start + timedelta(60), "up"), (start + timedelta(90), "down")])
+
+
+def test_a_doubling_shows_on_a_route_with_little_damage(spark):
+    start = date(2024, 1, 1)
+    rows = [("A", "B", start + timedelta(no), 3 if no >= 40 else 1 + no % 2, 5_000) for no in range(80)]
+    shifts = rate_level_shifts(frame(spark, rows, ROUTE_DAY_SCHEMA)).select("shift_date", "rate_before", "rate_after")
+    assert tuples(shifts) == [(start + timedelta(40), 30.0, 60.0)]
