@@ -28,6 +28,7 @@ _WRITTEN_VALUES = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 _ANY_CHARSET = {"spark.sql.legacy.javaCharsets": "true"}
+_STANDARD_INSTANTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 
 
@@ -61,6 +62,12 @@ def scan_feed_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     return scan_csv(spark, path, schema).toDF(*feed.columns)
 
 
+def write_parquet(rows: DataFrame, folder: str) -> None:
+    """Write Parquet files to a new folder, with instants in the standard type rather than the outdated INT96."""
+    with session_settings(rows.sparkSession, _STANDARD_INSTANTS):
+        rows.write.parquet(folder)
+
+
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet files that share one schema, including the nanosecond timestamps that pandas writes.
 
