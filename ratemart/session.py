@@ -28,6 +28,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Spark's default catalog forgets its tables when the session ends, so a warehouse that is to last needs this.
+LASTING_CATALOG = {"spark.sql.catalogImplementation": "hive"}
+
 _SIZE_CACHE_ADAPTIVELY = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 _run_id = ContextVar("run_id", default=uuid.uuid4().hex)

@@ -43,7 +43,8 @@ def rejection_reason(expected: Column) -> Column:
     problems = F.transform(
         column_problems(expected), lambda found: F.format_string("%s column '%s'", found.problem, found.column_name)
     )
-    return F.coalesce("error", F.nullif(F.array_join(problems, "; "), F.lit("")))
+    differs = F.sort_array("names") != F.sort_array(expected)
+    return F.coalesce("error", F.when(differs, F.array_join(problems, "; ")))
 
 
 def sanitize_headers(files: DataFrame) -> DataFrame:

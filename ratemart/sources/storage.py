@@ -43,6 +43,13 @@ def qualify(spark: SparkSession, path: str) -> str:
     return default.rstrip("/") + path.rstrip("/")
 
 
+def arrow_uri(uri: str) -> str:
+    """A full URI as Arrow spells it: escaped, and under its own name for the scheme."""
+    parts = _URI.fullmatch(uri)
+    scheme = _ARROW_SCHEMES.get(parts["scheme"], parts["scheme"])
+    return f"{scheme}://{parts['authority'] or ''}{quote(parts['path'] or '/')}"
+
+
 class StorageFault(Exception):
     """A file couldn't be fetched, which says nothing about its content."""
 
@@ -79,10 +86,7 @@ class Folder:
     """A folder on any file system that Arrow supports. Names are relative to it."""
 
     def __init__(self, uri: str):
-        parts = _URI.fullmatch(uri)
-        scheme = _ARROW_SCHEMES.get(parts["scheme"], parts["scheme"])
-        escaped = f"{scheme}://{parts['authority'] or ''}{quote(parts['path'] or '/')}"
-        self.filesystem, root = fs.FileSystem.from_uri(escaped)
+        self.filesystem, root = fs.FileSystem.from_uri(arrow_uri(uri))
         self.root = root.rstrip("/")
 
     def make(self) -> None:

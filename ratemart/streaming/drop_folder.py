@@ -1,0 +1,61 @@
+"""A streaming source that lists a drop folder whenever it has changed.
+
+Spark's own file source would lose exports: it passes over empty files and names that start with `_` or `.`,
+never offers a file again that it caught half copied, and can't see Chinese names on a local disk unless the
+JVM has a UTF-8 locale. It would also have to keep every name that it has ever seen in memory.
+
+The process in which Spark polls a source doesn't get the session's Python files. This module is therefore
+sent to it whole, and must import nothing from the rest of the package.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import sys
+from collections.abc import Iterator
+
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
+
+
+def read_listings(spark: SparkSession, arrow_uri: str) -> DataFrame:
+    """A stream in which each batch has the `file_path` and `size_bytes` of all the folder's top-level files."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(DropFolder)
+    return spark.readStream.format(DropFolder.name()).option("folder", arrow_uri).load()
+
+
+class DropFolder(DataSource):
+    def schema(self) -> str:
+        return "file_path string, size_bytes bigint"
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _FolderChanges(self.options["folder"])
+
+
+class _FolderChanges(DataSourceStreamReader):
+    """The offset is a digest of the folder's names and sizes, so it moves when a file appears or grows."""
+
+    def __init__(self, arrow_uri: str):
+        self._arrow_uri = arrow_uri
+
+    def initialOffset(self) -> dict:
+        return {"digest": ""}
+
+    def latestOffset(self) -> dict:
+        digests = (hashlib.sha256(repr(file).encode()).digest() for file in self._files())
+        return {"digest": hex(sum(map(int.from_bytes, digests)))}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(None)]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple[str, int]]:
+        return self._files()
+
+    def _files(self) -> Iterator[tuple[str, int]]:
+        filesystem, root = fs.FileSystem.from_uri(self._arrow_uri)
+        entries = filesystem.get_file_info(fs.FileSelector(root))
+        return ((entry.base_name, entry.size) for entry in entries if entry.is_file)

@@ -4,21 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratemart.feeds import FEEDS, Feed
 from ratemart.functions.text import clean_name
-from ratemart.plans.ingest import load_files, load_report
+from ratemart.plans.ingest import load_files
 from ratemart.sources.blocks import HeaderRule
-from ratemart.sources.manifest import list_files
-from ratemart.sources.storage import qualify
-from ratemart.streaming.runner import KEEP_LATE_FILES, StreamRunner
+from ratemart.sources.storage import arrow_uri, qualify
+from ratemart.streaming.drop_folder import read_listings
+from ratemart.streaming.runner import StreamRunner
 from ratemart.warehouse import Warehouse
 
-_LOOKUP_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def stream_exports(
     runner: StreamRunner,
@@ -29,39 +26,9 @@ def stream_exports(
 ) -> StreamingQuery:
     """Load each new export of `feeds` into its raw table, exactly once across stops and restarts.
 
-    The stream carries only file names. Each batch goes through `load_files`, whose ledger records bad
-    files with their reason and keeps a replayed batch from loading anything twice. Spark's file source
-    passes over empty files and names that start with `_` or `.`, and never offers a file twice. Those files,
-    and the ones rejected before, are therefore tried at each start.
+    The stream carries only file names. Each batch goes through `load_files`, which opens just the files that
+    its ledger doesn't show as loaded, records bad ones with their reason, and makes a replayed batch harmless.
     """
-    spark = warehouse.spark
-    uri = qualify(spark, folder)
-
-    def load(files: DataFrame) -> None:
-        load_files(warehouse, files, feeds, header_rule)
-
-    listing = list_files(spark, uri)
-    is_passed_over = (F.col("size_bytes") == 0) | F.col("file_path").rlike("^[_.]") | (F.col("status") == "rejected")
-    load(listing.join(load_report(warehouse, listing), "file_path").where(is_passed_over).select(*listing.columns))
-
-    any_marker = "*{" + ",".join(feed.marker for feed in feeds) + "}*"
-    entries = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        # Without a recursive lookup, subfolders named like `year=2023` would be taken for partitions.
-        .options(recursiveFileLookup=True, pathGlobFilter=any_marker, **KEEP_LATE_FILES)
-        .load(uri)
-    )
-    arrivals = entries.where(_depth(F.col("path")) == _depth(F.lit(uri)) + 1).select(
-        F.substring_index("path", "/", -1).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.lit(uri).alias("folder"),
-    )
-    # Spark would otherwise start one task per new file just to look up its size.
-    few_lookups = {_LOOKUP_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)}
-    return runner.for_each_batch(arrivals, "exports", load, few_lookups)
-
-
-def _depth(uri: Column) -> Column:
-    """The number of levels in a URI's path, however its scheme and host are spelled."""
-    return F.regexp_count(F.regexp_replace(uri, "^[^:]+:(//[^/]*)?", ""), F.lit("/+"))
+    uri = qualify(warehouse.spark, folder)
+    listings = read_listings(warehouse.spark, arrow_uri(uri)).withColumn("folder", F.lit(uri))
+    return runner.for_each_batch(listings, "exports", lambda files: load_files(warehouse, files, feeds, header_rule))

@@ -16,7 +16,7 @@ from ratemart.warehouse import DATE, Warehouse
 log = logging.getLogger(__name__)
 
 # A file source otherwise ignores files that are a week older than the newest one it has seen.
-KEEP_LATE_FILES = {"maxFileAge": "36500d"}
+_KEEP_LATE_FILES = {"maxFileAge": "36500d"}
 
 _STATE = "spark.sql.streaming.stateStore"
 _STATE_OFF_HEAP = {
@@ -70,15 +70,13 @@ class StreamRunner:
 
         return self.for_each_batch(rows, table, write_batch)
 
-    def for_each_batch(
-        self, rows: DataFrame, name: str, write: Callable[[DataFrame], None], settings: Mapping[str, str] | None = None
-    ) -> StreamingQuery:
+    def for_each_batch(self, rows: DataFrame, name: str, write: Callable[[DataFrame], None]) -> StreamingQuery:
         """Hand each batch's new or changed rows to `write`, which must tolerate getting a batch twice."""
         return self._start(
             rows,
             name,
             lambda writer: writer.outputMode("update").foreachBatch(lambda batch, _: write(batch)).start(),
-            {"spark.sql.streaming.noDataMicroBatches.enabled": "false", **(settings or {})},
+            {"spark.sql.streaming.noDataMicroBatches.enabled": "false"},
         )
 
     def _start(
@@ -98,7 +96,7 @@ def read_feed_stream(spark: SparkSession, folder: str, feed: Feed, bytes_per_bat
     """A feed's raw rows, with `loaded_at`, as Parquet files appear in a folder."""
     limit = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {}
     reader = spark.readStream.schema(f"{feed.schema}, loaded_at timestamp_ntz")
-    return reader.options(**KEEP_LATE_FILES, **limit).parquet(folder)
+    return reader.options(**_KEEP_LATE_FILES, **limit).parquet(folder)
 
 
 def await_queries(*queries: StreamingQuery) -> None:

@@ -103,8 +103,7 @@ class Warehouse:
 
     def drop_partitions(self, table: str, column: str, values: Iterable[object]) -> None:
         """Remove the rows whose partition column has one of `values`."""
-        unwanted = set(map(str, values))
-        clauses = [_clause(partition) for partition in self._partitions(table) if partition[column] in unwanted]
+        clauses = [_clause(partition) for value in values for partition in self._partitions(table, {column: value})]
         if clauses:
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP {', '.join(clauses)}")
 
@@ -138,8 +137,14 @@ class Warehouse:
         self.merge(table, rows, newest, date_column)
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
-        """Drop the table and create it again from `rows`, for tables whose columns change between runs."""
-        rows.write.saveAsTable(self.qualified(table), format="parquet", mode="overwrite")
+        """Drop the table and create it again from `rows`, for tables whose columns change between runs.
+
+        The new table is written under another name first, so a failed write leaves the old one in place.
+        """
+        successor = self.qualified(f"{table}_next")
+        rows.write.saveAsTable(successor, format="parquet", mode="overwrite")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self.qualified(table)}")
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace all rows of one or more tables together or not at all, keeping their schemas.
@@ -178,10 +183,11 @@ class Warehouse:
             raise LookupError(f"{unknown} have not been published in {self.name}; run the stage that builds them")
         return [self.read(_slots(table)).where(F.col("slot") == live[table]).drop("slot") for table in tables]
 
-    def _partitions(self, table: str) -> list[dict[str, str]]:
+    def _partitions(self, table: str, within: Mapping[str, object] | None = None) -> list[dict[str, str]]:
         if not self.exists(table):
             return []
-        listing = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
+        scope = _clause(within) if within else ""
+        listing = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)} {scope}").collect()
         return [dict(map(unquote, level.split("=", 1)) for level in row.partition.split("/")) for row in listing]
 
     def _live_slots(self) -> dict[str, int]:

@@ -14,7 +14,7 @@ from ratemart.cli import build_parser
 from ratemart.feeds import DAMAGE, VOLUME
 from ratemart.plans.ingest import read_raw
 from tests.export_builders import csv_bytes, damage_record, decode, drop, volume_record, xlsx_bytes
-from tests.helpers import tuples
+from tests.helpers import day, tuples
 
 DATES = ["2024-03-01", "2024-03-02"]
 
@@ -37,6 +37,19 @@ def command(spark):
     return run
 
 
+@pytest.fixture
+def process(tmp_path):
+    """Runs a command as cron would: in a process of its own, and without a locale."""
+
+    def run(*words):
+        settings = ["--warehouse", "damage", "--conf", f"spark.checkpoint.dir={tmp_path / 'shared'}"]
+        environment = {**os.environ, "LC_ALL": "C", "PYTHONPATH": str(Path(ratemart.__file__).parents[1])}
+        line = [sys.executable, "-m", "ratemart", *words, *settings]
+        return subprocess.run(line, cwd=tmp_path, env=environment, capture_output=True, text=True, check=True).stdout
+
+    return run
+
+
 def test_from_a_morning_run_to_a_workbook_and_a_database(command, warehouse, folder, tmp_path):
     chosen = ("--warehouse", warehouse.name)
     command("refresh", folder, "--as-of", "2024-03-03", *chosen)
@@ -67,18 +80,19 @@ def test_watching_and_ingesting_share_one_ledger(command, warehouse, folder, tmp
     assert read_raw(warehouse, DAMAGE).count() == len(DATES)
 
 
-def test_a_job_saves_its_result(command, sample_dir, tmp_path):
-    command("run", "profile_feeds", sample_dir, "--output", tmp_path / "profile")
-    assert pq.read_table(tmp_path / "profile").num_rows == 15
+def test_a_job_takes_its_own_options_and_saves_its_result(command, sample_dir, tmp_path):
+    command("run", "forecast_center_volume", sample_dir, "--cutoff", "2024-03-04", "--output", tmp_path / "week")
+    assert min(pq.read_table(tmp_path / "week")["biz_date"].to_pylist()) == day("2024-03-04")
+    with pytest.raises(SystemExit, match="takes no cutoff"):
+        command("run", "route_rate", sample_dir, "--cutoff", "2024-03-04")
 
 
-def test_tables_outlive_the_process_and_working_files_do_not(folder, tmp_path):
-    def process(*words):
-        settings = ["--warehouse", "damage", "--conf", f"spark.checkpoint.dir={tmp_path / 'shared'}"]
-        environment = {**os.environ, "PYTHONPATH": str(Path(ratemart.__file__).parents[1])}
-        line = [sys.executable, "-m", "ratemart", *words, *settings]
-        return subprocess.run(line, cwd=tmp_path, env=environment, capture_output=True, text=True, check=True).stdout
-
+def test_tables_outlive_the_process_and_working_files_do_not(process, folder, tmp_path):
     process("refresh", folder, "--start", DATES[0], "--end", DATES[1])
     assert "|center_report|1|2|2000|" in process("status").replace(" ", "")
     assert not list((tmp_path / "shared").glob("ratemart-*"))
+
+
+def test_the_watcher_sees_chinese_names_without_a_locale(process, folder, tmp_path):
+    process("watch", folder, "--checkpoint", "progress")
+    assert pq.read_table(tmp_path / "spark-warehouse/damage.db/raw_damage").num_rows == len(DATES)

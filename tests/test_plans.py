@@ -1,7 +1,9 @@
 """What keeps the jobs fast on large tables: pruned scans, few shuffles, and no hot key in a single task."""
 
 import re
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +100,10 @@ def test_one_large_tie_is_sorted_by_all_tasks(spark):
 def test_a_hot_date_is_written_by_all_tasks(spark, warehouse):
     stages.refresh_damage_detail(warehouse, one_hot_route(spark, "1000L").damage, ALL_DATES)
     assert largest_share(warehouse.read(stages.DAMAGE_DETAIL), F.input_file_name()) < 0.25
+
+
+def test_published_files_are_in_date_order(spark, warehouse, sample_dir):
+    stages.publish_by_date(warehouse, {"summary": route_daily(clean_damage(read_damage(spark, sample_dir)))})
+    for path in warehouse.read_published("summary")[0].inputFiles():
+        dates = pq.ParquetFile(urlparse(path).path).read()["biz_date"].to_pylist()
+        assert dates == sorted(dates)

@@ -80,6 +80,15 @@ def test_upsert_treats_null_keys_as_equal(spark, warehouse):
     assert_same_rows(warehouse.read("t"), [(None, 10, FIRST), ("", 2, FIRST), (None, 3, SECOND)])
 
 
+def test_a_table_is_replaced_with_new_columns_only_once_they_are_written(spark, warehouse):
+    warehouse.replace_table("t", rows(spark, (1, FIRST)))
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.replace_table("t", failing(rows(spark, (2, FIRST))))
+    assert tuples(warehouse.read("t")) == [(1, FIRST)]
+    warehouse.replace_table("t", rows(spark, (3, FIRST)).drop("biz_date"))
+    assert tuples(warehouse.read("t")) == [(3,)]
+
+
 def test_tables_are_published_together_or_not_at_all(spark, warehouse):
     def in_plain_sql():
         return spark.sql(f"SELECT n FROM {warehouse.name}.a UNION ALL SELECT n FROM {warehouse.name}.b")
