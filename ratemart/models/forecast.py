@@ -15,7 +15,7 @@ MIN_KNOWN_DAYS = 14
 _PATTERN_DAYS = 84
 _LEVEL_DAYS = 21
 # The network's weekly pattern counts as much as this many weeks of a center's own.
-_NETWORK_WEEKS = 4
+_NETWORK_WEEKS = 16
 
 
 def forecast_center_volume(volume_detail: DataFrame, cutoff: date, horizon_days: int = 7) -> DataFrame:

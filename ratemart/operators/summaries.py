@@ -25,16 +25,16 @@ def route_daily(damage_detail: DataFrame) -> DataFrame:
 
     It takes a table or a stream.
     """
-    counts = (
-        in_known_provinces(damage_detail)
-        .groupBy(*ROUTE_DAY)
-        .agg(F.count("*").alias("damaged"), F.count_if(F.col("bagged") == NOT_BAGGED).alias("loose"))
-    )
-    return with_loose_pct(counts)
+    return _count_damage(damage_detail, *ROUTE_DAY)
+
+
+def center_daily(damage_detail: DataFrame) -> DataFrame:
+    """The same measures per date and center."""
+    return _count_damage(damage_detail, *CENTER_DAY)
 
 
-def center_daily(route_summary: DataFrame) -> DataFrame:
-    """The same measures per date and center, added up from the route summary to save a scan of the detail."""
+def add_up_routes(route_summary: DataFrame) -> DataFrame:
+    """`center_daily` from the route summary, which saves a scan of the detail where both are wanted."""
     counts = route_summary.groupBy(*CENTER_DAY).agg(F.sum("damaged").alias("damaged"), F.sum("loose").alias("loose"))
     return with_loose_pct(counts)
 
@@ -51,3 +51,8 @@ def control_totals(tables: Mapping[str, DataFrame], *measures: str) -> DataFrame
         return rows.agg(F.count("*").alias("row_count"), *sums)
 
     return stack("table_name", {name: totals(rows) for name, rows in tables.items()})
+
+
+def _count_damage(damage_detail: DataFrame, *keys: str) -> DataFrame:
+    measures = F.count("*").alias("damaged"), F.count_if(F.col("bagged") == NOT_BAGGED).alias("loose")
+    return with_loose_pct(in_known_provinces(damage_detail).groupBy(*keys).agg(*measures))

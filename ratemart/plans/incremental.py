@@ -6,7 +6,8 @@ added onto a stored figure, repeating an increment, even after a crash, changes
 
 A changed rate also alters the `change_pct` of its route's next row, which may lie on a date that the
 increment doesn't touch. Between two touched dates only a route's first row can be affected and only its
-last row can affect anything, so the untouched history is reduced to those two before it is shuffled.
+last row can affect anything. Those two edges are stored for every month, so an increment reads the mart
+only in the months that it changes. A failed increment has to be repeated before the next one is applied.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemart.feeds import RawFeeds
+from ratemart.functions.dates import month_start
 from ratemart.functions.rates import change_pct
 from ratemart.operators import marts
 from ratemart.operators.cleaning import clean_damage, clean_volume
@@ -27,6 +29,7 @@ from ratemart.warehouse import DATE, Warehouse, distinct_dates
 
 INCREMENTS = "route_increments"
 MART = "incremental_route_rate"
+MONTH_EDGES = "route_month_edges"
 
 _MART_COLUMNS = (*ROUTE_DAY, *marts.MART_MEASURES, "copy_no")
 _MART_KEY = (*ROUTE_DAY, "unloaded", "copy_no")
@@ -38,14 +41,15 @@ def apply_increment(warehouse: Warehouse, increment_id: int, increment: RawFeeds
     An id must always stand for the same rows. Increments may be applied in any order.
     """
     warehouse.overwrite_partitions(INCREMENTS, _shares(increment, increment_id), [DATE, "increment_id"])
-    shares = warehouse.read(INCREMENTS)
-    touched = distinct_dates(shares.where(F.col("increment_id") == increment_id))
+    touched = warehouse.stored_dates(INCREMENTS, increment_id=increment_id)
     is_touched = F.col(DATE).isin(touched)
 
-    fresh = marts.link_figures(_pairs(shares.where(is_touched)))
+    fresh = marts.link_figures(_pairs(warehouse.read(INCREMENTS).where(is_touched)))
     warehouse.create(MART, marts.expand_copies(fresh).schema, [DATE])
     stored = warehouse.read(MART)
-    edges = _stretch_edges(stored.where(~is_touched), touched)
+    edges = _stretch_edges(stored.where(_in_months_of(touched) & ~is_touched), touched)
+    warehouse.create(MONTH_EDGES, edges.schema, ["month_start"])
+    edges = edges.unionByName(warehouse.read(MONTH_EDGES).where(~_in_months_of(touched, "month_start")))
     timeline = materialize(marts.link_days(fresh.unionByName(edges, allowMissingColumns=True)))
 
     new_change = change_pct(F.col("damage_rate"), F.col("previous_rate"))
@@ -60,7 +64,11 @@ def apply_increment(warehouse: Warehouse, increment_id: int, increment: RawFeeds
     )
     rewritten = marts.expand_copies(timeline.where(is_touched)).unionByName(patches).unionByName(beside_patches)
     warehouse.overwrite_partitions(MART, rewritten, [DATE])
-    return sorted(touched + patched)
+
+    changed = sorted(touched + patched)
+    new_edges = _stretch_edges(warehouse.read(MART).where(_in_months_of(changed)), touched=[])
+    warehouse.overwrite_partitions(MONTH_EDGES, new_edges, ["month_start"])
+    return changed
 
 
 def read_mart(warehouse: Warehouse) -> DataFrame:
@@ -86,15 +94,19 @@ def _pairs(shares: DataFrame) -> DataFrame:
     return marts.join_figures(with_loose_pct(counts), figures)
 
 
+def _in_months_of(dates: list[date], column: str = DATE) -> Column:
+    return month_start(column).isin(sorted({day.replace(day=1) for day in dates}))
+
+
 def _stretch_edges(untouched: DataFrame, touched: list[date]) -> DataFrame:
-    """Each route's first row in every stretch of untouched dates, with the stretch's last rate as `closing_rate`."""
+    """Each route's first row in every untouched stretch of a month, with the stretch's last rate as `closing_rate`."""
     position = ("biz_date", "province", F.col("unloaded").isNull().alias("unknown_volume"), "unloaded", "copy_no")
     first = F.min(F.struct(*position, "damaged", "loose", "loose_pct", "damage_rate", "change_pct"))
     last = F.max(F.struct(*position, "damage_rate"))
     return (
-        untouched.groupBy("center", "route", _stretch_no(touched).alias("stretch_no"))
+        untouched.groupBy("center", "route", month_start(DATE).alias("month_start"), _stretch_no(touched))
         .agg(first.alias("first"), last["damage_rate"].alias("closing_rate"))
-        .select("center", "route", "first.*", "closing_rate", F.lit(True).alias("opens_day"))
+        .select("center", "route", "first.*", "closing_rate", F.lit(True).alias("opens_day"), "month_start")
         .drop("unknown_volume")
     )
 
@@ -102,4 +114,4 @@ def _stretch_edges(untouched: DataFrame, touched: list[date]) -> DataFrame:
 def _stretch_no(touched: list[date]) -> Column:
     """How many runs of consecutive touched dates begin before a row's date."""
     run_starts = [day for no, day in enumerate(touched) if no == 0 or (day - touched[no - 1]).days > 1]
-    return F.size(F.filter(F.lit(run_starts).cast("array<date>"), lambda start: start < F.col(DATE)))
+    return F.size(F.filter(F.lit(run_starts), lambda start: start < F.col(DATE))) if run_starts else F.lit(None)

@@ -18,7 +18,7 @@ from ratemart.warehouse import Warehouse
 
 def clean_damage(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The damage detail for all dates: business columns, labelled missing values and the route."""
-    return _store_by_date(warehouse, stages.DAMAGE_DETAIL, cleaning.clean_damage(read_damage(spark, data_dir)))
+    return _store_by_date(warehouse, stages.DAMAGE_DETAIL, _damage_detail(spark, data_dir))
 
 
 def clean_volume(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -38,12 +38,12 @@ def append_volume_strict(
 
 def route_daily(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Damaged and loose parcels per day and route."""
-    return _publish(warehouse, stages.ROUTE_DAILY, _route_summary(spark, data_dir))
+    return _publish(warehouse, stages.ROUTE_DAILY, summaries.route_daily(_damage_detail(spark, data_dir)))
 
 
 def center_daily(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Damaged and loose parcels per day and center."""
-    return _publish(warehouse, stages.CENTER_DAILY, summaries.center_daily(_route_summary(spark, data_dir)))
+    return _publish(warehouse, stages.CENTER_DAILY, summaries.center_daily(_damage_detail(spark, data_dir)))
 
 
 def route_rate(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -76,8 +76,8 @@ def replay_refresh_requests(spark: SparkSession, data_dir: str, warehouse: Wareh
     return replay.replay_refresh_requests(warehouse or Warehouse.scratch(spark), read_feeds(spark, data_dir), requests)
 
 
-def _route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.route_daily(cleaning.clean_damage(read_damage(spark, data_dir)))
+def _damage_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_damage(read_damage(spark, data_dir))
 
 
 def _store_by_date(warehouse: Warehouse | None, table: str, rows: DataFrame) -> DataFrame:

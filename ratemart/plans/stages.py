@@ -65,7 +65,7 @@ def backfill_detail(
 def refresh_summaries(warehouse: Warehouse) -> DataFrame:
     """Rebuild both daily summaries from one scan of the damage detail. Returns their control totals."""
     with cached(summaries.route_daily(warehouse.read(DAMAGE_DETAIL))) as routes:
-        publish_by_date(warehouse, {ROUTE_DAILY: routes, CENTER_DAILY: summaries.center_daily(routes)})
+        publish_by_date(warehouse, {ROUTE_DAILY: routes, CENTER_DAILY: summaries.add_up_routes(routes)})
     stored = {table: warehouse.read(table) for table in (ROUTE_DAILY, CENTER_DAILY)}
     return summaries.control_totals(stored, "damaged", "loose").fillna(0)
 

@@ -12,6 +12,7 @@ from ratemart.operators.joins import join_null_safe
 from ratemart.operators.summaries import CENTER_DAY, ROUTE_DAY
 from ratemart.operators.totals import feed_totals
 from ratemart.quality.validation import for_both_feeds
+from ratemart.session import materialize
 
 # The daily run cleans a date on the following day; whatever is loaded later needs a backfill.
 ON_TIME_DAYS = 1
@@ -73,14 +74,15 @@ def volume_gaps(damage_detail: DataFrame, volume_detail: DataFrame) -> DataFrame
 def late_rows_audit(raw: RawFeeds, settled_pct: int = 99) -> DataFrame:
     """Per feed and date: rows and centers that came after the daily run, and when the date was nearly complete."""
     is_late = F.col("delay") > ON_TIME_DAYS
-    rows = for_both_feeds(raw, lambda feed, _: dated(feed).select("biz_date", "center", load_delay().alias("delay")))
     keys = ["feed", "biz_date"]
+    rows = for_both_feeds(raw, lambda feed, _: dated(feed).select("biz_date", "center", load_delay().alias("delay")))
+    loads = materialize(rows.groupBy(*keys, "delay", F.when(is_late, F.col("center")).alias("late_center")).count())
 
     whole_date = Window.partitionBy(*keys)
     so_far, in_all = F.sum("count").over(whole_date.orderBy("delay")), F.sum("count").over(whole_date)
     arrivals = (
-        rows.groupBy(*keys, "delay")
-        .count()
+        loads.groupBy(*keys, "delay")
+        .agg(F.sum("count").alias("count"))
         .withColumn("settled", so_far * 100 >= in_all * settled_pct)
         .groupBy(*keys)
         .agg(
@@ -90,12 +92,9 @@ def late_rows_audit(raw: RawFeeds, settled_pct: int = 99) -> DataFrame:
             F.date_add("biz_date", F.min(F.when(F.col("settled"), F.col("delay")))).alias("settled_on"),
         )
     )
-    late_senders = rows.where(is_late).groupBy(*keys).agg(F.count_distinct("center").alias("late_centers"))
-    return (
-        arrivals.join(late_senders, keys, "left")
-        .fillna({"late_centers": 0})
-        .select(*keys, "row_count", "late_rows", "late_centers", "max_delay_days", "settled_on")
-    )
+    late_senders = loads.groupBy(*keys).agg(F.count_distinct("late_center").alias("late_centers"))
+    audit = arrivals.join(late_senders, keys)
+    return audit.select(*keys, "row_count", "late_rows", "late_centers", "max_delay_days", "settled_on")
 
 
 def restated_center_rates(raw: RawFeeds) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ratemart.feeds import DAMAGE, MISSING_MARKER, OTHER_PROVINCE, VOLUME, Feed, RawFeeds
 from ratemart.functions.dates import is_canonical_date, parse_biz_date
 from ratemart.operators.columns import stack
+from ratemart.session import run_together
 from ratemart.warehouse import Warehouse
 
 ACCEPTED = "ok"
@@ -62,8 +63,11 @@ def validate_feeds(warehouse: Warehouse, raw: RawFeeds) -> DataFrame:
     def split(rows: DataFrame, feed: Feed) -> DataFrame:
         accepted, quarantined = f"accepted_{feed.name}", f"quarantined_{feed.name}"
         judged = rows.withColumn("verdict", verdict(feed))
-        warehouse.replace_table(accepted, judged.where(F.col("verdict") == ACCEPTED).drop("verdict"))
-        warehouse.replace_table(quarantined, judged.where(F.col("verdict") != ACCEPTED))
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.replace_table(accepted, judged.where(F.col("verdict") == ACCEPTED).drop("verdict")),
+            lambda: warehouse.replace_table(quarantined, judged.where(F.col("verdict") != ACCEPTED)),
+        )
         stored = warehouse.read(accepted).withColumn("verdict", F.lit(ACCEPTED)).union(warehouse.read(quarantined))
         load_date = F.col("loaded_at").cast("date").alias("load_date")
         return stored.groupBy(load_date, "verdict").agg(F.count("*").alias("row_count"))

@@ -119,7 +119,7 @@ class Folder:
 
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
-        """Open a file for writing. It appears under its name only once it is complete."""
+        """Open a file for writing. It appears only once it is complete, and only if its name is still free then."""
         target = self._path(name)
         parent = target.rpartition("/")[0]
         draft = f"{parent}/.{uuid.uuid4().hex}.draft"
@@ -128,10 +128,11 @@ class Folder:
         try:
             with stream:
                 yield stream
-            self.filesystem.move(draft, target)
-        except BaseException:
-            self.filesystem.delete_file(draft)
-            raise
+            if self.size(name) is None:
+                self.filesystem.move(draft, target)
+        finally:
+            with suppress(FileNotFoundError):
+                self.filesystem.delete_file(draft)
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -63,9 +63,13 @@ class Warehouse:
         rows = self.read(table)
         return rows.select(DATE, *map(quoted, rows.drop(DATE).columns))
 
-    def partition_values(self, table: str, column: str) -> set[str]:
-        """The stored values of a partition column, as text, taken from the catalog without a scan."""
-        return {partition[column] for partition in self._partitions(table)}
+    def partition_values(self, table: str, column: str, **within: object) -> set[str]:
+        """A partition column's values as text, from the catalog. `within` fixes other partition columns."""
+        return {partition[column] for partition in self._partitions(table, within)}
+
+    def stored_dates(self, table: str, **within: object) -> list[date]:
+        """The business dates for which a table has partitions, ascending."""
+        return sorted(map(date.fromisoformat, self.partition_values(table, DATE, **within)))
 
     def create(self, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create the table unless it exists."""
@@ -109,7 +113,7 @@ class Warehouse:
 
     def replace_dates(self, table: str, rows: DataFrame, dates: Container[date]) -> None:
         """Make the stored rows of `dates` equal to `rows`, emptying dates that no longer have any."""
-        stored = {day for day in map(date.fromisoformat, self.partition_values(table, DATE)) if day in dates}
+        stored = {day for day in self.stored_dates(table) if day in dates}
         emptied = stored.difference(distinct_dates(rows)) if stored else set()
         self.overwrite_partitions(table, rows, [DATE])
         self.drop_partitions(table, DATE, sorted(emptied))
@@ -183,7 +187,7 @@ class Warehouse:
             raise LookupError(f"{unknown} have not been published in {self.name}; run the stage that builds them")
         return [self.read(_slots(table)).where(F.col("slot") == live[table]).drop("slot") for table in tables]
 
-    def _partitions(self, table: str, within: Mapping[str, object] | None = None) -> list[dict[str, str]]:
+    def _partitions(self, table: str, within: Mapping[str, object]) -> list[dict[str, str]]:
         if not self.exists(table):
             return []
         scope = _clause(within) if within else ""

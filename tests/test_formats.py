@@ -161,6 +161,13 @@ def test_a_failed_write_leaves_no_file(tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_file_that_appears_during_a_write_is_left_alone(tmp_path):
+    with Folder(f"file://{tmp_path}").create("a.csv") as stream:
+        stream.write(b"mine")
+        (tmp_path / "a.csv").write_bytes(b"theirs")
+    assert [path.read_bytes() for path in tmp_path.iterdir()] == [b"theirs"]
+
+
 @pytest.mark.parametrize("file_format", formats.FORMATS)
 def test_a_storage_fault_is_not_taken_for_a_damaged_file(tmp_path, file_format):
     class Unreachable(pa.BufferReader):
