@@ -10,6 +10,7 @@ import re
 from collections import defaultdict
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -25,6 +26,7 @@ from ratemart.sources.manifest import find_files
 from ratemart.sources.pieces import map_files, measure_workload, open_file, spread
 from ratemart.sources.storage import open_folder
 
+_OUTCOME = "status string, reason string, target_bytes bigint"
 _INFERRED_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string()}
 _CELL_TYPES = {int: pa.int64(), float: pa.float64(), bool: pa.bool_(), date: pa.date32(), datetime: pa.timestamp("us")}
 
@@ -47,7 +49,7 @@ def convert_files(
     if not {source_format, target_format} <= set(FORMATS):
         raise ValueError(f"can't convert {source_format} to {target_format}: the formats are {', '.join(FORMATS)}")
 
-    sources, listing = find_files(spark, path, source_format)
+    sources, folder, listing = find_files(spark, path, source_format)
     sources = sources.withColumn("target_path", F.concat("stem", F.lit(f".{target_format}")))
     present = listing.select(F.col("file_path").alias("target_path"))
     pending = sources.join(present, "target_path", "left_anti")
@@ -55,8 +57,8 @@ def convert_files(
     if (source_format, target_format) == ("csv", "parquet"):
         pending = pending.join(_column_types(pending), "file_path", "left")
 
-    outcome_columns = "status string, reason string, target_bytes bigint"
-    outcomes = materialize(map_files(spread(pending, tasks), _convert, outcome_columns))
+    with open_folder(folder).drafts() as drafts:
+        outcomes = materialize(map_files(spread(pending, tasks), partial(_convert, drafts), _OUTCOME))
     targets = outcomes.where(F.col("status") == "converted").select(
         F.col("target_path").alias("file_path"), F.col("target_bytes").alias("size_bytes"), "folder"
     )
@@ -74,12 +76,12 @@ def _column_types(files: DataFrame) -> DataFrame:
     return infer_csv_types(files).groupBy("file_path").agg(in_order["inferred_type"].alias("column_types"))
 
 
-def _convert(file: dict) -> dict:
+def _convert(drafts: str, file: dict) -> dict:
     """A target that has appeared since the listing is the work of an earlier attempt at this task."""
     folder, target_path = open_folder(file["folder"]), file["target_path"]
     try:
         if folder.size(target_path) is None:
-            with open_file(file) as source, folder.create(target_path) as target:
+            with open_file(file) as source, folder.create(target_path, drafts) as target:
                 _write(target, formats.decode(source, file["file_format"]), file)
     except UnreadableFile as error:
         return {"status": "unreadable", "reason": str(error)}

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,14 @@ from ratemart.sources.storage import open_folder, qualify, ship_package
 _LISTING_BATCH = 10_000
 
 
+class FoundFiles(NamedTuple):
+    """Some `files`, the `folder` that they are in, and the `listing` of everything in it."""
+
+    files: DataFrame
+    folder: str
+    listing: DataFrame
+
+
 def list_files(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
     """The files that are in `folder` now. Unlike Spark's file index it includes empty and hidden files."""
     uri = qualify(spark, folder)
@@ -35,17 +44,17 @@ def list_files(spark: SparkSession, folder: str, *, recursive: bool = False) ->
     return materialize(found).withColumn("folder", F.lit(uri))
 
 
-def find_files(spark: SparkSession, path: str, file_format: str) -> tuple[DataFrame, DataFrame]:
-    """The files in one format that `path`, a file or a folder, stands for, and the listing of their folder."""
+def find_files(spark: SparkSession, path: str, file_format: str) -> FoundFiles:
+    """The files in one format that `path`, a file or a folder, stands for."""
     uri = qualify(spark, path)
     parent, _, name = uri.rpartition("/")
     if not open_folder(uri).is_file():
         listing = list_files(spark, uri)
-        return table_files(listing, file_format), listing
+        return FoundFiles(table_files(listing, file_format), uri, listing)
     if not name.endswith(f".{file_format}"):
         raise ValueError(f"{path} is not a .{file_format} file")
     listing = list_files(spark, parent)
-    return table_files(listing.where(F.col("file_path") == name)), listing
+    return FoundFiles(table_files(listing.where(F.col("file_path") == name)), parent, listing)
 
 
 def stored_files(archive: DataFrame) -> DataFrame:

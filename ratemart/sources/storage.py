@@ -118,21 +118,27 @@ class Folder:
             return io.BytesIO(file.read())
 
     @contextmanager
-    def create(self, name: str) -> Iterator[pa.NativeFile]:
-        """Open a file for writing. It appears only once it is complete, and only if its name is still free then."""
-        target = self._path(name)
-        parent = target.rpartition("/")[0]
-        draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-        self.filesystem.create_dir(parent)
-        stream = self.filesystem.open_output_stream(draft, compression=None)
+    def drafts(self) -> Iterator[str]:
+        """A new hidden subfolder for a job's unfinished files. It goes with the job, whatever lost tasks left in it."""
+        name = f".drafts-{uuid.uuid4().hex}"
+        self.filesystem.create_dir(self._path(name))
         try:
-            with stream:
-                yield stream
-            if self.size(name) is None:
-                self.filesystem.move(draft, target)
+            yield name
         finally:
-            with suppress(FileNotFoundError):
-                self.filesystem.delete_file(draft)
+            self.filesystem.delete_dir(self._path(name))
+
+    @contextmanager
+    def create(self, name: str, drafts: str) -> Iterator[pa.NativeFile]:
+        """Open a file for writing. It stays among the `drafts` until it is complete."""
+        draft = f"{drafts}/{uuid.uuid4().hex}"
+        with self.filesystem.open_output_stream(self._path(draft), compression=None) as stream:
+            yield stream
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a new name unless that is taken, as it is if an earlier attempt of a task got this far."""
+        if self.size(new_name) is None:
+            self.filesystem.move(self._path(name), self._path(new_name))
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -151,7 +157,8 @@ def ship_package(spark: SparkSession) -> None:
         return
     location = qualify(spark, scratch_path(spark, "code"))
     name = f"{_PACKAGE}-{uuid.uuid4().hex}.zip"
-    with open_folder(location).create(name) as stream, zipfile.ZipFile(stream, "w") as archive:
+    folder = Folder(location)
+    with folder.drafts() as drafts, folder.create(name, drafts) as stream, zipfile.ZipFile(stream, "w") as archive:
         for path, source in _python_files(resources.files(_PACKAGE), _PACKAGE):
             archive.writestr(path, source)
     context.addPyFile(f"{location}/{name}")

@@ -19,6 +19,7 @@ from ratemart.sources.blocks import read_blocks
 from ratemart.sources.exports import bind_rows
 from ratemart.sources.headers import expected_names, rejection_reason
 from ratemart.sources.manifest import find_files
+from ratemart.sources.pieces import map_files
 from ratemart.sources.storage import open_folder, qualify, ship_package
 
 # Hashing deals rows out a little unevenly, so the parts of a large group aim somewhat below a full sheet.
@@ -31,37 +32,23 @@ def write_xlsx(
     """Write rows to one-sheet workbooks in a new or empty folder, with one workbook per value of `split_by`.
 
     A group that is too large for a sheet is divided among tasks and gets several workbooks, each with
-    the header. A workbook appears only when it is complete, and a repeated task writes the same rows
-    under the same names. Returns each workbook's `file_path` and `row_count`.
+    the header. The workbooks appear only once all of them are complete, so a failed write leaves the
+    folder empty. Returns each one's `file_path`, `row_count` and `size_bytes`.
     """
     if not 2 <= sheet_rows <= xlsx.SHEET_ROWS:
         raise ValueError(f"a sheet holds 2 to {xlsx.SHEET_ROWS} rows, counting the header")
-    spark = rows.sparkSession
-    uri = qualify(spark, folder)
+    uri = qualify(rows.sparkSession, folder)
     open_folder(uri).make()
     if not open_folder(uri).is_empty():
         raise FileExistsError(f"{folder} is not empty")
 
-    header = rows.columns
+    def publish(workbook: dict) -> dict:
+        open_folder(uri).rename(f"{drafts}/{workbook['file_path']}", workbook["file_path"])
+        return {"size_bytes": open_folder(uri).size(workbook["file_path"])}
 
-    def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for record in zip(*(column.to_pylist() for column in batch.columns)))
-        for name, group in groupby(records, key=itemgetter(0)):
-            remaining = (record[1:] for record in group)
-            for sequel, first in enumerate(remaining):
-                file_path = f"{name}-{sequel + 1}.xlsx" if sequel else f"{name}.xlsx"
-                with open_folder(uri).create(file_path) as stream:
-                    row_count = xlsx.write_rows(stream, header, chain([first], remaining), sheet_rows)
-                yield pa.record_batch({"file_path": [file_path], "row_count": [row_count]})
-
-    ship_package(spark)
-    parts = _in_parts(rows, split_by, capacity=sheet_rows - 1)
-    written = materialize(parts.mapInArrow(write_parts, "file_path string, row_count bigint"))
-    if split_by or not written.isEmpty():
-        return written
-    with open_folder(uri).create("rows-0001.xlsx") as stream:
-        xlsx.write_rows(stream, header, iter(()))
-    return spark.createDataFrame([("rows-0001.xlsx", 0)], written.schema)
+    with open_folder(uri).drafts() as drafts:
+        written = _write_drafts(rows, uri, drafts, split_by, sheet_rows)
+        return materialize(map_files(written, publish, "size_bytes bigint"))
 
 
 def scan_xlsx(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -70,7 +57,7 @@ def scan_xlsx(spark: SparkSession, path: str, schema: StructType | str | None =
     Without a schema all columns are text and the first workbook names them. A workbook that is
     unreadable or has other columns fails the query, so the result is never silently incomplete.
     """
-    files, _ = find_files(spark, path, "xlsx")
+    files = find_files(spark, path, "xlsx").files
     if schema is None:
         first = read_blocks(files.orderBy("file_path").limit(1), with_rows=False).first()
         if first is None or first.error:
@@ -87,6 +74,30 @@ def scan_xlsx(spark: SparkSession, path: str, schema: StructType | str | None =
     return rows.drop("file_path", "sheet_row").toDF(*(field.name for field in fields))
 
 
+def _write_drafts(rows: DataFrame, uri: str, drafts: str, split_by: str | None, sheet_rows: int) -> DataFrame:
+    """Write all workbooks among the `drafts`. A repeated task writes the same rows under the same names."""
+    header = rows.columns
+
+    def write_sheet(file_path: str, records: Iterator[tuple]) -> pa.RecordBatch:
+        with open_folder(uri).create(f"{drafts}/{file_path}", drafts) as stream:
+            row_count = xlsx.write_rows(stream, header, records, sheet_rows)
+        return pa.record_batch({"file_path": [file_path], "row_count": [row_count]})
+
+    def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (record for batch in batches for record in zip(*(column.to_pylist() for column in batch.columns)))
+        for name, group in groupby(records, key=itemgetter(0)):
+            remaining = (record[1:] for record in group)
+            for sequel, first in enumerate(remaining):
+                yield write_sheet(f"{name}-{sequel + 1}.xlsx" if sequel else f"{name}.xlsx", chain([first], remaining))
+
+    ship_package(rows.sparkSession)
+    parts = _in_parts(rows, split_by, capacity=sheet_rows - 1)
+    written = materialize(parts.mapInArrow(write_parts, "file_path string, row_count bigint"))
+    if split_by or not written.isEmpty():
+        return written
+    return rows.sparkSession.createDataFrame(pa.table(write_sheet("rows-0001.xlsx", iter(()))))
+
+
 def _in_parts(rows: DataFrame, split_by: str | None, capacity: int) -> DataFrame:
     """Put the name of its workbook in front of each row, and bring each workbook's rows together in order."""
     cells = [f"cell_{place}" for place in range(len(rows.columns))]

@@ -155,14 +155,16 @@ def test_a_file_too_long_to_keep_in_memory_reads_the_same(file_format):
 
 
 def test_a_failed_write_leaves_no_file(tmp_path):
-    with pytest.raises(ZeroDivisionError), Folder(f"file://{tmp_path}").create("a.xlsx") as stream:
+    folder = Folder(f"file://{tmp_path}")
+    with pytest.raises(ZeroDivisionError), folder.drafts() as drafts, folder.create("a.xlsx", drafts) as stream:
         stream.write(b"half")
         raise ZeroDivisionError
     assert not list(tmp_path.iterdir())
 
 
 def test_a_file_that_appears_during_a_write_is_left_alone(tmp_path):
-    with Folder(f"file://{tmp_path}").create("a.csv") as stream:
+    folder = Folder(f"file://{tmp_path}")
+    with folder.drafts() as drafts, folder.create("a.csv", drafts) as stream:
         stream.write(b"mine")
         (tmp_path / "a.csv").write_bytes(b"theirs")
     assert [path.read_bytes() for path in tmp_path.iterdir()] == [b"theirs"]

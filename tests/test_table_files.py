@@ -71,6 +71,15 @@ def test_each_group_gets_its_own_workbooks(spark, tmp_path):
     assert_same_rows(scan_xlsx(spark, str(tmp_path), schema), rows)
 
 
+def test_a_failed_export_leaves_nothing_and_can_be_repeated(spark, tmp_path):
+    rows = spark.range(20).selectExpr("id AS province", "if(id = 9, DATE '+99999-01-01', DATE '2024-03-01') AS d")
+    with pytest.raises(Exception, match="out of range"):
+        write_xlsx(rows, str(tmp_path), split_by="province")
+    assert not list(tmp_path.iterdir())
+    write_xlsx(rows.drop("d"), str(tmp_path), split_by="province")
+    assert len(workbooks(tmp_path)) == 20
+
+
 def test_scanning_workbooks_fails_rather_than_skips(spark, tmp_path):
     drop(tmp_path, {"a.xlsx": xlsx_bytes(["x.1", "y"], [1, True]), "b.xlsx": xlsx_bytes(["y", "x.1"], ["b", None])})
     assert_same_rows(scan_xlsx(spark, str(tmp_path)), [("1", "True"), (None, "b")])
