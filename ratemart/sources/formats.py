@@ -46,7 +46,7 @@ type Cells = pa.Array | Sequence
 
 
 class UnreadableFile(Exception):
-    """The file is empty, cut off or not in the format that its name claims."""
+    """The file is empty, cut off, not in the format that its name claims, or holds values beyond reading."""
 
 
 class SheetOverflow(Exception):
@@ -99,7 +99,14 @@ def as_text(value: object) -> str | None:
 
 
 def as_values(cells: Cells) -> Sequence:
-    return cells.to_pylist(maps_as_pydicts="strict") if isinstance(cells, pa.Array) else cells
+    """A column as plain Python values, with bytes and nested values as their text."""
+    if not isinstance(cells, pa.Array):
+        return cells
+    try:
+        values = cells.to_pylist(maps_as_pydicts="strict")
+        return [as_text(value) if isinstance(value, (bytes, list, dict)) else value for value in values]
+    except (ValueError, LookupError, OverflowError, TypeError) as error:
+        raise UnreadableFile(f"a {cells.type} value has no text form: {error}") from error
 
 
 def text_column(cells: Cells) -> pa.Array:
@@ -113,8 +120,7 @@ def text_column(cells: Cells) -> pa.Array:
         return cells.cast(pa.string())
     if pa.types.is_timestamp(cells.type) and not cells.type.tz:
         return pc.replace_substring_regex(cells.cast(pa.string()), r"\.0+$", "")
-    with _damage_reported("parquet"):
-        return text_column(as_values(cells))
+    return text_column(as_values(cells))
 
 
 def encode_csv(stream: BinaryIO, grid: Grid) -> None:
@@ -129,10 +135,7 @@ def encode_csv(stream: BinaryIO, grid: Grid) -> None:
 
 
 def encode_xlsx(stream: BinaryIO, grid: Grid) -> None:
-    def flat(cells: Cells) -> list:
-        return [as_text(cell) if isinstance(cell, (bytes, list, dict)) else cell for cell in as_values(cells)]
-
-    rows = (row for block in grid.blocks for row in zip(*map(flat, block.columns)))
+    rows = (row for block in grid.blocks for row in zip(*map(as_values, block.columns)))
     written = xlsx.write_rows(stream, grid.header, rows)
     if next(rows, None) is not None:
         raise SheetOverflow(f"the sheet is full after {written} rows")
@@ -176,7 +179,7 @@ def _decode_xlsx(stream: BinaryIO) -> Grid:
     rows = xlsx.read_rows(stream)
     row_no, cells = next(rows, (1, []))
     if row_no > 1:
-        return Grid([], _by_column(chain([(row_no, cells)], rows), 0))
+        return Grid([""], _by_column(chain([(row_no, cells)], rows), 1))
     return Grid([as_text(cell) or "" for cell in cells], _by_column(rows, len(cells)))
 
 

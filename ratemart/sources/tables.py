@@ -12,7 +12,7 @@ from ratemart.feeds import Feed
 from ratemart.functions.dates import as_wall_clock
 from ratemart.functions.text import quoted
 from ratemart.operators.columns import flatten_to_text, project_rename
-from ratemart.session import session_settings
+from ratemart.session import scratch_path, session_settings
 from ratemart.sources.storage import open_folder, qualify
 
 # RFC 4180, where Spark's defaults would treat backslashes as escapes and trim outer spaces.
@@ -29,7 +29,7 @@ _WRITTEN_VALUES = {
 }
 _ANY_CHARSET = {"spark.sql.legacy.javaCharsets": "true"}
 _STANDARD_INSTANTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-_NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
+_MICROS_PER_TICK = {"s": 1_000_000, "ms": 1_000, "us": 1}
 
 
 def write_csv(rows: DataFrame, folder: str, encoding: str = "UTF-8") -> None:
@@ -69,22 +69,41 @@ def write_parquet(rows: DataFrame, folder: str) -> None:
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet files that share one schema, including the nanosecond timestamps that pandas writes.
+    """Read Parquet files that share one schema, including the kinds of time that pandas writes and Spark refuses.
 
-    Spark can only read those as numbers, and only with a setting that must still be on when the query
-    runs. It is therefore left on; it affects nothing that Spark could read before.
+    Those are read as the whole numbers that they are stored as. Nanosecond timestamps then become
+    timestamps, durations intervals, and times of day text, all to the microsecond.
     """
     source = open_folder(qualify(spark, path))
     stored = pq.ParquetDataset(source.root, filesystem=source.filesystem).schema
-    in_nanos = [field for field in stored if pa.types.is_timestamp(field.type) and field.type.unit == "ns"]
-    if in_nanos:
-        spark.conf.set(_NANOS_AS_LONG, "true")
-    rows = spark.read.parquet(path)
-    as_numbers = {name for name, dtype in rows.dtypes if dtype == "bigint"}
-    return rows.withColumns({field.name: _from_nanos(field) for field in in_nanos if field.name in as_numbers})
-
-
-def _from_nanos(field: pa.Field) -> Column:
-    nanos = F.col(quoted(field.name))
-    instant = F.timestamp_micros(F.call_function("div", nanos - F.pmod(nanos, 1000), F.lit(1000)))
-    return instant if field.type.tz else as_wall_clock(instant)
+    foreign = [field for field in stored if _is_foreign_time(field.type)]
+    if not foreign:
+        return spark.read.parquet(path)
+    as_numbers = [(field.name, f"int{field.type.bit_width}" if field in foreign else field.type) for field in stored]
+    rows = spark.read.schema(_as_spark_reads(spark, pa.schema(as_numbers))).parquet(path)
+    return rows.withColumns({field.name: _from_ticks(F.col(quoted(field.name)), field.type) for field in foreign})
+
+
+def _is_foreign_time(dtype: pa.DataType) -> bool:
+    return pa.types.is_time(dtype) or pa.types.is_duration(dtype) or pa.types.is_timestamp(dtype) and dtype.unit == "ns"
+
+
+def _as_spark_reads(spark: SparkSession, schema: pa.Schema) -> StructType:
+    """Let Spark choose its types for an Arrow schema, by showing it an empty file that has it."""
+    sample = qualify(spark, scratch_path(spark, "schema"))
+    with open_folder(sample).drafts() as drafts, open_folder(sample).create("empty.parquet", drafts) as stream:
+        pq.write_table(schema.empty_table(), stream)
+    return spark.read.parquet(sample).schema
+
+
+def _from_ticks(ticks: Column, dtype: pa.DataType) -> Column:
+    if dtype.unit == "ns":
+        micros = F.call_function("div", ticks - F.pmod(ticks, 1000), F.lit(1000))
+    else:
+        micros = ticks.cast("bigint") * _MICROS_PER_TICK[dtype.unit]
+    if pa.types.is_duration(dtype):
+        return micros * F.expr("INTERVAL '0.000001' SECOND")
+    instant = F.timestamp_micros(micros)
+    if pa.types.is_time(dtype):
+        return F.substring_index(as_wall_clock(instant).cast("string"), " ", -1)
+    return instant if dtype.tz else as_wall_clock(instant)

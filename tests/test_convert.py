@@ -2,6 +2,7 @@
 
 from itertools import permutations
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -77,6 +78,23 @@ def test_workbooks_get_number_cells_only_where_nothing_changes(spark, tmp_path):
     assert decode((tmp_path / "a.xlsx").read_bytes(), "xlsx").rows == [[12, -0.25, *fields[2:]]]
 
 
+def test_a_value_beyond_reading_fails_only_its_own_file(spark, tmp_path):
+    columns = {
+        "far": pa.array([2**62], pa.timestamp("us")),
+        "keyed by date": pa.array([[(0, "a")]], pa.map_(pa.date32(), pa.string())),
+        "plain": pa.array([1]),
+    }
+    for name, column in columns.items():
+        pq.write_table(pa.table({"c": column}), tmp_path / f"{name}.parquet")
+    report = convert_files(spark, str(tmp_path), "parquet", "xlsx").orderBy("file_path")
+    assert [row.status for row in report.collect()] == ["unreadable", "unreadable", "converted"]
+
+
+def test_a_sheet_without_a_header_keeps_its_first_row_as_data(spark, tmp_path):
+    report = convert_files(spark, drop(tmp_path, {"a.xlsx": BUILDERS["xlsx"]([], [1, 2])}), "xlsx", "csv")
+    assert tuples(report.select("row_count", "column_count", "filled_cells")) == [(1, 2, 2)]
+
+
 def test_more_rows_than_a_sheet_holds_leave_no_target(spark, tmp_path):
     report = convert_files(spark, drop(tmp_path, {"a.csv": b"x\n" * 1_048_577}), "csv", "xlsx")
     assert report.first().status == "too_large"

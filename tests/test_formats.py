@@ -19,9 +19,9 @@ from tests.export_builders import BUILDERS, CHINESE_DATE_STYLE, DATE_STYLE, TIME
 without_deadline = settings(deadline=None, database=None)
 
 
-def encoded(encode, header, rows):
+def encoded(encode, header, rows, column=tuple):
     sink = io.BytesIO()
-    encode(sink, Grid(header, [Block(range(len(rows)), list(zip(*rows)))]))
+    encode(sink, Grid(header, [Block(range(len(rows)), list(map(column, zip(*rows))))]))
     return sink.getvalue()
 
 
@@ -117,7 +117,8 @@ def test_csv_reads_back_exactly(rows):
 
 def test_what_a_cell_cannot_hold_exactly_becomes_text():
     header = [str(no) for no in range(800)]
-    content = encoded(formats.encode_xlsx, header, [[2**53 + 1, date(1800, 1, 1), float("inf"), b"\x01", [1, None]]])
+    row = [2**53 + 1, date(1800, 1, 1), float("inf"), b"\x01", [1, None]]
+    content = encoded(formats.encode_xlsx, header, [row], column=pa.array)
     grid = decode(content, "xlsx")
     assert (grid.header, grid.rows[0][:5]) == (header, ["9007199254740993", "1800-01-01", "inf", "01", "[1,null]"])
     with zipfile.ZipFile(io.BytesIO(content)) as archive:

@@ -1,6 +1,6 @@
 """Whole tables written to and read from CSV, Parquet and workbooks."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -48,6 +48,15 @@ def test_parquet_as_pandas_writes_it(spark, tmp_path):
     ]
 
 
+def test_times_of_day_and_durations_in_any_unit(spark, tmp_path):
+    times = [pa.time32("s"), pa.time32("ms"), pa.time64("us"), pa.time64("ns")]
+    durations = [pa.duration(unit) for unit in ("s", "ms", "us", "ns")]
+    columns = [pa.array([time(23, 2, 3), None], dtype) for dtype in times]
+    columns += [pa.array([timedelta(-1, 5), None], dtype) for dtype in durations]
+    pq.write_table(pa.table(columns, list("abcdefgh")), tmp_path / "a.parquet")
+    assert tuples(scan_parquet(spark, str(tmp_path))) == [("23:02:03",) * 4 + (timedelta(-1, 5),) * 4, (None,) * 8]
+
+
 @pytest.mark.parametrize("row_count", [0, 5_000, 5_001])
 def test_a_workbook_keeps_its_header_and_every_row(spark, tmp_path, row_count):
     assert tuples(write_xlsx(spark.range(row_count), str(tmp_path)).select("row_count")) == [(row_count,)]
