@@ -18,6 +18,8 @@ FRESH, FRAGILE, BULKY = "生鲜件", "易碎件", "大件"
 SEVERITIES = (LIGHT, MEDIUM, SEVERE)
 DAMAGE_ATTRIBUTES = ("severity", "bagged", "product_type", "repacked")
 
+WAREHOUSE_PREFIX = "warehouse:"
+
 
 class Field(NamedTuple):
     """A feed column: its name in this library, its header in export files and its Spark type."""
@@ -104,6 +106,21 @@ COMPLAINTS = Feed(
 # In routing order: a file belongs to the first feed whose marker its name contains.
 FEEDS = (VOLUME, DAMAGE, COMPLAINTS)
 
+# The headers under which the carrier's offices know the columns of the detail, summary, mart and report tables.
+CHINESE_HEADERS = {
+    **{field.name: field.header for field in DAMAGE.fields},
+    "route": "线路",
+    "unloaded": "下车量",
+    "damaged": "破损量",
+    "loose": "单件票数",
+    "loose_pct": "单件占比",
+    "damage_rate": "破损率",
+    "change_pct": "环比",
+    "period_unloaded": "月下车量",
+    "period_damaged": "月破损量",
+    "period_rate": "月破损率",
+}
+
 
 class RawFeeds(NamedTuple):
     """Raw damage reports and raw unloading volumes, with `biz_date` still as text."""
@@ -112,8 +129,18 @@ class RawFeeds(NamedTuple):
     volume: DataFrame
 
 
+def loaded_view(raw_table: str) -> str:
+    """The warehouse view that shows a raw table's finished loads under this library's column names."""
+    return f"{raw_table}_rows"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read `<data_dir>/<table>.parquet`, a file or a folder of files."""
+    """Read `<data_dir>/<table>.parquet`, a file or a folder of files.
+
+    A `data_dir` of `warehouse:<name>` stands for the feeds that have been loaded into that warehouse.
+    """
+    if str(data_dir).startswith(WAREHOUSE_PREFIX):
+        return spark.table(f"{data_dir.removeprefix(WAREHOUSE_PREFIX)}.{loaded_view(table)}")
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

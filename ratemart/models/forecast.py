@@ -58,6 +58,6 @@ def _weekday_factors(history: DataFrame) -> DataFrame:
     own = history.groupBy("center", "weekday").agg(
         F.median(F.col("actual") / F.col("typical")).alias("own"), F.count("*").alias("weeks")
     )
-    network = own.groupBy("weekday").agg(F.exp(F.avg(F.log("own"))).alias("network"))
+    seven_weekdays = F.broadcast(own.groupBy("weekday").agg(F.exp(F.avg(F.log("own"))).alias("network")))
     blend = (F.col("weeks") * F.col("own") + _NETWORK_WEEKS * F.col("network")) / (F.col("weeks") + _NETWORK_WEEKS)
-    return materialize(own.join(network, "weekday").select("center", "weekday", blend.alias("factor")))
+    return materialize(own.join(seven_weekdays, "weekday").select("center", "weekday", blend.alias("factor")))

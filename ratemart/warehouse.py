@@ -79,6 +79,10 @@ class Warehouse:
             f"USING parquet OPTIONS {_ONLY_WRITTEN_PARTITIONS}{layout}"
         )
 
+    def create_view(self, view: str, query: str) -> None:
+        """Create the view unless it exists."""
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(view)} AS {query}")
+
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows by column name. Rows with another set of columns are refused with `ColumnMismatch`."""
         self.create(table, rows.schema, partition_by)
@@ -166,11 +170,8 @@ class Warehouse:
         pointer = self.qualified(_LIVE_SLOTS)
         self.spark.sql(f"{'ALTER' if live else 'CREATE'} VIEW {pointer} AS SELECT {columns}")
         for table in tables:
-            self.spark.sql(
-                f"CREATE VIEW IF NOT EXISTS {self.qualified(table)} AS "
-                f"SELECT * EXCEPT (slot) FROM {self.qualified(_slots(table))} "
-                f"WHERE slot = (SELECT {quoted(table)} FROM {pointer})"
-            )
+            is_live = f"slot = (SELECT {quoted(table)} FROM {pointer})"
+            self.create_view(table, f"SELECT * EXCEPT (slot) FROM {self.qualified(_slots(table))} WHERE {is_live}")
 
     def stage(self, table: str, rows: DataFrame, slot: int) -> None:
         """Fill a published table's idle partition, which no reader sees yet."""

@@ -1,6 +1,7 @@
 """The command line, on exports that are made up for the tests."""
 
 import os
+import shutil
 import subprocess
 import sys
 import uuid
@@ -56,9 +57,10 @@ def test_from_a_morning_run_to_a_workbook_and_a_database(command, warehouse, fol
     assert warehouse.read("center_report").columns[5:] == DATES[1:]
 
     command("catch-up", *chosen)
-    command("export", "center_report", tmp_path / "workbooks", *chosen)
-    (workbook,) = (tmp_path / "workbooks").iterdir()
-    assert decode(workbook.read_bytes(), "xlsx").rows == [["East", "A", 2000, 2, 100.0, 100.0, 100.0]]
+    command("export", "center_report", tmp_path / "workbooks", "--split-by", "province", "--chinese-headers", *chosen)
+    (sheet,) = [decode(path.read_bytes(), "xlsx") for path in (tmp_path / "workbooks").iterdir()]
+    assert sheet.header == ["省区名称", "中心名称", "月下车量", "月破损量", "月破损率", *DATES]
+    assert sheet.rows == [["East", "A", 2000, 2, 100.0, 100.0, 100.0]]
 
     database = ("--url", f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true", "--db-table", "report")
     command("publish", "center_report", *chosen, *database)
@@ -80,6 +82,15 @@ def test_watching_and_ingesting_share_one_ledger(command, warehouse, folder, tmp
     assert read_raw(warehouse, DAMAGE).count() == len(DATES)
 
 
+def test_audits_run_on_what_the_warehouse_has_loaded(command, warehouse, folder, tmp_path):
+    for copies in (1, 2):
+        command("ingest", folder, "--warehouse", warehouse.name)
+        command("run", "dedupe_damage", f"warehouse:{warehouse.name}", "--output", tmp_path / str(copies))
+        reports = pq.read_table(tmp_path / str(copies), columns=["biz_date", "copies"])
+        assert sorted(tuples(reports)) == [(text, copies) for text in DATES]
+        shutil.copy(f"{folder}/破损.xlsx", f"{folder}/破损 ({copies}).xlsx")
+
+
 def test_a_job_takes_its_own_options_and_saves_its_result(command, sample_dir, tmp_path):
     command("run", "forecast_center_volume", sample_dir, "--cutoff", "2024-03-04", "--output", tmp_path / "week")
     assert min(pq.read_table(tmp_path / "week")["biz_date"].to_pylist()) == day("2024-03-04")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ratemart.feeds import COMPLAINTS, DAMAGE, VOLUME
+from ratemart.feeds import COMPLAINTS, DAMAGE, VOLUME, read_volume
 from ratemart.functions.dates import select_dates
 from ratemart.plans.ingest import LEDGER, ingest_raw, read_raw
 from ratemart.warehouse import Warehouse
@@ -76,6 +76,7 @@ def test_a_crash_before_the_ledger_loses_and_doubles_nothing(spark, warehouse, t
     with pytest.raises(ConnectionError):
         ingest_raw(Crashing(spark, warehouse.name), drop(tmp_path / "before", {"下车.csv": VOLUME_FILE, **withdrawn}))
     assert read_raw(warehouse, VOLUME).isEmpty()
+    assert read_volume(spark, f"warehouse:{warehouse.name}").isEmpty()
 
     ingest_raw(warehouse, drop(tmp_path / "after", {"下车.csv": VOLUME_FILE}))
     assert tuples(read_raw(warehouse, VOLUME).select("file_path")) == [("下车.csv",)] * 3
