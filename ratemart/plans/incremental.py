@@ -24,6 +24,7 @@ from ratemart.operators import marts
 from ratemart.operators.cleaning import clean_damage, clean_volume
 from ratemart.operators.joins import join_null_safe
 from ratemart.operators.summaries import ROUTE_DAY, route_daily, with_loose_pct
+from ratemart.plans.ingest import finished_loads, read_load
 from ratemart.session import materialize
 from ratemart.warehouse import DATE, Warehouse, distinct_dates
 
@@ -71,6 +72,19 @@ def apply_increment(warehouse: Warehouse, increment_id: int, increment: RawFeeds
     return changed
 
 
+def apply_new_loads(warehouse: Warehouse) -> list[date]:
+    """Apply each file load that the mart doesn't have yet as an increment, and return the dates derived again.
+
+    The last load that it does have is applied once more, in case that attempt failed halfway.
+    """
+    last_begun = max(map(int, warehouse.partition_values(INCREMENTS, "increment_id")), default=0)
+    changed: set[date] = set()
+    for load_id in finished_loads(warehouse):
+        if load_id >= last_begun:
+            changed.update(apply_increment(warehouse, load_id, read_load(warehouse, load_id)))
+    return sorted(changed)
+
+
 def read_mart(warehouse: Warehouse) -> DataFrame:
     """The incrementally maintained mart, with the same rows and columns as `route_rate`."""
     return warehouse.read(MART).select(*ROUTE_DAY, *marts.MART_MEASURES)

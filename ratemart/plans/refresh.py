@@ -41,6 +41,7 @@ def daily_refresh(
     days: int = 1,
     skip: Iterable[str] = (),
     run_id: str | None = None,
+    report_since: date | None = None,
 ) -> int:
     """The morning run: load the folder's new exports, then `run_stages` on the raw tables.
 
@@ -53,17 +54,24 @@ def daily_refresh(
     if "clean" not in skip:
         load_files(warehouse, list_files(warehouse.spark, folder))
         raw = read_raw_feeds(warehouse, dates)
-    return run_stages(warehouse, raw, dates, skip=skip, run_id=run_id)
+    return run_stages(warehouse, raw, dates, skip=skip, run_id=run_id, report_since=report_since)
 
 
 def run_stages(
-    warehouse: Warehouse, raw: RawFeeds | None, dates: DateRange, *, skip: Iterable[str] = (), run_id: str | None = None
+    warehouse: Warehouse,
+    raw: RawFeeds | None,
+    dates: DateRange,
+    *,
+    skip: Iterable[str] = (),
+    run_id: str | None = None,
+    report_since: date | None = None,
 ) -> int:
     """Clean `dates` of the raw feeds, then rebuild summaries, marts and reports. Returns how many stages ran.
 
     Stages named in `skip` leave their tables as they are; `raw` is needed only for `clean`. A failure
     stops the run and keeps what was written, and running again is always safe. With a `run_id` every
     finished step is recorded in the warehouse, and a run under the same id does only what is left.
+    The reports cover all dates, or those from `report_since` on.
     """
     skip = _known_stages(skip)
     for stage, source in _BUILT_FROM.items():
@@ -77,7 +85,7 @@ def run_stages(
         },
         "summarize": {"summaries": lambda: stages.refresh_summaries(warehouse)},
         "marts": {"marts": lambda: stages.refresh_marts(warehouse)},
-        "reports": {"reports": lambda: stages.refresh_reports(warehouse)},
+        "reports": {"reports": lambda: stages.refresh_reports(warehouse, report_since)},
     }
     journal, stages_run = _Journal(warehouse, run_id), 0
     for stage in STAGES:

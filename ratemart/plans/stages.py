@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratemart.feeds import RawFeeds
 from ratemart.functions.dates import DateRange, select_dates
@@ -76,9 +77,10 @@ def refresh_marts(warehouse: Warehouse) -> None:
         publish_by_date(warehouse, {ROUTE_RATE: marts.route_rate(pairs), CENTER_RATE: marts.center_rate(pairs)})
 
 
-def refresh_reports(warehouse: Warehouse) -> None:
-    """Recreate both wide reports from the marts, so that each new date appears as a column."""
-    route_mart, center_mart = warehouse.read_published(ROUTE_RATE, CENTER_RATE)
+def refresh_reports(warehouse: Warehouse, since: date | None = None) -> None:
+    """Recreate both wide reports, so that each new date appears as a column. With `since`, they start at that date."""
+    in_period = F.col("biz_date") >= since if since else F.lit(True)
+    route_mart, center_mart = (mart.where(in_period) for mart in warehouse.read_published(ROUTE_RATE, CENTER_RATE))
     run_together(
         warehouse.spark,
         lambda: warehouse.replace_table(ROUTE_REPORT, reports.route_report(route_mart)),

@@ -13,6 +13,7 @@ import pytest
 import ratemart
 from ratemart.cli import build_parser
 from ratemart.feeds import DAMAGE, VOLUME
+from ratemart.plans.incremental import read_mart
 from ratemart.plans.ingest import read_raw
 from tests.export_builders import csv_bytes, damage_record, decode, drop, volume_record, xlsx_bytes
 from tests.helpers import day, tuples
@@ -68,6 +69,22 @@ def test_from_a_morning_run_to_a_workbook_and_a_database(command, warehouse, fol
     assert tuples(pq.read_table(tmp_path / "back")) == [("A", 100.0, 100.0)]
 
 
+def test_reports_can_start_at_a_later_date(command, warehouse, folder):
+    both_dates = ("--start", DATES[0], "--end", DATES[1])
+    command("refresh", folder, *both_dates, "--report-since", DATES[1], "--warehouse", warehouse.name)
+    assert warehouse.read("center_rate").count() == 2
+    assert tuples(warehouse.read("center_report")) == [("East", "A", 1000, 1, 100.0, 100.0)]
+
+
+def test_patching_follows_every_load_whoever_made_it(command, warehouse, folder):
+    command("patch", folder, "--warehouse", warehouse.name)
+    drop(Path(folder), {"破损 late.csv": csv_bytes(DAMAGE.headers, damage_record(DATES[0]))})
+    command("ingest", folder, "--warehouse", warehouse.name)
+    command("patch", folder, "--warehouse", warehouse.name)
+    mart = read_mart(warehouse).orderBy("biz_date")
+    assert tuples(mart.select("damage_rate", "change_pct")) == [(200.0, None), (100.0, -50.0)]
+
+
 def test_a_converted_workbook_loads_into_a_database(command, folder, tmp_path):
     database = ("--url", f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true", "--db-table", "damage")
     command("convert", folder)
