@@ -165,6 +165,13 @@ def test_level_shifts_are_found_and_spikes_are_not(spark):
     assert all(abs((shift.shift_date - start).days - shift_day) <= 3 for shift in shifts)
 
 
+def test_shifts_lie_on_route_days_and_are_as_large_as_promised(spark, folder):
+    known = {row[:3] for row in tuples(run_sql(ROUTE_DAYS_SQL, folder))}
+    for shift in queries.rate_level_shifts(spark, folder).collect():
+        lower, higher = (shift.rate_before, shift.rate_after)[:: 1 if shift.direction == "up" else -1]
+        assert shift[:3] in known and higher >= 1.39 * lower and min(shift.days_before, shift.days_after) >= 7
+
+
 def test_a_level_that_lasts_a_month_has_a_start_and_an_end(spark):
     start = date(2024, 1, 1)
     rows = [("A", "B", start + timedelta(no), 30 if 60 <= no < 90 else 10, 20_000) for no in range(150)]

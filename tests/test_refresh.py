@@ -32,9 +32,32 @@ def test_mornings_clean_only_yesterday_until_a_backfill(warehouse, tmp_path):
     with_late_row = deliver("second", "2024-03-02", "2024-03-01")
     daily_refresh(warehouse, with_late_row, as_of=day("2024-03-03"))
     assert list(report().values()) == [2000, 2, 100.0, 100.0, 100.0]
+    behind = status.cleaning_coverage(warehouse).where("raw_rows <> detail_rows")
+    assert tuples(behind) == [("damage", "2024-03-01", 2, 1, 1)]
 
     daily_refresh(warehouse, with_late_row, start=day("2024-03-01"))
     assert list(report().values()) == [2000, 3, 150.0, 200.0, 100.0]
+    first_cells = status.report_cells(warehouse).where("date_position = 1").select("report", "route", "damage_rate")
+    assert_same_rows(first_cells, [("route", "A-X", 200.0), ("center", None, 200.0)])
+    changes = status.marts_by_date(warehouse).select("mart", "max_change").dropna()
+    assert_same_rows(changes, [("route_rate", -50.0), ("center_rate", -50.0)])
+
+
+def test_a_backfilled_range_equals_its_single_days(spark):
+    def feeds(*days):
+        dates = [{"biz_date": f"2024-03-0{no}"} for no in days]
+        return raw_feeds(spark, [damage_row(**text) for text in dates], [volume_row(**text) for text in dates])
+
+    second, third = day("2024-03-02"), day("2024-03-03")
+    for calls in ([{"start": second, "end": third}], [{"start": third}, {"as_of": third}]):
+        warehouse = Warehouse.scratch(spark)
+        stages.backfill_detail(warehouse, feeds(1, 2, 3), ALL_DATES.start, ALL_DATES.end)
+        for call in calls:
+            stages.backfill_detail(warehouse, feeds(1, 1, 2, 2), **call)
+        assert_same_rows(
+            status.detail_by_route(warehouse).selectExpr("feed", "day(biz_date)", "row_count", "unloaded"),
+            [("damage", 1, 1, None), ("damage", 2, 2, None), ("volume", 1, 1, 1000), ("volume", 2, 2, 2000)],
+        )
 
 
 def test_an_empty_folder_gives_empty_tables(warehouse, tmp_path):
