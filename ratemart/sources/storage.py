@@ -104,10 +104,17 @@ class Folder:
         return not self.filesystem.get_file_info(fs.FileSelector(self.root))
 
     def files(self, recursive: bool = False) -> Iterator[tuple[str, int]]:
-        """Each file's name and size, empty and hidden files included."""
-        for entry in self.filesystem.get_file_info(fs.FileSelector(self.root, recursive=recursive)):
-            if entry.is_file:
-                yield entry.path[len(self.root) + 1 :], entry.size
+        """Each file's name and size, empty and hidden files included.
+
+        A name that isn't UTF-8 is given as a quoted literal, which shows in reports but has no format's ending.
+        """
+        entries = self.filesystem.get_file_info(fs.FileSelector(self.root, recursive=recursive))
+        for entry in (entry for entry in entries if entry.is_file):
+            try:
+                name = entry.path.removeprefix(self._path(""))
+            except UnicodeDecodeError as error:
+                name = repr(error.object.removeprefix(self._path("").encode()))
+            yield name, entry.size
 
     def open(self, name: str) -> BinaryIO:
         """Open a file for reading. A small one is fetched with a single request."""

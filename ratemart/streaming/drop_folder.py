@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import sys
 from collections.abc import Iterator
+from contextlib import suppress
 
 from pyarrow import fs
 from pyspark import cloudpickle
@@ -56,6 +57,9 @@ class _FolderChanges(DataSourceStreamReader):
         return self._files()
 
     def _files(self) -> Iterator[tuple[str, int]]:
+        """Names that aren't UTF-8 are left out, since no feed has them."""
         filesystem, root = fs.FileSystem.from_uri(self._arrow_uri)
-        entries = filesystem.get_file_info(fs.FileSelector(root))
-        return ((entry.base_name, entry.size) for entry in entries if entry.is_file)
+        for entry in filesystem.get_file_info(fs.FileSelector(root)):
+            with suppress(UnicodeDecodeError):
+                if entry.is_file:
+                    yield entry.base_name, entry.size

@@ -1,12 +1,13 @@
 """The streaming jobs, stopped and restarted after every delivery."""
 
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from ratemart.feeds import DAMAGE, SEVERE, VOLUME, RawFeeds
-from ratemart.plans.ingest import LEDGER, read_raw
+from ratemart.plans.ingest import LEDGER, ingest_raw, read_raw
 from ratemart.streaming import layers, monitors
 from ratemart.streaming.ingest import stream_exports
 from ratemart.streaming.runner import StreamRunner, await_queries, read_feed_stream
@@ -62,6 +63,14 @@ def test_each_export_is_loaded_once(runner, warehouse, tmp_path):
     assert_same_rows(rejected, [("下车 empty.csv",), ("下车.parquet",)])
 
 
+def test_a_name_in_another_encoding_holds_up_no_other_file(runner, warehouse, tmp_path):
+    content = csv_bytes(VOLUME.headers, volume_record())
+    folder = drop(tmp_path / "drop", {"下车.csv": content, os.fsdecode("破损.csv".encode("gbk")): content})
+    await_queries(stream_exports(runner, warehouse, folder))
+    assert read_raw(warehouse, VOLUME).count() == 1
+    assert_same_rows(ingest_raw(warehouse, folder).select("status"), [("loaded",), ("skipped",)])
+
+
 def test_a_file_caught_half_copied_is_loaded_after_a_restart(runner, warehouse, tmp_path):
     content = xlsx_bytes(VOLUME.headers, volume_record())
     for copied, rows in ((200, 0), (len(content), 1)):
