@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is an arbitrary member of the component. The method is randomised contraction (Bögeholz,
     Brand and Todor, "In-database connected component analysis", 2020): each node joins the neighbour
     with the lowest hash and the graph is rewritten between those leaders. It shrinks by a constant
-    factor each time, so even a long chain takes only logarithmically many passes.
+    factor each time, so even a long chain takes only logarithmically many passes. The first pass goes by
+    the nodes' own order, which settles at once any star whose hub is its lowest node.
     """
     graph = materialize(_both_directions(edges))
     contractions = []
@@ -73,7 +74,8 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(graph: DataFrame, seed: int) -> DataFrame:
     def candidate(end: str):
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("node"))
+        priority = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(priority.alias("priority"), F.col(end).alias("node"))
 
     leader = F.min(F.least(candidate("src"), candidate("dst")))["node"]
     return graph.groupBy(F.col("src").alias("node")).agg(leader.alias("leader"))
