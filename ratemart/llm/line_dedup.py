@@ -53,12 +53,12 @@ def repeated_line_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1)
     )
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
-    """Delete the `repeated_line_runs` from each `text`, and add them as `removed_runs`, in order.
+def dedup_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1, runs_column: str = "removed_runs") -> DataFrame:
+    """Delete the `repeated_line_runs` from each `text`, and add them, in order, as `runs_column`.
 
     The first occurrence of every line stays, and so does every row: a document that is a copy throughout is left
     with an empty or blank text. Null and empty texts are unchanged. Rows with the same id and text are one document
-    and get the same result; null ids come last. Other columns pass through, and one named `removed_runs` is replaced.
+    and get the same result; null ids come last. Other columns pass through, and `runs_column` is replaced.
     """
     runs = repeated_line_runs(docs, min_chars, min_lines)
     run = F.struct(*(column for column in runs.columns if column != "doc"))
@@ -67,7 +67,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> Dat
     found = unused_name(docs.columns, "found")
     removed = F.col(found)["runs"]
     text = F.when(removed.isNull(), F.col("text")).otherwise(_without_runs(F.col("text"), removed))
-    changes = {"text": text, "removed_runs": F.coalesce(removed, F.array())}
+    changes = {"text": text, runs_column: F.coalesce(removed, F.array())}
     return attach(docs, cuts, found).withColumns(changes).drop(found)
 
 

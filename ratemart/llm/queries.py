@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemart.llm.chat import rotate_perspectives
 from ratemart.llm.decontamination import flag_contamination
+from ratemart.llm.html_text import extract_text
+from ratemart.llm.jaccard_join import near_duplicate_classes
 from ratemart.llm.line_dedup import dedup_lines
 from ratemart.llm.packing import pack_documents
+from ratemart.llm.quality import fit_quality, score_quality
 from ratemart.llm.token_counts import count_tokens
+from ratemart.llm.top_k import quantize, top_k_inner_product
+from ratemart.llm.toxicity import REJECT_AT, fit_toxicity, score_toxicity
+from ratemart.llm.training import is_held_out
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
@@ -21,6 +27,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    """One column of the labels, without the rows that are held out for evaluation."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col(label).alias("label"))
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return pack_documents(read_table(spark, data_dir, "documents"))
@@ -43,7 +54,44 @@ def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotate_perspectives(read_table(spark, data_dir, "conversations"))
 
 
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product after quantisation."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantize(F.col("embedding")).alias("vector"))
+    return top_k_inner_product(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, and the patterns of the clauses behind it."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir, "toxic")))
+    patterns = F.sort_array(F.array_distinct("clauses.pattern")).alias("patterns")
+    return scored.select(*_prediction("toxicity", REJECT_AT), F.size("clauses").alias("n_clauses"), patterns)
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the lowest id in its class of near duplicates, that class's size, and its own links."""
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.select("doc.doc_id", F.col("representative.doc_id").alias("class_id"), "n_links", "class_size")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title and visible text of every page."""
+    return extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "title", "text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(docs, fit_quality(docs, training_labels(spark, data_dir, "quality")))
+    return scored.select(*_prediction("quality", 0.5))
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it contains benchmark items, and which."""
     flagged = flag_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return flagged.select("doc_id", "contaminated", "matches")
+
+
+def _prediction(score: str, positive_from: float) -> list[Column]:
+    predicted = (F.col(score) >= positive_from).cast("int").alias("predicted")
+    return [F.col("doc_id"), is_held_out().alias("held_out"), F.col(score).alias("score"), predicted]
