@@ -16,13 +16,13 @@ from pyspark.sql.types import StructType
 
 from ratemart.feeds import DAMAGE, LIGHT, VOLUME, RawFeeds
 
-TABLES = ("raw_damage", "raw_volume", "raw_ccr", "export_files", "refresh_requests")
-
 _ORIGIN = {"biz_date": "2024-03-01", "province": "East", "center_code": "001", "center": "A"}
 _LOADED = {"loaded_at": datetime(2024, 3, 2, 6)}
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -52,7 +52,7 @@ def raw_feeds(spark: SparkSession, damage: Iterable[dict] = (), volume: Iterable
 
 
 def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: str) -> DataFrame:
-    """A small table that lives in the JVM, so that using it starts no Python workers."""
+    """A small table that lives in the JVM, so that using it starts no worker processes."""
     struct = StructType.fromDDL(schema)
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
@@ -62,11 +62,10 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = Path(folder) / f"{table}.parquet"
-            if path.exists():
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
