@@ -17,6 +17,8 @@ from ratemart.llm.corpus import attach, document_key, let, unused_name
 from ratemart.llm.templates import NAME, PLACEHOLDERS, canonicalise
 from ratemart.session import materialize
 
+_VIEWS = ("words", "template")
+
 
 def benchmark_matches(
     docs: DataFrame,
@@ -48,12 +50,12 @@ def benchmark_matches(
     items = materialize(items.withColumn("item_words", F.size("form.words")))
     items = items.where(F.col("item_words") >= min_fixed_words).withColumn("width", F.least("item_words", F.lit(window)))
 
-    item_windows = materialize(_item_windows(items, window, min_fixed_words))
-    per_width = dict(item_windows.groupBy("width").count().collect())
+    widths = items.agg(F.collect_set("width")).first()[0] or [window]
+    item_windows = materialize(_item_windows(items, widths, min_fixed_words))
     known = item_windows.select("hash")
-    known = F.broadcast(known) if sum(per_width.values()) <= broadcast_windows else known
+    known = F.broadcast(known) if item_windows.count() <= broadcast_windows else known
 
-    hits = _document_windows(docs, sorted(per_width) or [window]).join(known, "hash", "left_semi")
+    hits = _document_windows(docs, widths).join(known, "hash", "left_semi")
     alignments = materialize(_align(hits.join(item_windows, "hash")))
     consistent = _check_slots(alignments, docs, items).where(F.col("consistency") >= min_consistency)
     return (
@@ -92,35 +94,43 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
 def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The `hash` of every window of the words and of the template, with its `doc_position`."""
 
-    def hashes(tokens: Column, width: int) -> Column:
-        return F.transform(
-            tokens, lambda token, at: F.xxhash64(token, *(F.get(tokens, at + ahead) for ahead in range(1, width)))
-        )
-
-    def both_views(form: Column) -> Column:
-        return F.array(*(hashes(form[view], width) for view in ("words", "template") for width in widths))
+    def all_hashes(form: Column) -> Column:
+        return F.array(*(_window_hashes(form[view], width) for view in _VIEWS for width in widths))
 
     return (
         docs.select(document_key(), "text")
-        .select("doc", F.explode(let(canonicalise(F.col("text")), both_views)).alias("hashes"))
+        .select("doc", F.explode(let(canonicalise(F.col("text")), all_hashes)).alias("hashes"))
         .select("doc", F.posexplode("hashes").alias("doc_position", "hash"))
     )
 
 
-def _item_windows(items: DataFrame, window: int, min_fixed_words: int) -> DataFrame:
-    """The same hashes for the items. Hashing passes over nulls, so a narrow window needs no padding."""
-    starts = F.explode(F.sequence(F.lit(0), F.col("item_words") - F.col("width"))).alias("item_position")
-    views = [F.slice(F.col("form")[view], F.col("item_position") + 1, F.col("width")) for view in ("words", "template")]
+def _item_windows(items: DataFrame, widths: Sequence[int], min_fixed_words: int) -> DataFrame:
+    """The same hashes for those windows of the items that have enough words besides placeholders."""
+    hashes = F.coalesce(*(F.when(F.col("width") == width, _window_hashes(F.col("tokens"), width)) for width in widths))
+    inside = F.slice("tokens", F.col("item_position") + 1, F.col("width"))
     return (
-        items.select("*", starts)
-        .select("item", "item_position", "width", F.explode(F.array(*views)).alias("tokens"))
-        .where(F.size(F.filter("tokens", lambda token: ~token.isin(*PLACEHOLDERS))) >= min_fixed_words)
-        .withColumn("hash", F.xxhash64(*(F.get("tokens", at) for at in range(window))))
+        items.select("item", "width", F.explode(F.array(*(F.col("form")[view] for view in _VIEWS))).alias("tokens"))
+        .select("*", F.posexplode(hashes).alias("item_position", "hash"))
+        .where(F.size(inside) == F.col("width"))
+        .where(F.size(F.filter(inside, lambda token: ~token.isin(*PLACEHOLDERS))) >= min_fixed_words)
         .drop("tokens")
         .distinct()
     )
 
 
+def _window_hashes(tokens: Column, width: int) -> Column:
+    """For each position, a hash of the `width` tokens from there on, built from those of the window's two halves."""
+    if width == 1:
+        return tokens
+    overlap = [F.lit(True)] if width % 2 else []
+
+    def pair_up(halves: Column) -> Column:
+        second_halves = F.slice(halves, width // 2 + 1, F.size(halves))
+        return F.zip_with(halves, second_halves, lambda first, second: F.xxhash64(first, second, *overlap))
+
+    return let(_window_hashes(tokens, (width + 1) // 2), pair_up)
+
+
 def _align(hits: DataFrame) -> DataFrame:
     """Per diagonal, the item positions that its windows have `covered`; there are no more than the item has words."""
     shift = (F.col("doc_position") - F.col("item_position")).alias("shift")

@@ -34,9 +34,8 @@ SENTENCE_OPENERS = """
     their then there these they this those to was we were what when where which while who why will with you your
 """.split()
 
-# A run of letters, a number with its separators, or a sign of a unit. Signs of scripts without spaces stand alone.
-_UNSPACED = r"぀-ヿ㐀-鿿"
-_TOKEN = rf"[{_UNSPACED}]|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[0-9](?:[0-9.,]*[0-9])?|[\p{{Sc}}%°]"
+# One Kana or Han character, a run of letters, a number with its separators, or the sign of a unit.
+_TOKEN = r"[\u3040-\u9fff]|\p{IsAlphabetic}+|[0-9](?:[0-9.,]*[0-9])?|[$£¥%°€₹]"
 
 
 def canonicalise(text: Column) -> Column:
