@@ -27,6 +27,7 @@ from ratemart.session import materialize
 REJECT_AT = 0.7
 
 _STEM_LETTERS = 5
+_SENTENCE_WORDS = 30
 _SCORES = "toxicity double, weight double, n_words long, clauses array<struct<pattern string, weight double, words string>>"
 
 
@@ -131,7 +132,9 @@ def _without_stray_quotes(symbols: Ragged) -> np.ndarray:
 
 
 def _features(weight: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(weight)), np.log1p(weight), np.log1p(100 * weight / np.maximum(n_words, 1))])
+    """Very short texts count as one sentence, or the faintest match in them would look dense."""
+    per_hundred_words = 100 * weight / np.maximum(n_words, _SENTENCE_WORDS)
+    return np.column_stack([np.ones(len(weight)), np.log1p(weight), np.log1p(per_hundred_words)])
 
 
 def _look_up(words: pa.Array, table: Mapping[str, float], default: float) -> np.ndarray:

@@ -98,14 +98,14 @@ _REPORTED_SPEECH = [
     Rule("quoting", OTHERWISE, "quoting"),
     Rule("reported", ALPHABET, "reported"),
 ]
-# Harm that nobody is the target of, as in "this will kill the process", is no threat.
-_FINAL_WEIGHTS = {"after menace": 0.0}
+# A path needs an attack, and harm that nobody is the target of, as in "this will kill the process", is none.
+_NO_MATCH = dict.fromkeys((START, "addressing", "after menace"), 0.0)
 
 
 @cache
 def clause_grammar() -> Transducer:
-    parts = (_INSULT, _THREAT, _TARGET, _NEGATION, _REPORTED_SPEECH)
-    return reduce(Transducer.compose, (Transducer.from_rules(ALPHABET, rules, _FINAL_WEIGHTS) for rules in parts))
+    parts = ((_INSULT, {}), (_THREAT, {}), (_TARGET, _NO_MATCH), (_NEGATION, {}), (_REPORTED_SPEECH, {}))
+    return reduce(Transducer.compose, (Transducer.from_rules(ALPHABET, rules, finals) for rules, finals in parts))
 
 
 def pattern_name(state: State) -> str:
