@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratemart.llm.corpus import join_back
 from ratemart.llm.shingles import component_roots, min_hashes
 from ratemart.llm.tokens import Ragged, mix
 from ratemart.session import materialize
@@ -86,7 +87,7 @@ def _split_recursively(
     while True:
         members = _split(nodes, threshold)
         sizes = members.groupBy("path").count().where(F.col("count") > 1)
-        buckets = materialize(members.join(sizes, "path"))
+        buckets = materialize(join_back(members, sizes, ["path"]))
         small = buckets.where(F.col("count") <= limit).select("path", "set_id", F.lit(None).cast("long").alias("leader"))
         large = buckets.where(F.col("count") > limit)
         if large.isEmpty():
@@ -94,7 +95,7 @@ def _split_recursively(
             return
 
         large = large.join(sketches, "set_id")
-        judged = materialize(large.join(_alike_buckets(large, agreement), "path", "left"))
+        judged = materialize(join_back(large, _alike_buckets(large, agreement), ["path"], "left"))
         yield small.unionByName(judged.where(F.col("leader").isNotNull()).select(small.columns))
         nodes = judged.where(F.col("leader").isNull())
         if nodes.isEmpty():

@@ -33,6 +33,15 @@ def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     return docs.join(found, document_key() == F.col(name)["doc"], "left")
 
 
+def join_back(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate by `keys` in such a way that adaptive execution can split a hot key.
+
+    On the bare keys Spark would join within the aggregate's own partitions, and it never splits those.
+    """
+    packed = totals.select(F.struct(*keys).alias("join_key"), *totals.drop(*keys).columns)
+    return rows.join(packed, F.struct(*keys) == F.col("join_key"), how).drop("join_key")
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns. They replace any columns of the same names."""
     name = unused_name(rows.columns, "result")

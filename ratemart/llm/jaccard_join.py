@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemart.llm.chosen_path import SKETCH, candidate_groups, sketch
-from ratemart.llm.corpus import document_key, map_texts, unused_name
+from ratemart.llm.corpus import document_key, join_back, map_texts, unused_name
 from ratemart.llm.shingles import component_roots, intersection_sizes, shingle_sets
 from ratemart.llm.tokens import Ragged
 from ratemart.operators.graph import connected_components
@@ -77,7 +77,7 @@ def _place_in_blocks(groups: DataFrame, sets: DataFrame, block_sets: int, block_
     load = F.sum(F.greatest(F.col("size") * block_sets, F.lit(block_shingles))) / (block_sets * block_shingles)
     sizes = homes.groupBy("home").agg(F.ceil(load).alias("blocks"))
     block = F.xxhash64("home", F.pmod("set_id", "blocks")).alias("block")
-    return homes.join(sizes, "home").select("set_id", "doc", "copies", "home", "blocks", block)
+    return join_back(homes, sizes, ["home"]).select("set_id", "doc", "copies", "home", "blocks", block)
 
 
 def _blocks_to_meet(groups: DataFrame, placed: DataFrame) -> DataFrame:
@@ -137,4 +137,4 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     )
     labelled = materialize(labelled.where(F.col("n_links") > 0))
     classes = labelled.groupBy("component").agg(F.min("doc").alias("representative"), F.sum("copies").alias("class_size"))
-    return labelled.join(classes, "component").select("set_id", "representative", "class_size", "n_links")
+    return join_back(labelled, classes, ["component"]).select("set_id", "representative", "class_size", "n_links")
