@@ -43,7 +43,7 @@ def extract_text(pages: DataFrame, column: str = "html") -> DataFrame:
 
 
 def render(page: str) -> tuple[str | None, str]:
-    root, title = parse(page.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
+    root, title = parse(page.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
     return title, "\n".join(_Flow().lay_out(root))
 
 

@@ -167,4 +167,4 @@ def _is_folded(element: Element) -> bool:
 
 
 def _unescape(text: str) -> str:
-    return html.unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text

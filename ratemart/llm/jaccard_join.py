@@ -2,7 +2,8 @@
 
 Equal shingle sets are joined as one. The chosen-path search proposes groups of the others, and their similarities
 are then worked out exactly, in tiles of bounded size. A tile returns link counts and a spanning forest rather
-than pairs, so a large family of near copies yields few rows and is spread over many tasks.
+than pairs, so a large family of near copies yields few rows and is spread over many tasks. Those of its members
+that lie close to the family's consensus are linked by the triangle inequality, without being compared at all.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def near_duplicate_classes(
     shingle_words: int = 5,
     recall: float = 0.999,
     bucket_limit: int = 1024,
-    block_sets: int = 512,
+    block_sets: int = 1024,
     block_shingles: int = 2**20,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of `threshold` or more, and group the linked ones.
@@ -51,9 +52,10 @@ def near_duplicate_classes(
     sets = materialize(sets.agg(F.min("doc").alias("doc"), F.count("*").alias("copies"), *described))
 
     groups = materialize(candidate_groups(sets, threshold, recall, bucket_limit))
-    placed = materialize(_place_in_blocks(groups, sets, block_sets, block_shingles))
-    tiles = _with_shingles(placed, docs, shingle_words).join(_blocks_to_meet(groups, placed), "set_id")
-    links = materialize(_compare_tiles(tiles, threshold))
+    candidates = materialize(_candidates(groups, sets, docs, shingle_words))
+    placed = materialize(_place_in_blocks(_mark_cores(candidates, threshold, block_sets), block_sets, block_shingles))
+    tiles = candidates.join(_blocks_to_meet(groups, placed), "set_id")
+    links = materialize(_compare_tiles(tiles, threshold).unionByName(_core_links(placed)))
 
     return rows.join(_classes(sets, links), "set_id", "left").select(
         "doc",
@@ -71,39 +73,70 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     return docs.withColumn(key, document_key()).dropDuplicates([key]).join(copies, key, "left_anti").drop(key)
 
 
-def _place_in_blocks(groups: DataFrame, sets: DataFrame, block_sets: int, block_shingles: int) -> DataFrame:
-    """Give each candidate one `home`, which most of its partners share, and one `block` of that home's `blocks`."""
+def _candidates(groups: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Each set of any group with its `shingles`, and with one `home`, which most of its partners share.
+
+    Shingling these texts a second time costs less than storing the shingles of every document.
+    """
+
+    def signed_shingles(texts: pa.Array) -> pa.Array:
+        hashes = shingle_sets(texts, shingle_words)
+        return hashes.with_values(hashes.values.view(np.int64)).to_arrow()
+
     homes = groups.groupBy("set_id").agg(F.min("leader").alias("home")).join(sets, "set_id")
+    texts = docs.select(document_key(), "text").join(homes, "doc").dropDuplicates(["set_id"])
+    shingles = map_texts(docs.sparkSession, signed_shingles, "array<long>")
+    return texts.select("set_id", "copies", "size", "home", shingles.alias("shingles"))
+
+
+def _mark_cores(candidates: DataFrame, threshold: float, block_sets: int) -> DataFrame:
+    """In a home that outgrows a block, tell which sets are `in_core`, and give that core a home of its own.
+
+    The consensus is the shingles that most of the home's sets have, so it is under twice their mean size. Jaccard
+    distance is a metric: any two sets within half the allowed distance of the consensus are linked.
+    """
+    described = candidates.drop("shingles")
+    crowded = candidates.groupBy("home").agg(F.count("*").alias("members")).where(F.col("members") > block_sets)
+    if (crowded := materialize(crowded)).isEmpty():
+        return described.withColumn("in_core", F.lit(False))
+
+    votes = candidates.join(crowded, "home").select("home", "members", F.explode("shingles").alias("shingle"))
+    common = votes.groupBy(votes.columns).count().where(2 * F.col("count") > F.col("members"))
+    consensus = common.groupBy("home").agg(F.collect_list("shingle").alias("consensus"))
+    similarity = F.size(F.array_intersect("shingles", "consensus")) / F.size(F.array_union("shingles", "consensus"))
+    close = join_back(candidates, consensus, ["home"]).where(similarity > (1 + threshold) / 2 + 1e-12)
+    marked = described.join(close.select("set_id", F.lit(True).alias("in_core")), "set_id", "left").fillna(False)
+    return materialize(marked.withColumn("home", F.xxhash64("home", "in_core")))
+
+
+def _core_links(placed: DataFrame) -> DataFrame:
+    members = placed.where("in_core")
+    cores = members.groupBy("home").agg(F.min("set_id").alias("root"), F.sum("copies").alias("rows"))
+    return join_back(members, cores, ["home"]).select("set_id", "root", (F.col("rows") - F.col("copies")).alias("links"))
+
+
+def _place_in_blocks(sets: DataFrame, block_sets: int, block_shingles: int) -> DataFrame:
+    """Give each set one `block` of its home's `blocks`."""
     load = F.sum(F.greatest(F.col("size") * block_sets, F.lit(block_shingles))) / (block_sets * block_shingles)
-    sizes = homes.groupBy("home").agg(F.ceil(load).alias("blocks"))
-    block = F.xxhash64("home", F.pmod("set_id", "blocks")).alias("block")
-    return join_back(homes, sizes, ["home"]).select("set_id", "doc", "copies", "home", "blocks", block)
+    sizes = sets.groupBy("home").agg(F.ceil(load).alias("blocks"))
+    return join_back(sets, sizes, ["home"]).withColumn("block", F.xxhash64("home", F.pmod("set_id", "blocks")))
 
 
 def _blocks_to_meet(groups: DataFrame, placed: DataFrame) -> DataFrame:
-    """For each set, every `other` block in which it may have a partner, its own included."""
-    homes_of_group = groups.join(placed, "set_id").select("group", "home", "blocks").distinct()
+    """For each set, its `block` and every `other` block in which it has to look for partners, its own included."""
+    members = materialize(groups.join(placed, "set_id").drop("leader", "copies", "size"))
+    homes_of_group = members.select("group", F.col("home").alias("visited"), "blocks").distinct()
     return (
-        groups.join(homes_of_group, "group")
-        .select("set_id", "home", "blocks")
+        members.drop("blocks")
+        .join(homes_of_group, "group")
+        .where(~F.col("in_core") | (F.col("visited") != F.col("home")))
+        .select("set_id", "block", "visited", "blocks")
         .distinct()
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("set_id", F.xxhash64("home", "number").alias("other"))
+        .select("set_id", "block", F.xxhash64("visited", "number").alias("other"))
     )
 
 
-def _with_shingles(placed: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Shingle the candidates a second time, which costs less than storing the shingles of every document."""
-
-    def signed_shingles(texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(texts, shingle_words)
-        return sets.with_values(sets.values.view(np.int64)).to_arrow()
-
-    texts = docs.select(document_key(), "text").join(placed, "doc").dropDuplicates(["set_id"])
-    shingles = map_texts(docs.sparkSession, signed_shingles, "array<long>")
-    return texts.select("set_id", "copies", "block", shingles.alias("shingles"))
-
-
 def _compare_tiles(members: DataFrame, threshold: float) -> DataFrame:
     """Per tile and linked set: how many rows it `links` to there, and the lowest set it is connected with, its `root`.
 

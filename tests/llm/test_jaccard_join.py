@@ -50,6 +50,13 @@ def test_families_chains_and_boilerplate_agree_with_brute_force(spark):
     assert_same_rows(found, compare_every_pair(rows))
 
 
+def test_a_huge_family_of_near_copies_is_counted_exactly(spark):
+    common = prose(1, 100)
+    rows = [(number, f"{common} copy{number}") for number in range(30_000)] + [(-1, prose(1, 88)), (-2, prose(1, 70))]
+    classes = near_duplicate_classes(documents(spark, rows)).groupBy("representative.doc_id", "n_links").count()
+    assert_same_rows(classes, [(-1, 30_000, 30_001), (-2, 0, 1)])
+
+
 def test_min_hashes_agree_as_often_as_sets_overlap_and_independently():
     tokens = min_hashes(shingle_sets(pa.array([text for seed in range(2000) for text in at_the_threshold(seed)])), 64)
     agreement = (tokens[::2] == tokens[1::2]).mean(axis=1)
