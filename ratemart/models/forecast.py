@@ -12,17 +12,18 @@ from ratemart.session import materialize
 
 MIN_KNOWN_DAYS = 14
 
-_PATTERN_DAYS = 84
-_LEVEL_DAYS = 21
 # The network's weekly pattern counts as much as this many weeks of a center's own.
 _NETWORK_WEEKS = 16
 
 
-def forecast_center_volume(volume_detail: DataFrame, cutoff: date, horizon_days: int = 7) -> DataFrame:
+def forecast_center_volume(
+    volume_detail: DataFrame, cutoff: date, horizon_days: int = 7, half_life_days: float = 14
+) -> DataFrame:
     """Forecast the days from `cutoff` on, from earlier days only, beside the `actual` volume where it is known.
 
-    The forecast is the center's recent level times a weekday factor. Both are medians, so holidays and
-    partly missing exports hardly move them. A day without rows is unknown rather than zero, and a center
+    The forecast is the center's recent level times a weekday factor. Both are medians over all its days, so
+    holidays and partly missing exports hardly move them; in the level, a day's weight halves with every
+    `half_life_days` known days after it. A day without rows is unknown rather than zero, and a center
     needs `MIN_KNOWN_DAYS` known days to get a forecast.
     """
     daily = materialize(
@@ -34,11 +35,11 @@ def forecast_center_volume(volume_detail: DataFrame, cutoff: date, horizon_days:
     history = (
         daily.where(F.col("biz_date") < cutoff)
         .withColumn("recency", F.row_number().over(center.orderBy(F.desc("biz_date"))))
-        .where(F.col("recency") <= _PATTERN_DAYS)
         .withColumns({"weekday": F.weekday("biz_date"), "typical": F.median("actual").over(center)})
     )
     factors = _weekday_factors(history)
-    recent_level = F.median(F.when(F.col("recency") <= _LEVEL_DAYS, F.col("actual") / F.col("factor")))
+    weight = F.ceil(F.pow(2, 30 - F.col("recency") / half_life_days))
+    recent_level = F.percentile(F.col("actual") / F.col("factor"), 0.5, weight)
     horizon = F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(days=horizon_days - 1)))
     return (
         history.join(factors, ["center", "weekday"])

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratemart.functions.rates import rate_per_100k
 from ratemart.operators.totals import LINK
+from ratemart.session import materialize
 
 # Observations per side, and the score that a shift needs over that span. The long span finds small shifts on
 # quiet routes and the short one dates brief levels. A steady route shows a false shift about once in 400 quarters.
 MIN_SCORE_BY_SPAN = {21: 4.5, 56: 4.0}
 
+_OBSERVATION = (*LINK, "biz_date", "damaged", "unloaded")
 _SPIKE_NEIGHBOURS = 3
 _SPIKE_DEVIATIONS = 4
 
@@ -29,59 +32,72 @@ def rate_level_shifts(
     Isolated spikes are set aside first. Each remaining day then divides a span of observations before it
     from the span that starts with it. The `score` says in standard deviations how much better two rates
     explain them than one (a Poisson likelihood ratio, discounted by any excess scatter within the sides).
-    A shift is the best-scoring rise or fall among its neighbours, if it has `min_days` observations on
-    each side and changes the rate by a factor of at least `min_ratio`.
+    A link is cut at its best-scoring day, if that has `min_days` observations on each side and changes the rate by a
+    factor of at least `min_ratio`. Both parts are then searched again, until none can be cut (binary segmentation).
+    The rates and days of a shift are those of the whole levels that it divides.
     """
-    series = Window.partitionBy(*LINK).orderBy("biz_date")
-    scored = _with_best_split(_without_spikes(route_days, series), series, min_scores)
-
-    before, after, score = F.col("before"), F.col("after"), F.col("score")
-    rate_before, rate_after = before.damaged / before.unloaded, after.damaged / after.unloaded
-    is_rise = rate_after > rate_before
-    standing = F.struct(F.when(is_rise, score).otherwise(-score).alias("signed_score"), "biz_date")
-    reach = max(min_scores)
-    neighbours = Window.partitionBy(*LINK).orderBy("position").rangeBetween(-reach, reach)
-    extreme = F.when(is_rise, F.max(standing).over(neighbours)).otherwise(F.min(standing).over(neighbours))
+    days = _without_spikes(route_days, Window.partitionBy(*LINK).orderBy("biz_date"))
+    first_level = F.lit(None).cast("struct<shift_date: date, score: double>")
+    searched, finished = days.select(*_OBSERVATION, first_level.alias("level")), []
+    while True:
+        judged = materialize(_with_best_cut(searched, min_scores, min_days, min_ratio))
+        finished.append(judged.where(F.col("cut").isNull()))
+        level = F.when(F.col("biz_date") >= F.col("cut.shift_date"), F.col("cut")).otherwise(F.col("level"))
+        searched = judged.where(F.col("cut").isNotNull()).select(*_OBSERVATION, level.alias("level"))
+        if searched.isEmpty():
+            break
+
+    totals = F.struct(F.count("*").alias("days"), F.sum("damaged").alias("damaged"), F.sum("unloaded").alias("unloaded"))
+    before, after = F.col("before"), F.col("after")
     return (
-        scored.withColumn("is_peak", standing == extreme)
-        .where(F.col("is_peak") & (F.least(before.days, after.days) >= min_days))
-        .where(F.greatest(rate_before, rate_after) >= min_ratio * F.least(rate_before, rate_after))
+        reduce(DataFrame.union, finished)
+        .groupBy(*LINK, "level")
+        .agg(totals.alias("after"))
+        .withColumn("before", F.lag(after).over(Window.partitionBy(*LINK).orderBy("level")))
+        .where(_differ(before, after, min_ratio))
         .select(
             *LINK,
-            F.col("biz_date").alias("shift_date"),
-            F.when(is_rise, "up").otherwise("down").alias("direction"),
+            "level.shift_date",
+            F.when(_rate(after) > _rate(before), "up").otherwise("down").alias("direction"),
             rate_per_100k(before.damaged, before.unloaded).alias("rate_before"),
             rate_per_100k(after.damaged, after.unloaded).alias("rate_after"),
             before.days.alias("days_before"),
             after.days.alias("days_after"),
-            F.round(score, 2).alias("score"),
+            F.round("level.score", 2).alias("score"),
         )
     )
 
 
-def _with_best_split(route_days: DataFrame, series: WindowSpec, min_scores: Mapping[int, float]) -> DataFrame:
-    """The days that score enough over some span, with the `score`, `before` and `after` of the best such span."""
+def _with_best_cut(days: DataFrame, min_scores: Mapping[int, float], min_days: int, min_ratio: float) -> DataFrame:
+    """Give every day of a `level` the `cut` (`shift_date` and `score`) that divides that level best, or null."""
+    whole_level = Window.partitionBy(*LINK, "level")
+    series = whole_level.orderBy("biz_date")
 
-    def split(span: int) -> Column:
+    def passing_score(span: int) -> Column:
         before, after = F.col(f"before_{span}"), F.col(f"after_{span}")
-        score = _score(before, after)
-        found = F.struct(score.alias("score"), before.alias("before"), after.alias("after"))
-        return F.when(score >= min_scores[span], found)
+        score, is_long = _score(before, after), F.least(before.days, after.days) >= min_days
+        return F.when(is_long & _differ(before, after, min_ratio) & (score >= min_scores[span]), score)
 
+    cut = F.max_by(F.struct(F.col("biz_date").alias("shift_date"), "score"), "score")
     return (
-        route_days.select(
-            *LINK,
-            "biz_date",
-            F.row_number().over(series).alias("position"),
+        days.select(
+            "*",
             *(_side(series.rowsBetween(-span, -1)).alias(f"before_{span}") for span in min_scores),
             *(_side(series.rowsBetween(0, span - 1)).alias(f"after_{span}") for span in min_scores),
         )
-        .withColumn("best", F.array_max(F.array(*map(split, min_scores))))
-        .where(F.col("best").isNotNull())
-        .select(*LINK, "biz_date", "position", "best.*")
+        .withColumn("score", F.array_max(F.array(*map(passing_score, min_scores))))
+        .select(*days.columns, cut.over(whole_level).alias("cut"))
     )
 
 
+def _rate(totals: Column) -> Column:
+    return totals.damaged / totals.unloaded
+
+
+def _differ(before: Column, after: Column, min_ratio: float) -> Column:
+    return (_rate(after) >= min_ratio * _rate(before)) | (_rate(before) >= min_ratio * _rate(after))
+
+
 def _without_spikes(route_days: DataFrame, series: WindowSpec) -> DataFrame:
     """Leave out days far above both their neighbourhoods. The first day of a new level matches the later one."""
 

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -184,3 +185,33 @@ def test_a_doubling_shows_on_a_route_with_little_damage(spark):
     rows = [("A", "B", start + timedelta(no), 3 if no >= 40 else 1 + no % 2, 5_000) for no in range(80)]
     shifts = rate_level_shifts(frame(spark, rows, ROUTE_DAY_SCHEMA)).select("shift_date", "rate_before", "rate_after")
     assert tuples(shifts) == [(start + timedelta(40), 30.0, 60.0)]
+
+
+def test_every_step_of_a_staircase_is_found_with_its_true_levels(spark):
+    start, series = date(2024, 1, 1), {"up": [20, 60, 180], "down": [180, 60, 20], "twice": [20, 80, 20, 80]}
+    rows = [
+        (name, "B", start + timedelta(no), levels[no // 25], 100_000)
+        for name, levels in series.items()
+        for no in range(25 * len(levels))
+    ]
+    shifts = rate_level_shifts(frame(spark, rows, ROUTE_DAY_SCHEMA))
+    assert_same_rows(
+        shifts.select("center", "shift_date", "rate_before", "rate_after"),
+        [
+            (name, start + timedelta(25 * step), *rates)
+            for name, levels in series.items()
+            for step, rates in enumerate(pairwise(levels), 1)
+        ],
+    )
+
+
+def test_days_of_long_ago_still_shape_the_forecast(spark):
+    def volumes(center, old_monday):
+        days = (FORECAST_CUTOFF - timedelta(age) for age in range(1, 365))
+        is_old = FORECAST_CUTOFF - timedelta(100)
+        return [(center, day, old_monday if day.weekday() == 0 and day < is_old else 1000) for day in days]
+
+    detail = frame(spark, volumes("flat", 1000) + volumes("peaked", 3000), "center string, biz_date date, unloaded long")
+    mondays = forecast.forecast_center_volume(detail, FORECAST_CUTOFF).where(F.weekday("biz_date") == 0)
+    found = dict(tuples(mondays.select("center", "forecast")))
+    assert found["peaked"] > 1.2 * found["flat"]
