@@ -15,11 +15,11 @@ from ratemart.operators.totals import LINK, route_days, sum_by
 from ratemart.quality.completeness import REPORT_IDENTITY, dedupe_damage
 
 
-def reloaded_center_days(raw_damage: DataFrame, min_reports: int = 3, min_pct: int = 50) -> DataFrame:
-    """The days of a center whose export was loaded a second time, which doubles their published damage.
+def reloaded_center_days(raw_damage: DataFrame) -> DataFrame:
+    """The days of a center whose whole export was loaded a second time, which doubles their published damage.
 
-    A report is `reloaded` if it came again in a later load. A day is listed if that is true of at least
-    `min_reports` and `min_pct` percent of its reports, which a few double entries never reach.
+    A report is `reloaded` if it came again in a later load. A day, however small, is listed if that is true of
+    all its reports but those that arrived late, after the export. Double entries leave the others single.
     """
     again = F.col("last_load") > F.col("first_load")
     return (
@@ -33,8 +33,11 @@ def reloaded_center_days(raw_damage: DataFrame, min_reports: int = 3, min_pct: i
             F.count_if(again).alias("reloaded"),
             F.sum(F.col("rows") - 1).alias("surplus_rows"),
             F.max(F.when(again, F.col("last_load"))).alias("reloaded_at"),
+            F.max(F.when(again, F.col("first_load"))).alias("export_loaded_at"),
+            F.min(F.when(~again, F.col("first_load"))).alias("first_single_at"),
         )
-        .where((F.col("reloaded") >= min_reports) & (F.col("reloaded") * 100 >= F.col("reports") * min_pct))
+        .where(F.coalesce(F.col("first_single_at") > F.col("export_loaded_at"), F.col("reloaded") > 0))
+        .drop("export_loaded_at", "first_single_at")
     )
 
 
@@ -42,7 +45,7 @@ def volume_outliers(raw_volume: DataFrame, factor: int = 8, min_days: int = 7) -
     """The days on which a link's volume is more than `factor` times off its median day, or not positive.
 
     Volume is the divisor of every rate, so one mistyped figure can hide a month of damage in the period
-    totals. A link is judged once it has `min_days` days with a positive volume.
+    totals. A link has a median once it has `min_days` days with a positive volume.
     """
     link = Window.partitionBy(*LINK)
     unloaded, typical = F.col("unloaded"), F.col("typical_unloaded")
@@ -59,7 +62,7 @@ def volume_outliers(raw_volume: DataFrame, factor: int = 8, min_days: int = 7) -
         .agg(F.sum("unloaded").alias("unloaded"))
         .withColumn("typical_unloaded", F.when(F.count(usable).over(link) >= min_days, F.median(usable).over(link)))
         .withColumn("finding", finding)
-        .dropna(subset=["typical_unloaded", "finding"])
+        .dropna(subset="finding")
     )
 
 

@@ -162,12 +162,15 @@ FROM reach r JOIN names n ON n.center = r.center JOIN names o ON o.center = r.ot
 RELOADED_CENTER_DAYS_SQL = f"""
 WITH marked AS (
     SELECT *, (waybill_no, reporting_center) AS report,
-        loaded_at > min(loaded_at) OVER (PARTITION BY waybill_no, biz_date, center, reporting_center) AS came_later
+        loaded_at > min(loaded_at) OVER same AS came_later,
+        max(loaded_at) OVER same > min(loaded_at) OVER same AS repeated
     FROM ({DATED_DAMAGE_SQL}) WHERE waybill_no IS NOT NULL
+    WINDOW same AS (PARTITION BY waybill_no, biz_date, center, reporting_center)
 )
 SELECT center, biz_date, count(DISTINCT report) AS reports, count(DISTINCT report) FILTER (came_later) AS reloaded,
     count(*) - reports AS surplus_rows, max(loaded_at) FILTER (came_later) AS reloaded_at
-FROM marked GROUP BY center, biz_date HAVING reloaded >= 3 AND reloaded * 2 >= reports
+FROM marked GROUP BY center, biz_date
+HAVING coalesce(min(loaded_at) FILTER (NOT repeated), 'infinity') > max(loaded_at) FILTER (repeated AND NOT came_later)
 """
 
 VOLUME_OUTLIERS_SQL = f"""
@@ -179,7 +182,8 @@ WITH days AS (
 )
 SELECT *, CASE WHEN unloaded <= 0 THEN 'not_positive' WHEN unloaded > typical_unloaded THEN 'too_high'
     ELSE 'too_low' END AS finding
-FROM days JOIN links USING (center, dest_center) WHERE unloaded / typical_unloaded NOT BETWEEN 0.125 AND 8
+FROM days LEFT JOIN links USING (center, dest_center)
+WHERE unloaded <= 0 OR unloaded / typical_unloaded NOT BETWEEN 0.125 AND 8
 """
 
 _RESPELLED_DATE_SQL = """
