@@ -16,18 +16,20 @@ _LEG_SEPARATOR = " > "
 def repeat_damage_trails(raw_damage: DataFrame) -> DataFrame:
     """The parcels reported damaged on two or more legs, with their routes in order.
 
-    Each day's part of a trail is put together first. A waybill with a large share of all reports is thus
-    spread over its dates, and its last step only joins one piece of text per date.
+    Legs are counted first, so that no text is built for the many parcels with a single one. Each day's part of a
+    trail is then put together on its own, which spreads a waybill with a large share of all reports over its dates.
     """
+    reports = clean_damage(raw_damage.where(F.col("waybill_no").isNotNull()), keep=["waybill_no"])
+    legs = reports.select("waybill_no", "biz_date", "route").distinct()
+    repeated = legs.groupBy("waybill_no").count().where(F.col("count") > 1)
     routes, days = F.sort_array(F.collect_set("route")), F.col("days")
     day = F.struct("biz_date", routes[0].alias("first_route"), F.array_join(routes, _LEG_SEPARATOR).alias("trail"))
     return (
-        clean_damage(raw_damage.where(F.col("waybill_no").isNotNull()), keep=["waybill_no"])
+        legs.join(repeated, "waybill_no", "left_semi")
         .groupBy("waybill_no", "biz_date")
         .agg(F.size(routes).alias("legs"), day.alias("day"))
         .groupBy("waybill_no")
         .agg(F.sum("legs").alias("legs"), F.sort_array(F.collect_list("day")).alias("days"))
-        .where(F.col("legs") > 1)
         .select(
             "waybill_no",
             "legs",
