@@ -12,7 +12,7 @@ from datetime import date
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -127,14 +127,23 @@ class Warehouse:
         table: str,
         rows: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        date_column: str = DATE,
+        partition_by: Sequence[str] = (DATE,),
     ) -> None:
-        """Rewrite the dates that `rows` touches as `combine(stored rows of those dates, rows)`."""
-        self.create(table, rows.schema, [date_column])
-        touched = distinct_dates(rows, date_column)
-        if touched:
-            stored = self.read(table).where(F.col(date_column).isin(touched))
-            self.overwrite_partitions(table, combine(stored, rows), [date_column])
+        """Rewrite the partitions that `rows` touches as `combine(stored rows of those partitions, rows)`."""
+        self.create(table, rows.schema, partition_by)
+        if touched := _partitions_of(rows, partition_by):
+            stored = self.read(table).where(_partition_name(partition_by).isin(touched))
+            self.overwrite_partitions(table, combine(stored, rows), partition_by)
+
+    def delete(self, table: str, keys: DataFrame, partition_by: Sequence[str]) -> None:
+        """Remove the rows that match a row of `keys`, rewriting only the partitions that hold any."""
+        stored = self.read(table)
+        if touched := _partitions_of(stored.join(keys, keys.columns, "left_semi"), partition_by):
+            remaining = stored.where(_partition_name(partition_by).isin(touched)).join(keys, keys.columns, "left_anti")
+            emptied = set(touched).difference(_partitions_of(remaining, partition_by))
+            self.overwrite_partitions(table, remaining, partition_by)
+            if clauses := [_clause(dict(zip(partition_by, name.split("/")))) for name in emptied]:
+                self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP {', '.join(clauses)}")
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], date_column: str = DATE) -> None:
         """Insert `rows`, replacing stored rows with the same keys. Null keys equal each other."""
@@ -142,17 +151,21 @@ class Warehouse:
         def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             return join_null_safe(stored, incoming.select(*keys), keys, "left_anti").unionByName(incoming)
 
-        self.merge(table, rows, newest, date_column)
+        self.merge(table, rows, newest, [date_column])
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
         """Drop the table and create it again from `rows`, for tables whose columns change between runs.
 
-        The new table is written under another name first, so a failed write leaves the old one in place.
+        The new table is written under another name first, and the old one is only renamed aside until its successor
+        is in place, so no failure loses it.
         """
-        successor = self.qualified(f"{table}_next")
+        live, successor, previous = (self.qualified(table + suffix) for suffix in ("", "_next", "_previous"))
         rows.write.saveAsTable(successor, format="parquet", mode="overwrite")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self.qualified(table)}")
+        if self.exists(table):
+            self.spark.sql(f"DROP TABLE IF EXISTS {previous}")
+            self.spark.sql(f"ALTER TABLE {live} RENAME TO {previous}")
+        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {live}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {previous}")
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace all rows of one or more tables together or not at all, keeping their schemas.
@@ -203,6 +216,14 @@ class Warehouse:
         aligned.write.insertInto(self.qualified(table), overwrite=overwrite)
 
 
+def _partition_name(partition_by: Sequence[str]) -> Column:
+    return F.concat_ws("/", *partition_by)
+
+
+def _partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
+    return [name for (name,) in rows.select(*partition_by).distinct().select(_partition_name(partition_by)).collect()]
+
+
 def _slots(table: str) -> str:
     return f"{table}_slots"
 
