@@ -12,6 +12,8 @@ MAX_NAME_LENGTH = 60
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 TRUE_OR_FALSE = r"(?i)\A(true|false)\z"
+_INTEGERS = ("tinyint", "smallint", "int", "bigint")
+_QUOTED_FIELD = r'"(?<![^,\r\n]")[^"]*+(?:""[^"]*+)*+"'
 _INFINITY = r"(?i)\A[+-]?inf(inity)?\z"
 _DATE_AND_TIME = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?\z"
 
@@ -38,26 +40,67 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def parse_value(text: Column, dtype: str) -> Column:
+def parse_value(text: Column, dtype: str, *, exact_times: bool = False) -> Column:
     """The text of a cell as a value of `dtype`; null if it is NaN or doesn't fit. Text stays as it is.
 
     Spark's own casts are too generous for dirty cells: they read `45321` as a year, `y` as true and
-    `12d` as a number.
+    `12d` as a number. Times are rounded to the second unless `exact_times` is set.
     """
     if dtype == "string":
         return text
     text = F.trim(text)
-    if dtype in ("tinyint", "smallint", "int", "bigint"):
+    if dtype in _INTEGERS:
         number = text.try_cast("decimal(38,18)")
         has_no_fraction = text.rlike(DECIMAL_NUMBER) & (number % 1 == 0)
         return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(dtype)).when(has_no_fraction, number.try_cast(dtype))
     if dtype == "boolean":
         return F.when(text.rlike(TRUE_OR_FALSE), text.try_cast(dtype))
     if dtype in ("date", "timestamp", "timestamp_ntz"):
-        return _nearest_second(F.when(text.rlike(_DATE_AND_TIME), text)).cast(dtype)
+        time = F.when(text.rlike(_DATE_AND_TIME), text)
+        return time.try_cast(dtype) if exact_times else _nearest_second(time).cast(dtype)
     return F.when(text.rlike(DECIMAL_NUMBER) | text.rlike(_INFINITY), text.try_cast(dtype))
 
 
+def convert_value(value: Column, stored_type: str, dtype: str) -> Column:
+    """A stored value as `dtype`, by the rules of `parse_value`. Empty text is null."""
+    if stored_type == dtype == "timestamp_ntz":
+        later = value + F.expr("INTERVAL '0.5' SECOND")
+        return later - F.extract(F.lit("SECOND"), later) % 1 * F.expr("INTERVAL 1 SECOND")
+    if stored_type == dtype == "double":
+        return F.when(~F.isnan(value), value)
+    if stored_type == dtype != "string":
+        return value
+    if stored_type in (*_INTEGERS, "float", "double") and dtype in _INTEGERS:
+        return F.when(value % 1 == 0, value.try_cast(dtype))
+    return parse_value(spell_value(value, stored_type), dtype)
+
+
+def spell_value(value: Column, dtype: str) -> Column:
+    """A value as export files spell it: `True`, and no exponent in a number of up to 16 digits. Empty text is null."""
+    text = value.cast("string")
+    if dtype in ("float", "double"):
+        digits = F.regexp_replace(text.try_cast("decimal(38,22)").cast("string"), r"(?<=[0-9])0+\z", "")
+        return F.when(text.contains("E") & F.abs(value).between(1e-4, 1e16), digits).otherwise(text)
+    return F.initcap(text) if dtype == "boolean" else F.when(text != "", text)
+
+
+def csv_record(fields: Column) -> Column:
+    """An array of texts as one line of CSV, with its line end. Null is an empty field."""
+
+    def as_field(text: Column) -> Column:
+        in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[",\r\n]'), in_quotes).otherwise(text)
+
+    line = F.array_join(F.transform(fields, as_field), ",", "")
+    # A lone empty field needs its quotes, or it would be read as a blank line.
+    return F.concat(F.coalesce(F.nullif(line, F.lit("")), F.repeat(F.lit('""'), F.size(fields))), F.lit("\r\n"))
+
+
+def csv_field_count(record: Column) -> Column:
+    """The number of fields in the text of one CSV record, empty ones included."""
+    return F.regexp_count(F.regexp_replace(record, _QUOTED_FIELD, ""), F.lit(",")) + 1
+
+
 def _nearest_second(text: Column) -> Column:
     """Spreadsheets hold times only to the second, so every format is read to that precision."""
     whole = F.substring_index(text, ".", 1).try_cast("timestamp_ntz")

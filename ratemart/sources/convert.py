@@ -1,16 +1,15 @@
-"""Bulk conversion among xlsx, CSV and Parquet, with one target beside each source.
+"""Bulk conversion among xlsx, CSV and Parquet, with one target for each source.
 
-A target is a single file, so one task writes it, a block at a time. To have many tasks share one very large
-source, read it with a `scan_` function and write it as a table instead.
+Between CSV and Parquet, Spark parses, types and encodes the rows of a source in many tasks. They then meet in order
+at the one writer that a single target file can have. Spark has no codec for workbooks, so a conversion from or to
+one is done by a task per file.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-from datetime import date, datetime
-from decimal import Decimal
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import chain, groupby, pairwise
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -18,133 +17,126 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratemart.functions.text import csv_record
 from ratemart.session import materialize
 from ratemart.sources import formats
-from ratemart.sources.formats import FORMATS, Block, Cells, Grid, SheetOverflow, UnreadableFile
-from ratemart.sources.inspection import MISSING_FIELDS, infer_csv_types, measure_files
-from ratemart.sources.manifest import find_files
-from ratemart.sources.pieces import map_files, measure_workload, open_file, spread
-from ratemart.sources.storage import open_folder
-
-_OUTCOME = "status string, reason string, target_bytes bigint"
+from ratemart.sources.formats import FORMATS, UTF_8, Block, Grid
+from ratemart.sources.inspection import MISSING_FIELDS, column_types, measure_files
+from ratemart.sources.manifest import find_files, list_files
+from ratemart.sources.sheet_conversion import convert_sheet
+from ratemart.sources.staging import StagedFiles, stage_files
+from ratemart.sources.storage import Destination, open_folder, qualify
+from ratemart.sources.tasks import map_files, spread
+
+_MEASURES = "row_count bigint, column_count int, filled_cells bigint"
 _INFERRED_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string()}
-_CELL_TYPES = {int: pa.int64(), float: pa.float64(), bool: pa.bool_(), date: pa.date32(), datetime: pa.timestamp("us")}
-
-# Numbers that a spreadsheet shows exactly as they are spelled: no leading or trailing zeros, and short.
-_PLAIN_NUMBER = re.compile(r"(?=.{1,15}\Z)(0|-?[1-9][0-9]*|-?(0|[1-9][0-9]*)\.[0-9]{0,3}[1-9])")
 
 
 def convert_files(
-    spark: SparkSession, path: str, source_format: str = "xlsx", target_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    source_format: str = "xlsx",
+    target_format: str = "parquet",
+    *,
+    target_folder: str | None = None,
+    source_encodings: Sequence[str] = (UTF_8,),
+    target_encoding: str = UTF_8,
 ) -> DataFrame:
     """Convert one file, or a folder's top-level files in `source_format`, keeping stems, headers and row order.
 
-    Existing targets are never touched and a target appears only when complete, so the job can be
-    repeated at any time. CSV columns bound for Parquet get the types that `infer_csv_types` finds.
+    Targets go beside their sources or into `target_folder`. Existing ones are never touched and a target appears
+    only when complete, so the job can be repeated at any time. A CSV source is read in the first of
+    `source_encodings` that fits all of it, and a CSV target is written in `target_encoding`. CSV columns bound for
+    Parquet get the types that `infer_csv_types` finds. Rows beyond one sheet go on in further workbooks.
 
-    Returns one row per source with its `target_path` and a `status`: `converted`, `exists`, `unreadable`
-    or, for more rows than a sheet holds, `too_large`. New targets are read back for `row_count`,
-    `column_count` and `filled_cells`; failures come with a `reason`.
+    Returns one row per source with its `target_path` and a `status`: `converted`, `exists` or `unreadable`. New
+    targets are read back for `row_count`, `column_count` and `filled_cells`. Failures come with a `reason`, and
+    converted CSV files with their `source_encoding`.
     """
     if not {source_format, target_format} <= set(FORMATS):
         raise ValueError(f"can't convert {source_format} to {target_format}: the formats are {', '.join(FORMATS)}")
+    if source_format == target_format == "parquet" and target_folder:
+        raise ValueError("Parquet to Parquet is a plain copy, not a conversion")
 
     sources, folder, listing = find_files(spark, path, source_format)
+    if target_folder:
+        open_folder(folder := qualify(spark, target_folder)).make()
+        listing = list_files(spark, folder)
     sources = sources.withColumn("target_path", F.concat("stem", F.lit(f".{target_format}")))
     present = listing.select(F.col("file_path").alias("target_path"))
     pending = sources.join(present, "target_path", "left_anti")
-    tasks = measure_workload(pending).tasks
-    if (source_format, target_format) == ("csv", "parquet"):
-        pending = pending.join(_column_types(pending), "file_path", "left")
 
     with open_folder(folder).drafts() as drafts:
-        outcomes = materialize(map_files(spread(pending, tasks), partial(_convert, drafts), _OUTCOME))
-    targets = outcomes.where(F.col("status") == "converted").select(
-        F.col("target_path").alias("file_path"), F.col("target_bytes").alias("size_bytes"), "folder"
-    )
-    measures = measure_files(targets).withColumnRenamed("file_path", "target_path")
+        destination = Destination(folder, drafts, target_format, target_encoding)
+        if "xlsx" in (source_format, target_format):
+            convert = partial(convert_sheet, destination, source_encodings)
+            outcomes = materialize(map_files(spread(pending), convert, f"error string, encoding string, {_MEASURES}"))
+        else:
+            staged = stage_files(pending, encodings=source_encodings)
+            _write_in_order(_encoded_rows(staged, target_format), destination)
+            outcomes = _measured(staged.files, destination)
+
+    outcomes = outcomes.withColumn("status", F.when(F.col("error").isNull(), "converted").otherwise("unreadable"))
     skipped = sources.join(present, "target_path", "left_semi").withColumn("status", F.lit("exists"))
-    return (
-        outcomes.join(measures, "target_path", "left")
-        .unionByName(skipped, allowMissingColumns=True)
-        .select("file_path", "target_path", "status", "row_count", "column_count", "filled_cells", "reason")
+    return outcomes.unionByName(skipped, allowMissingColumns=True).select(
+        *("file_path", "target_path", "status", "row_count", "column_count", "filled_cells"),
+        F.col("error").alias("reason"),
+        F.col("encoding").alias("source_encoding"),
     )
 
 
-def _column_types(files: DataFrame) -> DataFrame:
-    in_order = F.array_sort(F.collect_list(F.struct("column_no", "inferred_type")))
-    return infer_csv_types(files).groupBy("file_path").agg(in_order["inferred_type"].alias("column_types"))
-
-
-def _convert(drafts: str, file: dict) -> dict:
-    """A target that has appeared since the listing is the work of an earlier attempt at this task."""
-    folder, target_path = open_folder(file["folder"]), file["target_path"]
-    try:
-        if folder.size(target_path) is None:
-            with open_file(file) as source, folder.create(target_path, drafts) as target:
-                _write(target, formats.decode(source, file["file_format"]), file)
-    except UnreadableFile as error:
-        return {"status": "unreadable", "reason": str(error)}
-    except SheetOverflow as error:
-        return {"status": "too_large", "reason": str(error)}
-    return {"status": "converted", "target_bytes": folder.size(target_path)}
-
-
-def _write(target: BinaryIO, grid: Grid, file: dict) -> None:
-    match file["file_format"], file["target_path"].rpartition(".")[2]:
-        case _, "csv":
-            formats.encode_csv(target, grid)
-        case "csv", "xlsx":
-            formats.encode_xlsx(target, Grid(grid.header, map(_with_number_cells, grid.blocks)))
-        case _, "xlsx":
-            formats.encode_xlsx(target, grid)
-        case "csv", "parquet":
-            formats.encode_parquet(target, *_typed_fields(grid, file["column_types"]))
-        case _:
-            formats.encode_parquet(target, *_typed_cells(grid))
-
-
-def _with_number_cells(block: Block) -> Block:
-    """Let spreadsheet users calculate with numbers, but keep codes such as `0000105` as text."""
-
-    def cell(field: str | None) -> object:
-        return Decimal(field) if field and _PLAIN_NUMBER.fullmatch(field) else field
-
-    return Block(block.row_numbers, [list(map(cell, fields)) for fields in block.columns])
-
-
-def _typed_fields(grid: Grid, type_names: list[str] | None) -> tuple[Grid, list[pa.DataType]]:
-    """A CSV file's text with its missing fields as nulls, and the types that were inferred for it."""
-    if grid.header and not type_names:
-        raise UnreadableFile("not valid csv")
-    types = [_INFERRED_TYPES[name] for name in type_names or ()]
-    missing = pa.array(MISSING_FIELDS)
-
-    def present(fields: Cells, dtype: pa.DataType) -> pa.Array:
-        text = formats.text_column(fields)
-        text = pc.if_else(pc.is_in(text, missing), None, text)
+def _measured(outcomes: DataFrame, destination: Destination) -> DataFrame:
+    written = outcomes.where(F.col("error").isNull()).select(F.col("target_path").alias("file_path"))
+    targets = list_files(outcomes.sparkSession, destination.folder).join(written, "file_path", "left_semi")
+    measures = measure_files(targets, destination.encoding).withColumnRenamed("file_path", "target_path")
+    return outcomes.drop("row_count").join(measures, "target_path", "left")
+
+
+def _encoded_rows(staged: StagedFiles, target_format: str) -> DataFrame:
+    """Each row's `payload`, a line of CSV or the cells for Parquet. Row 1 has the header and describes the `target`."""
+    files, rows = staged.files.where(F.col("error").isNull()), staged.cells()
+    if target_format == "csv":
+        header = csv_record(F.slice("header", 1, F.col("header_width")))
+        payload, types = csv_record(F.col("cells")), F.array().cast("array<string>")
+    else:
+        in_order = F.array_sort(F.collect_list(F.struct("column_no", "inferred_type")))["inferred_type"]
+        files = files.join(column_types(staged).groupBy("file_path").agg(in_order.alias("types")), "file_path", "left")
+        header, types = F.col("header"), F.coalesce("types", F.array())
+        payload = F.transform("cells", lambda field: F.when(~field.isin(*MISSING_FIELDS), field))
+    target = F.struct("target_path", types.alias("types")).alias("target")
+    heads = files.select("file_path", F.lit(1).alias("sheet_row"), header.alias("payload"), target)
+    return heads.unionByName(rows.select("file_path", "sheet_row", payload.alias("payload")), allowMissingColumns=True)
+
+
+def _write_in_order(rows: DataFrame, destination: Destination) -> None:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in groupby(chain.from_iterable(map(_runs, batches)), key=lambda run: run["file_path"][0]):
+            first = next(runs)
+            target, payloads = first["target"][0].as_py(), (run["payload"] for run in chain([first], runs))
+            with destination.create(target["target_path"]) as stream:
+                if destination.file_format == "csv":
+                    lines = ("".join(payload.to_numpy(zero_copy_only=False)) for payload in payloads)
+                    formats.write_text(stream, lines, destination.encoding)
+                else:
+                    _write_parquet(stream, payloads, [_INFERRED_TYPES[name] for name in target["types"]])
+        yield from ()
+
+    ordered = rows.repartition("file_path").sortWithinPartitions("file_path", "sheet_row")
+    ordered.mapInArrow(write, "done int").write.save(format="noop", mode="append")
+
+
+def _runs(batch: pa.RecordBatch) -> Iterable[pa.RecordBatch]:
+    heads = pc.indices_nonzero(batch["target"].is_valid()).to_pylist()
+    return (batch[start:end] for start, end in pairwise(sorted({0, *heads, len(batch)})))
+
+
+def _write_parquet(stream: BinaryIO, payloads: Iterator[pa.ListArray], types: list[pa.DataType]) -> None:
+    def block(records: pa.ListArray) -> Block:
+        padded = pc.list_slice(records, 0, len(types), return_fixed_size_list=True)
+        columns = (pc.list_element(padded, place) for place in range(len(types)))
         # Arrow reads no plus sign in front of a whole number.
-        return pc.utf8_ltrim(text, "+") if dtype == pa.int64() else text
-
-    blocks = (Block(row_numbers, list(map(present, columns, types))) for row_numbers, columns in grid.blocks)
-    return Grid(grid.header, blocks), types
-
-
-def _typed_cells(sheet: Grid) -> tuple[Grid, list[pa.DataType]]:
-    """A sheet's text, and for each column the type that holds all its cells exactly, which may again be text."""
-    blocks, kinds, largest = [], defaultdict(set), defaultdict(int)
-    for row_numbers, columns in sheet.blocks:
-        blocks.append(Block(row_numbers, list(map(formats.text_column, columns))))
-        for place, cells in enumerate(columns):
-            kinds[place].update(map(type, cells))
-            largest[place] = max([largest[place], *(abs(cell) for cell in cells if isinstance(cell, int))])
-    places = range(max(len(sheet.header), len(kinds)))
-    return Grid(sheet.header, blocks), [_common_type(kinds[place] - {type(None)}, largest[place]) for place in places]
-
-
-def _common_type(kinds: set[type], largest_integer: int) -> pa.DataType:
-    if kinds == {int, float} and largest_integer <= 2**53:
-        return pa.float64()
-    if len(kinds) == 1 and largest_integer < 2**63:
-        return _CELL_TYPES.get(kinds.pop(), pa.string())
-    return pa.string()
+        unsigned = [pc.utf8_ltrim(text, "+") if dtype == pa.int64() else text for text, dtype in zip(columns, types)]
+        return Block(range(len(records)), unsigned)
+
+    first = next(payloads)
+    formats.encode_parquet(stream, Grid(first[0].as_py(), map(block, filter(len, chain([first[1:]], payloads)))), types)

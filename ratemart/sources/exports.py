@@ -3,28 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemart.feeds import Feed, Field
-from ratemart.functions.text import parse_value
-from ratemart.sources.blocks import HeaderRule, read_blocks
+from ratemart.feeds import BIZ_DATE, Feed, Field
+from ratemart.functions.text import convert_value
 from ratemart.sources.headers import expected_names, rejection_reason
 from ratemart.sources.manifest import list_files, table_files
+from ratemart.sources.staging import HeaderRule, Scan, StagedFiles, stage_files
 
 
-def bind_rows(blocks: DataFrame, fields: Sequence[Field], header_rule: HeaderRule = str.strip) -> DataFrame:
-    """Unpack blocks into `file_path`, `sheet_row` and one typed column per field. Empty cells are null."""
-    texts = {f"text_{no}": field for no, field in enumerate(fields)}
+def bind_rows(
+    staged: StagedFiles, fields: Sequence[Field], header_rule: HeaderRule = str.strip, feed: str | None = None
+) -> DataFrame:
+    """The rows of the staged files that have exactly these fields: `file_path`, `sheet_row` and a typed column each.
 
-    def cells(field: Field) -> Column:
-        place = F.array_position("names", header_rule(field.header)).cast("int") - 1
-        return F.coalesce(F.get("columns", place), F.array())
+    Empty cells are null.
+    """
+    names = [header_rule(field.header) for field in fields]
+    positions = (F.array_position("names", name).cast("int").alias(f"position_{no}") for no, name in enumerate(names))
+    fitting = staged.files.where(F.sort_array("names") == F.sort_array(F.lit(names)))
+    files = fitting.select("file_key", "file_path", *positions)
+
+    def by_name(scan: Scan) -> DataFrame:
+        stored = {header_rule(column.name): column for column in scan.columns}
+        values = (_typed(stored[name].value, stored[name].dtype, field) for name, field in zip(names, fields))
+        return scan.rows.select("file_key", "sheet_row", *values)
+
+    def by_position(scan: Scan) -> DataFrame:
+        return scan.rows.select("file_key", "sheet_row", *(column.value for column in scan.columns))
 
-    records = F.inline(F.arrays_zip("row_numbers", *map(cells, fields))).alias("sheet_row", *texts)
-    values = (parse_value(F.nullif(text, F.lit("")), field.dtype).alias(field.name) for text, field in texts.items())
-    return blocks.select("file_path", records).select("file_path", "sheet_row", *values)
+    scans = [scan for scan in staged.scans(feed) if len(scan.columns) == len(fields)]
+    named = [scan for scan in scans if scan.file_format == "parquet"]
+    typed = [by_name(scan) for scan in named if {header_rule(column.name) for column in scan.columns} == set(names)]
+    texts = [scan for scan in scans if scan.file_format != "parquet"]
+
+    nulls = (F.lit(None).cast(field.dtype).alias(field.name) for field in fields)
+    parts = [files.limit(0).select("file_path", F.lit(0).alias("sheet_row"), *nulls)]
+    if typed:
+        parts.append(reduce(DataFrame.union, typed).join(files, "file_key").select(parts[0].columns))
+    if texts:
+        cells = [column.value for column in texts[0].columns]
+        chosen = {f"text_{no}": F.elt(f"position_{no}", *cells) for no in range(len(fields))}
+        rows = reduce(DataFrame.union, map(by_position, texts)).join(files, "file_key").withColumns(chosen)
+        values = (_typed(F.col(text), "string", field) for text, field in zip(chosen, fields))
+        parts.append(rows.select("file_path", "sheet_row", *values))
+    return reduce(DataFrame.union, parts).withColumn("sheet_row", F.col("sheet_row").cast("int"))
 
 
 def scan_exports(spark: SparkSession, folder: str, feed: Feed, *formats: str) -> DataFrame:
@@ -33,5 +59,10 @@ def scan_exports(spark: SparkSession, folder: str, feed: Feed, *formats: str) ->
     Files that are unreadable or whose headers aren't the feed's, outer white space aside, are left out.
     """
     files = table_files(list_files(spark, folder), *formats).where(F.col("feed") == feed.name)
-    fits = rejection_reason(expected_names(feed.headers, str.strip)).isNull()
-    return bind_rows(read_blocks(files).where(fits), feed.fields)
+    return bind_rows(stage_files(files), feed.fields)
+
+
+def _typed(value: Column, dtype: str, field: Field) -> Column:
+    if field.header == BIZ_DATE.header and dtype == "timestamp_ntz":
+        value, dtype = value.cast("date"), "date"
+    return convert_value(value, dtype, field.dtype).alias(field.name)

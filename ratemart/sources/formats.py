@@ -1,21 +1,22 @@
-"""One file's bytes to columns of cells and back. This is all that file tasks do in Python; Spark does the rest.
+"""One file's bytes to columns of cells and back, for checking files and for conversions from and to workbooks.
 
 Files are streamed a block of rows at a time, so a task's memory doesn't depend on their length.
 """
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import json
 import math
+import re
 import zipfile
 import zlib
-from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import batched, chain, zip_longest
-from typing import BinaryIO, NamedTuple
+from itertools import batched, chain, repeat, zip_longest
+from typing import BinaryIO, NamedTuple, TextIO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -26,8 +27,11 @@ from ratemart.sources import xlsx
 
 FORMATS = ("csv", "xlsx", "parquet")
 BLOCK_ROWS = 2_000
+UTF_8 = "utf-8"
 
 _LONGEST_FIELD = 2**31 - 1
+# A quoted field: all before its closing quote, that quote if it has one, and any text that wrongly trails it.
+_QUOTED_FIELD = re.compile(rb'("(?<![^,\r\n]")[^"]*+(?:""[^"]*+)*+)("?)([^,\r\n]*+)')
 # What the parsers raise for damaged bytes. Trouble with the storage reaches them as `StorageFault` instead.
 _PARSE_ERRORS = (
     ValueError,
@@ -49,8 +53,13 @@ class UnreadableFile(Exception):
     """The file is empty, cut off, not in the format that its name claims, or holds values beyond reading."""
 
 
-class SheetOverflow(Exception):
-    """The rows don't fit in one sheet of a workbook."""
+class CsvChunk(NamedTuple):
+    """Whole lines of CSV, how many records end in them, and the most fields that one of those has."""
+
+    data: bytes
+    records: int
+    most_fields: int
+    ends_record: bool
 
 
 class Block(NamedTuple):
@@ -67,24 +76,24 @@ class Grid(NamedTuple):
     blocks: Iterable[Block]
 
 
-def decode(stream: BinaryIO, file_format: str, piece: range | None = None) -> Grid:
-    """Read a file, or a byte range of it: whole records of CSV, or that share of a Parquet file's row groups."""
-    size = stream.seek(0, io.SEEK_END)
-    if not size:
-        raise UnreadableFile("the file is empty")
-
-    def checked(blocks: Iterable[Block]) -> Iterator[Block]:
-        with _damage_reported(file_format):
-            yield from blocks
-
+def decode(stream: BinaryIO, file_format: str, encoding: str | None = UTF_8) -> Grid:
+    """Read a file. The `encoding` applies to CSV only."""
+    _rewind(stream)
     with _damage_reported(file_format):
         if file_format == "csv":
-            header, blocks = _decode_csv(stream, piece)
-        elif file_format == "xlsx":
-            header, blocks = _decode_xlsx(stream)
+            header, text = _open_csv(stream, encoding)
+            blocks = _by_column(enumerate(filter(None, csv.reader(text)), 2), len(header))
         else:
-            header, blocks = _decode_parquet(stream, piece or range(size), size)
-    return Grid(header, checked(blocks))
+            header, blocks = _decode_xlsx(stream) if file_format == "xlsx" else _decode_parquet(stream)
+    return Grid(header, _checked(blocks, file_format))
+
+
+def plain_csv(stream: BinaryIO, encoding: str, chunk_size: int = 2**20) -> tuple[list[str], Iterator[CsvChunk]]:
+    """A CSV file's header, and the rest of it in UTF-8, with line feeds and well-formed quotes. No field is parsed."""
+    _rewind(stream)
+    with _damage_reported("csv"):
+        header, text = _open_csv(stream, encoding)
+    return header, _checked(_csv_chunks(text, chunk_size), "csv")
 
 
 def as_text(value: object) -> str | None:
@@ -99,7 +108,7 @@ def as_text(value: object) -> str | None:
 
 
 def as_values(cells: Cells) -> Sequence:
-    """A column as plain Python values, with bytes and nested values as their text."""
+    """A column as plain values, with bytes and nested values as their text."""
     if not isinstance(cells, pa.Array):
         return cells
     try:
@@ -123,27 +132,31 @@ def text_column(cells: Cells) -> pa.Array:
     return text_column(as_values(cells))
 
 
-def encode_csv(stream: BinaryIO, grid: Grid) -> None:
-    def write(rows: Iterable[Sequence]) -> None:
+def write_text(stream: BinaryIO, pieces: Iterable[str], encoding: str) -> None:
+    for data in codecs.iterencode(pieces, encoding):
+        stream.write(data)
+
+
+def encode_csv(stream: BinaryIO, grid: Grid, encoding: str = UTF_8) -> None:
+    def lines(rows: Iterable[Sequence]) -> str:
         text = io.StringIO(newline="")
         csv.writer(text).writerows(rows)
-        stream.write(text.getvalue().encode())
+        return text.getvalue()
 
-    write([grid.header])
-    for block in grid.blocks:
-        write(zip(*(text_column(cells).to_numpy(zero_copy_only=False) for cells in block.columns)))
+    blocks = (zip(*(text_column(cells).to_numpy(zero_copy_only=False) for cells in columns)) for _, columns in grid.blocks)
+    write_text(stream, map(lines, chain([[grid.header]], blocks)), encoding)
 
 
-def encode_xlsx(stream: BinaryIO, grid: Grid) -> None:
+def encode_xlsx(stream: BinaryIO, grid: Grid) -> Iterator[Sequence]:
+    """Write one sheet, and return the rows that don't fit in it."""
     rows = (row for block in grid.blocks for row in zip(*map(as_values, block.columns)))
-    written = xlsx.write_rows(stream, grid.header, rows)
-    if next(rows, None) is not None:
-        raise SheetOverflow(f"the sheet is full after {written} rows")
+    xlsx.write_rows(stream, grid.header, rows)
+    return rows
 
 
-def encode_parquet(stream: BinaryIO, grid: Grid, types: Sequence[pa.DataType], row_group_blocks: int = 64) -> None:
-    """Write columns of Arrow text as `types`. Columns beyond the header get a blank name."""
-    schema = pa.schema(zip_longest(grid.header, types, fillvalue=""))
+def encode_parquet(stream: BinaryIO, grid: Grid, types: Sequence[pa.DataType], row_group_blocks: int = 32) -> int:
+    """Write Arrow columns as `types`, and return the number of rows. Columns beyond the header get a blank name."""
+    schema, rows = pa.schema(zip_longest(grid.header, types, fillvalue="")), 0
 
     def typed(block: Block) -> pa.RecordBatch:
         columns = zip_longest(block.columns, types, fillvalue=pa.nulls(len(block.row_numbers)))
@@ -152,6 +165,8 @@ def encode_parquet(stream: BinaryIO, grid: Grid, types: Sequence[pa.DataType], r
     with pq.ParquetWriter(stream, schema) as writer:
         for batches in batched(map(typed, grid.blocks), row_group_blocks):
             writer.write_table(pa.Table.from_batches(batches))
+            rows += sum(map(len, batches))
+    return rows
 
 
 @contextmanager
@@ -162,17 +177,41 @@ def _damage_reported(file_format: str) -> Iterator[None]:
         raise UnreadableFile(f"not valid {file_format}: {error}") from error
 
 
-def _decode_csv(stream: BinaryIO, piece: range | None) -> Grid:
-    start = piece.start if piece else 0
-    stream.seek(start)
-    if start or stream.read(len(BOM_UTF8)) != BOM_UTF8:
-        stream.seek(start)
-    if piece:
-        stream = io.BytesIO(stream.read(piece.stop - stream.tell()))
+def _checked[T](items: Iterable[T], file_format: str) -> Iterator[T]:
+    with _damage_reported(file_format):
+        yield from items
+
+
+def _rewind(stream: BinaryIO) -> None:
+    if not stream.seek(0, io.SEEK_END):
+        raise UnreadableFile("the file is empty")
+    stream.seek(0)
+
+
+def _open_csv(stream: BinaryIO, encoding: str) -> tuple[list[str], TextIO]:
+    """The header, and the text after it."""
     csv.field_size_limit(_LONGEST_FIELD)
-    records = filter(None, csv.reader(io.TextIOWrapper(stream, "utf-8", newline="")))
-    header = [] if start else next(records, [])
-    return Grid(header, _by_column(enumerate(records, 2), len(header)))
+    text = io.TextIOWrapper(stream, encoding, newline="")
+    lines = chain([text.readline().removeprefix("\N{BYTE ORDER MARK}")], iter(text.readline, ""))
+    return next(filter(None, csv.reader(lines)), []), text
+
+
+def _csv_chunks(text: TextIO, chunk_size: int) -> Iterator[CsvChunk]:
+    unfinished = b""
+    while data := (text.read(chunk_size) + text.readline()).encode():
+        reopening = b'"' if unfinished else b""
+        pieces = _QUOTED_FIELD.split(reopening + data)
+        outside, closings, trailing = pieces[::4], pieces[2::4], pieces[3::4]
+        if b"\r" in data or any(trailing):
+            pieces[::4] = outside = [piece.replace(b"\r", b"\n") for piece in outside]
+            pieces[2::4], pieces[3::4] = [piece.replace(b'"', b'""') for piece in trailing], closings
+            data = b"".join(pieces).removeprefix(reopening)
+        records = (unfinished + b'"'.join(outside)).split(b"\n")
+        unfinished = records.pop() if closings[-1:] == [b""] else b""
+        most_commas = max(map(bytes.count, filter(None, records), repeat(b",")), default=-1)
+        yield CsvChunk(data, len(records) - records.count(b""), most_commas + 1, not unfinished)
+    if unfinished:
+        raise csv.Error("a quoted field is never closed")
 
 
 def _decode_xlsx(stream: BinaryIO) -> Grid:
@@ -183,13 +222,12 @@ def _decode_xlsx(stream: BinaryIO) -> Grid:
     return Grid([as_text(cell) or "" for cell in cells], _by_column(rows, len(cells)))
 
 
-def _decode_parquet(stream: BinaryIO, piece: range, size: int) -> Grid:
+def _decode_parquet(stream: BinaryIO) -> Grid:
     file = pq.ParquetFile(stream, buffer_size=2**20)
-    row_groups = [no for no in range(file.num_row_groups) if no * size // file.num_row_groups in piece]
 
     def blocks() -> Iterator[Block]:
         row_no = 2
-        for batch in file.iter_batches(BLOCK_ROWS, row_groups, use_threads=False):
+        for batch in file.iter_batches(5 * BLOCK_ROWS, use_threads=False):
             batch.validate(full=True)
             yield Block(range(row_no, row_no + len(batch)), batch.columns)
             row_no += len(batch)

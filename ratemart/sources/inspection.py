@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemart.feeds import MISSING_MARKER
-from ratemart.functions.text import DECIMAL_NUMBER, TRUE_OR_FALSE, WHOLE_NUMBER
+from ratemart.functions.text import DECIMAL_NUMBER, TRUE_OR_FALSE, WHOLE_NUMBER, clean_name
 from ratemart.session import materialize
-from ratemart.sources.blocks import read_blocks
+from ratemart.sources.formats import UTF_8
+from ratemart.sources.headers import feed_names, rejection_reason
 from ratemart.sources.manifest import table_files
-from ratemart.sources.pieces import map_files, measure_workload, open_file, spread
+from ratemart.sources.staging import StagedFiles, stage_files, survey_files
+from ratemart.sources.tasks import map_files, open_file, spread
 
 # The spellings of "no value" in CSV files of unknown origin.
 MISSING_FIELDS = ("", "NaN", "nan", "NULL", "null", "None", "NA", "N/A", "n/a")
@@ -25,66 +27,97 @@ def infer_csv_types(files: DataFrame) -> DataFrame:
     Whole numbers make a `bigint` only if none is missing, and otherwise a `double`, as does a column
     with no value at all. Dates and times stay `string`, like every column of a file without rows.
     """
-    present = F.filter("column.columns", lambda field: ~field.isin(*MISSING_FIELDS))
+    return column_types(stage_files(table_files(files, "csv")))
 
-    def all_present(condition: Callable[[Column], Column]) -> Column:
-        return F.every(F.forall("present", condition))
 
+def column_types(staged: StagedFiles) -> DataFrame:
+    """`infer_csv_types` for files that are already staged."""
+    field = F.col("field")
     evidence = (
-        read_blocks(table_files(files, "csv"))
-        .where(F.col("error").isNull())
-        .select("file_path", "row_count", F.posexplode(F.arrays_zip("header", "columns")).alias("place", "column"))
-        .withColumn("present", F.coalesce(present, F.array()))
-        .groupBy("file_path", (F.col("place") + 1).alias("column_no"), "column.header")
+        staged.cells()
+        .select("file_path", F.posexplode("cells").alias("place", "field"))
+        .where(~field.isin(*MISSING_FIELDS))
+        .groupBy("file_path", "place")
         .agg(
-            F.sum("row_count").alias("row_count"),
-            F.sum(F.col("row_count") - F.size("present")).alias("missing_count"),
-            all_present(lambda field: field.rlike(WHOLE_NUMBER) & field.try_cast("bigint").isNotNull()).alias("whole"),
-            all_present(lambda field: field.rlike(DECIMAL_NUMBER)).alias("numeric"),
-            all_present(lambda field: field.rlike(TRUE_OR_FALSE)).alias("logical"),
+            F.count("*").alias("present"),
+            F.every(F.when(field.rlike(WHOLE_NUMBER), field.try_cast("bigint")).isNotNull()).alias("whole"),
+            F.every(field.rlike(DECIMAL_NUMBER)).alias("numeric"),
+            F.every(field.rlike(TRUE_OR_FALSE)).alias("logical"),
         )
     )
+    missing_count = F.col("row_count") - F.zeroifnull("present")
     inferred_type = (
         F.when(F.col("row_count") == 0, "string")
-        .when(F.col("whole") & (F.col("missing_count") == 0), "bigint")
-        .when(F.col("numeric"), "double")
+        .when(F.col("whole") & (missing_count == 0), "bigint")
+        .when(F.col("numeric") | F.col("present").isNull(), "double")
         .when(F.col("logical"), "boolean")
         .otherwise("string")
     )
-    return evidence.select("file_path", "column_no", "header", inferred_type.alias("inferred_type"), "missing_count")
+    columns = staged.files.select("file_path", "row_count", F.posexplode("header").alias("place", "header"))
+    return columns.join(evidence, ["file_path", "place"], "left").select(
+        "file_path",
+        (F.col("place") + 1).alias("column_no"),
+        "header",
+        inferred_type.alias("inferred_type"),
+        missing_count.alias("missing_count"),
+    )
 
 
-def measure_files(files: DataFrame) -> DataFrame:
-    """Each readable file's `row_count`, `column_count` and `filled_cells`: those that aren't empty or NaN."""
-    filled = F.filter(F.flatten("columns"), lambda cell: ~cell.isin("", MISSING_MARKER))
-    return (
-        read_blocks(table_files(files))
-        .where(F.col("error").isNull())
-        .groupBy("file_path")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.max(F.size("header")).alias("column_count"),
-            F.sum(F.size(filled)).alias("filled_cells"),
-        )
+def filled_cells(cells: Column) -> Column:
+    """How many of a row's texts aren't null, empty or NaN."""
+    return F.size(F.filter(cells, lambda cell: ~cell.isin("", MISSING_MARKER)))
+
+
+def measure_files(files: DataFrame, encoding: str = UTF_8) -> DataFrame:
+    """Each readable file's `row_count`, `column_count` and `filled_cells`."""
+    staged = stage_files(table_files(files), encodings=[encoding])
+    filled = staged.cells().groupBy("file_path").agg(F.sum(filled_cells(F.col("cells"))).alias("filled_cells"))
+    readable = staged.files.where(F.col("error").isNull())
+    sizes = readable.select("file_path", "row_count", F.size("header").alias("column_count"))
+    return sizes.join(filled, "file_path", "left").fillna(0)
+
+
+def csv_fields(files: DataFrame, encodings: Sequence[str] = (UTF_8,)) -> DataFrame:
+    """Every field of every readable CSV file: `row_no` (0 for the header), `column_no`, and its text or null."""
+    staged = stage_files(table_files(files, "csv"), encodings=encodings)
+    headers = staged.files.select("file_path", F.lit(1), F.slice("header", 1, F.col("header_width")))
+    fields = staged.cells().union(headers).select("*", F.posexplode("cells").alias("place", "field"))
+    return fields.select(
+        "file_path",
+        (F.col("sheet_row") - 1).alias("row_no"),
+        (F.col("place") + 1).alias("column_no"),
+        F.nullif("field", F.lit("")).alias("field_text"),
+    )
+
+
+def database_columns(files: DataFrame) -> DataFrame:
+    """The name and PostgreSQL type under which each column of each readable Parquet file would be loaded."""
+    surveyed = survey_files(table_files(files, "parquet"), clean_name)
+    columns = surveyed.select("*", F.posexplode("names").alias("place", "column_name"))
+    return columns.select(
+        F.col("file_path").alias("source"),
+        (F.col("place") + 1).alias("column_no"),
+        "column_name",
+        F.get("database_types", "place").alias("database_type"),
     )
 
 
 def duplicate_exports(files: DataFrame) -> DataFrame:
     """The exports that repeat another file of their feed byte for byte, with the `row_count` that they double.
 
-    Loading goes by name, so a copy under a new name is loaded again. Of equal files, the one with the
-    shortest name is taken for the original. Equal files without rows do no harm and aren't listed.
+    Loading goes by name, so a copy under a new name is loaded again. The original is the file that arrived first,
+    and of simultaneous ones that with the shortest name. Copies that load no rows do no harm and aren't listed.
     """
     exports = table_files(files).where(F.col("feed").isNotNull())
-    digested = map_files(spread(exports, measure_workload(exports).tasks), _digest, "digest binary")
-    digests = materialize(digested.select("file_path", "feed", "digest"))
-    shortest = F.min(F.struct(F.length("file_path"), "file_path"))["file_path"]
-    originals = digests.groupBy("feed", "digest").agg(shortest.alias("original_path"), F.count("*").alias("files"))
+    digests = materialize(map_files(spread(exports), _digest, "digest binary"))
+    earliest = F.min(F.struct("arrived_at", F.length("file_path"), "file_path"))["file_path"]
+    originals = digests.groupBy("feed", "digest").agg(earliest.alias("original_path"), F.count("*").alias("files"))
     originals = materialize(originals.where(F.col("files") > 1))
-    measures = measure_files(files.join(originals, F.col("file_path") == F.col("original_path"), "left_semi"))
+    copied = exports.join(originals, F.col("file_path") == F.col("original_path"), "left_semi")
+    loadable = survey_files(copied, clean_name).where(rejection_reason(feed_names(clean_name)).isNull())
     return (
         digests.join(originals, ["feed", "digest"])
-        .join(measures.withColumnRenamed("file_path", "original_path"), "original_path")
+        .join(loadable.select(F.col("file_path").alias("original_path"), "row_count"), "original_path")
         .where((F.col("file_path") != F.col("original_path")) & (F.col("row_count") > 0))
         .select("file_path", "feed", "original_path", "row_count")
     )

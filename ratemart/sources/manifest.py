@@ -1,26 +1,33 @@
 """A drop folder as a table of files.
 
-Every file job takes such a table: `file_path` (within the folder) and `size_bytes`, with either the
+Every file job takes such a table: `file_path` (within the folder), `size_bytes` and `arrived_at`, with either the
 `folder` to read from or the file's `content`. Choosing files is then a filter or a join, and only the
 chosen ones are ever opened.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
 from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ratemart.feeds import FEEDS
 from ratemart.session import materialize
 from ratemart.sources.formats import FORMATS
-from ratemart.sources.storage import open_folder, qualify, ship_package
+from ratemart.sources.storage import Entry, open_folder, qualify, ship_package
+from ratemart.sources.tasks import each_file
+
+# The text in a file's name that sends it to each feed; the first that is found decides.
+FEED_MARKERS = {feed.marker: feed.name for feed in FEEDS}
 
 _LISTING_BATCH = 10_000
+_ENTRIES = pa.schema(zip(Entry._fields, (pa.string(), pa.bool_(), pa.int64(), pa.timestamp("us", "UTC"))))
 
 
 class FoundFiles(NamedTuple):
@@ -32,16 +39,20 @@ class FoundFiles(NamedTuple):
 
 
 def list_files(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
-    """The files that are in `folder` now. Unlike Spark's file index it includes empty and hidden files."""
-    uri = qualify(spark, folder)
-
-    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in batched(open_folder(uri).files(recursive), _LISTING_BATCH):
-            yield pa.record_batch(list(zip(*entries)), names=["file_path", "size_bytes"])
+    """The files that are in `folder` now. Unlike Spark's file index it includes empty and hidden files.
 
+    The folders of one depth are read by different tasks, and their files are looked up by all tasks.
+    """
+    uri = qualify(spark, folder)
     ship_package(spark)
-    found = spark.range(1, numPartitions=1).mapInArrow(listing, "file_path string, size_bytes bigint")
-    return materialize(found).withColumn("folder", F.lit(uri))
+    levels = [_list_level(spark.range(1, numPartitions=1).select(F.lit("").alias("subfolder")), uri)]
+    while recursive:
+        subfolders = levels[-1].where("is_folder").select(F.concat("file_path", F.lit("/")).alias("subfolder"))
+        if not (count := subfolders.count()):
+            break
+        levels.append(_list_level(subfolders.repartition(min(count, spark.sparkContext.defaultParallelism)), uri))
+    files = reduce(DataFrame.union, levels).where(~F.col("is_folder") & F.col("size_bytes").isNotNull())
+    return files.drop("is_folder").withColumn("folder", F.lit(uri))
 
 
 def find_files(spark: SparkSession, path: str, file_format: str) -> FoundFiles:
@@ -58,11 +69,12 @@ def find_files(spark: SparkSession, path: str, file_format: str) -> FoundFiles:
 
 
 def stored_files(archive: DataFrame) -> DataFrame:
-    """A table that holds files as rows (`file_path`, `content`), in the form that file jobs take."""
-    return archive.select("file_path", F.octet_length("content").cast("bigint").alias("size_bytes"), "content")
+    """A table that holds files as rows (`file_path`, `arrived_at`, `content`), in the form that file jobs take."""
+    size = F.octet_length("content").cast("bigint").alias("size_bytes")
+    return archive.select("file_path", size, "arrived_at", "content")
 
 
-def route_files(files: DataFrame) -> DataFrame:
+def route_files(files: DataFrame, markers: Mapping[str, str] = FEED_MARKERS) -> DataFrame:
     """Add each file's `file_format`, `stem` and `feed`, all judged by its name alone and case-sensitively.
 
     They are null for files in subfolders or with another ending; `feed` also if no marker is in the name.
@@ -70,7 +82,7 @@ def route_files(files: DataFrame) -> DataFrame:
     name = F.col("file_path")
     ending = F.substring_index(name, ".", -1)
     is_table = ~name.contains("/") & name.contains(".") & ending.isin(*FORMATS)
-    feed = F.coalesce(*(F.when(name.contains(feed.marker), feed.name) for feed in FEEDS))
+    feed = F.coalesce(*(F.when(name.contains(marker), target) for marker, target in markers.items()))
     return files.withColumns(
         {
             "file_format": F.when(is_table, ending),
@@ -88,3 +100,19 @@ def table_files(files: DataFrame, *formats: str) -> DataFrame:
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The table files in a drop folder with their size and feed. No file is opened."""
     return table_files(list_files(spark, folder)).select("file_path", "file_format", "stem", "size_bytes", "feed")
+
+
+def _list_level(subfolders: DataFrame, uri: str) -> DataFrame:
+    def read_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_batches(entry for row in each_file(batches) for entry in open_folder(uri).entries(row["subfolder"]))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = (Entry(**row) for row in each_file(batches))
+        return _as_batches(open_folder(uri).describe(e.file_path) if e.size_bytes is None else e for e in entries)
+
+    schema = from_arrow_schema(_ENTRIES)
+    return materialize(subfolders.mapInArrow(read_names, schema).repartition("file_path").mapInArrow(look_up, schema))
+
+
+def _as_batches(entries: Iterable[Entry]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch(list(zip(*batch)), schema=_ENTRIES) for batch in batched(entries, _LISTING_BATCH))

@@ -1,6 +1,6 @@
 """File inspections and exports, run on a folder of Parquet tables.
 
-`export_files` is an archive of the drop folder, with one row per file (`file_path`, `content`). Exports go
+`export_files` is an archive of the drop folder, with one row per file (`file_path`, `arrived_at`, `content`). Exports go
 to the given folder, or to a new scratch one, and return what can be read back from it.
 """
 
@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemart.feeds import DAMAGE, read_complaints, read_damage, read_table
+from ratemart.feeds import COMPLAINTS, DAMAGE, read_complaints, read_damage, read_table
 from ratemart.operators.cleaning import clean_damage
 from ratemart.operators.columns import flatten
 from ratemart.operators.summaries import route_daily
 from ratemart.session import materialize, scratch_path
 from ratemart.sources import headers, inspection
+from ratemart.sources.jdbc import postgres_columns
 from ratemart.sources.manifest import stored_files
 from ratemart.sources.tables import export_feed_csv, scan_feed_csv
 from ratemart.sources.workbooks import scan_xlsx, write_xlsx
@@ -39,6 +40,13 @@ def duplicate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.duplicate_exports(_archived_files(spark, data_dir))
 
 
+def define_database_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the PostgreSQL tables that the complaints and each archived Parquet file would be loaded into."""
+    of_files = inspection.database_columns(_archived_files(spark, data_dir))
+    columns = enumerate(postgres_columns(read_complaints(spark, data_dir).schema), 1)
+    return of_files.union(spark.createDataFrame([(COMPLAINTS.raw_table, no, *column) for no, column in columns], of_files.schema))
+
+
 def flatten_nested_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaint tickets fit for a flat sink: NaN as null, and lists, maps and structs as JSON text."""
     scalars = ("ticket_id", "payment_ref", "channel", "reply_hours", "rating")

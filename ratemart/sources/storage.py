@@ -8,11 +8,12 @@ import re
 import uuid
 import zipfile
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
+from datetime import datetime
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 from weakref import WeakSet
 
@@ -82,6 +83,15 @@ class _StoredFile(io.RawIOBase):
         self._file.close()
 
 
+class Entry(NamedTuple):
+    """A name in a folder. `arrived_at` is the time of a file's last change."""
+
+    file_path: str
+    is_folder: bool
+    size_bytes: int | None = None
+    arrived_at: datetime | None = None
+
+
 class Folder:
     """A folder on any file system that Arrow supports. Names are relative to it."""
 
@@ -103,18 +113,21 @@ class Folder:
     def is_empty(self) -> bool:
         return not self.filesystem.get_file_info(fs.FileSelector(self.root))
 
-    def files(self, recursive: bool = False) -> Iterator[tuple[str, int]]:
-        """Each file's name and size, empty and hidden files included.
+    def entries(self, subfolder: str = "") -> Iterator[Entry]:
+        """What lies directly in this folder or a subfolder (given with its final slash), hidden entries included.
 
-        A name that isn't UTF-8 is given as a quoted literal, which shows in reports but has no format's ending.
+        A mounted folder is streamed name by name, and leaves the details of each file to `describe`. A name that isn't
+        UTF-8 is given as a quoted literal, which shows in reports but has no format's ending.
         """
-        entries = self.filesystem.get_file_info(fs.FileSelector(self.root, recursive=recursive))
-        for entry in (entry for entry in entries if entry.is_file):
-            try:
-                name = entry.path.removeprefix(self._path(""))
-            except UnicodeDecodeError as error:
-                name = repr(error.object.removeprefix(self._path("").encode()))
-            yield name, entry.size
+        if isinstance(self.filesystem, fs.LocalFileSystem):
+            with os.scandir(self._path(subfolder).encode()) as found:
+                yield from (_named(subfolder, entry.name, entry.is_dir()) for entry in found)
+        else:
+            found = self.filesystem.get_file_info(fs.FileSelector(self._path(subfolder).rstrip("/")))
+            yield from (_entry(subfolder + info.base_name, info) for info in found)
+
+    def describe(self, name: str) -> Entry:
+        return _entry(name, self.filesystem.get_file_info(self._path(name)))
 
     def open(self, name: str) -> BinaryIO:
         """Open a file for reading. A small one is fetched with a single request."""
@@ -134,11 +147,14 @@ class Folder:
         finally:
             self.filesystem.delete_dir(self._path(name))
 
+    def write(self, name: str) -> pa.NativeFile:
+        return self.filesystem.open_output_stream(self._path(name), compression=None)
+
     @contextmanager
     def create(self, name: str, drafts: str) -> Iterator[pa.NativeFile]:
         """Open a file for writing. It stays among the `drafts` until it is complete."""
         draft = f"{drafts}/{uuid.uuid4().hex}"
-        with self.filesystem.open_output_stream(self._path(draft), compression=None) as stream:
+        with self.write(draft) as stream:
             yield stream
         self.rename(draft, name)
 
@@ -151,6 +167,18 @@ class Folder:
         return f"{self.root}/{name}"
 
 
+class Destination(NamedTuple):
+    """Where tasks put finished files, by way of the job's `drafts`, and in which form."""
+
+    folder: str
+    drafts: str
+    file_format: str
+    encoding: str
+
+    def create(self, name: str) -> AbstractContextManager[pa.NativeFile]:
+        return open_folder(self.folder).create(name, self.drafts)
+
+
 @cache
 def open_folder(uri: str) -> Folder:
     """The folder at a full URI; each process connects to its file system once."""
@@ -166,7 +194,7 @@ def ship_package(spark: SparkSession) -> None:
     name = f"{_PACKAGE}-{uuid.uuid4().hex}.zip"
     folder = Folder(location)
     with folder.drafts() as drafts, folder.create(name, drafts) as stream, zipfile.ZipFile(stream, "w") as archive:
-        for path, source in _python_files(resources.files(_PACKAGE), _PACKAGE):
+        for path, source in _source_files(resources.files(_PACKAGE), _PACKAGE):
             archive.writestr(path, source)
     context.addPyFile(f"{location}/{name}")
     _shipped_to.add(context)
@@ -190,9 +218,20 @@ def passing_scratch(spark: SparkSession) -> Iterator[None]:
             discard_scratch(spark)
 
 
-def _python_files(package: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
+def _entry(name: str, info: fs.FileInfo) -> Entry:
+    return Entry(name, info.type == fs.FileType.Directory, info.size, info.mtime)
+
+
+def _named(subfolder: str, name: bytes, is_folder: bool) -> Entry:
+    try:
+        return Entry(subfolder + name.decode(), is_folder)
+    except UnicodeDecodeError:
+        return Entry(subfolder + repr(name), is_folder=False, size_bytes=0)
+
+
+def _source_files(package: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
     for entry in package.iterdir():
         if entry.is_dir():
-            yield from _python_files(entry, f"{path}/{entry.name}")
+            yield from _source_files(entry, f"{path}/{entry.name}")
         elif entry.name.endswith(".py"):
             yield f"{path}/{entry.name}", entry.read_bytes()

@@ -12,7 +12,7 @@ from ratemart.feeds import Feed
 from ratemart.functions.dates import as_wall_clock
 from ratemart.functions.text import quoted
 from ratemart.operators.columns import flatten_to_text, project_rename
-from ratemart.session import scratch_path, session_settings
+from ratemart.session import materialize, scratch_path, session_settings
 from ratemart.sources.storage import open_folder, qualify
 
 # RFC 4180, where Spark's defaults would treat backslashes as escapes and trim outer spaces.
@@ -42,13 +42,18 @@ def write_csv(rows: DataFrame, folder: str, encoding: str = "UTF-8") -> None:
         flatten_to_text(rows).write.options(**_DIALECT, **_WRITTEN_VALUES, encoding=encoding).csv(folder)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read UTF-8 CSV files that share one header, inferring the types if there is no schema.
+def scan_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, encoding: str = "UTF-8"
+) -> DataFrame:
+    """Read CSV files that share one header, inferring the types if there is no schema.
 
-    A file whose header isn't the schema's, or a value that doesn't fit, fails the query.
+    A file whose header isn't the schema's, or a value that doesn't fit, fails the query. Files in another
+    `encoding` are read at once, since Spark allows most charsets only while a session setting is on.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", encoding=encoding)
+    with session_settings(spark, _ANY_CHARSET):
+        rows = reader.csv(path, schema=schema, inferSchema=schema is None)
+        return rows if encoding.upper() == "UTF-8" else materialize(rows)
 
 
 def export_feed_csv(raw: DataFrame, feed: Feed, folder: str, encoding: str = "UTF-8") -> None:
@@ -56,10 +61,10 @@ def export_feed_csv(raw: DataFrame, feed: Feed, folder: str, encoding: str = "UT
     write_csv(project_rename(raw, dict(zip(feed.columns, feed.headers))), folder, encoding)
 
 
-def scan_feed_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+def scan_feed_csv(spark: SparkSession, path: str, feed: Feed, encoding: str = "UTF-8") -> DataFrame:
     """Read what `export_feed_csv` wrote."""
     schema = ", ".join(f"{quoted(field.header)} {field.dtype}" for field in feed.fields)
-    return scan_csv(spark, path, schema).toDF(*feed.columns)
+    return scan_csv(spark, path, schema, encoding).toDF(*feed.columns)
 
 
 def write_parquet(rows: DataFrame, folder: str) -> None:

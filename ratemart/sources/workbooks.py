@@ -15,12 +15,12 @@ from ratemart.feeds import Field
 from ratemart.operators.columns import flatten_to_text
 from ratemart.session import materialize
 from ratemart.sources import xlsx
-from ratemart.sources.blocks import read_blocks
 from ratemart.sources.exports import bind_rows
 from ratemart.sources.headers import expected_names, rejection_reason
 from ratemart.sources.manifest import find_files
-from ratemart.sources.pieces import map_files
+from ratemart.sources.staging import stage_files
 from ratemart.sources.storage import open_folder, qualify, ship_package
+from ratemart.sources.tasks import map_files
 
 # Hashing deals rows out a little unevenly, so the parts of a large group aim somewhat below a full sheet.
 _TARGET_FILL = 0.98
@@ -57,9 +57,9 @@ def scan_xlsx(spark: SparkSession, path: str, schema: StructType | str | None =
     Without a schema all columns are text and the first workbook names them. A workbook that is
     unreadable or has other columns fails the query, so the result is never silently incomplete.
     """
-    files = find_files(spark, path, "xlsx").files
+    staged = stage_files(find_files(spark, path, "xlsx").files)
     if schema is None:
-        first = read_blocks(files.orderBy("file_path").limit(1), with_rows=False).first()
+        first = staged.files.orderBy("file_path").first()
         if first is None or first.error:
             raise ValueError(f"no readable workbook to take the columns from in {path}")
         fields = [Field(name, name) for name in first.names]
@@ -68,9 +68,10 @@ def scan_xlsx(spark: SparkSession, path: str, schema: StructType | str | None =
         fields = [Field(column.name, column.name, column.dataType.simpleString()) for column in columns]
 
     reason = rejection_reason(expected_names((field.header for field in fields), str.strip))
-    fits_or_fails = F.assert_true(reason.isNull(), F.concat_ws(": ", "file_path", reason)).isNull()
+    if misfit := staged.files.select("file_path", reason).dropna().first():
+        raise ValueError(": ".join(misfit))
     numbered = [field._replace(name=f"value_{place}") for place, field in enumerate(fields)]
-    rows = bind_rows(read_blocks(files).where(fits_or_fails), numbered)
+    rows = bind_rows(staged, numbered)
     return rows.drop("file_path", "sheet_row").toDF(*(field.name for field in fields))
 
 

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratemart.feeds import FEEDS, Feed
 from ratemart.functions.text import clean_name
 from ratemart.plans.ingest import load_files
-from ratemart.sources.blocks import HeaderRule
-from ratemart.sources.storage import arrow_uri, qualify
-from ratemart.streaming.drop_folder import read_listings
+from ratemart.sources.manifest import list_files
+from ratemart.sources.staging import HeaderRule
+from ratemart.sources.storage import passing_scratch
 from ratemart.streaming.runner import StreamRunner
 from ratemart.warehouse import Warehouse
 
@@ -26,9 +25,17 @@ def stream_exports(
 ) -> StreamingQuery:
     """Load each new export of `feeds` into its raw table, exactly once across stops and restarts.
 
-    The stream carries only file names. Each batch goes through `load_files`, which opens just the files that
-    its ledger doesn't show as loaded, records bad ones with their reason, and makes a replayed batch harmless.
+    At every trigger, tasks list the folder and `load_files` opens only the names that are new or changed by its
+    ledger. That ledger is the saved progress: it records bad files with their reason, and makes a replay harmless.
+
+    Spark's file source would lose exports. It passes over empty files and names that start with `_` or `.`, never
+    offers a file again that it caught half copied, and can't see Chinese names unless the JVM has a UTF-8 locale.
     """
-    uri = qualify(warehouse.spark, folder)
-    listings = read_listings(warehouse.spark, arrow_uri(uri)).withColumn("folder", F.lit(uri))
-    return runner.for_each_batch(listings, "exports", lambda files: load_files(warehouse, files, feeds, header_rule))
+    spark = warehouse.spark
+
+    def load_new_files(*_: object) -> None:
+        with passing_scratch(spark):
+            load_files(warehouse, list_files(spark, folder), feeds, header_rule)
+
+    triggers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return runner.for_each_batch(triggers, "exports", load_new_files)

@@ -1,20 +1,22 @@
 """Live counterparts of the detail, summary and rate tables.
 
 Corrections come weeks after their business date and must still count, so these jobs have no watermark.
-The aggregations keep their state in RocksDB, where it grows with the number of route-days.
+They keep no state either, which would grow for ever: each batch is merged with what is stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratemart.feeds import DAMAGE, RawFeeds
+from ratemart.feeds import DAMAGE, NOT_BAGGED, RawFeeds
 from ratemart.operators.cleaning import clean_damage, clean_volume, in_known_provinces, latest_figure
 from ratemart.operators.columns import LOSSLESS_JSON
 from ratemart.operators.marts import with_damage_rate
-from ratemart.operators.summaries import ROUTE_DAY, route_daily
+from ratemart.operators.summaries import ROUTE_DAY, with_loose_pct
 from ratemart.streaming.runner import StreamRunner
 from ratemart.warehouse import Warehouse
 
@@ -39,21 +41,45 @@ def stream_damage_detail(runner: StreamRunner, warehouse: Warehouse, raw_damage:
 
 def stream_route_daily(runner: StreamRunner, warehouse: Warehouse, raw_damage: DataFrame) -> StreamingQuery:
     """Keep the daily route summary current; a report updates its own date however late it comes."""
-    return runner.upsert(route_daily(clean_damage(raw_damage)), warehouse, LIVE_ROUTE_DAILY, ROUTE_DAY)
+    reports = in_known_provinces(clean_damage(raw_damage))
+    counts = {"damaged": F.lit(1), "loose": F.col("bagged").eqNullSafe(NOT_BAGGED).cast("int")}
+
+    def total(rows: DataFrame) -> DataFrame:
+        return with_loose_pct(rows.groupBy(*ROUTE_DAY).agg(*(F.sum(name).alias(name) for name in counts)))
+
+    return _keep_totals(runner, warehouse, LIVE_ROUTE_DAILY, reports.withColumns(counts), total)
 
 
 def stream_route_rate(runner: StreamRunner, warehouse: Warehouse, raw: RawFeeds) -> StreamingQuery:
     """Keep each damaged route-day's rate current from both feeds, using its latest volume figure.
 
-    The two streams feed one aggregation instead of a join, so either may come first and a key's state
-    is a count and one figure.
+    The two streams feed one total instead of a join, so either may come first.
     """
-    reports = clean_damage(raw.damage).select(*ROUTE_DAY, F.lit(True).alias("is_damage"))
+    reports = clean_damage(raw.damage).select(*ROUTE_DAY, F.lit(1).alias("damaged"))
     figures = clean_volume(raw.volume, keep=["loaded_at"]).select(*ROUTE_DAY, "loaded_at", "unloaded")
-    totals = (
-        in_known_provinces(reports.unionByName(figures, allowMissingColumns=True))
-        .where(F.col("center").isNotNull())
-        .groupBy(*ROUTE_DAY)
-        .agg(F.count("is_damage").alias("damaged"), latest_figure()["unloaded"].alias("unloaded"))
-    )
-    return runner.upsert(with_damage_rate(totals.where(F.col("damaged") > 0)), warehouse, LIVE_ROUTE_RATE, ROUTE_DAY)
+    both = in_known_provinces(reports.unionByName(figures, allowMissingColumns=True)).dropna(subset="center")
+
+    def total(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy(*ROUTE_DAY).agg(F.sum("damaged").alias("damaged"), latest_figure().alias("latest"))
+        return with_damage_rate(totals.select(*ROUTE_DAY, "damaged", "latest.*"))
+
+    return _keep_totals(runner, warehouse, LIVE_ROUTE_RATE, both, total, "loaded_at")
+
+
+def totals_table(view: str) -> str:
+    """The table behind a live summary or rate view, and the name of its stream's checkpoint."""
+    return f"{view}_totals"
+
+
+def _keep_totals(
+    runner: StreamRunner,
+    warehouse: Warehouse,
+    view: str,
+    rows: DataFrame,
+    total: Callable[[DataFrame], DataFrame],
+    *hidden: str,
+) -> StreamingQuery:
+    query = runner.accumulate(rows, warehouse, totals_table(view), ROUTE_DAY, total)
+    shown = f"* EXCEPT ({', '.join(['batch_id', 'key_bucket', *hidden])})"
+    warehouse.create_view(view, f"SELECT {shown} FROM {warehouse.qualified(totals_table(view))} WHERE damaged > 0")
+    return query

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratemart.feeds import Feed
@@ -31,12 +32,13 @@ class StreamRunner:
 
     With an `interval` such as "1 minute" they run until stopped; without one they work through what has
     arrived and end. `state_partitions` is fixed at a query's first start and defaults to the session's
-    number of shuffle partitions.
+    number of shuffle partitions. `key_buckets` too must stay as it was for a table that exists.
     """
 
     checkpoint_root: str
     interval: str | None = None
     state_partitions: int | None = None
+    key_buckets: int = 8
 
     def checkpoint(self, name: str) -> str:
         return f"{self.checkpoint_root}/{name}"
@@ -52,7 +54,7 @@ class StreamRunner:
         """Append each distinct row whose `key` the table lacks. A replayed batch thus adds nothing."""
         warehouse.create(table, rows.schema, [DATE])
 
-        def write_batch(batch: DataFrame) -> None:
+        def write_batch(batch: DataFrame, _: int) -> None:
             with cached(batch.distinct()) as arrivals:
                 warehouse.append_new(table, arrivals, key)
 
@@ -64,18 +66,48 @@ class StreamRunner:
         """Upsert an aggregation's changed groups. They carry totals, not deltas, so a replayed batch is harmless."""
         warehouse.create(table, rows.schema, [date_column])
 
-        def write_batch(changes: DataFrame) -> None:
+        def write_batch(changes: DataFrame, _: int) -> None:
             with cached(changes):
                 warehouse.upsert(table, changes, keys, date_column)
 
         return self.for_each_batch(rows, table, write_batch)
 
-    def for_each_batch(self, rows: DataFrame, name: str, write: Callable[[DataFrame], None]) -> StreamingQuery:
-        """Hand each batch's new or changed rows to `write`, which must tolerate getting a batch twice."""
+    def accumulate(
+        self,
+        rows: DataFrame,
+        warehouse: Warehouse,
+        table: str,
+        keys: Sequence[str],
+        total: Callable[[DataFrame], DataFrame],
+    ) -> StreamingQuery:
+        """Keep `total(all rows so far)` in a table, without any state in the stream. `total` must add up its own results.
+
+        A batch's totals are added to the stored ones. Each date is stored in `key_buckets` partitions, and only the
+        touched ones are rewritten. They remember the batch that wrote them, so a replay adds nothing twice.
+        """
+        partition_by = [DATE, "key_bucket"]
+
+        def placed(totals: DataFrame, batch_id: int) -> DataFrame:
+            bucket = F.pmod(F.hash(*keys), F.lit(self.key_buckets))
+            return totals.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "key_bucket": bucket})
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            def added_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
+                applied = stored.where(F.col("batch_id") == batch_id).select(*partition_by).distinct()
+                return placed(total(stored.unionByName(changes.join(applied, partition_by, "left_anti"))), batch_id)
+
+            with cached(placed(total(batch), batch_id)) as changes:
+                warehouse.merge(table, changes, added_up, partition_by)
+
+        warehouse.create(table, placed(total(rows), 0).schema, partition_by)
+        return self.for_each_batch(rows, table, write_batch)
+
+    def for_each_batch(self, rows: DataFrame, name: str, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Hand each batch's new or changed rows and its id to `write`, which must tolerate getting a batch twice."""
         return self._start(
             rows,
             name,
-            lambda writer: writer.outputMode("update").foreachBatch(lambda batch, _: write(batch)).start(),
+            lambda writer: writer.outputMode("update").foreachBatch(write).start(),
             {"spark.sql.streaming.noDataMicroBatches.enabled": "false"},
         )
 

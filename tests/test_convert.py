@@ -6,8 +6,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from ratemart.session import session_settings
 from ratemart.sources.convert import convert_files
 from ratemart.sources.formats import FORMATS, as_text
+from ratemart.sources.inspection import csv_fields
+from ratemart.sources.manifest import list_files
+from ratemart.sources.staging import TASK_BYTES_SETTING
 from tests.export_builders import BUILDERS, csv_bytes, decode, drop
 from tests.helpers import assert_same_rows, tuples
 
@@ -27,7 +31,7 @@ def test_a_folder_is_converted_once(spark, tmp_path, source, target):
     }
     report = convert_files(spark, drop(tmp_path, files), source, target)
     assert_same_rows(
-        report.drop("file_path", "reason"),
+        report.drop("file_path", "reason", "source_encoding"),
         [
             (f"a.v2.{target}", "converted", 3, 3, 7),
             (f"header only.{target}", "converted", 0, 3, 0),
@@ -95,10 +99,40 @@ def test_a_sheet_without_a_header_keeps_its_first_row_as_data(spark, tmp_path):
     assert tuples(report.select("row_count", "column_count", "filled_cells")) == [(1, 2, 2)]
 
 
-def test_more_rows_than_a_sheet_holds_leave_no_target(spark, tmp_path):
-    report = convert_files(spark, drop(tmp_path, {"a.csv": b"x\n" * 1_048_577}), "csv", "xlsx")
-    assert report.first().status == "too_large"
-    assert [path.name for path in tmp_path.iterdir()] == ["a.csv"]
+def test_more_rows_than_a_sheet_holds_go_on_in_another_workbook(spark, tmp_path):
+    files = {"a.csv": b"h\n" + b"1\n" * 1_048_575 + b"y\nz\n", "a-2.xlsx": b"somebody else's"}
+    report = convert_files(spark, drop(tmp_path, files), "csv", "xlsx")
+    assert tuples(report.select("status", "row_count", "filled_cells")) == [("converted", 1_048_577, 1_048_577)]
+    (sequel,) = tmp_path.glob("a~*-0002.xlsx")
+    assert decode(sequel.read_bytes(), "xlsx")[:2] == (["h"], [["y"], ["z"]])
+    assert {path.name for path in tmp_path.iterdir()} == {*files, "a.xlsx", sequel.name}
+    assert (tmp_path / "a-2.xlsx").read_bytes() == files["a-2.xlsx"]
+
+
+def test_a_source_that_many_tasks_share_keeps_its_row_order(spark, tmp_path):
+    rows = [[no * 7919 % 30_011, no * 1e9 + 0.5, no % 3 == 0, f'"{no}",\r\n'] for no in range(30_000)]
+    content = csv_bytes(["n", "x", "flag", "note"], *rows, line_end="\r\n")
+    with session_settings(spark, {TASK_BYTES_SETTING: "50000", "spark.sql.files.maxPartitionBytes": "50000"}):
+        convert_files(spark, drop(tmp_path, {"a.csv": content}), "csv", "parquet")
+        table = pq.read_table(tmp_path / "a.parquet")
+        assert list(map(list, tuples(table))) == rows
+        pq.write_table(table, tmp_path / "b.parquet", row_group_size=1000)
+        convert_files(spark, str(tmp_path), "parquet", "csv")
+    assert (tmp_path / "b.csv").read_bytes() == content
+
+
+def test_gb18030_makes_a_round_trip(spark, tmp_path):
+    text = ' 中心,备注\r\n007,"😀\r\n,"\r\nshort\r\n"",NaN,stray\r\n'.replace('""', "")
+    files = {"a.csv": text.encode("utf-8-sig"), "b.csv": text.encode("gb18030"), "c.csv": b"\xff"}
+    folder, out = drop(tmp_path / "in", files | {"d.xlsx": BUILDERS["xlsx"](["中心"], ["😀"])}), tmp_path / "out"
+    options = {"target_folder": str(out), "source_encodings": ["utf-8", "gb18030"], "target_encoding": "gb18030"}
+    report = convert_files(spark, folder, "csv", "csv", **options).select("file_path", "source_encoding")
+    assert_same_rows(report, [("a.csv", "utf-8"), ("b.csv", "gb18030"), ("c.csv", None)])
+    assert [path.read_bytes() for path in out.iterdir()] == [text.encode("gb18030")] * 2
+
+    convert_files(spark, folder, "xlsx", "csv", **options)
+    fields = csv_fields(list_files(spark, str(out)), ["gb18030"]).where("file_path = 'd.csv' OR row_no = 2")
+    assert_same_rows(fields.drop("file_path"), [(0, 1, "中心"), (1, 1, "😀"), (2, 1, "short"), (2, 1, "short")])
 
 
 def test_other_formats_are_refused(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Files that are cut into pieces read as they do whole. They are made up for the tests, damaged ones included."""
+"""Files read the same however many tasks share them. They are made up for the tests, damaged ones included."""
 
 import csv
 import io
@@ -11,11 +11,10 @@ import pytest
 from ratemart.feeds import VOLUME
 from ratemart.plans.ingest import ingest_raw, read_raw
 from ratemart.session import session_settings
-from ratemart.sources.blocks import read_blocks
 from ratemart.sources.exports import scan_exports
 from ratemart.sources.inspection import infer_csv_types
 from ratemart.sources.manifest import list_files, stored_files, table_files
-from ratemart.sources.pieces import TASK_BYTES_SETTING, cut_large_files
+from ratemart.sources.staging import TASK_BYTES_SETTING, stage_files
 from tests.export_builders import csv_bytes, drop, volume_record, xlsx_bytes
 from tests.helpers import assert_same_rows, frame, tuples
 
@@ -34,22 +33,23 @@ def in_row_groups(records):
     return sink.getvalue()
 
 
+def ends_inside_quotes(text):
+    return list(csv.reader(io.StringIO(text + "\nend", newline="")))[-1] != ["end"]
+
+
 def test_csv_is_cut_only_between_records_whatever_its_quotes(spark, tmp_path):
     pick = random.Random(1)
     alphabets = ['a,\n"', 'ab破,\n\r"', "a" * 300 + ',\n"', "a\n" * 900 + ',"', 'a,""""""\n', "a,\r"]
     texts = {f"{no}.csv": '"h\n"\n' + "".join(pick.choices(letters, k=6_000)) for no, letters in enumerate(alphabets)}
     texts["one long field.csv"] = 'h\n5" pipe\n"' + "line\n" * 700 + '"\n' + "after\n" * 400
+    texts = {name: text + '"' * ends_inside_quotes(text) for name, text in texts.items()}
     contents = {name: text.encode("utf-8-sig") for name, text in texts.items()}
-    files = table_files(list_files(spark, drop(tmp_path, contents)))
-    assert cut_large_files(files).count() > 3 * len(texts)
-
-    found = [
-        (block.file_path, [cell for cell in row if cell is not None])
-        for block in read_blocks(files).collect()
-        for row in zip(*block.columns)
-    ]
+    staged = stage_files(table_files(list_files(spark, drop(tmp_path, contents))))
+    assert sum(len(scan.rows.inputFiles()) for scan in staged.scans()) > 3 * len(texts)
+
+    found = [(name, row_no, [cell or "" for cell in cells]) for name, row_no, cells in tuples(staged.cells())]
     whole = {name: list(filter(None, csv.reader(io.StringIO(text, newline="")))) for name, text in texts.items()}
-    assert sorted(found) == sorted((name, record) for name, records in whole.items() for record in records[1:])
+    assert_same_rows(found, [(name, *row) for name, records in whole.items() for row in enumerate(records[1:], 2)])
 
 
 def test_every_row_of_a_large_file_comes_once(spark, tmp_path):
@@ -59,8 +59,11 @@ def test_every_row_of_a_large_file_comes_once(spark, tmp_path):
         "下车.xlsx": xlsx_bytes(VOLUME.headers, *RECORDS),
     }
     rows = scan_exports(spark, drop(tmp_path, files), VOLUME)
-    assert_same_rows(rows.drop("sheet_row"), [(name, *record) for name in files for record in RECORDS])
-    assert rows.where("file_path = '下车.xlsx' AND sheet_row = unloaded + 2").count() == len(RECORDS)
+    assert_same_rows(rows, [(name, no, *record) for name in files for no, record in enumerate(RECORDS, 2)])
+
+    plan = rows.drop("sheet_row")._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan csv" in plan and "FileScan parquet [下车票数" in plan
+    assert "Arrow" not in plan and "Window" not in plan
 
 
 def test_a_fault_in_one_piece_rejects_the_whole_file(warehouse, tmp_path):
@@ -70,11 +73,13 @@ def test_a_fault_in_one_piece_rejects_the_whole_file(warehouse, tmp_path):
         "下车 small.csv": csv_bytes(VOLUME.headers, volume_record()),
         "下车 bad tail.csv": intact + b"\xff",
         "下车 bad head.csv": b"\xff" + intact,
+        "下车 open quote.csv": intact + b'"never closed\n' + b"a,b\n" * 900,
         "下车 stray cell.csv": intact + csv_bytes([*volume_record(), "stray"]),
     }
     report = {row.file_path: row for row in ingest_raw(warehouse, drop(tmp_path, files)).collect()}
-    assert [report[name].rows_loaded for name in files] == [len(RECORDS), 1, 0, 0, 0]
-    assert [report[name].status for name in files] == ["loaded"] * 2 + ["rejected"] * 3
+    assert [report[name].rows_loaded for name in files] == [len(RECORDS), 1, 0, 0, 0, 0]
+    assert [report[name].status for name in files] == ["loaded"] * 2 + ["rejected"] * 4
+    assert "never closed" in report["下车 open quote.csv"].reason
     assert report["下车 stray cell.csv"].reason == "unexpected column ''"
     assert read_raw(warehouse, VOLUME).count() == len(RECORDS) + 1
 
@@ -82,7 +87,7 @@ def test_a_fault_in_one_piece_rejects_the_whole_file(warehouse, tmp_path):
 def test_types_are_judged_across_pieces(spark, tmp_path):
     content = csv_bytes(["a", "b"], *[["1", "2"]] * 900, ["1.5"])
     in_folder = list_files(spark, drop(tmp_path, {"a.csv": content}))
-    in_table = stored_files(frame(spark, [("a.csv", content)], "file_path string, content binary"))
+    in_table = stored_files(frame(spark, [("a.csv", content)], "file_path string, content binary, arrived_at timestamp"))
     for files in (in_folder, in_table):
         found = infer_csv_types(files).drop("file_path").orderBy("column_no")
         assert tuples(found) == [(1, "a", "double", 0), (2, "b", "double", 1)]

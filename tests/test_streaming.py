@@ -96,7 +96,7 @@ def test_late_reports_update_their_own_date_once(runner, warehouse, deliver):
     first = [damage_row(center=None), damage_row(biz_date="2024-06-01")]
     for rows in (first, [damage_row(center=None, bagged="否"), damage_row(center="")]):
         await_queries(layers.stream_route_daily(runner, warehouse, deliver(rows)))
-    forget_last_commit(runner, layers.LIVE_ROUTE_DAILY)
+    forget_last_commit(runner, layers.totals_table(layers.LIVE_ROUTE_DAILY))
     await_queries(layers.stream_route_daily(runner, warehouse, deliver([])))
     assert_same_rows(
         warehouse.read(layers.LIVE_ROUTE_DAILY).select("biz_date", "center", "damaged", "loose_pct"),
@@ -104,6 +104,18 @@ def test_late_reports_update_their_own_date_once(runner, warehouse, deliver):
     )
 
 
+def test_a_late_report_rewrites_one_bucket_of_its_date_and_no_state_is_kept(runner, warehouse, deliver):
+    table = layers.totals_table(layers.LIVE_ROUTE_DAILY)
+
+    def files_after(rows):
+        await_queries(layers.stream_route_daily(runner, warehouse, deliver(rows)))
+        return set(warehouse.read(table).inputFiles())
+
+    before = files_after([damage_row(center=str(no)) for no in range(100)])
+    assert len(before & files_after([damage_row(center="7")])) == len(before) - 1 == runner.key_buckets - 1
+    assert not (Path(runner.checkpoint(table)) / "state").exists()
+
+
 def test_rates_follow_whichever_stream_changes(runner, warehouse, deliver):
     def rates_after(damage, volume):
         raw = RawFeeds(deliver(damage), deliver(volume, VOLUME))

@@ -21,6 +21,12 @@ def test_csv_has_its_header_without_rows_and_in_any_encoding(spark, tmp_path):
     assert [path.read_text("gb18030") for path in (tmp_path / "out").glob("*.csv")] == ["日期,n\n"]
 
 
+def test_csv_in_gb18030_reads_back(spark, tmp_path):
+    rows = frame(spark, [(" 上海😀,\n", 1)], "`中心` string, n int")
+    write_csv(rows, str(tmp_path / "out"), encoding="GB18030")
+    assert_same_rows(scan_csv(spark, str(tmp_path / "out"), encoding="GB18030").select("中心", "n"), rows)
+
+
 def test_exports_never_write_over_a_folder(spark, tmp_path):
     folder = drop(tmp_path, {"keep.txt": b"mine"})
     for write in (write_csv, write_xlsx):
