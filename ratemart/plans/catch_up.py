@@ -1,7 +1,7 @@
 """Backfilling exactly the dates that have fallen behind the raw tables, without anybody having to name them.
 
-The daily run cleans only yesterday, so rows that come later wait for a backfill. Cleaning keeps every dated
-row, which makes a date's row count a cheap sign that rows were added or withdrawn since.
+The daily run cleans only yesterday, so rows that come later wait for a backfill. A date's row count and
+the sum of its rows' hashes show whether rows were added, withdrawn or changed since.
 """
 
 from __future__ import annotations
@@ -28,17 +28,20 @@ class _Detail(NamedTuple):
 
 
 def stale_dates(warehouse: Warehouse, raw: RawFeeds) -> DataFrame:
-    """Per feed, the dates whose `stored_rows` in the detail table differ in number from their `raw_rows`."""
+    """Per feed, the dates whose detail rows differ from their cleaned raw rows, with `stored_rows` and `raw_rows`."""
 
     def counts(detail: _Detail) -> DataFrame:
-        sides = {"raw_rows": detail.clean(detail.raw).select(DATE)}
+        cleaned = detail.clean(detail.raw)
+        # Hashing passes over nulls, so which values are null is hashed too.
+        digest = F.xxhash64(*cleaned.columns, *map(F.isnull, cleaned.columns)).cast("decimal(28,0)")
+        sides = {"raw_rows": cleaned.select(DATE, digest.alias("digest"))}
         if warehouse.exists(detail.table):
-            sides["stored_rows"] = warehouse.read(detail.table).select(DATE)
+            sides["stored_rows"] = warehouse.read(detail.table).select(DATE, (-digest).alias("digest"))
         rows_on = [F.count_if(F.col("side") == side).alias(side) for side in ("stored_rows", "raw_rows")]
-        return stack("side", sides).groupBy(DATE).agg(*rows_on)
+        return stack("side", sides).groupBy(DATE).agg(*rows_on, F.sum("digest").alias("difference"))
 
     both = stack("feed", {feed: counts(detail) for feed, detail in _details(raw).items()})
-    return both.where(F.col("stored_rows") != F.col("raw_rows"))
+    return both.where((F.col("stored_rows") != F.col("raw_rows")) | (F.col("difference") != 0)).drop("difference")
 
 
 def backfill_stale_dates(warehouse: Warehouse, raw: RawFeeds) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratemart.feeds import RawFeeds
 from ratemart.functions.dates import DateRange, select_dates
 from ratemart.plans import stages
-from ratemart.plans.ingest import load_files, read_raw_feeds
+from ratemart.plans.ingest import finished_loads, load_files, read_raw_feeds
 from ratemart.session import run_together
 from ratemart.sources.manifest import list_files
 from ratemart.warehouse import Warehouse
@@ -70,8 +70,8 @@ def run_stages(
 
     Stages named in `skip` leave their tables as they are; `raw` is needed only for `clean`. A failure
     stops the run and keeps what was written, and running again is always safe. With a `run_id` every
-    finished step is recorded in the warehouse, and a run under the same id does only what is left.
-    The reports cover all dates, or those from `report_since` on.
+    finished step is recorded in the warehouse, and a run under the same id does only what is left, unless it
+    is for other dates or files have been loaded since. The reports cover all dates, or those from `report_since` on.
     """
     skip = _known_stages(skip)
     for stage, source in _BUILT_FROM.items():
@@ -87,7 +87,7 @@ def run_stages(
         "marts": {"marts": lambda: stages.refresh_marts(warehouse)},
         "reports": {"reports": lambda: stages.refresh_reports(warehouse, report_since)},
     }
-    journal, stages_run = _Journal(warehouse, run_id), 0
+    journal, stages_run = _Journal(warehouse, run_id, dates), 0
     for stage in STAGES:
         left = {step: refresh for step, refresh in steps[stage].items() if step not in journal.finished}
         if stage in skip or not left:
@@ -109,7 +109,9 @@ def _known_stages(names: Iterable[str]) -> set[str]:
 class _Journal:
     """The steps that a run has finished. They are stored only if the run has an id."""
 
-    def __init__(self, warehouse: Warehouse, run_id: str | None):
+    def __init__(self, warehouse: Warehouse, run_id: str | None, dates: DateRange):
+        if run_id is not None:
+            run_id = f"{run_id}: {dates.start} to {dates.end} after load {max(finished_loads(warehouse), default=0)}"
         self._warehouse, self._run_id, self._one_writer = warehouse, run_id, Lock()
         self.finished: list[str] = []
         if run_id is not None and warehouse.exists(JOURNAL):

@@ -2,9 +2,11 @@
 
 import pytest
 
-from ratemart.feeds import COMPLAINTS, DAMAGE, VOLUME, read_volume
+from ratemart.feeds import COMPLAINTS, DAMAGE, VOLUME, Feed, Field, read_volume
 from ratemart.functions.dates import select_dates
-from ratemart.plans.ingest import LEDGER, ingest_raw, read_raw
+from ratemart.plans.custom_feeds import ingest_custom_feeds, read_custom_feed
+from ratemart.plans.ingest import LEDGER, finished_loads, ingest_raw, read_raw
+from ratemart.sources.manifest import list_files
 from ratemart.warehouse import Warehouse
 from tests.export_builders import csv_bytes, damage_record, drop, parquet_bytes, volume_record, xlsx_bytes
 from tests.helpers import assert_same_rows, day, tuples
@@ -80,3 +82,42 @@ def test_a_crash_before_the_ledger_loses_and_doubles_nothing(spark, warehouse, t
 
     ingest_raw(warehouse, drop(tmp_path / "after", {"下车.csv": VOLUME_FILE}))
     assert tuples(read_raw(warehouse, VOLUME).select("file_path")) == [("下车.csv",)] * 3
+
+
+def test_a_rerun_opens_no_rejected_file_and_commits_no_load(warehouse, tmp_path):
+    folder = drop(tmp_path, {"下车.csv": VOLUME_FILE, "破损.csv": VOLUME_FILE})
+    for _ in range(2):
+        ingest_raw(warehouse, folder)
+    assert finished_loads(warehouse) == [1]
+
+
+def test_the_caller_can_declare_another_feed(warehouse, tmp_path):
+    night = Feed("night", "夜班", (*VOLUME.fields, Field("shift", "班次", "int")))
+    ingest_raw(warehouse, drop(tmp_path, {"夜班下车.csv": csv_bytes(night.headers, [*volume_record(), 3])}), [night])
+    assert tuples(read_raw(warehouse, night).select("unloaded", "shift")) == [(1000, 3)]
+
+
+def test_an_undeclared_feed_makes_its_table_and_later_files_must_match(spark, warehouse, tmp_path):
+    def load(files):
+        report = ingest_custom_feeds(warehouse, list_files(spark, drop(tmp_path, files)), {"班次": "shifts", "班": "other"})
+        return report.drop("table_name", "error")
+
+    load({"班次 1.csv": csv_bytes(["a.b", "A b", "load_id"], [1, "NaN", 3]), "班.csv": csv_bytes(["x", " x"])})
+    later = {
+        "班次 2.parquet": parquet_bytes(["load_id", "a-b", "A_b"], [True, 2.5, "text"]),
+        "班次 3.xlsx": xlsx_bytes(["a_b", "new"], [1, 2]),
+        "班次 4.csv": b"",
+        "roster.csv": b"x",
+    }
+    for files in (later, {}):
+        assert_same_rows(
+            load(files),
+            [
+                ("班.csv", "bad_header", None, None, 0, 0),
+                ("班次 1.csv", "created", None, None, 1, 2),
+                ("班次 2.parquet", "appended", None, None, 1, 3),
+                ("班次 3.xlsx", "mismatch", ["A_b", "load_id"], ["new"], 0, 0),
+                ("班次 4.csv", "unreadable", None, None, 0, 0),
+            ],
+        )
+    assert_same_rows(read_custom_feed(warehouse, "shifts").drop("file_path"), [("1", "NaN", "3"), ("2.5", "text", "True")])

@@ -9,10 +9,12 @@ from ratemart.feeds import DAMAGE, VOLUME
 from ratemart.functions.dates import ALL_DATES, select_dates
 from ratemart.operators.cleaning import clean_damage
 from ratemart.plans import catch_up, stages, status, volume
-from ratemart.plans.refresh import StaleInputWarning, daily_refresh, run_stages
+from ratemart.plans.ingest import ingest_raw, read_raw
+from ratemart.plans.refresh import STAGES, StaleInputWarning, daily_refresh, run_stages
+from ratemart.plans.retraction import retract_exports
 from ratemart.warehouse import Warehouse
 from tests.export_builders import csv_bytes, damage_record, drop, volume_record, xlsx_bytes
-from tests.helpers import assert_same_rows, damage_row, day, raw_feeds, tuples, volume_frame, volume_row
+from tests.helpers import assert_same_rows, damage_row, day, frame, raw_feeds, tuples, volume_frame, volume_row
 
 
 def test_mornings_clean_only_yesterday_until_a_backfill(warehouse, tmp_path):
@@ -140,3 +142,42 @@ def test_corrections_win_in_whatever_order_loads_come(spark):
             volume.upsert_volume(warehouse, volume_frame(spark, load))
         stored = warehouse.read(volume.CURRENT_VOLUME).select("center", "unloaded", "loaded_at")
         assert_same_rows(stored, [(None, None, late), ("A", -5, early)])
+
+
+def test_a_date_is_stale_even_if_its_row_count_is_unchanged(spark, warehouse):
+    before = raw_feeds(spark, [damage_row(severity="x", bagged=None)], [volume_row(), volume_row(biz_date="2024-03-02")])
+    stages.backfill_detail(warehouse, before, ALL_DATES.start, ALL_DATES.end)
+    volumes = [volume_row(unloaded=5), volume_row(biz_date="2024-03-02")]
+    now = raw_feeds(spark, [damage_row(severity=None, bagged="x")], volumes)
+    stale = catch_up.backfill_stale_dates(warehouse, now)
+    assert_same_rows(stale, [(feed, day("2024-03-01"), 1, 1) for feed in ("damage", "volume")])
+    assert_same_rows(warehouse.read(stages.VOLUME_DETAIL).select("unloaded"), [(5,), (1000,)])
+    assert catch_up.stale_dates(warehouse, now).isEmpty()
+
+
+def test_a_resumed_run_cleans_new_files_and_other_dates(warehouse, tmp_path):
+    def detail_rows(files, start):
+        daily_refresh(warehouse, drop(tmp_path, files), start=day(start), run_id="same", skip=STAGES[1:])
+        return warehouse.read(stages.DAMAGE_DETAIL).count()
+
+    content = csv_bytes(DAMAGE.headers, damage_record("2024-03-01"), damage_record("2024-03-02"))
+    assert detail_rows({"破损 1.csv": content}, "2024-03-01") == 1
+    assert detail_rows({"破损 2.csv": content}, "2024-03-01") == 2
+    assert detail_rows({}, "2024-03-02") == 4
+
+
+def test_a_retracted_file_leaves_every_layer_and_stays_out(spark, warehouse, tmp_path):
+    files = {
+        "破损.csv": csv_bytes(DAMAGE.headers, damage_record("2024-03-01"), damage_record("2024-03-03")),
+        "破损 wrong.csv": csv_bytes(DAMAGE.headers, *map(damage_record, ["2024-03-01", "2024-03-02", "junk"])),
+    }
+    folder = drop(tmp_path, files)
+    daily_refresh(warehouse, folder, start=ALL_DATES.start, end=ALL_DATES.end)
+    untouched = {path for path in warehouse.read(stages.DAMAGE_DETAIL).inputFiles() if "2024-03-03" in path}
+
+    retract_exports(warehouse, frame(spark, [("破损 wrong.csv",), ("破损 never loaded.csv",)], "file_path string"))
+    assert_same_rows(ingest_raw(warehouse, folder).select("status", "rows_loaded"), [("loaded", 2), ("retracted", 0)])
+    assert read_raw(warehouse, DAMAGE).count() == 2
+    assert untouched < set(warehouse.read(stages.DAMAGE_DETAIL).inputFiles())
+    report = warehouse.read(stages.ROUTE_REPORT)
+    assert (report.first().period_damaged, report.columns[6:]) == (2, ["2024-03-01", "2024-03-03"])
