@@ -88,7 +88,7 @@ def _split_recursively(
         members = _split(nodes, threshold)
         sizes = members.groupBy("path").count().where(F.col("count") > 1)
         buckets = materialize(join_back(members, sizes, ["path"]))
-        small = buckets.where(F.col("count") <= limit).select("path", "set_id", F.lit(None).cast("long").alias("leader"))
+        small = buckets.where(F.col("count") <= limit).selectExpr("path", "set_id", "bigint(NULL) AS leader")
         large = buckets.where(F.col("count") > limit)
         if large.isEmpty():
             yield small
@@ -131,7 +131,8 @@ def _brute_force(members: DataFrame, agreement: int) -> DataFrame:
 
     buckets = members.groupBy("path").agg(F.collect_list(F.struct("set_id", "tokens")).alias("bucket"))
     groups = buckets.select(F.explode(similar_groups("bucket")).alias("ids")).distinct()
-    return groups.select(F.xxhash64("ids").alias("group"), F.explode("ids").alias("set_id"), F.col("ids")[0].alias("leader"))
+    named = groups.withColumns({"group": F.xxhash64("ids"), "leader": F.col("ids")[0]})
+    return named.select("group", F.explode("ids").alias("set_id"), "leader")
 
 
 def _connected_groups(set_ids: np.ndarray, tokens: np.ndarray, agreement: int) -> list[list[int]]:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from ratemart.llm.tokens import text_slices
 from ratemart.sources.storage import ship_package
@@ -60,7 +61,7 @@ def valid_text(column: str = "text") -> Column:
 
 
 def map_texts(
-    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, column: str = "text"
+    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: DataType | str, column: str = "text"
 ) -> Column:
     """A column that `compute` works out from bounded slices of whole texts. Only the text leaves the JVM."""
     ship_package(spark)

@@ -48,7 +48,8 @@ def benchmark_matches(
     items = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"), "text")
     items = items.distinct().select("item", canonicalise(F.col("text")).alias("form"))
     items = materialize(items.withColumn("item_words", F.size("form.words")))
-    items = items.where(F.col("item_words") >= min_fixed_words).withColumn("width", F.least("item_words", F.lit(window)))
+    width = F.least("item_words", F.lit(window))
+    items = items.where(F.col("item_words") >= min_fixed_words).withColumn("width", width)
 
     widths = items.agg(F.collect_set("width")).first()[0] or [window]
     item_windows = materialize(_item_windows(items, widths, min_fixed_words))
@@ -171,7 +172,7 @@ def _check_slots(alignments: DataFrame, docs: DataFrame, items: DataFrame) -> Da
 
 
 def _consistency(slots: Column) -> Column:
-    """1 less the conflicts per slot. A conflict is a second filler for one original, or a name that fills in for two."""
+    """1 less the conflicts per slot. A conflict is a second filler for one original, or one name put in for two."""
 
     def surplus(bindings: Column, side: str) -> Column:
         pairs = F.zip_with(bindings["original"], bindings["filler"], lambda a, b: F.concat_ws(" ", a, b))

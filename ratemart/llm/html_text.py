@@ -43,7 +43,9 @@ def extract_text(pages: DataFrame, column: str = "html") -> DataFrame:
 
 
 def render(page: str) -> tuple[str | None, str]:
-    root, title = parse(page.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
+    """One page's title and text."""
+    page = page.removeprefix("\N{BYTE ORDER MARK}").replace("\0", "")
+    root, title = parse(page.replace("\r\n", "\n").replace("\r", "\n"))
     return title, "\n".join(_Flow().lay_out(root))
 
 

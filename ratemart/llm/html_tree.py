@@ -121,7 +121,7 @@ class _Builder:
                 self.start("tr")
 
     def _attach(self, tag: str, source: str) -> Element:
-        """A hidden element is built like any other but never joins the tree. One nested too deeply only lends its text."""
+        """A hidden element never joins the tree, and one nested too deeply only lends its text."""
         parent = self.open[-1]
         element = Element(tag, shows_text=parent.shows_text)
         if source:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratemart.functions.text import quoted
 from ratemart.llm.chosen_path import SKETCH, candidate_groups, sketch
 from ratemart.llm.corpus import document_key, join_back, map_texts, unused_name
 from ratemart.llm.shingles import component_roots, intersection_sizes, shingle_sets
@@ -66,11 +67,15 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
-    """One row of each of the `near_duplicate_classes`, its representative, with its columns as they are."""
+    """One row of each of the `near_duplicate_classes`, its representative, with its columns as they are.
+
+    Of several rows of that document, the one whose other columns come first as JSON text stays.
+    """
     key = unused_name(docs.columns, "doc")
     classes = near_duplicate_classes(docs, **options)
     copies = classes.where(F.col("doc") != F.col("representative")).select(F.col("doc").alias(key))
-    return docs.withColumn(key, document_key()).dropDuplicates([key]).join(copies, key, "left_anti").drop(key)
+    first_row = F.min_by(F.struct("*"), F.to_json(F.struct(*map(quoted, docs.drop("text").columns)))).alias("row")
+    return docs.groupBy(document_key().alias(key)).agg(first_row).join(copies, key, "left_anti").select("row.*")
 
 
 def _candidates(groups: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -111,8 +116,8 @@ def _mark_cores(candidates: DataFrame, threshold: float, block_sets: int) -> Dat
 
 def _core_links(placed: DataFrame) -> DataFrame:
     members = placed.where("in_core")
-    cores = members.groupBy("home").agg(F.min("set_id").alias("root"), F.sum("copies").alias("rows"))
-    return join_back(members, cores, ["home"]).select("set_id", "root", (F.col("rows") - F.col("copies")).alias("links"))
+    cores = members.groupBy("home").agg(F.min("set_id").alias("root"), F.sum("copies").alias("all_copies"))
+    return join_back(members, cores, ["home"]).selectExpr("set_id", "root", "all_copies - copies AS links")
 
 
 def _place_in_blocks(sets: DataFrame, block_sets: int, block_shingles: int) -> DataFrame:
@@ -169,5 +174,7 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
         .withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
     )
     labelled = materialize(labelled.where(F.col("n_links") > 0))
-    classes = labelled.groupBy("component").agg(F.min("doc").alias("representative"), F.sum("copies").alias("class_size"))
+    classes = labelled.groupBy("component").agg(
+        F.min("doc").alias("representative"), F.sum("copies").alias("class_size")
+    )
     return join_back(labelled, classes, ["component"]).select("set_id", "representative", "class_size", "n_links")

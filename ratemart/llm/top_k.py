@@ -72,7 +72,7 @@ def replicate(
     block_queries: int,
     block_candidates: int,
 ) -> DataFrame:
-    """Every vector, marked `is_query` or not, once for each block (`group`, `query_block`, `candidate_block`) it joins."""
+    """Every vector, marked `is_query` or not, once per block (`group`, `query_block`, `candidate_block`) it is in."""
     ship_package(queries.sparkSession)
     points = materialize(_usable(queries, True).unionByName(_usable(candidates, False)))
     is_query = F.col("is_query")

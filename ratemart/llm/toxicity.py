@@ -10,12 +10,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from ratemart.llm import toxicity_grammar as grammar
 from ratemart.llm.corpus import map_texts, with_fields
@@ -28,7 +30,18 @@ REJECT_AT = 0.7
 
 _STEM_LETTERS = 5
 _SENTENCE_WORDS = 30
-_SCORES = "toxicity double, weight double, n_words long, clauses array<struct<pattern string, weight double, words string>>"
+_CLAUSE = pa.struct({"pattern": pa.string(), "weight": pa.float64(), "words": pa.string()})
+_SCORES = pa.struct(
+    {"toxicity": pa.float64(), "weight": pa.float64(), "n_words": pa.int64(), "clauses": pa.list_(_CLAUSE)}
+)
+
+
+class _Match(NamedTuple):
+    """The tokens of a clause, its strongest pattern, and the weight of all its patterns."""
+
+    span: slice
+    pattern: str
+    weight: float
 
 
 @dataclass(frozen=True)
@@ -47,17 +60,16 @@ class ToxicityModel:
         listed = _look_up(words, grammar.WORD_CLASSES, -1)
         symbols = tokens.look_up(np.where(listed < 0, open_class, listed).astype(np.int8))
 
-        starts, weights, clauses = [], [], []
-        for start, end, pattern, weight in _match_clauses(symbols, tokens.look_up(strengths).values):
-            spelled = " ".join(tokens.vocabulary[token].as_py() for token in tokens.ids.values[start:end].tolist())
-            starts.append(start), weights.append(weight), clauses.append((pattern, weight, spelled))
-        per_text = Ragged(np.array(weights, float), np.searchsorted(starts, symbols.offsets))
+        found = list(_match_clauses(symbols, tokens.look_up(np.where(listed < 0, strengths, 1.0)).values))
+        written = tokens.vocabulary.to_numpy(zero_copy_only=False)
+        clauses = [(match.pattern, match.weight, " ".join(written[tokens.ids.values[match.span]])) for match in found]
+        offsets = np.searchsorted([match.span.start for match in found], symbols.offsets)
+        per_text = Ragged(np.array([match.weight for match in found], float), offsets)
 
         weight, n_words = per_text.reduce(np.add), tokens.look_up(is_word.astype(np.int64)).reduce(np.add)
-        clause_type = pa.struct({"pattern": pa.string(), "weight": pa.float64(), "words": pa.string()})
-        matched = pa.ListArray.from_arrays(per_text.offsets.astype(np.int32), pa.array(clauses, clause_type))
+        matched = pa.ListArray.from_arrays(per_text.offsets.astype(np.int32), pa.array(clauses, _CLAUSE))
         toxicity = sigmoid(_features(weight, n_words) @ self.coefficients)
-        return pa.StructArray.from_arrays([toxicity, weight, n_words, matched], ["toxicity", "weight", "n_words", "clauses"])
+        return pa.StructArray.from_arrays([toxicity, weight, n_words, matched], type=_SCORES)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -103,23 +115,21 @@ def fit_toxicity(
 
 def _scores(spark: SparkSession, model: ToxicityModel) -> Column:
     shared = spark.sparkContext.broadcast(model)
-    return map_texts(spark, lambda texts: shared.value.score(texts), _SCORES)
+    return map_texts(spark, lambda texts: shared.value.score(texts), from_arrow_type(_SCORES))
 
 
-def _match_clauses(symbols: Ragged, strengths: np.ndarray) -> Iterable[tuple[int, int, str, float]]:
-    """Start, end, strongest pattern and weight of each matched clause. One without an attacking word can't match."""
-    kinds = _without_stray_quotes(symbols)
+def _match_clauses(symbols: Ragged, strengths: np.ndarray) -> Iterable[_Match]:
+    """Run the grammar over the clauses, in order. One without an attacking word can't match, and is passed over."""
+    machine, kinds = grammar.clause_grammar(), _without_stray_quotes(symbols)
     stops, quotes = np.flatnonzero(kinds == grammar.STOP), np.flatnonzero(kinds == grammar.QUOTE)
     bounds = np.sort(np.concatenate([symbols.offsets, stops, stops + 1]))
     attacks = np.flatnonzero((kinds == grammar.INSULT) | (kinds == grammar.HARM))
     for clause in np.unique(np.searchsorted(bounds, attacks, side="right")):
         start, end = bounds[clause - 1], bounds[clause]
         opening = grammar.QUOTE if np.searchsorted(quotes, start) % 2 else grammar.LINK
-        endings = grammar.clause_grammar().weigh(
-            [opening, *kinds[start:end].tolist()], [1.0, *(strength or 1.0 for strength in strengths[start:end].tolist())]
-        )
+        endings = machine.weigh([opening, *kinds[start:end].tolist()], [1.0, *strengths[start:end].tolist()])
         if endings:
-            yield start, end, grammar.pattern_name(max(endings, key=endings.get)), sum(endings.values())
+            yield _Match(slice(start, end), grammar.pattern_name(max(endings, key=endings.get)), sum(endings.values()))
 
 
 def _without_stray_quotes(symbols: Ragged) -> np.ndarray:

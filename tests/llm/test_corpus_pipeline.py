@@ -16,7 +16,8 @@ def write_tables(spark, folder, rows, items):
 def test_every_stage_takes_effect_and_spares_the_other_documents(spark, tmp_path):
     footer, essay, item = prose(1, 15), prose(2, 5000), prose(3, 30)
     rows = [(1, f"{prose(4, 40)}\n{footer}"), (2, f"{prose(5, 40)}\n{footer}"), (3, essay), (4, None), (5, "")]
-    rows += [(None, prose(6, 40)), rows[0], (10, "I will kill you"), (11, essay), (12, f"{essay} too"), (13, f"so {item}")]
+    rows += [(None, prose(6, 40)), rows[0]]
+    rows += [(10, "I will kill you"), (11, essay), (12, f"{essay} too"), (13, f"so {item}")]
     folder = write_tables(spark, tmp_path, rows, [(1, item)])
 
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -39,11 +39,12 @@ def test_reparameterised_questions_are_caught_only_if_their_slots_are_consistent
         ("9 8 7 6 5 4 3 2 1 0 and yes", []),
     ]
     items = frame(spark, [(1, ORIGINAL), (2, SHORT), (3, passage), (4, "1 2 3 4 5 6 7 8 9 10"), (5, "yes")], ITEMS)
-    docs = documents(spark, [(n, f"{prose(n + 9, 30)} {text} {prose(-n - 99, 9)}") for n, (text, _) in enumerate(cases)])
+    docs = documents(spark, enumerate(f"{prose(2, 30)} {text} {prose(3, 9)}" for text, _ in cases))
     flagged = flag_contamination(docs, items, broadcast_windows=broadcast_windows)
     assert not runs_python(flagged)
     for row in flagged.collect():
-        assert [(match.item_id, match.matched_words, match.changed_slots) for match in row.matches] == cases[row.doc_id][1]
+        found = [(match.item_id, match.matched_words, match.changed_slots) for match in row.matches]
+        assert found == cases[row.doc_id][1]
         assert row.contaminated == bool(row.matches)
 
 
@@ -51,8 +52,8 @@ def test_odd_rows_and_the_end_of_a_very_long_text(spark):
     clean = [(1, None), (2, ""), (3, "fine"), (3, "fine"), (None, "also fine")]
     leaked = [(3, ORIGINAL), (None, SHORT), (None, SHORT), (4, f"{prose(0, 300_000)} {ORIGINAL}")]
     docs = with_clashing_columns(documents(spark, clean + leaked))
-    items = with_clashing_columns(frame(spark, [(1, ORIGINAL), (1, ORIGINAL), (None, SHORT), (2, None), (3, "")], ITEMS))
-    kept = drop_contaminated(docs, items)
+    items = frame(spark, [(1, ORIGINAL), (1, ORIGINAL), (None, SHORT), (2, None), (3, "")], ITEMS)
+    kept = drop_contaminated(docs, with_clashing_columns(items))
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
@@ -63,7 +64,7 @@ def test_empty_tables(spark):
 
 
 def test_job_flags_the_documents_that_a_substring_search_finds(spark, sample_dir):
-    items = [text.lower().split() for (text,) in tuples(queries.read_table(spark, sample_dir, "benchmark").select("text"))]
+    items = [item.text.lower().split() for item in queries.read_table(spark, sample_dir, "benchmark").collect()]
     passages = [" ".join(words[at : at + 13]) for words in items for at in range(len(words) - 12)]
     texts = tuples(queries.read_table(spark, sample_dir, "documents").select("doc_id", "text"))
     spaced = [(doc_id, " ".join(text.lower().split())) for doc_id, text in texts]

@@ -57,7 +57,8 @@ def test_very_long_and_deep_pages_keep_all_their_text(unit):
 
 def test_odd_rows(spark):
     page = "<title> A &amp;\nB </title>hi"
-    pages = frame(spark, [(1, page, 5), (1, page, 5), (None, None, 5), (2, "", 5)], "page_id long, html string, text int")
+    rows = [(1, page, 5), (1, page, 5), (None, None, 5), (2, "", 5)]
+    pages = frame(spark, rows, "page_id long, html string, text int")
     result = extract_text(with_clashing_columns(pages)).select("page_id", "title", "text", "result")
     assert_same_rows(result, [*[(1, "A & B", "hi", "mine")] * 2, (None, None, "", "mine"), (2, None, "", "mine")])
     assert extract_text(pages.limit(0)).collect() == []

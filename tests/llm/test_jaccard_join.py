@@ -17,7 +17,7 @@ from tests.llm.corpora import documents, prose, with_clashing_columns
 def compare_every_pair(rows):
     words = [re.findall(r"[^\W_]+", (text or "").lower()) for _, text in rows]
     sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for own in words]
-    partners = [[n for n, other in enumerate(sets) if own and 9 * len(own & other) >= 4 * (len(own) + len(other))] for own in sets]
+    partners = [[n for n, b in enumerate(sets) if a and 9 * len(a & b) >= 4 * (len(a) + len(b))] for a in sets]
     for number, (doc_id, _) in enumerate(rows):
         members, frontier = {number}, {number}
         while frontier := {partner for member in frontier for partner in partners[member]} - members:

@@ -50,7 +50,7 @@ def test_successor_search_finds_the_tightest_compatible_bin(items, source_limit)
 
 def test_hot_source_and_cluster_are_spread_and_the_layout_does_not_matter(spark):
     chance = random.Random(0)
-    rows = [(n, "", "hot" if n % 3 == 0 else f"s{n % 50}", chance.randint(1, 60), n * (n % 3 != 1)) for n in range(3000)]
+    rows = [(n, "", f"s{n % 50}" if n % 3 else "hot", chance.randint(1, 60), n * (n % 3 != 1)) for n in range(3000)]
     docs = frame(spark, rows, "doc_id long, text string, source string, length int, family long")
     options = dict(capacity=64, source_limit=1, tokens=F.col("length"), cluster=F.col("family"), pieces_per_shard=500)
     placements = pack_documents(docs, **options).collect()

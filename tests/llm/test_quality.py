@@ -18,7 +18,8 @@ def test_descent_finds_the_optimum_that_a_grid_search_finds():
     points, signs = np.array([-2.0, -1.0, 0.4, -0.2, 1.0, 1.5]), np.array([-1.0, -1, -1, 1, 1, 1])
 
     def objective(weight, bias):
-        return (weight**2 + bias**2) / 2 + 2 * sum(np.maximum(0, 1 - y * (weight * x + bias)) for x, y in zip(points, signs))
+        hinge = sum(np.maximum(0, 1 - y * (weight * x + bias)) for x, y in zip(points, signs))
+        return (weight**2 + bias**2) / 2 + 2 * hinge
 
     rows = Ragged(points, np.arange(7))
     (weight,), bias = dual_coordinate_descent(rows.with_values(np.zeros(6, int)), rows, signs, width=1, cost=2.0)

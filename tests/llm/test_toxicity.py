@@ -15,7 +15,8 @@ LABELS = "doc_id long, label int"
 
 
 def test_composition_multiplies_along_paths_and_adds_over_them():
-    may_rewrite = Transducer.from_rules([0, 1], [Rule(START, [0], START, 2.0, writes=1), Rule(START, [0, 1], START)], {})
+    rules = [Rule(START, [0], START, 2.0, writes=1), Rule(START, [0, 1], START)]
+    may_rewrite = Transducer.from_rules([0, 1], rules, {})
     rules = [Rule(START, [1], "one", 5.0), Rule(START, OTHERWISE, START), Rule("one", [0], "one")]
     exactly_one = Transducer.from_rules([0, 1], rules, {START: 0.0})
     assert may_rewrite.compose(exactly_one).weigh([0, 0, 0], [1, 1, 0.5]) == {(START, "one"): 2 * 5 * 2.5}
@@ -58,14 +59,15 @@ def test_odd_rows_and_the_end_of_a_very_long_text(spark):
 
 def test_insults_are_learned_and_copies_do_not_taint_their_other_words(spark):
     chance, invented = random.Random(0), ["snarg", "blorf", "wuzzock"]
-    rows = [(n, f"{prose(n, 60)} creep" + "".join(f". {chance.choice(invented)}" for _ in range(2 * (n % 8 == 0)))) for n in range(400)]
+    insults = [chance.choices(invented, k=0 if n % 8 else 2) for n in range(400)]
+    rows = [(n, ". ".join([f"{prose(n, 60)} creep", *own])) for n, own in enumerate(insults)]
     rows += [(1000 + 8 * n, f"{rows[0][1]} bystander {n}") for n in range(40)]
     labels = [(doc_id, int(doc_id % 8 == 0)) for doc_id, _ in rows] + [(None, 1), (1, None), (2, 1), (3, 0)]
     model = fit_toxicity(documents(spark, rows), frame(spark, labels, LABELS))
     assert all(model.insults[word] > 0.9 for word in invented)
     assert model.insults["creep"] == 0 and "bystander" not in model.insults
 
-    unseen = [f"{prose(-1, 50)} wuzzocks and snarg", prose(-2, 50), "you blorf", "you are not a blorf"]
+    unseen = [f"{prose(901, 50)} wuzzocks and snarg", prose(902, 50), "you blorf", "you are not a blorf"]
     assert [row["toxicity"] >= REJECT_AT for row in model.score(pa.array(unseen)).to_pylist()] == [True, False] * 2
 
 
@@ -77,6 +79,7 @@ def test_empty_table(spark):
 
 def test_job_is_accurate_on_held_out_documents(spark, sample_dir):
     scored = queries.toxicity_scores(spark, sample_dir).where("held_out")
-    outcomes = tuples(scored.join(queries.read_table(spark, sample_dir, "labels"), "doc_id").select("toxic", "predicted"))
+    labels = queries.read_table(spark, sample_dir, "labels")
+    outcomes = tuples(scored.join(labels, "doc_id").select("toxic", "predicted"))
     assert outcomes.count((1, 1)) >= 2 * outcomes.count((1, 0))
     assert outcomes.count((0, 1)) <= len(outcomes) / 50
