@@ -47,7 +47,7 @@ def rate_level_shifts(
         if searched.isEmpty():
             break
 
-    totals = F.struct(F.count("*").alias("days"), F.sum("damaged").alias("damaged"), F.sum("unloaded").alias("unloaded"))
+    totals = F.struct(F.count("*").alias("days"), *(F.sum(name).alias(name) for name in ("damaged", "unloaded")))
     before, after = F.col("before"), F.col("after")
     return (
         reduce(DataFrame.union, finished)

@@ -41,7 +41,8 @@ def ingest_custom_feeds(warehouse: Warehouse, files: DataFrame, rules: Mapping[s
     again once they change. Returns the latest ledger entry of every file that a rule applies to.
     """
     warehouse.create(LEDGER, StructType.fromDDL(_LEDGER_SCHEMA), ["load_id"])
-    routed = route_files(files, rules).dropna(subset="feed").withColumn("version", F.xxhash64("size_bytes", "arrived_at"))
+    routed = route_files(files, rules).dropna(subset="feed")
+    routed = routed.withColumn("version", F.xxhash64("size_bytes", "arrived_at"))
     with passing_scratch(warehouse.spark):
         pending = materialize(unseen_files(routed, warehouse.read(LEDGER), _STORED))
         if not pending.isEmpty():
@@ -81,7 +82,10 @@ def _load_table(warehouse: Warehouse, staged: StagedFiles, table: str, load_id:
     wanted = [column.partition(" ")[0] for column in columns]
 
     is_new = warehouse.read(LEDGER).where((F.col("table_name") == table) & F.col("status").isin(*_STORED)).isEmpty()
-    lacking = {"missing_columns": F.array_except(F.lit(wanted), names), "extra_columns": F.array_except(names, F.lit(wanted))}
+    lacking = {
+        "missing_columns": F.array_except(F.lit(wanted), names),
+        "extra_columns": F.array_except(names, F.lit(wanted)),
+    }
     status = (
         F.when(F.col("error").isNotNull(), "unreadable")
         .when(~is_usable, "bad_header")
@@ -99,7 +103,8 @@ def _load_table(warehouse: Warehouse, staged: StagedFiles, table: str, load_id:
     places = F.transform(F.lit(wanted), lambda name: F.array_position(names, name).cast("int") - 1).alias("places")
     rows = staged.cells(table).join(judged.where(status.isin(*_STORED)).select("file_path", places), "file_path")
     values = (F.get("cells", F.col("places")[no]).alias(column) for no, column in enumerate(columns))
-    warehouse.overwrite_partitions(table, rows.select("file_path", *values, F.lit(load_id).alias("load_id")), ["load_id"])
+    bound = rows.select("file_path", *values, F.lit(load_id).alias("load_id"))
+    warehouse.overwrite_partitions(table, bound, ["load_id"])
 
     filled = F.sum(filled_cells(F.array(*map(quoted, columns)))).alias("filled_cells")
     stored = warehouse.read(table).where(F.col("load_id") == load_id)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ratemart.feeds import BIZ_DATE, Feed, Field
 from ratemart.functions.text import convert_value
-from ratemart.sources.headers import expected_names, rejection_reason
 from ratemart.sources.manifest import list_files, table_files
 from ratemart.sources.staging import HeaderRule, Scan, StagedFiles, stage_files
 

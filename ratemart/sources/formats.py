@@ -143,8 +143,10 @@ def encode_csv(stream: BinaryIO, grid: Grid, encoding: str = UTF_8) -> None:
         csv.writer(text).writerows(rows)
         return text.getvalue()
 
-    blocks = (zip(*(text_column(cells).to_numpy(zero_copy_only=False) for cells in columns)) for _, columns in grid.blocks)
-    write_text(stream, map(lines, chain([[grid.header]], blocks)), encoding)
+    def rows_of(block: Block) -> Iterable[Sequence]:
+        return zip(*(text_column(cells).to_numpy(zero_copy_only=False) for cells in block.columns))
+
+    write_text(stream, map(lines, chain([[grid.header]], map(rows_of, grid.blocks))), encoding)
 
 
 def encode_xlsx(stream: BinaryIO, grid: Grid) -> Iterator[Sequence]:

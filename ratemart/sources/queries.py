@@ -1,7 +1,7 @@
 """File inspections and exports, run on a folder of Parquet tables.
 
-`export_files` is an archive of the drop folder, with one row per file (`file_path`, `arrived_at`, `content`). Exports go
-to the given folder, or to a new scratch one, and return what can be read back from it.
+`export_files` is an archive of the drop folder, with one row per file (`file_path`, `arrived_at`, `content`).
+Exports go to the given folder, or to a new scratch one, and return what can be read back from it.
 """
 
 from __future__ import annotations
@@ -44,7 +44,8 @@ def define_database_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the PostgreSQL tables that the complaints and each archived Parquet file would be loaded into."""
     of_files = inspection.database_columns(_archived_files(spark, data_dir))
     columns = enumerate(postgres_columns(read_complaints(spark, data_dir).schema), 1)
-    return of_files.union(spark.createDataFrame([(COMPLAINTS.raw_table, no, *column) for no, column in columns], of_files.schema))
+    of_complaints = [(COMPLAINTS.raw_table, no, *column) for no, column in columns]
+    return of_files.union(spark.createDataFrame(of_complaints, of_files.schema))
 
 
 def flatten_nested_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from itertools import chain, zip_longest
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
-import pyarrow.csv
+import pyarrow.csv as pv
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -94,7 +94,8 @@ class StagedFiles:
             if file_format == "csv":
                 in_part = F.row_number().over(Window.partitionBy("file_part").orderBy("read_order"))
                 rows = rows.withColumn("read_order", F.monotonically_increasing_id())
-                rows = rows.withColumn("sheet_row", F.substring_index("file_part", "-", -1).cast("bigint") + in_part - 1)
+                first_row = F.substring_index("file_part", "-", -1).cast("bigint")
+                rows = rows.withColumn("sheet_row", first_row + in_part - 1)
             columns = [StoredColumn(f.name, F.col(quoted(f.name)), f.dataType.simpleString()) for f in fields]
             yield Scan(file_format, rows, columns)
 
@@ -129,7 +130,9 @@ def survey_files(files: DataFrame, header_rule: HeaderRule = str.strip) -> DataF
     return map_files(spread(files), survey, _SURVEY)
 
 
-def stage_files(files: DataFrame, header_rule: HeaderRule = str.strip, encodings: Sequence[str] = (UTF_8,)) -> StagedFiles:
+def stage_files(
+    files: DataFrame, header_rule: HeaderRule = str.strip, encodings: Sequence[str] = (UTF_8,)
+) -> StagedFiles:
     """Survey files and copy them for scanning. A CSV file is read in the first of `encodings` that fits all of it."""
     spark = files.sparkSession
     uri = qualify(spark, scratch_path(spark, "staged"))
@@ -213,7 +216,7 @@ def _copy_sheet(stream: BinaryIO, new_part: NewPart) -> dict:
     with new_part(_FIRST_ROW) as part:
         for row_numbers, columns in blocks:
             texts = [pa.array(row_numbers), *map(_as_text, columns, chain(header, [""] * len(columns)))]
-            pa.csv.write_csv(pa.table(texts, [""] * len(texts)), part, pa.csv.WriteOptions(include_header=False))
+            pv.write_csv(pa.table(texts, [""] * len(texts)), part, pv.WriteOptions(include_header=False))
             rows, width = rows + len(row_numbers), max(width, len(columns))
     return {"header": header, "row_count": rows, **_text_layout(width)}
 
@@ -250,7 +253,7 @@ def _copy_parquet(stream: BinaryIO, new_part: NewPart) -> dict:
 
 def _plain_blocks(header: list[str], blocks: Iterator[formats.Block]) -> Iterator[formats.Block]:
     for row_numbers, columns in blocks:
-        plain = [cells if _is_plain(cells.type) else _as_text(cells, heading) for cells, heading in zip(columns, header)]
+        plain = [cells if _is_plain(cells.type) else _as_text(cells, name) for cells, name in zip(columns, header)]
         yield formats.Block(row_numbers, plain)
 
 

@@ -80,7 +80,7 @@ class StreamRunner:
         keys: Sequence[str],
         total: Callable[[DataFrame], DataFrame],
     ) -> StreamingQuery:
-        """Keep `total(all rows so far)` in a table, without any state in the stream. `total` must add up its own results.
+        """Keep `total(all rows so far)` in a table, without stream state. `total` must add up its own results.
 
         A batch's totals are added to the stored ones. Each date is stored in `key_buckets` partitions, and only the
         touched ones are rewritten. They remember the batch that wrote them, so a replay adds nothing twice.

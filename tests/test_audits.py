@@ -45,7 +45,8 @@ def test_volumes_that_are_not_positive_need_no_median(spark):
 
 def test_corrected_rates_undo_repeats_misspellings_and_missing_volume(spark):
     damage = [damage_row(waybill_no=1), damage_row(waybill_no=1), damage_row(waybill_no=2, biz_date="2024/3/1")]
-    volume = [volume_row(), volume_row(unloaded=3000, loaded_at=LATER), volume_row(biz_date="2024-03-02", unloaded=7000)]
+    volume = [volume_row(), volume_row(unloaded=3000, loaded_at=LATER)]
+    volume += [volume_row(biz_date="2024-03-02", unloaded=7000)]
     (found,) = corrected_center_rates(raw_feeds(spark, damage, volume)).collect()
     assert (found.period_unloaded, found.period_damaged, found.period_rate) == (4000, 4, 100.0)
     assert (found.corrected_unloaded, found.corrected_damaged, found.corrected_rate) == (10_000, 2, 20.0)

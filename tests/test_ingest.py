@@ -99,8 +99,8 @@ def test_the_caller_can_declare_another_feed(warehouse, tmp_path):
 
 def test_an_undeclared_feed_makes_its_table_and_later_files_must_match(spark, warehouse, tmp_path):
     def load(files):
-        report = ingest_custom_feeds(warehouse, list_files(spark, drop(tmp_path, files)), {"班次": "shifts", "班": "other"})
-        return report.drop("table_name", "error")
+        listing = list_files(spark, drop(tmp_path, files))
+        return ingest_custom_feeds(warehouse, listing, {"班次": "shifts", "班": "other"}).drop("table_name", "error")
 
     load({"班次 1.csv": csv_bytes(["a.b", "A b", "load_id"], [1, "NaN", 3]), "班.csv": csv_bytes(["x", " x"])})
     later = {
@@ -120,4 +120,5 @@ def test_an_undeclared_feed_makes_its_table_and_later_files_must_match(spark, wa
                 ("班次 4.csv", "unreadable", None, None, 0, 0),
             ],
         )
-    assert_same_rows(read_custom_feed(warehouse, "shifts").drop("file_path"), [("1", "NaN", "3"), ("2.5", "text", "True")])
+    stored = read_custom_feed(warehouse, "shifts").drop("file_path")
+    assert_same_rows(stored, [("1", "NaN", "3"), ("2.5", "text", "True")])

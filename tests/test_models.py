@@ -211,7 +211,8 @@ def test_days_of_long_ago_still_shape_the_forecast(spark):
         is_old = FORECAST_CUTOFF - timedelta(100)
         return [(center, day, old_monday if day.weekday() == 0 and day < is_old else 1000) for day in days]
 
-    detail = frame(spark, volumes("flat", 1000) + volumes("peaked", 3000), "center string, biz_date date, unloaded long")
+    rows = volumes("flat", 1000) + volumes("peaked", 3000)
+    detail = frame(spark, rows, "center string, biz_date date, unloaded long")
     mondays = forecast.forecast_center_volume(detail, FORECAST_CUTOFF).where(F.weekday("biz_date") == 0)
     found = dict(tuples(mondays.select("center", "forecast")))
     assert found["peaked"] > 1.2 * found["flat"]

@@ -145,10 +145,10 @@ def test_corrections_win_in_whatever_order_loads_come(spark):
 
 
 def test_a_date_is_stale_even_if_its_row_count_is_unchanged(spark, warehouse):
-    before = raw_feeds(spark, [damage_row(severity="x", bagged=None)], [volume_row(), volume_row(biz_date="2024-03-02")])
+    unchanged = volume_row(biz_date="2024-03-02")
+    before = raw_feeds(spark, [damage_row(severity="x", bagged=None)], [volume_row(), unchanged])
     stages.backfill_detail(warehouse, before, ALL_DATES.start, ALL_DATES.end)
-    volumes = [volume_row(unloaded=5), volume_row(biz_date="2024-03-02")]
-    now = raw_feeds(spark, [damage_row(severity=None, bagged="x")], volumes)
+    now = raw_feeds(spark, [damage_row(severity=None, bagged="x")], [volume_row(unloaded=5), unchanged])
     stale = catch_up.backfill_stale_dates(warehouse, now)
     assert_same_rows(stale, [(feed, day("2024-03-01"), 1, 1) for feed in ("damage", "volume")])
     assert_same_rows(warehouse.read(stages.VOLUME_DETAIL).select("unloaded"), [(5,), (1000,)])

@@ -87,7 +87,7 @@ def test_a_fault_in_one_piece_rejects_the_whole_file(warehouse, tmp_path):
 def test_types_are_judged_across_pieces(spark, tmp_path):
     content = csv_bytes(["a", "b"], *[["1", "2"]] * 900, ["1.5"])
     in_folder = list_files(spark, drop(tmp_path, {"a.csv": content}))
-    in_table = stored_files(frame(spark, [("a.csv", content)], "file_path string, content binary, arrived_at timestamp"))
-    for files in (in_folder, in_table):
+    archive = frame(spark, [("a.csv", content)], "file_path string, content binary, arrived_at timestamp")
+    for files in (in_folder, stored_files(archive)):
         found = infer_csv_types(files).drop("file_path").orderBy("column_no")
         assert tuples(found) == [(1, "a", "double", 0), (2, "b", "double", 1)]
