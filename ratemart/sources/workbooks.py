@@ -68,7 +68,7 @@ def scan_xlsx(spark: SparkSession, path: str, schema: StructType | str | None =
         fields = [Field(column.name, column.name, column.dataType.simpleString()) for column in columns]
 
     reason = rejection_reason(expected_names((field.header for field in fields), str.strip))
-    if misfit := staged.files.select("file_path", reason).dropna().first():
+    if misfit := staged.files.where(reason.isNotNull()).select("file_path", reason).first():
         raise ValueError(": ".join(misfit))
     numbered = [field._replace(name=f"value_{place}") for place, field in enumerate(fields)]
     rows = bind_rows(staged, numbered)

@@ -91,8 +91,8 @@ def read_damage_bursts(runner: StreamRunner, warehouse: Warehouse) -> DataFrame:
         if error.getCondition() == "STDS_COMMITTED_BATCH_UNAVAILABLE":
             return closed
         raise
-    # State holds each aggregate under the name of its function.
-    still_open = state.select("value.route", "value.min", "value.max", "value.count", "value.sum").toDF(*closed.columns)
+    # State holds the keys and then the aggregates, in the order in which the stream declares them.
+    still_open = state.select("value.*").drop("session_window").toDF(*closed.columns)
     return closed.union(still_open.where(F.col("damaged") >= MIN_BURST_REPORTS))
 
 

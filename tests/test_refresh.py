@@ -170,6 +170,7 @@ def test_a_retracted_file_leaves_every_layer_and_stays_out(spark, warehouse, tmp
     files = {
         "破损.csv": csv_bytes(DAMAGE.headers, damage_record("2024-03-01"), damage_record("2024-03-03")),
         "破损 wrong.csv": csv_bytes(DAMAGE.headers, *map(damage_record, ["2024-03-01", "2024-03-02", "junk"])),
+        "下车.csv": csv_bytes(VOLUME.headers, volume_record("2024-03-01")),
     }
     folder = drop(tmp_path, files)
     daily_refresh(warehouse, folder, start=ALL_DATES.start, end=ALL_DATES.end)
