@@ -36,7 +36,7 @@ def benchmark_matches(
     too; it takes `min_words` of them, or `min_coverage`. `changed_slots` of them are filled differently. Words
     compare without case and punctuation, and windows also match word for word, since a copy in other case has other
     names. An alignment is refused if less than `min_consistency` of its slots agree with a one-to-one replacement
-    of names and a single replacement for each number and unit.
+    of names and a single replacement for each number and unit; what matches word for word still counts.
 
     An item shorter than the window must match whole. One of less than `min_fixed_words` words, null and empty
     ones included, identifies nothing and never matches; nor does a template window with fewer fixed words. Repeated
@@ -108,9 +108,10 @@ def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
 def _item_windows(items: DataFrame, widths: Sequence[int], min_fixed_words: int) -> DataFrame:
     """The same hashes for those windows of the items that have enough words besides placeholders."""
     hashes = F.coalesce(*(F.when(F.col("width") == width, _window_hashes(F.col("tokens"), width)) for width in widths))
+    views = F.array(*(F.col("form")[view] for view in _VIEWS))
     inside = F.slice("tokens", F.col("item_position") + 1, F.col("width"))
     return (
-        items.select("item", "width", F.explode(F.array(*(F.col("form")[view] for view in _VIEWS))).alias("tokens"))
+        items.select("item", "width", F.posexplode(views).alias("view", "tokens"))
         .select("*", F.posexplode(hashes).alias("item_position", "hash"))
         .where(F.size(inside) == F.col("width"))
         .where(F.size(F.filter(inside, lambda token: ~token.isin(*PLACEHOLDERS))) >= min_fixed_words)
@@ -133,10 +134,11 @@ def _window_hashes(tokens: Column, width: int) -> Column:
 
 
 def _align(hits: DataFrame) -> DataFrame:
-    """Per diagonal, the item positions that its windows have `covered`; there are no more than the item has words."""
+    """Per view and diagonal, the item positions that its windows have `covered`: at most the item's words."""
     shift = (F.col("doc_position") - F.col("item_position")).alias("shift")
     windows = F.transform(F.collect_set("item_position"), lambda start: F.sequence(start, start + F.col("width") - 1))
-    return hits.groupBy("doc", "item", "width", shift).agg(F.array_distinct(F.flatten(windows)).alias("covered"))
+    diagonals = hits.groupBy("doc", "item", "width", "view", shift)
+    return diagonals.agg(F.array_distinct(F.flatten(windows)).alias("covered"))
 
 
 def _check_slots(alignments: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ def test_reparameterised_questions_are_caught_only_if_their_slots_are_consistent
         (QUESTION.format("Cy", 3, "miles", "Di", 7, "miles", "Cy", "Di"), []),
         (QUESTION.format("Cy", 3, "miles", "Cy", 7, "miles", "Cy", "Cy"), []),
         (QUESTION.format("Ann", 3, "hours", "Bo", 7, "kg", "Bo", "Ann"), []),
+        (QUESTION.format("Ann", 3, "miles", "Bo", 7, "miles", "Ann", "Bo"), [(1, 19, 0)]),
         (f"{SHORT} {' '.join(passage.split()[20:33])}", [(2, 6, 0), (3, 13, 0)]),
         (" ".join(passage.split()[20:32]), []),
         ("9 8 7 6 5 4 3 2 1 0 and yes", []),
