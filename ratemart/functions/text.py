@@ -48,24 +48,28 @@ def parse_value(text: Column, dtype: str, *, exact_times: bool = False) -> Colum
     """
     if dtype == "string":
         return text
-    text = F.trim(text)
+    trimmed = F.trim(text)
+    # The usual spellings are cast directly, so that only the rare other ones pay for a pattern.
     if dtype in _INTEGERS:
-        number = text.try_cast("decimal(38,18)")
-        has_no_fraction = text.rlike(DECIMAL_NUMBER) & (number % 1 == 0)
-        return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(dtype)).when(has_no_fraction, number.try_cast(dtype))
+        number = trimmed.try_cast("decimal(38,18)")
+        has_no_fraction = trimmed.rlike(DECIMAL_NUMBER) & (number % 1 == 0)
+        return F.coalesce(text.try_cast(dtype), F.when(has_no_fraction, number.try_cast(dtype)))
     if dtype == "boolean":
-        return F.when(text.rlike(TRUE_OR_FALSE), text.try_cast(dtype))
+        return F.when(F.lower(trimmed).isin("true", "false"), trimmed.try_cast(dtype))
     if dtype in ("date", "timestamp", "timestamp_ntz"):
-        time = F.when(text.rlike(_DATE_AND_TIME), text)
-        return time.try_cast(dtype) if exact_times else _nearest_second(time).cast(dtype)
-    return F.when(text.rlike(DECIMAL_NUMBER) | text.rlike(_INFINITY), text.try_cast(dtype))
+        is_usual = (F.octet_length(text) == len("YYYY-MM-DD HH:MM:SS")) & (F.substring(text, 17, 1) == ":")
+        time = F.when(trimmed.rlike(_DATE_AND_TIME), trimmed)
+        unusual = time.try_cast("timestamp_ntz") if exact_times else _nearest_second(time)
+        return F.when(is_usual, text.try_cast("timestamp_ntz")).otherwise(unusual).cast(dtype)
+    is_usual = F.btrim(text, F.lit("0123456789.")) == ""
+    return F.when(is_usual | trimmed.rlike(DECIMAL_NUMBER) | trimmed.rlike(_INFINITY), text.try_cast(dtype))
 
 
 def convert_value(value: Column, stored_type: str, dtype: str) -> Column:
     """A stored value as `dtype`, by the rules of `parse_value`. Empty text is null."""
     if stored_type == dtype == "timestamp_ntz":
-        later = value + F.expr("INTERVAL '0.5' SECOND")
-        return later - F.extract(F.lit("SECOND"), later) % 1 * F.expr("INTERVAL 1 SECOND")
+        origin = F.expr("TIMESTAMP_NTZ '0001-01-01'")
+        return origin + (value - origin + F.expr("INTERVAL '0.5' SECOND")).cast("bigint") * F.expr("INTERVAL 1 SECOND")
     if stored_type == dtype == "double":
         return F.when(~F.isnan(value), value)
     if stored_type == dtype != "string":

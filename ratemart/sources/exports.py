@@ -22,9 +22,9 @@ def bind_rows(
     Empty cells are null.
     """
     names = [header_rule(field.header) for field in fields]
-    positions = (F.array_position("names", name).cast("int").alias(f"position_{no}") for no, name in enumerate(names))
+    places = {f"place_{no}": F.array_position("names", name).cast("int") - 1 for no, name in enumerate(names)}
     fitting = staged.files.where(F.sort_array("names") == F.sort_array(F.lit(names)))
-    files = fitting.select("file_key", "file_path", *positions)
+    files = fitting.withColumns(places).select("file_key", "file_path", *places)
 
     def by_name(scan: Scan) -> DataFrame:
         stored = {header_rule(column.name): column for column in scan.columns}
@@ -32,7 +32,8 @@ def bind_rows(
         return scan.rows.select("file_key", "sheet_row", *values)
 
     def by_position(scan: Scan) -> DataFrame:
-        return scan.rows.select("file_key", "sheet_row", *(column.value for column in scan.columns))
+        cells = F.array(*(column.value for column in scan.columns))
+        return scan.rows.select("file_key", "sheet_row", cells.alias("cells"))
 
     scans = [scan for scan in staged.scans(feed) if len(scan.columns) == len(fields)]
     named = [scan for scan in scans if scan.file_format == "parquet"]
@@ -44,8 +45,7 @@ def bind_rows(
     if typed:
         parts.append(reduce(DataFrame.union, typed).join(files, "file_key").select(parts[0].columns))
     if texts:
-        cells = [column.value for column in texts[0].columns]
-        chosen = {f"text_{no}": F.elt(f"position_{no}", *cells) for no in range(len(fields))}
+        chosen = {f"text_{no}": F.get("cells", f"place_{no}") for no in range(len(fields))}
         rows = reduce(DataFrame.union, map(by_position, texts)).join(files, "file_key").withColumns(chosen)
         values = (_typed(F.col(text), "string", field) for text, field in zip(chosen, fields))
         parts.append(rows.select("file_path", "sheet_row", *values))
