@@ -14,7 +14,7 @@ from ratemart.llm.suffix_array import longest_earlier_matches, sort_suffixes
 from ratemart.session import materialize
 
 _LINE_ID = ["line_hash", "line_check"]
-_OUTER_SPACE = " \t\r\f\v 　"
+_OUTER_SPACE = " \t\r\f\v\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}"
 
 
 def repeated_line_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
@@ -53,7 +53,9 @@ def repeated_line_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1)
     )
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1, runs_column: str = "removed_runs") -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, runs_column: str = "removed_runs"
+) -> DataFrame:
     """Delete the `repeated_line_runs` from each `text`, and add them, in order, as `runs_column`.
 
     The first occurrence of every line stays, and so does every row: a document that is a copy throughout is left
@@ -76,28 +78,23 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
 
     No repeat can contain a line that occurs once. Such lines, which are most of a corpus, only end sequences.
     """
-    line = F.btrim("line", F.lit(_OUTER_SPACE))
-    lines = materialize(
-        docs.select(document_key(), "text")
-        .select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select(
-            "doc",
-            "line_no",
-            F.length(line).alias("chars"),
-            F.xxhash64(line).alias("line_hash"),
-            F.hash(line).alias("line_check"),
-        )
-    )
-    filled = lines.where(F.col("chars") > 0)
-    repeated = filled.groupBy(*_LINE_ID).count().where(F.col("count") > 1)
-    kept = filled.join(repeated, _LINE_ID, "left_semi").unionByName(lines.where(F.col("chars") == 0)).distinct()
+
+    def describe(text: Column, line_no: Column) -> Column:
+        line = F.btrim(text, F.lit(_OUTER_SPACE))
+        hashes = F.xxhash64(line).alias("line_hash"), F.hash(line).alias("line_check")
+        return F.struct(line_no.alias("line_no"), F.length(line).alias("chars"), *hashes)
+
+    filled = F.filter(F.transform(F.split("text", "\n"), describe), lambda line: line["chars"] > 0)
+    lines = docs.select(document_key(), "text").select("doc", F.posexplode(filled).alias("ordinal", "line"))
+    lines = materialize(lines.select("doc", "ordinal", "line.*"))
+    repeated = lines.groupBy(*_LINE_ID).count().where(F.col("count") > 1)
+    kept = lines.join(repeated, _LINE_ID, "left_semi").distinct()
 
     in_document = Window.partitionBy("doc").orderBy("line_no")
     sequence = Window.partitionBy("doc", "lines_skipped")
     return (
-        kept.withColumn("lines_skipped", F.col("line_no") - F.row_number().over(in_document))
+        kept.withColumn("lines_skipped", F.col("ordinal") - F.row_number().over(in_document))
         .withColumn("chars_before", F.sum("chars").over(in_document) - F.col("chars"))
-        .where(F.col("chars") > 0)
         .withColumn("offset", F.row_number().over(sequence.orderBy("line_no")) - 1)
         .withColumn("length", F.count("*").over(sequence))
         .repartitionByRange("doc")
@@ -105,7 +102,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
         .withColumn("position", F.monotonically_increasing_id())
         .withColumn("start", F.col("position") - F.col("offset"))
         .withColumn("end", F.col("start") + F.col("length"))
-        .drop("lines_skipped", "offset", "length")
+        .drop("ordinal", "lines_skipped", "offset", "length")
     )
 
 

@@ -48,11 +48,11 @@ def longest_earlier_matches(levels: Sequence[DataFrame]) -> DataFrame:
     Doubling has found it to within a factor of two. The intervals in between are split off by going back through
     the rounds with ever shorter steps (Apostolico et al., "Parallel construction of a suffix tree", 1988).
     """
-    later = _stack(levels).where(F.col("first") < F.col("position"))
+    remaining = F.col("end") - F.col("position")
+    later = _stack(levels).where((F.col("first") < F.col("position")) & (F.col("depth") < 2 * remaining))
     matches = materialize(
         later.groupBy("position", "end").agg(F.max_by("first", "depth").alias("source"), F.max("depth").alias("length"))
     )
-    remaining = F.col("end") - F.col("position")
     may_grow = (F.col("length") > 1) & (F.col("length") < remaining)
     depth = matches.where(may_grow).agg(F.max("length")).first()[0] or 0
 
@@ -61,8 +61,16 @@ def longest_earlier_matches(levels: Sequence[DataFrame]) -> DataFrame:
         growing = growing.unionByName(matches.where(may_grow & (F.col("length") == depth)))
         depth //= 2
         growing = materialize(_deepen(growing, levels[depth.bit_length() - 1], depth))
-    settled = matches.where(~may_grow).withColumn("length", F.least("length", remaining))
-    return settled.unionByName(growing).select("position", "source", "length")
+
+    # The first of several equal suffixes may itself be the prefix of a longer, still earlier one.
+    onward = growing.select(F.col("position").alias("source"), "length", F.col("source").alias("earlier"))
+    settled = (
+        matches.where(~may_grow)
+        .withColumn("length", F.least("length", remaining))
+        .join(onward, ["source", "length"], "left")
+        .select("position", F.coalesce("earlier", "source").alias("source"), "length")
+    )
+    return settled.unionByName(growing.drop("end"))
 
 
 def _rank_by(suffixes: DataFrame, keys: Sequence[str]) -> DataFrame:
