@@ -175,17 +175,17 @@ def _learn_insults(sample: DataFrame, class_sizes: Mapping[int, int], seeds: lis
     """A term's strength is its share of toxic texts, times the chance that this share is no accident.
 
     That chance weighs two hypotheses: the term's texts are clean a twentieth as often as others, or just as often.
+    A stem counts once for each of its words in a text.
     """
 
-    def distinct_terms(texts: pa.Array) -> pa.Array:
+    def distinct_words(texts: pa.Array) -> pa.Array:
         tokens = tokenize(texts, marks=False)
-        words = tokens.lower_vocabulary
-        terms = pa.concat_arrays([words, _stems(words)]).dictionary_encode()
-        both = terms.indices.to_numpy().reshape(2, -1).T[tokens.ids.values]
-        found = Ragged(both.ravel(), tokens.ids.offsets * 2).distinct()
-        return found.with_values(terms.dictionary.cast(pa.string()).take(found.values)).to_arrow()
+        words = tokens.lower_vocabulary.cast(pa.string()).dictionary_encode()
+        found = tokens.look_up(words.indices.to_numpy()).distinct()
+        return found.with_values(words.dictionary.take(found.values)).to_arrow()
 
-    terms = F.explode(map_texts(sample.sparkSession, distinct_terms, "array<string>")).alias("term")
+    words = F.explode(map_texts(sample.sparkSession, distinct_words, "array<string>")).alias("word")
+    stem = F.when(F.length("word") >= _STEM_LETTERS, F.concat(F.left("word", F.lit(_STEM_LETTERS)), F.lit("*")))
     toxic, clean, is_seed = F.col("toxic"), F.col("clean"), F.col("term").isin(seeds)
     examples = sum(class_sizes.values())
     clean_share = class_sizes[0] / examples
@@ -193,11 +193,16 @@ def _learn_insults(sample: DataFrame, class_sizes: Mapping[int, int], seeds: lis
     log_odds = prior + toxic * math.log((1 - clean_share / 20) / (1 - clean_share)) - clean * math.log(20)
     strength = toxic / (toxic + clean) / (1 + F.exp(-log_odds))
     return dict(
-        sample.select("label", terms)
-        .where(~F.col("term").endswith("*") | (F.length("term") > _STEM_LETTERS))
+        sample.select("draw", "label", words)
+        .withColumn("term", F.explode(F.array("word", stem)))
+        .dropna(subset="term")
         .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .where(is_seed | (log_odds > 0))
+        .agg(
+            F.sum("label").alias("toxic"),
+            F.sum(1 - F.col("label")).alias("clean"),
+            (F.min("draw") < F.max("draw")).alias("in_several_texts"),
+        )
+        .where(is_seed | F.col("in_several_texts") & (log_odds > 0))
         .orderBy(is_seed.desc(), log_odds.desc(), "term")
         .limit(max_terms)
         .select("term", F.when(log_odds > 0, strength).otherwise(0.0))
