@@ -175,7 +175,8 @@ HAVING coalesce(min(loaded_at) FILTER (NOT repeated), 'infinity') > max(loaded_a
 
 VOLUME_OUTLIERS_SQL = f"""
 WITH days AS (
-    SELECT center, dest_center, biz_date, sum(unloaded)::BIGINT AS unloaded FROM ({DATED_VOLUME_SQL}) GROUP BY ALL
+    SELECT center, dest_center, biz_date, sum(unloaded)::BIGINT AS unloaded FROM ({DATED_VOLUME_SQL})
+    WHERE center IS NOT NULL AND dest_center IS NOT NULL GROUP BY ALL
 ), links AS (
     SELECT center, dest_center, median(unloaded) AS typical_unloaded
     FROM days WHERE unloaded > 0 GROUP BY ALL HAVING count(*) >= 7
