@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratemart.feeds import FEEDS, Feed
 from ratemart.functions.text import clean_name
 from ratemart.sources.manifest import table_files
-from ratemart.sources.staging import HeaderRule, survey_files
+from ratemart.sources.staging import HeaderRule, examine_files
 
 
 def expected_names(headers: Iterable[str], header_rule: HeaderRule) -> Column:
@@ -18,14 +18,14 @@ def expected_names(headers: Iterable[str], header_rule: HeaderRule) -> Column:
 
 
 def feed_names(header_rule: HeaderRule, feeds: Sequence[Feed] = FEEDS) -> Column:
-    """The names that a surveyed file must have, going by its `feed`."""
+    """The names that an examined file must have, going by its `feed`."""
     return F.coalesce(
         *(F.when(F.col("feed") == feed.name, expected_names(feed.headers, header_rule)) for feed in feeds)
     )
 
 
 def column_problems(expected: Column) -> Column:
-    """How a surveyed file's `names` differ from the expected ones, as an array of (`column_name`, `problem`)."""
+    """How an examined file's `names` differ from the expected ones, as an array of (`column_name`, `problem`)."""
     names = F.col("names")
 
     def labelled(columns: Column, problem: str) -> Column:
@@ -39,7 +39,7 @@ def column_problems(expected: Column) -> Column:
 
 
 def rejection_reason(expected: Column) -> Column:
-    """Why a surveyed file can't be loaded, in words; null if it can."""
+    """Why an examined file can't be loaded, in words; null if it can."""
     problems = F.transform(
         column_problems(expected), lambda found: F.format_string("%s column '%s'", found.problem, found.column_name)
     )
@@ -70,7 +70,7 @@ def check_export_columns(files: DataFrame) -> DataFrame:
 
 
 def _read_headers(files: DataFrame) -> DataFrame:
-    return survey_files(files, clean_name).where(F.col("error").isNull())
+    return examine_files(files, clean_name).where(F.col("error").isNull())
 
 
 def _uses(name: Column) -> Column:

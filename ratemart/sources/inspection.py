@@ -14,7 +14,7 @@ from ratemart.session import materialize
 from ratemart.sources.formats import UTF_8
 from ratemart.sources.headers import feed_names, rejection_reason
 from ratemart.sources.manifest import table_files
-from ratemart.sources.staging import StagedFiles, stage_files, survey_files
+from ratemart.sources.staging import StagedFiles, stage_files, examine_files
 from ratemart.sources.tasks import map_files, open_file, spread
 
 # The spellings of "no value" in CSV files of unknown origin.
@@ -92,8 +92,8 @@ def csv_fields(files: DataFrame, encodings: Sequence[str] = (UTF_8,)) -> DataFra
 
 def database_columns(files: DataFrame) -> DataFrame:
     """The name and PostgreSQL type under which each column of each readable Parquet file would be loaded."""
-    surveyed = survey_files(table_files(files, "parquet"), clean_name)
-    columns = surveyed.select("*", F.posexplode("names").alias("place", "column_name"))
+    examined = examine_files(table_files(files, "parquet"), clean_name)
+    columns = examined.select("*", F.posexplode("names").alias("place", "column_name"))
     return columns.select(
         F.col("file_path").alias("source"),
         (F.col("place") + 1).alias("column_no"),
@@ -114,7 +114,7 @@ def duplicate_exports(files: DataFrame) -> DataFrame:
     originals = digests.groupBy("feed", "digest").agg(earliest.alias("original_path"), F.count("*").alias("files"))
     originals = materialize(originals.where(F.col("files") > 1))
     copied = exports.join(originals, F.col("file_path") == F.col("original_path"), "left_semi")
-    loadable = survey_files(copied, clean_name).where(rejection_reason(feed_names(clean_name)).isNull())
+    loadable = examine_files(copied, clean_name).where(rejection_reason(feed_names(clean_name)).isNull())
     return (
         digests.join(originals, ["feed", "digest"])
         .join(loadable.select(F.col("file_path").alias("original_path"), "row_count"), "original_path")

@@ -1,7 +1,7 @@
 """Getting export files ready for Spark's own scans.
 
 Exports differ in column order and types, some are damaged, and Spark's file index passes over names that start with
-`_` or `.`. So tasks first survey each file, and copy the readable ones under safe names into one shared folder per
+`_` or `.`. So tasks first examine each file, and copy the readable ones under safe names into one shared folder per
 layout. One scan per layout then reads the rows. Only workbooks, which Spark can't read, are decoded by the tasks.
 """
 
@@ -43,7 +43,7 @@ TASK_BYTES_SETTING = "spark.ratemart.files.bytesPerTask"
 
 _DEFAULT_TASK_BYTES = 16 * 2**20
 _FIRST_ROW = 2
-_SURVEY = (
+_FINDINGS = (
     "file_key string, error string, encoding string, header array<string>, header_width int, names array<string>, "
     "database_types array<string>, row_count bigint, layout string, layout_folder string, places array<int>"
 )
@@ -72,7 +72,7 @@ class Scan(NamedTuple):
 
 @dataclass(frozen=True)
 class StagedFiles:
-    """The `files` as `survey_files` describes them, and the distinct `layouts` of their copies."""
+    """The `files` as `examine_files` describes them, and the distinct `layouts` of their copies."""
 
     files: DataFrame
     layouts: list[Row]
@@ -116,7 +116,7 @@ class StagedFiles:
         return reduce(DataFrame.union, map(of_scan, self.scans(feed)), nothing)
 
 
-def survey_files(files: DataFrame, header_rule: HeaderRule = str.strip) -> DataFrame:
+def examine_files(files: DataFrame, header_rule: HeaderRule = str.strip) -> DataFrame:
     """Check the output of `table_files` from end to end, and add an `error` to those that can't be read.
 
     The others get their `header`, the `names` that `header_rule` makes of it, and their `row_count`. Stray cells
@@ -124,16 +124,16 @@ def survey_files(files: DataFrame, header_rule: HeaderRule = str.strip) -> DataF
     they fail the task, and Spark tries it again.
     """
 
-    def survey(file: dict) -> dict:
-        return _survey(file, lambda _: pa.MockOutputStream(), header_rule, [UTF_8], _DEFAULT_TASK_BYTES)
+    def examine(file: dict) -> dict:
+        return _examine(file, lambda _: pa.MockOutputStream(), header_rule, [UTF_8], _DEFAULT_TASK_BYTES)
 
-    return map_files(spread(files), survey, _SURVEY)
+    return map_files(spread(files), examine, _FINDINGS)
 
 
 def stage_files(
     files: DataFrame, header_rule: HeaderRule = str.strip, encodings: Sequence[str] = (UTF_8,)
 ) -> StagedFiles:
-    """Survey files and copy them for scanning. A CSV file is read in the first of `encodings` that fits all of it."""
+    """Examine files and copy them for scanning. A CSV file is read in the first of `encodings` that fits all of it."""
     spark = files.sparkSession
     uri = qualify(spark, scratch_path(spark, "staged"))
     part_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(_DEFAULT_TASK_BYTES)))
@@ -147,7 +147,7 @@ def stage_files(
             parts[first_row] = f"{drafts}/{uuid.uuid4().hex}"
             return folder.write(parts[first_row])
 
-        found = _survey(file, new_part, header_rule, encodings, part_bytes)
+        found = _examine(file, new_part, header_rule, encodings, part_bytes)
         if not found.get("row_count"):
             return found
         subfolder = _digest(file["feed"], file["file_format"], found["layout"])
@@ -157,9 +157,9 @@ def stage_files(
         return found | {"layout_folder": f"{uri}/{subfolder}"}
 
     with open_folder(uri).drafts() as drafts:
-        surveyed = materialize(map_files(spread(files), partial(stage, drafts), _SURVEY))
-    layouts = surveyed.select("feed", "file_format", "layout", "layout_folder").dropna(subset="layout_folder")
-    return StagedFiles(surveyed, layouts.distinct().collect())
+        examined = materialize(map_files(spread(files), partial(stage, drafts), _FINDINGS))
+    layouts = examined.select("feed", "file_format", "layout", "layout_folder").dropna(subset="layout_folder")
+    return StagedFiles(examined, layouts.distinct().collect())
 
 
 def visible_copy(spark: SparkSession, path: str) -> str:
@@ -177,7 +177,7 @@ def visible_copy(spark: SparkSession, path: str) -> str:
     return f"{uri}/copy.csv"
 
 
-def _survey(file: dict, new_part: NewPart, header_rule: HeaderRule, encodings: Sequence[str], part_bytes: int) -> dict:
+def _examine(file: dict, new_part: NewPart, header_rule: HeaderRule, encodings: Sequence[str], part_bytes: int) -> dict:
     attempts = {
         "csv": [partial(_copy_csv, encoding=encoding, part_bytes=part_bytes) for encoding in encodings],
         "parquet": [_copy_parquet],
