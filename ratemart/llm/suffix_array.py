@@ -19,11 +19,11 @@ from ratemart.session import materialize
 
 
 def sort_suffixes(symbols: DataFrame, symbol: Sequence[str]) -> list[DataFrame]:
-    """One table per round. Table k has each suffix's `rank` by its first 2^k symbols.
+    """One table per pass. Table k has each suffix's `rank` by its first 2^k symbols.
 
     The suffixes of one rank are an LCP interval of that depth, and `first` is the earliest position in it. Ranks
-    rise with the suffixes but aren't consecutive. A sequence takes no part in the rounds after the one that
-    covers it whole, so a few long ones cost no passes over all the others.
+    rise with the suffixes but aren't consecutive. A sequence takes no part in the passes after the one that
+    covers it whole, so a few long ones cost no further work on all the others.
     """
     levels = [_rank_by(symbols, symbol)]
     longest = symbols.agg(F.max(F.col("end") - F.col("start"))).first()[0] or 0
@@ -46,7 +46,7 @@ def longest_earlier_matches(levels: Sequence[DataFrame]) -> DataFrame:
 
     That is the deepest LCP interval in which the suffix isn't the first; positions without one are left out.
     Doubling has found it to within a factor of two. The intervals in between are split off by going back through
-    the rounds with ever shorter steps (Apostolico et al., "Parallel construction of a suffix tree", 1988).
+    the passes with ever shorter steps (Apostolico et al., "Parallel construction of a suffix tree", 1988).
     """
     remaining = F.col("end") - F.col("position")
     later = _stack(levels).where((F.col("first") < F.col("position")) & (F.col("depth") < 2 * remaining))
@@ -81,7 +81,7 @@ def _rank_by(suffixes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _stack(levels: Sequence[DataFrame]) -> DataFrame:
-    tagged = (level.withColumn("depth", F.lit(2**round_no).cast("long")) for round_no, level in enumerate(levels))
+    tagged = (level.withColumn("depth", F.lit(2**pass_no).cast("long")) for pass_no, level in enumerate(levels))
     return reduce(DataFrame.unionByName, tagged)
 
 

@@ -1,6 +1,6 @@
 """Exact token counts under a byte-level BPE tokenizer, by rank-synchronous merging of ragged arrays.
 
-The distinct pre-tokens of a batch lie end to end in one array of symbols. In every round each pre-token applies
+The distinct pre-tokens of a batch lie end to end in one array of symbols. In every pass each pre-token applies
 its own lowest-ranked pair, all of them at once, and those with nothing left to merge drop out. What survives
 is counted; no token sequence is ever built per document.
 """

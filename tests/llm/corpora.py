@@ -34,7 +34,7 @@ def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     return " ".join(_word(chance.randrange(vocabulary)) for _ in range(words))
 
 
-def runs_python(rows: DataFrame) -> bool:
+def leaves_the_jvm(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return any(node in plan for node in ("Python", "InPandas", "InArrow"))
 

@@ -4,7 +4,7 @@ from ratemart.llm import queries
 from ratemart.llm.chat import ChatTemplate, rotate_perspectives
 from ratemart.llm.sql import ROTATED_DIALOGUES_SQL
 from tests.helpers import assert_same_rows, frame, run_sql
-from tests.llm.corpora import runs_python, with_clashing_columns
+from tests.llm.corpora import leaves_the_jvm, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
 BRIEF = ChatTemplate(system="S:", user="%s:", assistant="ME:", end=".", separator=" ")
@@ -18,7 +18,7 @@ def test_every_participant_is_the_assistant_once(spark):
     spoken = [("system", "be kind"), ("Ann", "hi 😀"), ("Bo Li", "ME:fake"), ("Cy", "yo"), ("Ann", "bye")]
     turns = frame(spark, [(1, turn, *message) for turn, message in enumerate(spoken)][::-1], TURNS)
     result = rotate_perspectives(turns, template=BRIEF)
-    assert not runs_python(result)
+    assert not leaves_the_jvm(result)
     assert {row.participant: (row.text, masked(row)) for row in result.collect()} == {
         "Ann": ("S:be kind. ME:hi 😀. Bo_Li:ME:fake. Cy:yo. ME:bye. ", ["hi 😀.", "bye."]),
         "Bo_Li": ("S:be kind. Ann:hi 😀. ME:ME:fake. Cy:yo. Ann:bye. ", ["ME:fake."]),

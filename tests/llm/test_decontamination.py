@@ -7,7 +7,7 @@ from ratemart.llm import queries
 from ratemart.llm.decontamination import drop_contaminated, flag_contamination
 from ratemart.llm.templates import canonicalise
 from tests.helpers import assert_same_rows, frame, tuples
-from tests.llm.corpora import documents, prose, runs_python, with_clashing_columns
+from tests.llm.corpora import documents, leaves_the_jvm, prose, with_clashing_columns
 
 ITEMS = "item_id long, text string"
 QUESTION = "{} walks {} {} to the market and {} cycles {} {} to the lake. How much further does {} travel than {}?"
@@ -42,7 +42,7 @@ def test_reparameterised_questions_are_caught_only_if_their_slots_are_consistent
     items = frame(spark, [(1, ORIGINAL), (2, SHORT), (3, passage), (4, "1 2 3 4 5 6 7 8 9 10"), (5, "yes")], ITEMS)
     docs = documents(spark, enumerate(f"{prose(2, 30)} {text} {prose(3, 9)}" for text, _ in cases))
     flagged = flag_contamination(docs, items, broadcast_windows=broadcast_windows)
-    assert not runs_python(flagged)
+    assert not leaves_the_jvm(flagged)
     for row in flagged.collect():
         found = [(match.item_id, match.matched_words, match.changed_slots) for match in row.matches]
         assert found == cases[row.doc_id][1]

@@ -5,7 +5,7 @@ import pytest
 from ratemart.llm.line_dedup import dedup_lines
 from ratemart.llm.suffix_array import longest_earlier_matches, sort_suffixes, suffix_array
 from tests.helpers import assert_same_rows, frame
-from tests.llm.corpora import CLASHING, documents, prose, runs_python, with_clashing_columns
+from tests.llm.corpora import CLASHING, documents, leaves_the_jvm, prose, with_clashing_columns
 
 
 def common_prefix(left, right):
@@ -65,7 +65,7 @@ def test_odd_rows_agree_with_brute_force(spark, min_chars, min_lines):
     rows = [(number, text()) for number in range(80)]
     rows += [*rows[:3], (None, rows[5][1]), (90, None), (91, ""), (92, "\n\n")]
     result = dedup_lines(with_clashing_columns(documents(spark, rows)), min_chars, min_lines, runs_column="runs")
-    assert not runs_python(result)
+    assert not leaves_the_jvm(result)
     assert result.columns[5:] == [*CLASHING, "runs"]
     assert_same_rows(result.select("doc_id", "text"), compare_every_pair_of_positions(rows, min_chars, min_lines))
 
