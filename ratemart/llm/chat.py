@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemart.session import materialize
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -51,11 +53,11 @@ def rotate_perspectives(
         "turn",
         F.nullif(name, F.lit("")).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ).distinct()
+    )
     dialogues = (
         _with_pieces(messages, turns_per_part)
         .groupBy("conv_id", "part", "piece")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("messages"))
+        .agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("messages"))
     )
 
     participants = F.filter(F.array_distinct("messages.speaker"), lambda who: who != SYSTEM)
@@ -76,18 +78,21 @@ def rotate_perspectives(
 
 
 def _with_pieces(messages: DataFrame, limit: int) -> DataFrame:
-    """Give each turn as many slots as it has messages, scatter its messages over them, and cut every `limit` slots."""
-    place = F.struct("conv_id", "turn")
+    """Give each turn as many slots as it has messages, scatter its messages over them, and cut every `limit` slots.
+
+    Few turns overflow as a rule. Once Spark has measured that, it finds them without moving any text.
+    """
+    place, digest = F.struct("conv_id", "turn"), F.xxhash64("speaker", "text")
     earlier = Window.partitionBy("conv_id", "part").orderBy("turn")
     overflow = (
         messages.groupBy("conv_id", "part", "turn")
-        .agg(F.count("*").alias("ties"))
+        .agg(F.count_distinct(digest).alias("ties"))
         .select(place.alias("place"), "ties", F.sum("ties").over(earlier).alias("slots"))
         .where(F.col("slots") > limit)
     )
-    slot = F.col("slots") - 1 - F.pmod(F.xxhash64("speaker", "text"), "ties")
+    slot = F.col("slots") - 1 - F.pmod(digest, "ties")
     piece = F.coalesce(F.floor(slot / limit), F.lit(0))
-    return messages.join(overflow, place == F.col("place"), "left").withColumn("piece", piece)
+    return messages.join(materialize(overflow), place == F.col("place"), "left").withColumn("piece", piece)
 
 
 def _render(message: Column, participant: Column, template: ChatTemplate) -> Column:
