@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ratemart.feeds import BIZ_DATE, Feed, Field
 from ratemart.functions.text import convert_value
 from ratemart.sources.manifest import list_files, table_files
-from ratemart.sources.staging import HeaderRule, Scan, StagedFiles, stage_files
+from ratemart.sources.staging import HeaderRule, Scan, StagedFiles, StoredColumn, stage_files
 
 
 def bind_rows(
@@ -25,10 +25,11 @@ def bind_rows(
     places = {f"place_{no}": F.array_position("names", name).cast("int") - 1 for no, name in enumerate(names)}
     fitting = staged.files.where(F.sort_array("names") == F.sort_array(F.lit(names)))
     files = fitting.withColumns(places).select("file_key", "file_path", *places)
+    convert = cache(_typed)
 
     def by_name(scan: Scan) -> DataFrame:
         stored = {header_rule(column.name): column for column in scan.columns}
-        values = (_typed(stored[name].value, stored[name].dtype, field) for name, field in zip(names, fields))
+        values = (convert(stored[name], field) for name, field in zip(names, fields))
         return scan.rows.select("file_key", "sheet_row", *values)
 
     def by_position(scan: Scan) -> DataFrame:
@@ -47,7 +48,7 @@ def bind_rows(
     if texts:
         chosen = {f"text_{no}": F.get("cells", f"place_{no}") for no in range(len(fields))}
         rows = reduce(DataFrame.union, map(by_position, texts)).join(files, "file_key").withColumns(chosen)
-        values = (_typed(F.col(text), "string", field) for text, field in zip(chosen, fields))
+        values = (convert(StoredColumn(text, "string"), field) for text, field in zip(chosen, fields))
         parts.append(rows.select("file_path", "sheet_row", *values))
     return reduce(DataFrame.union, parts).withColumn("sheet_row", F.col("sheet_row").cast("int"))
 
@@ -61,7 +62,8 @@ def scan_exports(spark: SparkSession, folder: str, feed: Feed, *formats: str) ->
     return bind_rows(stage_files(files), feed.fields)
 
 
-def _typed(value: Column, dtype: str, field: Field) -> Column:
+def _typed(column: StoredColumn, field: Field) -> Column:
+    value, dtype = column.value, column.dtype
     if field.header == BIZ_DATE.header and dtype == "timestamp_ntz":
         value, dtype = value.cast("date"), "date"
     return convert_value(value, dtype, field.dtype).alias(field.name)

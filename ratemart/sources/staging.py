@@ -58,9 +58,12 @@ class StoredColumn(NamedTuple):
     """A column of a scan. Only Parquet stores the `name`; in other formats the file's header gives it."""
 
     name: str
-    value: Column
     dtype: str
 
+    @property
+    def value(self) -> Column:
+        return F.col(quoted(self.name))
+
 
 class Scan(NamedTuple):
     """The `rows` of the files of one layout, with their `file_key` and `sheet_row`, the header being row 1."""
@@ -96,8 +99,7 @@ class StagedFiles:
                 rows = rows.withColumn("read_order", F.monotonically_increasing_id())
                 first_row = F.substring_index("file_part", "-", -1).cast("bigint")
                 rows = rows.withColumn("sheet_row", first_row + in_part - 1)
-            columns = [StoredColumn(f.name, F.col(quoted(f.name)), f.dataType.simpleString()) for f in fields]
-            yield Scan(file_format, rows, columns)
+            yield Scan(file_format, rows, [StoredColumn(field.name, field.dataType.simpleString()) for field in fields])
 
     def cells(self, feed: str | None = None) -> DataFrame:
         """Every row as `file_path`, `sheet_row` and its `cells`: text in the header's order, null where empty."""
