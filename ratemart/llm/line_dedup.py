@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemart.llm.corpus import attach, document_key, let, unused_name
+from ratemart.llm.corpus import attach, document_key, join_back, let, unused_name
 from ratemart.llm.suffix_array import longest_earlier_matches, sort_suffixes
 from ratemart.session import materialize
 
@@ -88,7 +88,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     lines = docs.select(document_key(), "text").select("doc", F.posexplode(filled).alias("ordinal", "line"))
     lines = materialize(lines.select("doc", "ordinal", "line.*"))
     repeated = lines.groupBy(*_LINE_ID).count().where(F.col("count") > 1)
-    kept = lines.join(repeated, _LINE_ID, "left_semi").distinct()
+    kept = join_back(lines, repeated, _LINE_ID, "left_semi").distinct()
 
     in_document = Window.partitionBy("doc").orderBy("line_no")
     sequence = Window.partitionBy("doc", "lines_skipped")

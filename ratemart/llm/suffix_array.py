@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemart.llm.corpus import join_back
 from ratemart.session import materialize
 
 
@@ -100,7 +101,7 @@ def _deepen(matches: DataFrame, level: DataFrame, step: int) -> DataFrame:
     earliest = members.groupBy(*child).agg(F.min("position").alias("first"))
     moves = (F.col("rank") >= 0) & (F.col("first") < F.col("position"))
     return (
-        members.join(earliest, child)
+        join_back(members, earliest, child)
         .where(F.col("position") != F.col("source"))
         .select(
             "position",
