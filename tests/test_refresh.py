@@ -177,7 +177,8 @@ def test_a_retracted_file_leaves_every_layer_and_stays_out(spark, warehouse, tmp
     untouched = {path for path in warehouse.read(stages.DAMAGE_DETAIL).inputFiles() if "2024-03-03" in path}
 
     retract_exports(warehouse, frame(spark, [("破损 wrong.csv",), ("破损 never loaded.csv",)], "file_path string"))
-    assert_same_rows(ingest_raw(warehouse, folder).select("status", "rows_loaded"), [("loaded", 2), ("retracted", 0)])
+    outcomes = ingest_raw(warehouse, folder).select("feed", "status", "rows_loaded")
+    assert_same_rows(outcomes, [("damage", "loaded", 2), ("damage", "retracted", 0), ("volume", "loaded", 1)])
     assert read_raw(warehouse, DAMAGE).count() == 2
     assert untouched < set(warehouse.read(stages.DAMAGE_DETAIL).inputFiles())
     report = warehouse.read(stages.ROUTE_REPORT)
