@@ -82,16 +82,16 @@ class StagedFiles:
 
     def scans(self, feed: str | None = None) -> Iterator[Scan]:
         """One scan per layout, of one feed or of all. CSV rows are numbered only if `sheet_row` is used."""
-        read, part = self.files.sparkSession.read, F.col("_metadata.file_name")
+        spark, part = self.files.sparkSession, F.col("_metadata.file_name")
         for of_feed, file_format, layout, folder in self.layouts:
             if feed not in (None, of_feed):
                 continue
             if file_format == "parquet":
-                rows = read.schema(layout).parquet(folder)
+                rows = spark.read.schema(layout).parquet(folder)
                 fields, rows = rows.schema, rows.withColumn("sheet_row", F.col("_metadata.row_index") + _FIRST_ROW)
             else:
                 numbered = "sheet_row bigint, " if file_format == "xlsx" else ""
-                rows = read.csv(folder, f"{numbered}{layout}, short_record string", **_PLAIN_CSV)
+                rows = spark.read.options(**_PLAIN_CSV).csv(folder, f"{numbered}{layout}, short_record string")
                 fields = [field for field in rows.schema if field.name not in ("sheet_row", "short_record")]
             rows = rows.withColumns({"file_key": F.substring_index(part, "-", 1), "file_part": part})
             if file_format == "csv":
