@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratemart.llm.corpus import join_back
+from ratemart.operators.ranking import with_preceding_sums
 from ratemart.session import materialize
 
 
@@ -29,7 +31,11 @@ UNKNOWN_SPEAKER = "unknown"
 
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", template: ChatTemplate = ChatTemplate(), turns_per_part: int = 512
+    turns: DataFrame,
+    speaker: str = "role",
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_part: int = 512,
+    chars_per_turn: int = 16_384,
 ) -> DataFrame:
     """Render each dialogue of `turns` (`conv_id`, `turn`, `speaker`, `text`) once per `participant`.
 
@@ -37,27 +43,29 @@ def rotate_perspectives(
     `system`, who is no participant, stays the system. `loss_spans` is the mask: the characters, from `start` up to
     but not including `end` and counted from 0, of the participant's own messages with their end markers.
 
-    No task holds an unbounded dialogue. It is rendered in `part`s of `turns_per_part` turn numbers, and a part that
-    ties have swollen beyond that many messages is spread over `piece`s. Both count from 0, keep the order of turns,
-    and are rendered for the participants who speak in them.
+    No task holds an unbounded dialogue. One of more than `turns_per_part` messages is cut, in order, into `part`s of
+    that many, which count from 0 and are rendered for the participants who speak in them. A long message counts once
+    for every `chars_per_turn` characters, and is never cut itself. Turn numbers only give the order and may have gaps.
 
-    Repeated rows count once. Ties go by speaker and text; null turns come last, in a null part. A null text is
-    empty. A null or blank speaker is a user named `unknown` and is never the assistant; a dialogue with no
-    participant is rendered once, for a null participant and with an empty mask. White space in names becomes `_`,
-    null ids form one dialogue, and other columns are ignored.
+    Repeated rows count once. Null turns come last. Ties go by speaker and then by text, or by its hash where a cut
+    falls among them. A null text is empty. A null or blank speaker is a user named `unknown` and is never the
+    assistant; a dialogue with no participant is rendered once, for a null participant and with an empty mask. White
+    space in names becomes `_`, null ids form one dialogue, and other columns are ignored.
     """
+    if min(turns_per_part, chars_per_turn) < 1:
+        raise ValueError("turns_per_part and chars_per_turn must be positive")
     name = F.regexp_replace(F.regexp_replace(speaker, r"^\s+|\s+$", ""), r"\s+", "_")
     messages = turns.select(
         "conv_id",
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        F.isnull("turn").alias("no_turn"),
         "turn",
         F.nullif(name, F.lit("")).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
     dialogues = (
-        _with_pieces(messages, turns_per_part)
-        .groupBy("conv_id", "part", "piece")
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("messages"))
+        _with_parts(messages, turns_per_part, chars_per_turn)
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_set(F.struct("no_turn", "turn", "speaker", "text"))).alias("messages"))
     )
 
     participants = F.filter(F.array_distinct("messages.speaker"), lambda who: who != SYSTEM)
@@ -68,7 +76,6 @@ def rotate_perspectives(
         .select(
             "conv_id",
             "part",
-            "piece",
             "participant",
             F.size("rendered").alias("n_turns"),
             F.array_join("rendered.text", "").alias("text"),
@@ -77,22 +84,20 @@ def rotate_perspectives(
     )
 
 
-def _with_pieces(messages: DataFrame, limit: int) -> DataFrame:
-    """Give each turn as many slots as it has messages, scatter its messages over them, and cut every `limit` slots.
-
-    Few turns overflow as a rule. Once Spark has measured that, it finds them without moving any text.
-    """
-    place, digest = F.struct("conv_id", "turn"), F.xxhash64("speaker", "text")
-    earlier = Window.partitionBy("conv_id", "part").orderBy("turn")
-    overflow = (
-        messages.groupBy("conv_id", "part", "turn")
-        .agg(F.count_distinct(digest).alias("ties"))
-        .select(place.alias("place"), "ties", F.sum("ties").over(earlier).alias("slots"))
-        .where(F.col("slots") > limit)
-    )
-    slot = F.col("slots") - 1 - F.pmod(digest, "ties")
-    piece = F.coalesce(F.floor(slot / limit), F.lit(0))
-    return messages.join(materialize(overflow), place == F.col("place"), "left").withColumn("piece", piece)
+def _with_parts(messages: DataFrame, limit: int, chars_per_turn: int) -> DataFrame:
+    """Number the messages of overlong dialogues by a running total over ranges, which moves none of their texts."""
+    place = F.struct("conv_id", "no_turn", "turn", "speaker", F.xxhash64("text").alias("text_hash"))
+    weight = F.least(F.greatest(F.ceil(F.length("text") / chars_per_turn), F.lit(1)), F.lit(limit))
+    weighed = messages.select("conv_id", place.alias("place"), weight.alias("weight"))
+    overlong = weighed.groupBy("conv_id").agg(F.sum("weight").alias("total")).where(F.col("total") > limit)
+    if (overlong := materialize(overlong)).isEmpty():
+        return messages.withColumn("part", F.lit(0).cast("long"))
+
+    to_number = join_back(weighed, overlong, ["conv_id"], "left_semi").distinct()
+    numbered = with_preceding_sums(to_number, [F.col("place")], {"before": F.col("weight")})
+    openings = numbered.groupBy("conv_id").agg(F.min("before").alias("opening"))
+    parts = join_back(numbered, openings, ["conv_id"]).selectExpr("place", f"(before - opening) DIV {limit} AS part")
+    return messages.join(materialize(parts), place == F.col("place"), "left").fillna({"part": 0})
 
 
 def _render(message: Column, participant: Column, template: ChatTemplate) -> Column:

@@ -12,27 +12,27 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
 FROM scored QUALIFY rank <= 10
 """
 
-# For dialogues that need no further pieces, with roles that are single words.
+# For dialogues that fit into one part, with roles that are single words.
 ROTATED_DIALOGUES_SQL = """
 WITH messages AS (
-    SELECT DISTINCT conv_id, turn // 512 AS part, turn, role, coalesce(text, '') AS text FROM conversations
+    SELECT DISTINCT conv_id, turn, role, coalesce(text, '') AS text FROM conversations
 ), headed AS (
     SELECT *, text || '<|im_end|>' AS body, '<|im_start|>' || CASE role
         WHEN participant THEN 'assistant' WHEN 'system' THEN 'system' ELSE 'user name=' || coalesce(role, 'unknown')
     END || chr(10) AS header
     FROM messages LEFT JOIN (
-        SELECT DISTINCT conv_id AS of_conv, part AS of_part, role AS participant FROM messages WHERE role <> 'system'
-    ) ON conv_id = of_conv AND part IS NOT DISTINCT FROM of_part
+        SELECT DISTINCT conv_id, role AS participant FROM messages WHERE role <> 'system'
+    ) USING (conv_id)
 ), placed AS (
     SELECT *, sum(length(header || body) + 1) OVER (
-        PARTITION BY conv_id, part, participant ORDER BY turn, role NULLS FIRST, text
+        PARTITION BY conv_id, participant ORDER BY turn NULLS LAST, role NULLS FIRST, text
     )::BIGINT - 1 AS body_end
     FROM headed
 )
-SELECT conv_id, part, 0::BIGINT AS piece, participant, count(*)::INT AS n_turns,
+SELECT conv_id, 0::BIGINT AS part, participant, count(*)::INT AS n_turns,
     string_agg(header || body || chr(10), '' ORDER BY body_end) AS text,
     coalesce(
         list({'start': body_end - length(body), 'end': body_end} ORDER BY body_end) FILTER (role = participant), []
     ) AS loss_spans
-FROM placed GROUP BY conv_id, part, participant
+FROM placed GROUP BY conv_id, participant
 """

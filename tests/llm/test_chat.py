@@ -34,9 +34,8 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     assert_same_rows(
         [(row.conv_id, row.part, row.participant, row.text, masked(row)) for row in result],
         [
-            (1, 0, "A", "ME:. B:b. unknown:who. ", ["."]),
-            (1, 0, "B", "A:. ME:b. unknown:who. ", ["b."]),
-            (1, None, "A", "ME:late. ", ["late."]),
+            (1, 0, "A", "ME:. B:b. unknown:who. ME:late. ", [".", "late."]),
+            (1, 0, "B", "A:. ME:b. unknown:who. A:late. ", ["b."]),
             (2, 0, None, "S:alone. ", []),
             (None, 0, "A", f"ME:{long}. ", [f"{long}."]),
         ],
@@ -46,14 +45,27 @@ def test_nulls_ties_repeats_and_long_texts(spark):
 def test_a_huge_dialogue_is_cut_in_order_without_losing_a_turn(spark):
     rows = [(1, 55 if number % 3 == 0 else number, "A", f"m{number}") for number in range(3000)]
     result = rotate_perspectives(frame(spark, rows, TURNS), template=BRIEF, turns_per_part=100)
-    parts = result.orderBy("part", "piece").collect()
-    assert max(row.n_turns for row in parts) < 150
+    assert not leaves_the_jvm(result)
+    parts = result.orderBy("part").collect()
+    assert [(row.part, row.n_turns) for row in parts] == [(part, 100) for part in range(30)]
     turn_of = {f"{text}.": turn for _, turn, _, text in rows}
     messages = [message for row in parts for message in masked(row)]
     assert sorted(messages) == sorted(turn_of)
     assert [turn_of[message] for message in messages] == sorted(turn_of.values())
 
 
+def test_only_the_size_of_a_dialogue_cuts_it(spark):
+    sparse = [(1, turn, "A", "hi") for turn in (-5, 1_700_000_000, None)]
+    repeated = [(2, 0, "A", "hi")] * 9
+    many = [(None, 1000 * number, "A", "hi") for number in range(7)]
+    wordy = [(3, 0, "A", "x" * 500), (3, 1, "A", "x" * 20), (3, 2, "A", ""), (3, 3, "A", "")]
+    turns = frame(spark, sparse + repeated + many + wordy, TURNS)
+    assert_same_rows(
+        rotate_perspectives(turns, turns_per_part=3, chars_per_turn=10).select("conv_id", "part", "n_turns"),
+        [(1, 0, 3), (2, 0, 1), (None, 0, 3), (None, 1, 3), (None, 2, 1), (3, 0, 1), (3, 1, 2), (3, 2, 1)],
+    )
+
+
 def test_empty_table(spark):
     assert rotate_perspectives(frame(spark, [], TURNS)).collect() == []
 
