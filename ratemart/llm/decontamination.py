@@ -33,7 +33,7 @@ def benchmark_matches(
     """One row per `doc` and `item_id` of `benchmark` (`item_id`, `text`) that it contains.
 
     `matched_words` of the item, a share `coverage` of it, lie in windows of `window` words that the document has
-    too; it takes `min_words` of them, or `min_coverage`. `changed_slots` of them are filled differently. Words
+    too; it takes `min_words` of them, or `min_coverage`. `changed_slots` among them are filled differently. Words
     compare without case and punctuation, and windows also match word for word, since a copy in other case has other
     names. An alignment is refused if less than `min_consistency` of its slots agree with a one-to-one replacement
     of names and a single replacement for each number and unit; what matches word for word still counts.
@@ -48,11 +48,10 @@ def benchmark_matches(
     items = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"), "text")
     items = items.distinct().select("item", canonicalise(F.col("text")).alias("form"))
     items = materialize(items.withColumn("item_words", F.size("form.words")))
-    width = F.least("item_words", F.lit(window))
-    items = items.where(F.col("item_words") >= min_fixed_words).withColumn("width", width)
+    views = _item_views(items, window, min_fixed_words)
 
-    widths = items.agg(F.collect_set("width")).first()[0] or [window]
-    item_windows = materialize(_item_windows(items, widths, min_fixed_words))
+    widths = views.agg(F.collect_set("width")).first()[0] or [window]
+    item_windows = materialize(_item_windows(views, widths, min_fixed_words))
     known = item_windows.select("hash")
     known = F.broadcast(known) if item_windows.count() <= broadcast_windows else known
 
@@ -105,21 +104,32 @@ def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
     )
 
 
-def _item_windows(items: DataFrame, widths: Sequence[int], min_fixed_words: int) -> DataFrame:
+def _item_views(items: DataFrame, window: int, min_fixed_words: int) -> DataFrame:
+    """The `tokens` of each item in each `view` in which it says enough, and the `width` of its windows there."""
+    views = (F.struct(F.lit(view).alias("view"), F.col("form")[view].alias("tokens")) for view in _VIEWS)
+    return (
+        items.select("item", F.inline(F.array(*views)))
+        .where(_fixed_words(F.col("tokens")) >= min_fixed_words)
+        .withColumn("width", F.least(F.size("tokens"), F.lit(window)))
+    )
+
+
+def _item_windows(views: DataFrame, widths: Sequence[int], min_fixed_words: int) -> DataFrame:
     """The same hashes for those windows of the items that have enough words besides placeholders."""
     hashes = F.coalesce(*(F.when(F.col("width") == width, _window_hashes(F.col("tokens"), width)) for width in widths))
-    views = F.array(*(F.col("form")[view] for view in _VIEWS))
     inside = F.slice("tokens", F.col("item_position") + 1, F.col("width"))
     return (
-        items.select("item", "width", F.posexplode(views).alias("view", "tokens"))
-        .select("*", F.posexplode(hashes).alias("item_position", "hash"))
-        .where(F.size(inside) == F.col("width"))
-        .where(F.size(F.filter(inside, lambda token: ~token.isin(*PLACEHOLDERS))) >= min_fixed_words)
+        views.select("*", F.posexplode(hashes).alias("item_position", "hash"))
+        .where((F.size(inside) == F.col("width")) & (_fixed_words(inside) >= min_fixed_words))
         .drop("tokens")
         .distinct()
     )
 
 
+def _fixed_words(tokens: Column) -> Column:
+    return F.size(F.filter(tokens, lambda token: ~token.isin(*PLACEHOLDERS)))
+
+
 def _window_hashes(tokens: Column, width: int) -> Column:
     """For each position, a hash of the `width` tokens from there on, built from those of the window's two halves."""
     if width == 1:
@@ -142,43 +152,64 @@ def _align(hits: DataFrame) -> DataFrame:
 
 
 def _check_slots(alignments: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Per alignment, its `positions` with whether each is `changed`, and the `consistency` of its slots."""
-    wanted = alignments.groupBy("doc").agg(F.collect_list(F.struct("item", "shift", "covered")).alias("alignments"))
+    """Per alignment, the `positions` of its words with whether a `changed` slot starts there, and its `consistency`."""
+    alignment = F.struct("item", "view", "shift", "covered")
+    wanted = alignments.groupBy("doc").agg(F.collect_list(alignment).alias("alignments"))
     suspects = docs.select(document_key(), "text").join(wanted, "doc").dropDuplicates(["doc"])
 
-    def read_fillers(words: Column) -> Column:
+    def read_fillers(form: Column) -> Column:
         def with_fillers(found: Column) -> Column:
-            return found.withField("fillers", F.transform(found["covered"], lambda at: words[at + found["shift"]]))
+            fillers = F.transform(found["covered"], lambda at: _wording(form, found["view"], at + found["shift"]))
+            return found.withField("fillers", fillers)
 
         return F.transform("alignments", with_fillers)
 
-    def bind(position: Column, filler: Column) -> Column:
-        kind, original = F.col("form.template")[position], F.col("form.words")[position]
-        return F.struct(kind.alias("kind"), original.alias("original"), filler.alias("filler"))
+    item, view = F.col("form"), F.col("view")
+
+    def bind(at: Column, filler: Column) -> Column:
+        kind = F.when(view == "template", item["template"][at])
+        return F.struct(kind.alias("kind"), _wording(item, view, at).alias("original"), filler.alias("filler"))
 
-    def mark(position: Column, filler: Column) -> Column:
-        return F.struct(position.alias("item_position"), (F.col("form.words")[position] != filler).alias("changed"))
+    def mark(at: Column, filler: Column) -> Column:
+        changed = _wording(item, view, at) != filler
+        return F.transform(
+            _word_positions(item, view, at),
+            lambda position, nth: F.struct(position.alias("item_position"), ((nth == 0) & changed).alias("changed")),
+        )
 
     slots = F.filter(F.zip_with("covered", "fillers", bind), lambda binding: binding["kind"].isin(*PLACEHOLDERS))
     return (
-        suspects.select("doc", F.inline(let(canonicalise(F.col("text"))["words"], read_fillers)))
+        suspects.select("doc", F.inline(let(canonicalise(F.col("text")), read_fillers)))
         .join(items, "item")
         .select(
             "doc",
             "item",
             "item_words",
-            F.zip_with("covered", "fillers", mark).alias("positions"),
+            F.flatten(F.zip_with("covered", "fillers", mark)).alias("positions"),
             let(slots, _consistency).alias("consistency"),
         )
     )
 
 
+def _word_positions(form: Column, view: Column, at: Column) -> Column:
+    """Where the words are that one token of a view stands for."""
+    return F.when(view == "words", F.array(at)).otherwise(F.sequence(form["bounds"][at], form["bounds"][at + 1] - 1))
+
+
+def _wording(form: Column, view: Column, at: Column) -> Column:
+    return F.array_join(F.transform(_word_positions(form, view, at), lambda position: form["words"][position]), " ")
+
+
 def _consistency(slots: Column) -> Column:
-    """1 less the conflicts per slot. A conflict is a second filler for one original, or one name put in for two."""
+    """1 less the conflicts per slot. A conflict is a second filler for one original, or one name put in for two.
+
+    Wordings with the same last word don't conflict, so "Dr. Lee" may go on as "Lee".
+    """
 
-    def surplus(bindings: Column, side: str) -> Column:
-        pairs = F.zip_with(bindings["original"], bindings["filler"], lambda a, b: F.concat_ws(" ", a, b))
-        return F.size(F.array_distinct(pairs)) - F.size(F.array_distinct(bindings[side]))
+    def surplus(keys: Column, values: Column) -> Column:
+        pairs = F.zip_with(keys, values, lambda key, value: F.concat_ws(" ", key, F.substring_index(value, " ", -1)))
+        return F.size(F.array_distinct(pairs)) - F.size(F.array_distinct(keys))
 
     names = F.filter(slots, lambda binding: binding["kind"] == NAME)
-    return 1 - (surplus(slots, "original") + surplus(names, "filler")) / F.greatest(F.size(slots), F.lit(1))
+    conflicts = surplus(slots["original"], slots["filler"]) + surplus(names["filler"], names["original"])
+    return 1 - conflicts / F.greatest(F.size(slots), F.lit(1))

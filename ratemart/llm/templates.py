@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,12 +38,15 @@ SENTENCE_OPENERS = """
 
 # One Kana or Han character, a run of letters, a number with its separators, or the sign of a unit.
 _TOKEN = r"[\u3040-\u9fff]|\p{IsAlphabetic}+|[0-9](?:[0-9.,]*[0-9])?|[$£¥%°€₹]"
+# What may stand between two words of one name or number, and the characters that it consists of.
+_JOINT, _JOINT_CHARACTERS = r"[ '’-]|(?<=Mr|Mrs|Ms|Dr)\. ", " '’-."
 
 
 def canonicalise(text: Column) -> Column:
-    """A struct of two parallel arrays: the text's lower-case `words`, and its `template`. Null gives empty arrays.
+    """A struct of the text's lower-case `words`, its `template`, and the `bounds` of the template's entries in words.
 
-    A name is any other word with a capital letter, so a name of two words is two slots.
+    A name is any other word with a capital letter. Names and written numbers are one slot however many words they
+    have, as in "Dr. Mary O'Hara" or "3 million"; other punctuation ends a slot. Null is like an empty text.
     """
 
     def placeholder(written: Column, word: Column) -> Column:
@@ -49,14 +54,26 @@ def canonicalise(text: Column) -> Column:
         return (
             F.when(starts_with_digit | word.isin(NUMBER_WORDS), NUMBER)
             .when(word.isin(UNIT_WORDS), UNIT)
-            .when((written != word) & ~word.isin(SENTENCE_OPENERS), NAME)
+            .when(~written.endswith(word) & ~word.isin(SENTENCE_OPENERS), NAME)
             .otherwise(word)
         )
 
-    def both_forms(written: Column) -> Column:
-        return let(
-            F.transform(written, lambda token: F.lower(token)),
-            lambda words: F.struct(words.alias("words"), F.zip_with(written, words, placeholder).alias("template")),
-        )
+    def form(written: Column, words: Column, kinds: Column) -> Column:
+        def is_bound(at: Column) -> Column:
+            may_continue = (kinds[at] == NAME) | words[at].isin(NUMBER_WORDS)
+            is_joined = F.left(written[at], F.lit(1)).isin(*_JOINT_CHARACTERS)
+            continues = (kinds[at] == kinds[at - 1]) & may_continue & is_joined
+            return F.when((at > 0) & (at < F.size(words)), ~continues).otherwise(True)
+
+        def with_template(bounds: Column) -> Column:
+            template = F.transform(F.slice(bounds, 1, F.size(bounds) - 1), lambda at: kinds[at])
+            return F.struct(words.alias("words"), template.alias("template"), bounds.alias("bounds"))
+
+        return let(F.filter(F.sequence(F.lit(0), F.size(words)), is_bound), with_template)
+
+    def from_tokens(written: Column) -> Column:
+        bare = F.transform(written, lambda token: F.lower(F.ltrim(token, F.lit(_JOINT_CHARACTERS))))
+        return let(bare, lambda words: let(F.zip_with(written, words, placeholder), partial(form, written, words)))
 
-    return let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0), both_forms)
+    joined_token = F.lit(rf"(?:\G(?:{_JOINT}))?(?:{_TOKEN})")
+    return let(F.regexp_extract_all(F.coalesce(text, F.lit("")), joined_token, 0), from_tokens)

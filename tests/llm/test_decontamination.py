@@ -21,6 +21,31 @@ def test_numbers_names_and_units_become_placeholders(spark):
     assert form.words[1:5] == ["émile", "pays", "$", "1,250.50"]
 
 
+def test_a_name_or_number_of_several_words_is_one_slot(spark):
+    text = "Dr. Mary O'Hara owes Jean-Luc twenty-five or 3 million. Ask Bo, Cy\nDi"
+    form, of_null = spark.range(1).select(canonicalise(F.lit(text)), canonicalise(F.lit(None).cast("string"))).first()
+    assert " ".join(form.template) == "<name> owes <name> <number> or <number> <name> <name> <name>"
+    assert form.bounds == [0, 4, 5, 7, 9, 10, 12, 14, 15, 16]
+    assert tuple(of_null) == ([], [], [0])
+
+
+def test_slots_may_be_filled_with_more_or_fewer_words(spark):
+    def question(walker, cyclist, distance=3, further=None):
+        return QUESTION.format(walker, distance, "miles", cyclist, 7, "miles", further or cyclist, walker)
+
+    cases = [
+        (question("Mary Lou", "Jean-Luc", "twenty five"), [(1, 23, 5)]),
+        (f"Question: {question('Mary Lou', 'Dr. Kim Lee', further='Lee')} Answer: Four", [(1, 23, 4)]),
+        (question("Jo Smith", "Al Smith"), [(1, 23, 4)]),
+        (question("Mary Lou", "Jean-Luc", further="Mary Lou"), []),
+        ("When did Cy win 2 prizes?", [(2, 8, 2)]),
+    ]
+    items = frame(spark, [(1, ORIGINAL), (2, "When did Ada Vale win two hundred prizes?")], ITEMS)
+    flagged = flag_contamination(documents(spark, enumerate(text for text, _ in cases)), items).orderBy("doc_id")
+    found = [[(hit.item_id, hit.matched_words, hit.changed_slots) for hit in row.matches] for row in flagged.collect()]
+    assert found == [expected for _, expected in cases]
+
+
 @pytest.mark.parametrize("broadcast_windows", [0, 10**6])
 def test_reparameterised_questions_are_caught_only_if_their_slots_are_consistent(spark, broadcast_windows):
     passage = prose(1, 60)
