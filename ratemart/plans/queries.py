@@ -88,5 +88,5 @@ def _store_by_date(warehouse: Warehouse | None, table: str, rows: DataFrame) ->
 
 def _publish(warehouse: Warehouse | None, table: str, rows: DataFrame) -> DataFrame:
     warehouse = warehouse or Warehouse.scratch(rows.sparkSession)
-    stages.publish_by_date(warehouse, {table: rows})
+    warehouse.publish({table: rows})
     return warehouse.read(table)

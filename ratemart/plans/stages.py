@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratemart.feeds import RawFeeds
 from ratemart.functions.dates import DateRange, select_dates
@@ -66,7 +65,7 @@ def backfill_detail(
 def refresh_summaries(warehouse: Warehouse) -> DataFrame:
     """Rebuild both daily summaries from one scan of the damage detail. Returns their control totals."""
     with cached(summaries.route_daily(warehouse.read(DAMAGE_DETAIL))) as routes:
-        publish_by_date(warehouse, {ROUTE_DAILY: routes, CENTER_DAILY: summaries.add_up_routes(routes)})
+        warehouse.publish({ROUTE_DAILY: routes, CENTER_DAILY: summaries.add_up_routes(routes)})
     stored = {table: warehouse.read(table) for table in (ROUTE_DAILY, CENTER_DAILY)}
     return summaries.control_totals(stored, "damaged", "loose").fillna(0)
 
@@ -74,20 +73,14 @@ def refresh_summaries(warehouse: Warehouse) -> DataFrame:
 def refresh_marts(warehouse: Warehouse) -> None:
     """Rebuild both marts from one join of the route summary and the volume detail, and publish them together."""
     with cached(marts.join_volume(warehouse.read(ROUTE_DAILY), warehouse.read(VOLUME_DETAIL))) as pairs:
-        publish_by_date(warehouse, {ROUTE_RATE: marts.route_rate(pairs), CENTER_RATE: marts.center_rate(pairs)})
+        warehouse.publish({ROUTE_RATE: marts.route_rate(pairs), CENTER_RATE: marts.center_rate(pairs)})
 
 
 def refresh_reports(warehouse: Warehouse, since: date | None = None) -> None:
     """Recreate both wide reports, so that each new date appears as a column. With `since`, they start at that date."""
-    in_period = F.col("biz_date") >= since if since else F.lit(True)
-    route_mart, center_mart = (mart.where(in_period) for mart in warehouse.read_published(ROUTE_RATE, CENTER_RATE))
+    route_mart, center_mart = warehouse.read_published(ROUTE_RATE, CENTER_RATE, since=since)
     run_together(
         warehouse.spark,
         lambda: warehouse.replace_table(ROUTE_REPORT, reports.route_report(route_mart)),
         lambda: warehouse.replace_table(CENTER_REPORT, reports.center_report(center_mart)),
     )
-
-
-def publish_by_date(warehouse: Warehouse, tables: dict[str, DataFrame]) -> None:
-    """Publish tables with each file sorted by date, so that a reader of one date skips most of it."""
-    warehouse.publish({table: rows.sortWithinPartitions("biz_date") for table, rows in tables.items()})

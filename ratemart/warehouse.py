@@ -24,6 +24,7 @@ from ratemart.session import run_together, scratch_path
 DATE = "biz_date"
 
 _LIVE_SLOTS = "live_slots"
+_MONTH, _MONTH_OF_DATE = "biz_month", f"coalesce(100 * year({DATE}) + month({DATE}), 0)"
 # Without this table option, overwriting one partition would delete all the others.
 _ONLY_WRITTEN_PARTITIONS = "('partitionOverwriteMode' = 'dynamic')"
 
@@ -170,8 +171,8 @@ class Warehouse:
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace all rows of one or more tables together or not at all, keeping their schemas.
 
-        A published table is a view of one of the two partitions of `<table>_slots`; the one-row view
-        `live_slots` says which. New rows go to the idle partitions, and redefining `live_slots` then
+        A published table is a view of one of the two slots of `<table>_slots`; the one-row view
+        `live_slots` says which. New rows go to the idle slots, and redefining `live_slots` then
         switches every table in a single catalog update. A failed run leaves readers with the earlier
         rows, and the next run writes over whatever it left behind.
         """
@@ -183,23 +184,51 @@ class Warehouse:
         pointer = self.qualified(_LIVE_SLOTS)
         self.spark.sql(f"{'ALTER' if live else 'CREATE'} VIEW {pointer} AS SELECT {columns}")
         for table in tables:
-            is_live = f"slot = (SELECT {quoted(table)} FROM {pointer})"
-            self.create_view(table, f"SELECT * EXCEPT (slot) FROM {self.qualified(_slots(table))} WHERE {is_live}")
+            self.create_view(table, self._slot_query(table, f"(SELECT {quoted(table)} FROM {pointer})"))
 
     def stage(self, table: str, rows: DataFrame, slot: int) -> None:
-        """Fill a published table's idle partition, which no reader sees yet."""
-        slotted = rows.withColumn("slot", F.lit(slot))
-        self.create(_slots(table), slotted.schema, ["slot"])
-        self.drop_partitions(_slots(table), "slot", [slot])
-        self._insert(_slots(table), slotted, overwrite=True)
-
-    def read_published(self, *tables: str) -> list[DataFrame]:
-        """Published tables as of one moment. The frames stay valid through the next publication."""
+        """Fill a published table's idle slot, which no reader sees yet.
+
+        Dated rows are sorted by date within their files, and partitioned by month unless the table was made without.
+        """
+        slots, by_month = _slots(table), []
+        if DATE in rows.columns:
+            if not self.exists(slots) or self._has_months(table):
+                rows, by_month = rows.withColumn(_MONTH, F.expr(_MONTH_OF_DATE)), [_MONTH]
+            rows = rows.sortWithinPartitions(*by_month, DATE)
+        self.create(slots, rows.withColumn("slot", F.lit(slot)).schema, ["slot", *by_month])
+        self.drop_partitions(slots, "slot", [slot])
+        # Unless the statement names the slot, the writer sorts by the partitions again and loses the date order.
+        partition = ", ".join([f"slot = {slot}", *by_month])
+        self.spark.sql(
+            f"INSERT OVERWRITE IDENTIFIER({{target}}) PARTITION ({partition}) SELECT * FROM {{rows}}",
+            target=self.qualified(slots),
+            rows=align_columns(rows, table, self.read(slots).drop("slot").columns),
+        )
+
+    def read_published(self, *tables: str, since: date | None = None) -> list[DataFrame]:
+        """Published tables as of one moment, whole or from a date on. They stay valid through the next publication."""
         live = self._live_slots()
         unknown = [table for table in tables if table not in live]
         if unknown:
             raise LookupError(f"{unknown} have not been published in {self.name}; run the stage that builds them")
-        return [self.read(_slots(table)).where(F.col("slot") == live[table]).drop("slot") for table in tables]
+        return [self.spark.sql(self._slot_query(table, live[table], since)) for table in tables]
+
+    def _slot_query(self, table: str, slot: int | str, since: date | None = None) -> str:
+        hidden, conditions = ["slot"], [f"slot = {slot}"]
+        if since:
+            conditions.append(f"{DATE} >= DATE {_literal(since)}")
+        if self._has_months(table):
+            hidden.append(_MONTH)
+            # True of every row, but it lets the optimizer turn a reader's filter on one date into one on its month.
+            conditions.append(f"{_MONTH} = {_MONTH_OF_DATE}")
+            if since:
+                conditions.append(f"{_MONTH} >= {since:%Y%m}")
+        source = self.qualified(_slots(table))
+        return f"SELECT * EXCEPT ({', '.join(hidden)}) FROM {source} WHERE {' AND '.join(conditions)}"
+
+    def _has_months(self, table: str) -> bool:
+        return _MONTH in self.read(_slots(table)).columns
 
     def _partitions(self, table: str, within: Mapping[str, object]) -> list[dict[str, str]]:
         if not self.exists(table):

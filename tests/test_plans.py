@@ -103,7 +103,7 @@ def test_a_hot_date_is_written_by_all_tasks(spark, warehouse):
 
 
 def test_published_files_are_in_date_order(spark, warehouse, sample_dir):
-    stages.publish_by_date(warehouse, {"summary": route_daily(clean_damage(read_damage(spark, sample_dir)))})
+    warehouse.publish({"summary": route_daily(clean_damage(read_damage(spark, sample_dir)))})
     for path in warehouse.read_published("summary")[0].inputFiles():
         dates = pq.ParquetFile(urlparse(path).path).read()["biz_date"].to_pylist()
         assert dates == sorted(dates)

@@ -114,6 +114,27 @@ def test_publishing_no_rows_does_not_bring_back_older_ones(spark, warehouse):
     assert warehouse.read("a").isEmpty()
 
 
+def test_readers_of_a_published_date_scan_only_its_month(spark, warehouse):
+    def partition_filters(table):
+        return table._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata().apply("PartitionFilters")
+
+    everything = [(1, day("2024-02-29")), (2, FIRST), (3, SECOND), (4, None)]
+    for _ in range(3):
+        warehouse.publish({"a": rows(spark, *everything)})
+    assert_same_rows(warehouse.read("a"), everything)
+    one_day = spark.sql(f"SELECT n FROM {warehouse.name}.a WHERE biz_date = '{FIRST}'")
+    (recent,) = warehouse.read_published("a", since=SECOND)
+    assert (tuples(one_day), tuples(recent)) == ([(2,)], [(3, SECOND)])
+    assert " = 202403" in partition_filters(one_day)
+    assert " >= 202403" in partition_filters(recent)
+
+
+def test_a_published_table_without_month_partitions_keeps_working(spark, warehouse):
+    warehouse.create("a_slots", rows(spark).withColumn("slot", F.lit(0)).schema, ["slot"])
+    warehouse.publish({"a": rows(spark, (1, FIRST), (2, SECOND))})
+    assert tuples(warehouse.read_published("a", since=SECOND)[0]) == [(2, SECOND)]
+
+
 def test_publishing_keeps_the_schema(spark, warehouse):
     warehouse.publish({"a": rows(spark, (1, FIRST))})
     with pytest.raises(ColumnMismatch):
