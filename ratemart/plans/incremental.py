@@ -12,6 +12,7 @@ only in the months that it changes. A failed increment has to be repeated before
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -39,9 +40,10 @@ _MART_KEY = (*ROUTE_DAY, "unloaded", "copy_no")
 def apply_increment(warehouse: Warehouse, increment_id: int, increment: RawFeeds) -> list[date]:
     """Bring the mart up to date with a batch of raw rows, and return the dates that were derived again.
 
-    An id must always stand for the same rows. Increments may be applied in any order.
+    The rows replace whatever was applied under this id before. Increments may be applied in any order.
     """
-    warehouse.overwrite_partitions(INCREMENTS, _shares(increment, increment_id), [DATE, "increment_id"])
+    earlier_dates = warehouse.stored_dates(INCREMENTS, increment_id=increment_id)
+    warehouse.overwrite_partitions(INCREMENTS, _shares(increment, increment_id, earlier_dates), [DATE, "increment_id"])
     touched = warehouse.stored_dates(INCREMENTS, increment_id=increment_id)
     is_touched = F.col(DATE).isin(touched)
 
@@ -64,11 +66,15 @@ def apply_increment(warehouse: Warehouse, increment_id: int, increment: RawFeeds
         stored.where(F.col(DATE).isin(patched)), patches.select(*_MART_KEY), _MART_KEY, "left_anti"
     )
     rewritten = marts.expand_copies(timeline.where(is_touched)).unionByName(patches).unionByName(beside_patches)
+    emptied = set(earlier_dates).difference(distinct_dates(timeline)) if earlier_dates else set()
     warehouse.overwrite_partitions(MART, rewritten, [DATE])
+    warehouse.drop_partitions(MART, DATE, emptied)
 
     changed = sorted(touched + patched)
     new_edges = _stretch_edges(warehouse.read(MART).where(_in_months_of(changed)), touched=[])
     warehouse.overwrite_partitions(MONTH_EDGES, new_edges, ["month_start"])
+    if emptied:
+        warehouse.drop_partitions(MONTH_EDGES, "month_start", _months(emptied) - _months(warehouse.stored_dates(MART)))
     return changed
 
 
@@ -77,12 +83,13 @@ def apply_new_loads(warehouse: Warehouse) -> list[date]:
 
     The last load that it does have is applied once more, in case that attempt failed halfway.
     """
-    last_begun = max(map(int, warehouse.partition_values(INCREMENTS, "increment_id")), default=0)
-    changed: set[date] = set()
-    for load_id in finished_loads(warehouse):
-        if load_id >= last_begun:
-            changed.update(apply_increment(warehouse, load_id, read_load(warehouse, load_id)))
-    return sorted(changed)
+    last_begun = max(_begun(warehouse), default=0)
+    return _apply_loads(warehouse, (load_id for load_id in finished_loads(warehouse) if load_id >= last_begun))
+
+
+def restate_loads(warehouse: Warehouse, load_ids: Iterable[int]) -> list[date]:
+    """Follow a change to the raw rows of these loads, as far as the mart has them. Returns the dates derived again."""
+    return _apply_loads(warehouse, _begun(warehouse).intersection(load_ids))
 
 
 def read_mart(warehouse: Warehouse) -> DataFrame:
@@ -90,12 +97,25 @@ def read_mart(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(MART).select(*ROUTE_DAY, *marts.MART_MEASURES)
 
 
-def _shares(increment: RawFeeds, increment_id: int) -> DataFrame:
+def _begun(warehouse: Warehouse) -> set[int]:
+    return set(map(int, warehouse.partition_values(INCREMENTS, "increment_id")))
+
+
+def _apply_loads(warehouse: Warehouse, load_ids: Iterable[int]) -> list[date]:
+    changed: set[date] = set()
+    for load_id in sorted(load_ids):
+        changed.update(apply_increment(warehouse, load_id, read_load(warehouse, load_id)))
+    return sorted(changed)
+
+
+def _shares(increment: RawFeeds, increment_id: int, earlier_dates: list[date]) -> DataFrame:
+    """A blank share for each earlier date overwrites the old one, and keeps the date in sight if this attempt fails."""
     counts = route_daily(clean_damage(increment.damage)).drop("loose_pct")
-    figures = marts.volume_figures(clean_volume(increment.volume))
-    return counts.unionByName(figures, allowMissingColumns=True).withColumn(
-        "increment_id", F.lit(increment_id).cast("bigint")
-    )
+    shares = counts.unionByName(marts.volume_figures(clean_volume(increment.volume)), allowMissingColumns=True)
+    if earlier_dates:
+        blanks = shares.sparkSession.range(1).select(F.explode(F.lit(earlier_dates)).alias(DATE))
+        shares = shares.unionByName(blanks, allowMissingColumns=True)
+    return shares.withColumn("increment_id", F.lit(increment_id).cast("bigint"))
 
 
 def _pairs(shares: DataFrame) -> DataFrame:
@@ -108,8 +128,12 @@ def _pairs(shares: DataFrame) -> DataFrame:
     return marts.join_figures(with_loose_pct(counts), figures)
 
 
+def _months(dates: Iterable[date]) -> set[date]:
+    return {day.replace(day=1) for day in dates}
+
+
 def _in_months_of(dates: list[date], column: str = DATE) -> Column:
-    return month_start(column).isin(sorted({day.replace(day=1) for day in dates}))
+    return month_start(column).isin(sorted(_months(dates)))
 
 
 def _stretch_edges(untouched: DataFrame, touched: list[date]) -> DataFrame:

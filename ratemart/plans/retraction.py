@@ -12,6 +12,7 @@ from ratemart.feeds import DAMAGE, FEEDS, VOLUME, Feed
 from ratemart.functions.dates import ALL_DATES, DateRange
 from ratemart.operators.cleaning import clean_damage, clean_volume
 from ratemart.plans import ingest
+from ratemart.plans.incremental import restate_loads
 from ratemart.plans.refresh import run_stages
 from ratemart.plans.stages import DAMAGE_DETAIL, VOLUME_DETAIL
 from ratemart.session import materialize, run_together
@@ -25,13 +26,14 @@ def retract_exports(warehouse: Warehouse, files: DataFrame, report_since: date |
 
     Only the raw partitions and detail dates that hold such rows are rewritten, and no file is opened. Files that
     aren't loaded, or no longer, are ignored. The detail goes first, while the raw rows still tell which dates are
-    affected, so an interrupted retraction is finished by repeating it. The incremental mart isn't patched.
+    affected, so an interrupted retraction is finished by repeating it. An incremental mart is patched too.
     """
     known = ingest.load_report(warehouse, files.select("file_path").distinct())
     loaded = materialize(known.where(F.col("status") == "loaded").select("file_path", "feed"))
     if not loaded.isEmpty():
         load_id = ingest.begin_load(warehouse)
         run_together(warehouse.spark, *(partial(_remove_rows, warehouse, feed, loaded) for feed in FEEDS))
+        restate_loads(warehouse, ingest.loads_of(warehouse, loaded))
         ingest.commit_load(warehouse, load_id, loaded.withColumn("status", F.lit("retracted")))
     run_stages(warehouse, None, ALL_DATES, skip=["clean"], report_since=report_since)
 

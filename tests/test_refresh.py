@@ -8,7 +8,7 @@ import pytest
 from ratemart.feeds import DAMAGE, VOLUME
 from ratemart.functions.dates import ALL_DATES, select_dates
 from ratemart.operators.cleaning import clean_damage
-from ratemart.plans import catch_up, stages, status, volume
+from ratemart.plans import catch_up, incremental, stages, status, volume
 from ratemart.plans.ingest import ingest_raw, read_raw
 from ratemart.plans.refresh import STAGES, StaleInputWarning, daily_refresh, run_stages
 from ratemart.plans.retraction import retract_exports
@@ -175,6 +175,7 @@ def test_a_retracted_file_leaves_every_layer_and_stays_out(spark, warehouse, tmp
     folder = drop(tmp_path, files)
     daily_refresh(warehouse, folder, start=ALL_DATES.start, end=ALL_DATES.end)
     untouched = {path for path in warehouse.read(stages.DAMAGE_DETAIL).inputFiles() if "2024-03-03" in path}
+    incremental.apply_new_loads(warehouse)
 
     retract_exports(warehouse, frame(spark, [("破损 wrong.csv",), ("破损 never loaded.csv",)], "file_path string"))
     outcomes = ingest_raw(warehouse, folder).select("feed", "status", "rows_loaded")
@@ -183,3 +184,4 @@ def test_a_retracted_file_leaves_every_layer_and_stays_out(spark, warehouse, tmp
     assert untouched < set(warehouse.read(stages.DAMAGE_DETAIL).inputFiles())
     report = warehouse.read(stages.ROUTE_REPORT)
     assert (report.first().period_damaged, report.columns[6:]) == (2, ["2024-03-01", "2024-03-03"])
+    assert_same_rows(incremental.read_mart(warehouse), warehouse.read(stages.ROUTE_RATE))
