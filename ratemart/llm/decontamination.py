@@ -56,7 +56,7 @@ def benchmark_matches(
     known = F.broadcast(known) if item_windows.count() <= broadcast_windows else known
 
     hits = _document_windows(docs, widths).join(known, "hash", "left_semi")
-    alignments = materialize(_align(hits.join(item_windows, "hash")))
+    alignments = materialize(_align(hits.join(item_windows, ["view", "hash"])))
     consistent = _check_slots(alignments, docs, items).where(F.col("consistency") >= min_consistency)
     return (
         consistent.select("doc", "item", "item_words", F.inline("positions"))
@@ -92,15 +92,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
 
 
 def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """The `hash` of every window of the words and of the template, with its `doc_position`."""
+    """The `hash` of every window of the words and of the template, with its `doc_position` in that `view`."""
 
     def all_hashes(form: Column) -> Column:
-        return F.array(*(_window_hashes(form[view], width) for view in _VIEWS for width in widths))
+        hashed = [(view, _window_hashes(form[view], width)) for view in _VIEWS for width in widths]
+        return F.array(*(F.struct(F.lit(view).alias("view"), hashes.alias("hashes")) for view, hashes in hashed))
 
     return (
         docs.select(document_key(), "text")
-        .select("doc", F.explode(let(canonicalise(F.col("text")), all_hashes)).alias("hashes"))
-        .select("doc", F.posexplode("hashes").alias("doc_position", "hash"))
+        .select("doc", F.inline(let(canonicalise(F.col("text")), all_hashes)))
+        .select("doc", "view", F.posexplode("hashes").alias("doc_position", "hash"))
     )
 
 

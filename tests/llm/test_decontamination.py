@@ -38,9 +38,11 @@ def test_slots_may_be_filled_with_more_or_fewer_words(spark):
         (f"Question: {question('Mary Lou', 'Dr. Kim Lee', further='Lee')} Answer: Four", [(1, 23, 4)]),
         (question("Jo Smith", "Al Smith"), [(1, 23, 4)]),
         (question("Mary Lou", "Jean-Luc", further="Mary Lou"), []),
+        ("Mary Lou Van Dyke says " * 10 + ORIGINAL, [(1, 23, 0)]),
+        ("Mary Lou Van Dyke says " * 10 + prose(1, 20), [(3, 20, 0)]),
         ("When did Cy win 2 prizes?", [(2, 8, 2)]),
     ]
-    items = frame(spark, [(1, ORIGINAL), (2, "When did Ada Vale win two hundred prizes?")], ITEMS)
+    items = frame(spark, [(1, ORIGINAL), (2, "When did Ada Vale win two hundred prizes?"), (3, prose(1, 20))], ITEMS)
     flagged = flag_contamination(documents(spark, enumerate(text for text, _ in cases)), items).orderBy("doc_id")
     found = [[(hit.item_id, hit.matched_words, hit.changed_slots) for hit in row.matches] for row in flagged.collect()]
     assert found == [expected for _, expected in cases]
