@@ -17,12 +17,13 @@ _LINE_ID = ["line_hash", "line_check"]
 _OUTER_SPACE = " \t\r\f\v\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}"
 
 
-def repeated_line_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
+def repeated_line_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1, common_from: int = 5) -> DataFrame:
     """The maximal runs of lines that repeat earlier text, in the same document or in one with a lower id.
 
     One row per run: the `doc`, its `first_line` and `last_line` (from 0), the `n_lines` and `n_chars` of its
     non-blank lines, and the `source_doc_id` and `source_line` at which the run first occurs. A run needs `min_lines`
     lines and `min_chars` characters, so a short line that repeats by chance counts only as part of a longer run.
+    A run that `common_from` or more documents share is boilerplate, and counts however few characters it has.
     """
     lines = materialize(_repeated_lines(docs))
     matches = longest_earlier_matches(sort_suffixes(lines, _LINE_ID))
@@ -30,6 +31,9 @@ def repeated_line_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1)
     runs = matches.groupBy((F.col("position") + F.col("length") - 1).alias("last")).agg(
         F.min("position").alias("position"), F.min_by("source", "position").alias("source")
     )
+    common = _common_short_runs(lines, min_chars, common_from).withColumn("is_common", F.lit(True))
+    runs = runs.withColumn("is_common", F.lit(False)).unionByName(common)
+    earlier = Window.partitionBy("doc").orderBy("position", F.desc("last")).rowsBetween(Window.unboundedPreceding, -1)
 
     opening = lines.select("position", "doc", F.col("line_no").alias("first_line"), "chars_before")
     closing = lines.select(
@@ -47,14 +51,16 @@ def repeated_line_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1)
         .join(opening, "position")
         .withColumn("n_lines", F.col("last") - F.col("position") + 1)
         .withColumn("n_chars", F.col("chars_through") - F.col("chars_before"))
-        .where((F.col("n_lines") >= min_lines) & (F.col("n_chars") >= min_chars))
+        .where((F.col("n_lines") >= min_lines) & ((F.col("n_chars") >= min_chars) | F.col("is_common")))
+        .withColumn("reached", F.max("last").over(earlier))
+        .where(F.col("reached").isNull() | (F.col("reached") < F.col("last")))
         .join(origin, "source")
         .select("doc", "first_line", "last_line", "n_lines", "n_chars", "source_doc_id", "source_line")
     )
 
 
 def dedup_lines(
-    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, runs_column: str = "removed_runs"
+    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, runs_column: str = "removed_runs", common_from: int = 5
 ) -> DataFrame:
     """Delete the `repeated_line_runs` from each `text`, and add them, in order, as `runs_column`.
 
@@ -62,7 +68,7 @@ def dedup_lines(
     with an empty or blank text. Null and empty texts are unchanged. Rows with the same id and text are one document
     and get the same result; null ids come last. Other columns pass through, and `runs_column` is replaced.
     """
-    runs = repeated_line_runs(docs, min_chars, min_lines)
+    runs = repeated_line_runs(docs, min_chars, min_lines, common_from)
     run = F.struct(*(column for column in runs.columns if column != "doc"))
     cuts = runs.groupBy("doc").agg(F.sort_array(F.collect_list(run)).alias("runs"))
 
@@ -106,6 +112,24 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _common_short_runs(lines: DataFrame, min_chars: int, common_from: int) -> DataFrame:
+    """The later copies of the short runs that `common_from` or more documents have; at most `min_chars` per line."""
+    nearby = Window.partitionBy("start").orderBy("chars_before").rangeBetween(0, max(min_chars - 1, 0))
+    run, run_id = F.slice("ahead", 1, F.col("n_lines")), ["run_hash", "run_check"]
+    runs = (
+        lines.where(F.col("chars") < min_chars)
+        .select("doc", "position", F.collect_list(F.struct(*_LINE_ID)).over(nearby).alias("ahead"))
+        .withColumn("n_lines", F.explode(F.sequence(F.lit(1), F.size("ahead"))))
+        .select("doc", "position", "n_lines", F.xxhash64(run).alias("run_hash"), F.hash(run).alias("run_check"))
+    )
+    counts = runs.groupBy(*run_id).agg(F.count_distinct("doc").alias("documents"), F.min("position").alias("source"))
+    return (
+        join_back(runs, counts.where(F.col("documents") >= common_from), run_id)
+        .where(F.col("position") > F.col("source"))
+        .select("position", (F.col("position") + F.col("n_lines") - 1).alias("last"), "source")
+    )
+
+
 def _without_runs(text: Column, runs: Column) -> Column:
     def keep_between_runs(lines: Column) -> Column:
         after = F.concat(F.array(F.lit(-1)), runs["last_line"])

@@ -12,7 +12,12 @@ def common_prefix(left, right):
     return next((n for n, (a, b) in enumerate(zip(left, right)) if a != b), min(len(left), len(right)))
 
 
-def compare_every_pair_of_positions(rows, min_chars, min_lines):
+def count_documents_with(run, rows):
+    texts = ([line.strip() for line in (text or "").split("\n") if line.strip()] for _, text in set(rows))
+    return sum(any(lines[at : at + len(run)] == run for at in range(len(lines))) for lines in texts)
+
+
+def compare_every_pair_of_positions(rows, min_chars, min_lines, common_from):
     earlier, cleaned = [], {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
         lines = (text or "").split("\n")
@@ -23,6 +28,9 @@ def compare_every_pair_of_positions(rows, min_chars, min_lines):
             length = max((common_prefix(suffix, other) for other in earlier), default=0)
             if length >= min_lines and sum(map(len, suffix[:length])) >= min_chars:
                 removed.update(range(numbers[start], numbers[start + length - 1] + 1))
+            for size in range(min_lines, length + 1):
+                if count_documents_with(suffix[:size], rows) >= common_from:
+                    removed.update(range(numbers[start], numbers[start + size - 1] + 1))
             earlier.append(suffix)
         cleaned[doc_id, text] = text and "\n".join(line for number, line in enumerate(lines) if number not in removed)
     return [(doc_id, cleaned[doc_id, text]) for doc_id, text in rows]
@@ -54,8 +62,8 @@ def test_intervals_give_the_longest_and_earliest_match(sorted_suffixes):
     assert_same_rows(longest_earlier_matches(levels), expected)
 
 
-@pytest.mark.parametrize("min_chars, min_lines", [(12, 1), (1, 3)])
-def test_odd_rows_agree_with_brute_force(spark, min_chars, min_lines):
+@pytest.mark.parametrize("min_chars, min_lines, common_from", [(12, 1, 5), (1, 3, 5), (12, 1, 1000), (30, 2, 5)])
+def test_odd_rows_agree_with_brute_force(spark, min_chars, min_lines, common_from):
     chance = random.Random(min_lines)
     pool = ["", " ", "}", "ok", " ok\r", "fünf 五", "a line that is long enough"]
 
@@ -64,10 +72,23 @@ def test_odd_rows_agree_with_brute_force(spark, min_chars, min_lines):
 
     rows = [(number, text()) for number in range(80)]
     rows += [*rows[:3], (None, rows[5][1]), (90, None), (91, ""), (92, "\n\n")]
-    result = dedup_lines(with_clashing_columns(documents(spark, rows)), min_chars, min_lines, runs_column="runs")
+    docs = with_clashing_columns(documents(spark, rows))
+    result = dedup_lines(docs, min_chars, min_lines, runs_column="runs", common_from=common_from)
     assert not leaves_the_jvm(result)
     assert result.columns[5:] == [*CLASHING, "runs"]
-    assert_same_rows(result.select("doc_id", "text"), compare_every_pair_of_positions(rows, min_chars, min_lines))
+    expected = compare_every_pair_of_positions(rows, min_chars, min_lines, common_from)
+    assert_same_rows(result.select("doc_id", "text"), expected)
+
+
+def test_a_short_line_goes_if_many_documents_share_it(spark):
+    passage = f"{prose(1, 12)}\nRead more\n{prose(2, 12)}"
+    middles = ["Read more\nrare", "Read more\nrare", "Read more", passage, passage]
+    rows = [(number, f"top {number}\n{middle}\nend {number}") for number, middle in enumerate(middles)]
+    result = dedup_lines(documents(spark, rows)).orderBy("doc_id").collect()
+    kept = [row.text.split("\n")[1:-1] for row in result]
+    assert kept == [["Read more", "rare"], ["rare"], [], [prose(1, 12), prose(2, 12)], []]
+    assert result[2].removed_runs == [(1, 1, 1, len("Read more"), 0, 1)]
+    assert result[4].removed_runs == [(1, 3, 3, len(passage) - 2, 3, 1)]
 
 
 def test_runs_are_maximal_and_name_their_source_even_in_a_very_long_text(spark):
