@@ -30,13 +30,15 @@ def pack_documents(
     tokens: Column | None = None,
     cluster: Column | None = None,
     pieces_per_shard: int = 2048,
+    classes: DataFrame | None = None,
 ) -> DataFrame:
     """Place every document in bins of `capacity` tokens: one row per piece of a document.
 
     A piece is the `n_tokens` tokens from `token_start` of the document (`doc_id`, `text_hash`), and lies at
     `bin_offset` in `bin_id`. No bin holds two pieces of one duplicate `cluster`, or more than `source_limit` pieces
     of one `source`. `tokens` is a document's length, by default its words between white space. `cluster` names its
-    group of duplicates; by default, equal texts form one.
+    group of duplicates; by default, equal texts form one. In its place, `classes` may give the documents'
+    `near_duplicate_classes`. Each is then one cluster, named by the text hash of its representative.
 
     A null source or cluster conflicts with nothing. A document without tokens, null text included, gets one row
     with a null bin. Rows that repeat a document with its source and cluster are packed once, null ids are packed
@@ -44,9 +46,11 @@ def pack_documents(
     """
     if min(capacity, source_limit, pieces_per_shard) < 1:
         raise ValueError("capacity, source_limit and pieces_per_shard must be positive")
+    if cluster is not None and classes is not None:
+        raise ValueError("give either cluster or classes")
     tokens = F.regexp_count("text", F.lit(_WORD)) if tokens is None else tokens
     cluster = F.xxhash64("text") if cluster is None else cluster
-    pieces = materialize(_cut_to_capacity(docs, tokens, cluster, capacity))
+    pieces = materialize(_cut_to_capacity(docs, tokens, cluster, classes, capacity))
     shards = max(1, math.ceil(pieces.count() / pieces_per_shard))
 
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
@@ -130,9 +134,14 @@ def best_fit(
         yield number, capacity - residual
 
 
-def _cut_to_capacity(docs: DataFrame, tokens: Column, cluster: Column, capacity: int) -> DataFrame:
+def _cut_to_capacity(
+    docs: DataFrame, tokens: Column, cluster: Column, classes: DataFrame | None, capacity: int
+) -> DataFrame:
     length = F.greatest(tokens.cast("long"), F.lit(0)).alias("length")
     items = docs.select(document_key(), "source", cluster.alias("cluster"), length).distinct()
+    if classes is not None:
+        names = classes.select("doc", F.col("representative.text_hash").alias("class_hash")).distinct()
+        items = items.join(names, "doc", "left").withColumn("cluster", F.coalesce("class_hash", "cluster"))
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(capacity))
     return items.select("*", F.posexplode(starts).alias("piece", "token_start")).select(
         "doc.doc_id",

@@ -33,8 +33,9 @@ def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in the training sequences. Near copies never share one."""
+    docs = read_table(spark, data_dir, "documents")
+    return pack_documents(docs, classes=near_duplicate_classes(docs))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

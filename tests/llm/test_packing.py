@@ -80,5 +80,18 @@ def test_empty_table(spark):
     assert pack_documents(documents(spark, [])).collect() == []
 
 
+def test_job_never_puts_near_copies_into_one_bin(spark, tmp_path):
+    family = [(number, f"{prose(1, 80)} copy{number}", f"site{number}") for number in range(1200)]
+    wordless = [(2000, "?!", "a"), (2001, "?!", "b")]
+    others = [(number, prose(number, 30), f"site{number}") for number in range(3000, 3020)]
+    docs = frame(spark, family + wordless + others + family[:3], "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    placements = queries.best_fit_packing(spark, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in placements) == [row[0] for row in family + wordless + others]
+    bin_of = {row.doc_id: row.bin_id for row in placements}
+    assert len({bin_of[row[0]] for row in family}) == len(set(bin_of.values())) == len(family)
+    assert bin_of[2000] != bin_of[2001]
+
+
 def test_job_leaves_little_padding(spark, sample_dir):
     assert assert_valid_bins(queries.best_fit_packing(spark, sample_dir).collect(), 2048, 2) > 0.97
