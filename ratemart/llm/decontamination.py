@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratemart.llm.corpus import attach, document_key, let, unused_name
+from ratemart.llm.corpus import attach, document_key, join_back, let, unused_name
 from ratemart.llm.templates import NAME, PLACEHOLDERS, canonicalise
 from ratemart.session import materialize
 
@@ -39,8 +39,8 @@ def benchmark_matches(
     of names and a single replacement for each number and unit; what matches word for word still counts.
 
     An item shorter than the window must match whole. One of less than `min_fixed_words` words, null and empty
-    ones included, identifies nothing and never matches; nor does a template window with fewer fixed words. Repeated
-    rows count once and null ids like any other.
+    ones included, identifies nothing and never matches; nor does an alignment with fewer words besides its slots,
+    in all its windows together. Repeated rows count once and null ids like any other.
 
     If the benchmark has at most `broadcast_windows` windows, their hashes are broadcast and only hits are
     shuffled. Otherwise the same join shuffles all windows.
@@ -51,12 +51,18 @@ def benchmark_matches(
     views = _item_views(items, window, min_fixed_words)
 
     widths = views.agg(F.collect_set("width")).first()[0] or [window]
-    item_windows = materialize(_item_windows(views, widths, min_fixed_words))
-    known = item_windows.select("hash")
-    known = F.broadcast(known) if item_windows.count() <= broadcast_windows else known
+    item_windows = materialize(_item_windows(views, widths))
+    # A window of slots alone would join with every table of numbers, so it is only compared along the others' hits.
+    is_seed = F.size("fixed") >= min(1, min_fixed_words)
+    seeds = item_windows.where(is_seed)
+    slots_only = item_windows.where(~is_seed).groupBy("item", "view")
+    slots_only = slots_only.agg(F.collect_list(F.struct("item_position", "tokens")).alias("slot_windows"))
+    known = seeds.select("hash")
+    known = F.broadcast(known) if seeds.count() <= broadcast_windows else known
 
     hits = _document_windows(docs, widths).join(known, "hash", "left_semi")
-    alignments = materialize(_align(hits.join(item_windows, ["view", "hash"])))
+    alignments = _align(hits.join(seeds, ["view", "hash"])).where(F.col("fixed_words") >= min_fixed_words)
+    alignments = join_back(materialize(alignments), materialize(slots_only), ["item", "view"], "left")
     consistent = _check_slots(alignments, docs, items).where(F.col("consistency") >= min_consistency)
     return (
         consistent.select("doc", "item", "item_words", F.inline("positions"))
@@ -115,14 +121,16 @@ def _item_views(items: DataFrame, window: int, min_fixed_words: int) -> DataFram
     )
 
 
-def _item_windows(views: DataFrame, widths: Sequence[int], min_fixed_words: int) -> DataFrame:
-    """The same hashes for those windows of the items that have enough words besides placeholders."""
+def _item_windows(views: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The same hashes for the items' windows, with their `tokens` and the positions of their `fixed` words."""
     hashes = F.coalesce(*(F.when(F.col("width") == width, _window_hashes(F.col("tokens"), width)) for width in widths))
     inside = F.slice("tokens", F.col("item_position") + 1, F.col("width"))
+    fixed = F.transform("tokens", lambda token, nth: F.when(~token.isin(*PLACEHOLDERS), F.col("item_position") + nth))
     return (
         views.select("*", F.posexplode(hashes).alias("item_position", "hash"))
-        .where((F.size(inside) == F.col("width")) & (_fixed_words(inside) >= min_fixed_words))
-        .drop("tokens")
+        .withColumn("tokens", inside)
+        .where(F.size("tokens") == F.col("width"))
+        .withColumn("fixed", F.array_compact(fixed))
         .distinct()
     )
 
@@ -145,16 +153,32 @@ def _window_hashes(tokens: Column, width: int) -> Column:
 
 
 def _align(hits: DataFrame) -> DataFrame:
-    """Per view and diagonal, the item positions that its windows have `covered`: at most the item's words."""
+    """Per view and diagonal, the item positions that its windows have `covered`, and how many are `fixed_words`."""
     shift = (F.col("doc_position") - F.col("item_position")).alias("shift")
     windows = F.transform(F.collect_set("item_position"), lambda start: F.sequence(start, start + F.col("width") - 1))
     diagonals = hits.groupBy("doc", "item", "width", "view", shift)
-    return diagonals.agg(F.array_distinct(F.flatten(windows)).alias("covered"))
+    return diagonals.agg(
+        F.array_distinct(F.flatten(windows)).alias("covered"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("fixed")))).alias("fixed_words"),
+    )
+
+
+def _extend(form: Column, alignment: Column) -> Column:
+    """The alignment with those of its item's `slot_windows` covered too that the document has on its diagonal."""
+
+    def positions_if_shared(window: Column) -> Column:
+        start, width = window["item_position"], F.size(window["tokens"])
+        at = start + alignment["shift"]
+        is_shared = F.when(at >= 0, F.slice(form["template"], at + 1, width) == window["tokens"])
+        return F.when(is_shared, F.sequence(start, start + width - 1))
+
+    shared = F.flatten(F.array_compact(F.transform(alignment["slot_windows"], positions_if_shared)))
+    return alignment.withField("covered", F.array_union(alignment["covered"], F.coalesce(shared, F.array())))
 
 
 def _check_slots(alignments: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
     """Per alignment, the `positions` of its words with whether a `changed` slot starts there, and its `consistency`."""
-    alignment = F.struct("item", "view", "shift", "covered")
+    alignment = F.struct("item", "view", "shift", "covered", "slot_windows")
     wanted = alignments.groupBy("doc").agg(F.collect_list(alignment).alias("alignments"))
     suspects = docs.select(document_key(), "text").join(wanted, "doc").dropDuplicates(["doc"])
 
@@ -163,7 +187,7 @@ def _check_slots(alignments: DataFrame, docs: DataFrame, items: DataFrame) -> Da
             fillers = F.transform(found["covered"], lambda at: _wording(form, found["view"], at + found["shift"]))
             return found.withField("fillers", fillers)
 
-        return F.transform("alignments", with_fillers)
+        return F.transform(F.transform("alignments", lambda found: _extend(form, found)), with_fillers)
 
     item, view = F.col("form"), F.col("view")
 

@@ -76,6 +76,28 @@ def test_reparameterised_questions_are_caught_only_if_their_slots_are_consistent
         assert row.contaminated == bool(row.matches)
 
 
+def test_questions_that_are_mostly_slots_are_caught_with_other_values(spark):
+    weights = "{} has {} kg, {} has {} kg and {} has {} kg. How many kg in all?"
+    sparse = "Ann ran 1 km, 2 km, 3 km, walked 4 km, 5 km, 6 km, swam 7 km, 8 km, 9 km, rode 10 km"
+    series = "{} are the readings. What is the median of these values: {}?"
+    low, high = (", ".join(map(str, range(start, start + 12))) for start in (10, 50))
+    items = [(1, weights.format("Ann", 3, "Bo", 5, "Cy", 7)), (2, sparse), (3, series.format(low, low))]
+    cases = [
+        (weights.format("Di", 4, "Ed", 6, "Flo", 9), [(1, 18, 6)]),
+        (weights.format("Di", 4, "Di", 6, "Di", 9), []),
+        (sparse.replace("Ann", "Bo").replace(" km", "5 km"), [(2, 25, 11)]),
+        (series.format(high, high), [(3, 34, 24)]),
+        (series.format("61", "50, 51 and so on"), [(3, 13, 3)]),
+        (series.format("61", "50 and so on"), []),
+        (series.format("60, 61", high), [(3, 24, 14)]),
+        (f"{high} values: {high}", []),
+    ]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    flagged = flag_contamination(docs, frame(spark, items, ITEMS)).orderBy("doc_id")
+    found = [[(hit.item_id, hit.matched_words, hit.changed_slots) for hit in row.matches] for row in flagged.collect()]
+    assert found == [expected for _, expected in cases]
+
+
 def test_odd_rows_and_the_end_of_a_very_long_text(spark):
     clean = [(1, None), (2, ""), (3, "fine"), (3, "fine"), (None, "also fine")]
     leaked = [(3, ORIGINAL), (None, SHORT), (None, SHORT), (4, f"{prose(0, 300_000)} {ORIGINAL}")]
