@@ -15,7 +15,8 @@ from ratemart.llm.decontamination import drop_contaminated
 from ratemart.llm.jaccard_join import drop_near_duplicates
 from ratemart.llm.line_dedup import dedup_lines
 from ratemart.llm.packing import pack_documents
-from ratemart.llm.queries import read_table, training_labels
+from ratemart.llm.queries import read_table, tokenizer_file, training_labels
+from ratemart.llm.token_counts import count_tokens
 from ratemart.llm.toxicity import drop_toxic, fit_toxicity
 from ratemart.session import materialize
 
@@ -51,8 +52,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents in training sequences: one row per piece, with a null bin for a text without words."""
-    return pack_documents(docs)
+    """Place the documents in training sequences: one row per piece, with a null bin for a text without tokens."""
+    return pack_documents(count_tokens(docs, tokenizer_file()), tokens=F.col("n_tokens"))
 
 
 STAGES = [

@@ -32,10 +32,16 @@ def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame
     return read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col(label).alias("label"))
 
 
-def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The production tokenizer, by default in the folder that `TOKENIZER_DIR` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences. Near copies never share one."""
     docs = read_table(spark, data_dir, "documents")
-    return pack_documents(docs, classes=near_duplicate_classes(docs))
+    counted = count_tokens(docs, tokenizer_file(tokenizer_dir))
+    return pack_documents(counted, tokens=F.col("n_tokens"), classes=near_duplicate_classes(docs))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +51,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The bytes and tokens of every document, and whether it exceeds the context length."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file)
+    counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(tokenizer_dir))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 

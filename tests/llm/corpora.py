@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from ratemart.llm.queries import tokenizer_file
 from tests.helpers import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -34,10 +37,20 @@ def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     return " ".join(_word(chance.randrange(vocabulary)) for _ in range(words))
 
 
+def token_count(text: str) -> int:
+    """A text's length under the production tokenizer, as the `tokenizers` library counts it."""
+    return len(_tokenizer().encode(text, add_special_tokens=False).ids)
+
+
 def leaves_the_jvm(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return any(node in plan for node in ("Python", "InPandas", "InArrow"))
 
 
+@cache
+def _tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file())
+
+
 def _word(number: int) -> str:
     return "".join("ba de fi go ku la me ni po zu".split()[int(digit)] for digit in f"{number:03}")

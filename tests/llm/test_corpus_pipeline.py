@@ -3,7 +3,7 @@
 import corpus_pipeline
 from ratemart.session import materialize
 from tests.helpers import assert_same_rows, frame
-from tests.llm.corpora import documents, prose, with_clashing_columns
+from tests.llm.corpora import documents, prose, token_count, with_clashing_columns
 
 
 def write_tables(spark, folder, rows, items):
@@ -31,7 +31,8 @@ def test_every_stage_takes_effect_and_spares_the_other_documents(spark, tmp_path
     assert_same_rows(docs.where("doc_id = 2").select("text", "n_chars"), [(prose(5, 40), len(prose(5, 40)))])
 
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).groupBy("doc_id").sum("n_tokens")
-    assert_same_rows(packed, [(1, 55), (2, 40), (3, 5000), (4, 0), (5, 0), (None, 40)])
+    texts = [rows[0], (2, prose(5, 40)), (3, essay), (4, ""), (5, ""), (None, prose(6, 40))]
+    assert_same_rows(packed, [(doc_id, token_count(text)) for doc_id, text in texts])
 
 
 def test_empty_tables(spark, tmp_path):

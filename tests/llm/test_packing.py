@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ratemart.llm import queries
 from ratemart.llm.packing import best_fit, pack_documents, packed_sequences
 from tests.helpers import assert_same_rows, frame
-from tests.llm.corpora import documents, prose, with_clashing_columns
+from tests.llm.corpora import documents, prose, token_count, with_clashing_columns
 
 BITS = st.sampled_from([0, 1, 2, 4, 1 << 70])
 
@@ -93,5 +93,13 @@ def test_job_never_puts_near_copies_into_one_bin(spark, tmp_path):
     assert bin_of[2000] != bin_of[2001]
 
 
+def test_job_cuts_a_text_without_spaces_by_its_tokens(spark, tmp_path):
+    text = prose(1, 1500).replace(" ", ",")
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = queries.best_fit_packing(spark, str(tmp_path)).orderBy("piece").collect()
+    full, rest = divmod(token_count(text), 2048)
+    assert full and [piece.n_tokens for piece in pieces] == [2048] * full + [rest]
+
+
 def test_job_leaves_little_padding(spark, sample_dir):
     assert assert_valid_bins(queries.best_fit_packing(spark, sample_dir).collect(), 2048, 2) > 0.97
