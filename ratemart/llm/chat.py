@@ -44,8 +44,9 @@ def rotate_perspectives(
     but not including `end` and counted from 0, of the participant's own messages with their end markers.
 
     No task holds an unbounded dialogue. One of more than `turns_per_part` messages is cut, in order, into `part`s of
-    that many, which count from 0 and are rendered for the participants who speak in them. A long message counts once
-    for every `chars_per_turn` characters, and is never cut itself. Turn numbers only give the order and may have gaps.
+    that many, which count from 0. Every part is rendered for every participant of the dialogue, with an empty mask
+    where they are silent. A long message counts once for every `chars_per_turn` characters, and is never cut itself.
+    Turn numbers only give the order and may have gaps.
 
     Repeated rows count once. Null turns come last. Ties go by speaker and then by text, or by its hash where a cut
     falls among them. A null text is empty. A null or blank speaker is a user named `unknown` and is never the
@@ -62,16 +63,18 @@ def rotate_perspectives(
         F.nullif(name, F.lit("")).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
+    weight = F.least(F.greatest(F.ceil(F.length("text") / chars_per_turn), F.lit(1)), F.lit(turns_per_part))
+    totals = messages.groupBy("conv_id").agg(F.sum(weight).alias("total"))
+    overlong = materialize(totals.where(F.col("total") > turns_per_part))
     dialogues = (
-        _with_parts(messages, turns_per_part, chars_per_turn)
+        _with_parts(messages, overlong, weight, turns_per_part)
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_set(F.struct("no_turn", "turn", "speaker", "text"))).alias("messages"))
     )
 
-    participants = F.filter(F.array_distinct("messages.speaker"), lambda who: who != SYSTEM)
     rendered = F.transform("messages", lambda message: _render(message, F.col("participant"), template))
     return (
-        dialogues.withColumn("participant", F.explode_outer(participants))
+        _with_participants(dialogues, messages, overlong)
         .withColumn("rendered", rendered)
         .select(
             "conv_id",
@@ -84,13 +87,11 @@ def rotate_perspectives(
     )
 
 
-def _with_parts(messages: DataFrame, limit: int, chars_per_turn: int) -> DataFrame:
+def _with_parts(messages: DataFrame, overlong: DataFrame, weight: Column, limit: int) -> DataFrame:
     """Number the messages of overlong dialogues by a running total over ranges, which moves none of their texts."""
     place = F.struct("conv_id", "no_turn", "turn", "speaker", F.xxhash64("text").alias("text_hash"))
-    weight = F.least(F.greatest(F.ceil(F.length("text") / chars_per_turn), F.lit(1)), F.lit(limit))
     weighed = messages.select("conv_id", place.alias("place"), weight.alias("weight"))
-    overlong = weighed.groupBy("conv_id").agg(F.sum("weight").alias("total")).where(F.col("total") > limit)
-    if (overlong := materialize(overlong)).isEmpty():
+    if overlong.isEmpty():
         return messages.withColumn("part", F.lit(0).cast("long"))
 
     to_number = join_back(weighed, overlong, ["conv_id"], "left_semi").distinct()
@@ -100,6 +101,18 @@ def _with_parts(messages: DataFrame, limit: int, chars_per_turn: int) -> DataFra
     return messages.join(materialize(parts), place == F.col("place"), "left").fillna({"part": 0})
 
 
+def _with_participants(parts: DataFrame, messages: DataFrame, overlong: DataFrame) -> DataFrame:
+    """Each part once per `participant` of its dialogue. Only a cut dialogue has any that a part doesn't name itself."""
+    present = F.filter(F.array_distinct("messages.speaker"), lambda who: who != SYSTEM)
+    if overlong.isEmpty():
+        return parts.withColumn("participant", F.explode_outer(present))
+
+    speakers = messages.where(F.col("speaker") != SYSTEM).select("conv_id", "speaker")
+    speakers = materialize(join_back(speakers, overlong, ["conv_id"], "left_semi").distinct())
+    participants = F.when(F.col("speaker").isNull(), present).otherwise(F.array("speaker"))
+    return join_back(parts, speakers, ["conv_id"], "left").withColumn("participant", F.explode_outer(participants))
+
+
 def _render(message: Column, participant: Column, template: ChatTemplate) -> Column:
     own = F.coalesce(message["speaker"] == participant, F.lit(False))
     header = (

@@ -54,6 +54,25 @@ def test_a_huge_dialogue_is_cut_in_order_without_losing_a_turn(spark):
     assert [turn_of[message] for message in messages] == sorted(turn_of.values())
 
 
+def test_every_participant_gets_every_part_of_a_cut_dialogue(spark):
+    spoken = [("system", "be kind"), (None, "hm"), ("Ann", "a"), ("Bo", "why"), ("Cy", "because")]
+    rows = [(conv_id, turn, *message) for conv_id in (1, None) for turn, message in enumerate(spoken)]
+    rows += [(2, 0, "Di", "hi"), *((3, turn, "system", "s") for turn in range(3))]
+    result = rotate_perspectives(frame(spark, rows, TURNS), template=BRIEF, turns_per_part=2)
+    assert not leaves_the_jvm(result)
+    opening = ("S:be kind. unknown:hm. ", [])
+    views = {
+        "Ann": [opening, ("ME:a. Bo:why. ", ["a."]), ("Cy:because. ", [])],
+        "Bo": [opening, ("Ann:a. ME:why. ", ["why."]), ("Cy:because. ", [])],
+        "Cy": [opening, ("Ann:a. Bo:why. ", []), ("ME:because. ", ["because."])],
+    }
+    cut = [(part, who, *view) for who, parts in views.items() for part, view in enumerate(parts)]
+    expected = [(conv_id, *row) for conv_id in (1, None) for row in cut]
+    expected += [(2, 0, "Di", "ME:hi. ", ["hi."]), (3, 0, None, "S:s. S:s. ", []), (3, 1, None, "S:s. ", [])]
+    found = [(row.conv_id, row.part, row.participant, row.text, masked(row)) for row in result.collect()]
+    assert_same_rows(found, expected)
+
+
 def test_only_the_size_of_a_dialogue_cuts_it(spark):
     sparse = [(1, turn, "A", "hi") for turn in (-5, 1_700_000_000, None)]
     repeated = [(2, 0, "A", "hi")] * 9
