@@ -91,3 +91,13 @@ def test_types_are_judged_across_pieces(spark, tmp_path):
     for files in (in_folder, stored_files(archive)):
         found = infer_csv_types(files).drop("file_path").orderBy("column_no")
         assert tuples(found) == [(1, "a", "double", 0), (2, "b", "double", 1)]
+
+
+def test_the_plan_of_cells_does_not_grow_with_the_number_of_layouts(spark, tmp_path, capsys):
+    for no in range(20):
+        pq.write_table(pa.table({f"z{no}": [no, None], "a": ["x", "y"]}), tmp_path / f"{no}.parquet")
+    cells = stage_files(table_files(list_files(spark, drop(tmp_path, {"short.csv": b"z,a\n1\n"})))).cells()
+    cells.explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+    expected = [(f"{no}.parquet", *row) for no in range(20) for row in ((2, [str(no), "x"]), (3, [None, "y"]))]
+    assert_same_rows(cells, [*expected, ("short.csv", 2, ["1"])])
