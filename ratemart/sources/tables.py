@@ -27,19 +27,24 @@ _WRITTEN_VALUES = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_ROWS_PER_CSV_FILE = 200_000
 _ANY_CHARSET = {"spark.sql.legacy.javaCharsets": "true"}
 _STANDARD_INSTANTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _MICROS_PER_TICK = {"s": 1_000_000, "ms": 1_000, "us": 1}
 
 
-def write_csv(rows: DataFrame, folder: str, encoding: str = "UTF-8") -> None:
+def write_csv(rows: DataFrame, folder: str, encoding: str = "UTF-8", rows_per_file: int = _ROWS_PER_CSV_FILE) -> None:
     """Write CSV files to a new folder, each with a header line, even if there are no rows.
 
     Null, NaN and empty text all become an empty field; everything else reads back unchanged. Any Java
     charset will do, such as GB18030 for Chinese editions of Excel.
+
+    CSV whose fields may hold line breaks can't be split, so one task has to read a whole file. The rows therefore
+    go on in a new file after every `rows_per_file`.
     """
+    options = {**_DIALECT, **_WRITTEN_VALUES, "encoding": encoding, "maxRecordsPerFile": rows_per_file}
     with session_settings(rows.sparkSession, _ANY_CHARSET):
-        flatten_to_text(rows).write.options(**_DIALECT, **_WRITTEN_VALUES, encoding=encoding).csv(folder)
+        flatten_to_text(rows).write.options(**options).csv(folder)
 
 
 def scan_csv(

@@ -105,3 +105,10 @@ def test_scanning_workbooks_fails_rather_than_skips(spark, tmp_path):
     drop(tmp_path, {"c.xlsx": b"made-up junk"})
     with pytest.raises(Exception, match="c.xlsx: not valid xlsx"):
         scan_xlsx(spark, str(tmp_path)).collect()
+
+
+def test_a_large_partition_becomes_csv_files_of_bounded_size(spark, tmp_path):
+    write_csv(spark.range(450_000, numPartitions=1), str(tmp_path / "out"))
+    files = [path.read_text().splitlines() for path in sorted((tmp_path / "out").glob("*.csv"))]
+    assert [(lines[0], len(lines) - 1) for lines in files] == [("id", 200_000), ("id", 200_000), ("id", 50_000)]
+    assert [int(line) for lines in files for line in lines[1:]] == list(range(450_000))
