@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +36,22 @@ LASTING_CATALOG = {"spark.sql.catalogImplementation": "hive"}
 
 _SIZE_CACHE_ADAPTIVELY = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+ROWS_PER_TASK = 250_000
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_MOST_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 * 2**20,
+    # In proportion to the split, so that a task still takes as many small files.
+    "spark.sql.files.openCostInBytes": 2**19,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 2**20,
+}
+
 _run_id = ContextVar("run_id", default=uuid.uuid4().hex)
 
+_bounds_lock = Lock()
+_bounded_blocks: Counter[SparkSession] = Counter()
+_applied_bounds: dict[SparkSession, ExitStack] = {}
+
 
 def build_session(app_name: str = "ratemart", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Master and sizing come from `settings` or spark-submit."""
@@ -57,6 +74,30 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, row_count: int = 0) -> Iterator[None]:
+    """Keep the tasks of the jobs that run in a block small enough to sort or hash their rows in memory.
+
+    Spark sizes tasks by compressed bytes, and repetitive rows take ten or more times that in memory. So splits and
+    merged shuffle partitions get smaller, and shuffles get enough partitions for `row_count` rows. Stricter settings
+    stay. Blocks may overlap in several threads; the caller's values come back when the last one ends.
+    """
+    with _bounds_lock:
+        bounds = {key: str(most) for key, most in _MOST_TASK_BYTES.items() if _as_bytes(spark.conf.get(key)) > most}
+        if (partitions := row_count // ROWS_PER_TASK + 1) > int(spark.conf.get(_SHUFFLE_PARTITIONS)):
+            bounds[_SHUFFLE_PARTITIONS] = str(partitions)
+        _applied_bounds.setdefault(spark, ExitStack()).enter_context(session_settings(spark, bounds))
+        _bounded_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _bounds_lock:
+            _bounded_blocks[spark] -= 1
+            if not _bounded_blocks[spark]:
+                del _bounded_blocks[spark]
+                _applied_bounds.pop(spark).close()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached while a block uses them several times. Lost partitions are simply computed again."""
@@ -124,3 +165,9 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
     path = scratch_path(spark, "step")
     rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _as_bytes(size: str) -> int:
+    """A size as Spark's settings spell it, such as `64MB` or `512k`."""
+    number, unit = re.fullmatch(r"([0-9]+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -30,7 +30,7 @@ def stream_damage_detail(runner: StreamRunner, warehouse: Warehouse, raw_damage:
 
     A row is a repeat if all its feed columns match an earlier row's, which a SHA-256 `digest` stored with
     each report shows. Spark's streaming `dropDuplicates` would keep every report ever seen as state and send
-    all copies of one to the same task; here copies are merged before the shuffle, and there is no state.
+    all copies of one to the same task; here masses of copies are merged before the shuffle, and there is no state.
     """
     # Adding zero makes -0.0 and 0.0 the same weight.
     values = [(F.col(name) + 0.0).alias(name) if name == "weight_kg" else name for name in DAMAGE.columns]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratemart.feeds import Feed
-from ratemart.session import cached, session_settings
+from ratemart.session import bounded_tasks, cached, session_settings
 from ratemart.warehouse import DATE, Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,10 +55,12 @@ class StreamRunner:
         warehouse.create(table, rows.schema, [DATE])
 
         def write_batch(batch: DataFrame, _: int) -> None:
-            with cached(batch.distinct()) as arrivals:
-                warehouse.append_new(table, arrivals, key)
+            with cached(batch) as arrivals:
+                warehouse.append_new(table, arrivals, key, distinct=True)
 
-        return self.for_each_batch(rows, table, write_batch)
+        # A query keeps the settings with which it was started.
+        with bounded_tasks(rows.sparkSession):
+            return self.for_each_batch(rows, table, write_batch)
 
     def upsert(
         self, rows: DataFrame, warehouse: Warehouse, table: str, keys: Sequence[str], date_column: str = DATE

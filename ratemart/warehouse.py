@@ -12,18 +12,20 @@ from datetime import date
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratemart.functions.text import quoted
 from ratemart.operators.columns import align_columns
 from ratemart.operators.joins import join_null_safe
-from ratemart.session import run_together, scratch_path
+from ratemart.session import ROWS_PER_TASK, bounded_tasks, run_together, scratch_path
 
 DATE = "biz_date"
 
 _LIVE_SLOTS = "live_slots"
+_SLICE, _IS_STORED = "_date_slice", "_is_stored"
+_HOT_KEY_SAMPLE = 0.001
 _MONTH, _MONTH_OF_DATE = "biz_month", f"coalesce(100 * year({DATE}) + month({DATE}), 0)"
 # Without this table option, overwriting one partition would delete all the others.
 _ONLY_WRITTEN_PARTITIONS = "('partitionOverwriteMode' = 'dynamic')"
@@ -89,9 +91,10 @@ class Warehouse:
         self.create(table, rows.schema, partition_by)
         self._insert(table, rows.hint("rebalance", *partition_by), overwrite=False)
 
-    def append_new(self, table: str, rows: DataFrame, key: str) -> None:
+    def append_new(self, table: str, rows: DataFrame, key: str, *, distinct: bool = False) -> None:
         """Add the rows whose `key` isn't yet stored under their date. Only that column of those dates is read.
 
+        With `distinct`, equal rows are added once.
         The dates are entered in the catalog first, so a repeat sees whatever a failed attempt has written.
         """
         self.create(table, rows.schema, [DATE])
@@ -99,7 +102,10 @@ class Warehouse:
             partitions = " ".join(_clause({DATE: day}) for day in touched)
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {partitions}")
             stored = self.read(table).where(F.col(DATE).isin(touched))
-            self.append(table, rows.join(stored, [DATE, key], "left_anti"), [DATE])
+            if distinct:
+                self._append_distinct(table, rows, stored, key)
+            else:
+                self.append(table, rows.join(stored, [DATE, key], "left_anti"), [DATE])
 
     def overwrite_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions for which `rows` has data, once all tasks have succeeded.
@@ -214,6 +220,27 @@ class Warehouse:
             raise LookupError(f"{unknown} have not been published in {self.name}; run the stage that builds them")
         return [self.spark.sql(self._slot_query(table, live[table], since)) for table in tables]
 
+    def _append_distinct(self, table: str, rows: DataFrame, stored: DataFrame, key: str) -> None:
+        """One shuffle into slices of dates serves to merge copies, to meet the stored keys, and to write few files.
+
+        Only if a key has enough rows to crowd its slice are the copies merged beforehand, in the tasks that read them.
+        """
+        sampled = rows.select(key).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
+        if not sampled.where(F.col("_rows") > _HOT_KEY_SAMPLE * ROWS_PER_TASK / 4).isEmpty():
+            rows = rows.distinct()
+        known = stored.select(DATE, key).where(F.col(key).isNotNull()).withColumn(_IS_STORED, F.lit(True))
+        both = rows.withColumn(_IS_STORED, F.lit(False)).unionByName(known, allowMissingColumns=True)
+        largest_date, total = both.groupBy(DATE).count().agg(F.max("count"), F.sum("count")).first()
+        unseen = (
+            both.withColumn(_SLICE, F.pmod(F.xxhash64(key), F.lit(largest_date // ROWS_PER_TASK + 1)))
+            .repartition(DATE, _SLICE)
+            .distinct()
+            .withColumn(_IS_STORED, F.bool_or(_IS_STORED).over(Window.partitionBy(DATE, _SLICE, key)))
+            .where(~F.col(_IS_STORED))
+        )
+        with bounded_tasks(rows.sparkSession, total):
+            self._insert(table, unseen.drop(_SLICE, _IS_STORED), overwrite=False)
+
     def _slot_query(self, table: str, slot: int | str, since: date | None = None) -> str:
         hidden, conditions = ["slot"], [f"slot = {slot}"]
         if since:

@@ -1,5 +1,6 @@
 """Settings, the shared working folder, and jobs that run side by side."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from threading import Barrier
 from types import SimpleNamespace
@@ -7,7 +8,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from ratemart.session import materialize, run_together, session_settings, shared_folder
+from ratemart.session import ROWS_PER_TASK, bounded_tasks, materialize, run_together, session_settings, shared_folder
 from ratemart.sources.storage import passing_scratch
 
 
@@ -53,3 +54,18 @@ def test_jobs_overlap_and_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ConnectionError):
         run_together(spark, fail, count)
     assert counts == [3]
+
+
+def test_task_bounds_only_tighten_and_last_until_overlapping_blocks_have_all_ended(spark):
+    split, merged = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+    def settings():
+        return [spark.conf.get(key) for key in (split, merged, "spark.sql.shuffle.partitions")]
+
+    with session_settings(spark, {split: "1GB", merged: "8k"}), ExitStack() as first, ExitStack() as second:
+        first.enter_context(bounded_tasks(spark, 99 * ROWS_PER_TASK + 1))
+        second.enter_context(bounded_tasks(spark))
+        first.close()
+        assert settings() == [str(16 * 2**20), "8k", "100"]
+        second.close()
+        assert settings() == ["1GB", "8k", "8"]

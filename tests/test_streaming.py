@@ -165,3 +165,18 @@ def test_there_are_no_bursts_before_the_first_file(spark, runner, warehouse, tmp
     reports = read_feed_stream(spark, str(tmp_path / "nothing"), DAMAGE)
     await_queries(monitors.stream_damage_bursts(runner, warehouse, reports))
     assert monitors.read_damage_bursts(runner, warehouse).isEmpty()
+
+
+def test_new_reports_reach_the_detail_table_through_one_shuffle(runner, warehouse, deliver, monkeypatch, capsys):
+    insert = warehouse._insert
+
+    def explaining(table, rows, **options):
+        rows.explain()
+        insert(table, rows, **options)
+
+    monkeypatch.setattr(warehouse, "_insert", explaining)
+    for waybills in ([1, 1, 2], [2, 3, 3]):
+        reports = deliver([damage_row(waybill_no=no) for no in waybills])
+        await_queries(layers.stream_damage_detail(runner, warehouse, reports))
+        assert capsys.readouterr().out.count("Exchange") == 1
+    assert_same_rows(warehouse.read(layers.LIVE_DAMAGE_DETAIL).select("waybill_no"), [(1,), (2,), (3,)])

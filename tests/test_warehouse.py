@@ -146,3 +146,14 @@ def test_publishing_keeps_the_schema(spark, warehouse):
 def test_blank_and_colliding_column_names_are_refused(spark, names):
     with pytest.raises(ValueError, match="blank or collide"):
         sanitize_columns(rows(spark).toDF(*names))
+
+
+@pytest.mark.parametrize("copies", [2, 200_000])
+def test_distinct_rows_are_appended_unless_their_key_is_stored_under_their_date(spark, warehouse, copies):
+    schema = "k string, n int, biz_date date"
+    stored = [("old", 0, FIRST), (None, 0, FIRST)]
+    new = [("old", 1, SECOND), ("new", 1, FIRST), ("new", 2, FIRST), (None, 0, FIRST), ("old", 3, None)]
+    warehouse.append_new("t", frame(spark, stored, schema), "k", distinct=True)
+    arrivals = frame(spark, [*new, ("old", 9, FIRST)], schema).crossJoin(spark.range(copies)).drop("id")
+    warehouse.append_new("t", arrivals, "k", distinct=True)
+    assert_same_rows(warehouse.read("t"), stored + new)
