@@ -12,7 +12,7 @@ from ratemart.operators.joins import join_null_safe
 from ratemart.operators.summaries import CENTER_DAY, ROUTE_DAY
 from ratemart.operators.totals import feed_totals
 from ratemart.quality.validation import for_both_feeds
-from ratemart.session import materialize
+from ratemart.session import bounded_tasks, materialize
 
 # The daily run cleans a date on the following day; whatever is loaded later needs a backfill.
 ON_TIME_DAYS = 1
@@ -116,7 +116,8 @@ def restated_center_rates(raw: RawFeeds) -> DataFrame:
 def dedupe_damage(raw_damage: DataFrame) -> DataFrame:
     """One row per report (waybill, date text and both centers) as first loaded, with its number of `copies`.
 
-    Rows without a waybill can't be told apart, so they all stay and never enter the shuffle.
+    Rows without a waybill can't be told apart, so they all stay and never enter the shuffle. Tasks sort their rows on
+    both sides of it, so the result is worked out at once, in tasks of bounded size.
     """
     details = ("province", "severity", "bagged")
     has_waybill = F.col("waybill_no").isNotNull()
@@ -127,4 +128,5 @@ def dedupe_damage(raw_damage: DataFrame) -> DataFrame:
         .select(*REPORT_IDENTITY, "first.*", "copies")
     )
     unidentified = raw_damage.where(~has_waybill).select(*REPORT_IDENTITY, *details, "loaded_at")
-    return unidentified.withColumn("copies", F.lit(1)).unionByName(reports)
+    with bounded_tasks(raw_damage.sparkSession, raw_damage.count()):
+        return materialize(unidentified.withColumn("copies", F.lit(1)).unionByName(reports))
