@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratemart.functions.text import route_key
 from ratemart.operators.cleaning import clean_damage, filter_date_range, in_known_provinces
 from ratemart.operators.joins import join_as_of, join_null_safe
-from ratemart.session import materialize
+from ratemart.session import bounded_tasks, materialize
 
 _LEG_SEPARATOR = " > "
 
@@ -70,7 +70,8 @@ def audit_sample(raw_damage: DataFrame, per_stratum: int = 20, seed: int = 42) -
     """A uniform sample of damaged parcels from every province and severity.
 
     The parcels with the lowest seeded hash are drawn, so the sample doesn't depend on row order, and each
-    task passes on only its own lowest few.
+    task passes on only its own lowest few. Tasks hold their distinct parcels in memory, so these candidates are
+    worked out at once, in tasks of bounded size.
     """
     stratum = ["province", "severity"]
     parcels = (
@@ -79,7 +80,14 @@ def audit_sample(raw_damage: DataFrame, per_stratum: int = 20, seed: int = 42) -
         .select(*stratum, "waybill_no")
         .distinct()
     )
-    draw = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), *stratum, "waybill_no"), "waybill_no")
-    picks = parcels.select(*stratum, F.row_number().over(draw).alias("pick_no"), "waybill_no")
+    luck = F.xxhash64(F.lit(seed), *stratum, "waybill_no")
+
+    def draw(rows: DataFrame, *within: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*stratum, *within).orderBy(luck, "waybill_no"))
+        return rows.withColumn("pick_no", place).where(F.col("pick_no") <= per_stratum)
+
+    of_each_task = draw(parcels.withColumn("task", F.spark_partition_id()), "task").drop("task", "pick_no")
     sizes = parcels.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
-    return join_null_safe(picks.where(F.col("pick_no") <= per_stratum), sizes, stratum)
+    with bounded_tasks(raw_damage.sparkSession, raw_damage.count()):
+        candidates = materialize(join_null_safe(of_each_task, sizes, stratum))
+    return draw(candidates).select(*stratum, "pick_no", "waybill_no", "stratum_size")

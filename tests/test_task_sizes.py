@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from ratemart.analytics.parcels import audit_sample
 from ratemart.quality.completeness import dedupe_damage
 from ratemart.session import materialize, session_settings
 from tests import helpers
@@ -30,3 +31,8 @@ def reports(spark):
 def test_reports_are_deduplicated_in_small_tasks(reports):
     found = dedupe_damage(reports).select("waybill_no", "province", "loaded_at", "copies")
     assert_same_rows(found, [(no, "East", LOADS[0], 2) for no in WAYBILLS])
+
+
+def test_a_sample_is_drawn_in_small_tasks(reports):
+    found = audit_sample(reports, per_stratum=3).select("province", "pick_no", "stratum_size")
+    assert_same_rows(found, [("East", pick_no, 10) for pick_no in (1, 2, 3)])
