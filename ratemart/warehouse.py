@@ -269,7 +269,9 @@ class Warehouse:
 
     def _insert(self, table: str, rows: DataFrame, *, overwrite: bool) -> None:
         aligned = align_columns(rows, table, self.spark.table(self.qualified(table)).columns)
-        aligned.write.insertInto(self.qualified(table), overwrite=overwrite)
+        # Each task sorts all its rows by partition before it writes them.
+        with bounded_tasks(rows.sparkSession):
+            aligned.write.insertInto(self.qualified(table), overwrite=overwrite)
 
 
 def _partition_name(partition_by: Sequence[str]) -> Column:

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratemart.analytics.parcels import audit_sample
+from ratemart.feeds import RawFeeds
+from ratemart.plans.stages import DAMAGE_DETAIL, backfill_detail
 from ratemart.quality.completeness import dedupe_damage
 from ratemart.session import materialize, session_settings
 from tests import helpers
@@ -36,3 +38,8 @@ def test_reports_are_deduplicated_in_small_tasks(reports):
 def test_a_sample_is_drawn_in_small_tasks(reports):
     found = audit_sample(reports, per_stratum=3).select("province", "pick_no", "stratum_size")
     assert_same_rows(found, [("East", pick_no, 10) for pick_no in (1, 2, 3)])
+
+
+def test_a_backfill_is_written_in_small_tasks(spark, warehouse, reports):
+    backfill_detail(warehouse, RawFeeds(reports, helpers.volume_frame(spark, [])), helpers.day("2024-03-01"))
+    assert_same_rows(warehouse.read(DAMAGE_DETAIL).select("province"), [("East",)] * 20)
