@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratemart.analytics.parcels import audit_sample
 from ratemart.feeds import RawFeeds
+from ratemart.plans.catch_up import backfill_stale_dates
 from ratemart.plans.stages import DAMAGE_DETAIL, backfill_detail
 from ratemart.quality.completeness import dedupe_damage
 from ratemart.session import materialize, session_settings
@@ -43,3 +44,9 @@ def test_a_sample_is_drawn_in_small_tasks(reports):
 def test_a_backfill_is_written_in_small_tasks(spark, warehouse, reports):
     backfill_detail(warehouse, RawFeeds(reports, helpers.volume_frame(spark, [])), helpers.day("2024-03-01"))
     assert_same_rows(warehouse.read(DAMAGE_DETAIL).select("province"), [("East",)] * 20)
+
+
+def test_stale_dates_are_rebuilt_in_small_tasks(spark, warehouse, reports):
+    stale = backfill_stale_dates(warehouse, RawFeeds(reports, helpers.volume_frame(spark, [])))
+    assert_same_rows(stale, [("damage", helpers.day("2024-03-01"), 0, 20)])
+    assert_same_rows(warehouse.read(DAMAGE_DETAIL).select("province"), [("East",)] * 20)
