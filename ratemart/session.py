@@ -39,6 +39,7 @@ _SIZE_CACHE_ADAPTIVELY = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitio
 ROWS_PER_TASK = 250_000
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _MOST_TASK_BYTES = {
     "spark.sql.files.maxPartitionBytes": 16 * 2**20,
     # In proportion to the split, so that a task still takes as many small files.
@@ -75,17 +76,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 @contextmanager
-def bounded_tasks(spark: SparkSession, row_count: int = 0) -> Iterator[None]:
+def bounded_tasks(spark: SparkSession, row_count: int = 0, *, open_files: int = 0) -> Iterator[None]:
     """Keep the tasks of the jobs that run in a block small enough to sort or hash their rows in memory.
 
     Spark sizes tasks by compressed bytes, and repetitive rows take ten or more times that in memory. So splits and
     merged shuffle partitions get smaller, and shuffles get enough partitions for `row_count` rows. Stricter settings
     stay. Blocks may overlap in several threads; the caller's values come back when the last one ends.
+
+    With `open_files`, a task that writes a partitioned table passes each row straight to its partition's file instead
+    of sorting them all first. Once it has that many files open, it sorts the rest. A session's own number stays.
     """
     with _bounds_lock:
         bounds = {key: str(most) for key, most in _MOST_TASK_BYTES.items() if _as_bytes(spark.conf.get(key)) > most}
         if (partitions := row_count // ROWS_PER_TASK + 1) > int(spark.conf.get(_SHUFFLE_PARTITIONS)):
             bounds[_SHUFFLE_PARTITIONS] = str(partitions)
+        if open_files and not int(spark.conf.get(_OPEN_FILES)):
+            bounds[_OPEN_FILES] = str(open_files)
         _applied_bounds.setdefault(spark, ExitStack()).enter_context(session_settings(spark, bounds))
         _bounded_blocks[spark] += 1
     try:

@@ -23,6 +23,9 @@ from ratemart.session import ROWS_PER_TASK, bounded_tasks, run_together, scratch
 
 DATE = "biz_date"
 
+# Every open Parquet file has buffers of its own.
+OPEN_FILES_PER_TASK = 16
+
 _LIVE_SLOTS = "live_slots"
 _SLICE, _IS_STORED = "_date_slice", "_is_stored"
 _HOT_KEY_SAMPLE = 0.001
@@ -239,7 +242,7 @@ class Warehouse:
             .where(~F.col(_IS_STORED))
         )
         with bounded_tasks(rows.sparkSession, total):
-            self._insert(table, unseen.drop(_SLICE, _IS_STORED), overwrite=False)
+            self._insert(table, unseen.drop(_SLICE, _IS_STORED), overwrite=False, is_sorted=True)
 
     def _slot_query(self, table: str, slot: int | str, since: date | None = None) -> str:
         hidden, conditions = ["slot"], [f"slot = {slot}"]
@@ -267,10 +270,10 @@ class Warehouse:
     def _live_slots(self) -> dict[str, int]:
         return self.read(_LIVE_SLOTS).first().asDict() if self.exists(_LIVE_SLOTS) else {}
 
-    def _insert(self, table: str, rows: DataFrame, *, overwrite: bool) -> None:
+    def _insert(self, table: str, rows: DataFrame, *, overwrite: bool, is_sorted: bool = False) -> None:
         aligned = align_columns(rows, table, self.spark.table(self.qualified(table)).columns)
-        # Each task sorts all its rows by partition before it writes them.
-        with bounded_tasks(rows.sparkSession):
+        # Sorting by partition would hold all of a task's rows, and a few compressed megabytes can be millions of them.
+        with bounded_tasks(rows.sparkSession, open_files=0 if is_sorted else OPEN_FILES_PER_TASK):
             aligned.write.insertInto(self.qualified(table), overwrite=overwrite)
 
 

@@ -69,3 +69,12 @@ def test_task_bounds_only_tighten_and_last_until_overlapping_blocks_have_all_end
         assert settings() == [str(16 * 2**20), "8k", "100"]
         second.close()
         assert settings() == ["1GB", "8k", "8"]
+
+
+@pytest.mark.parametrize("own, applied", [("0", "16"), ("4", "4")])
+def test_open_files_are_allowed_for_a_block_unless_the_caller_chose_a_number(spark, own, applied):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    with session_settings(spark, {key: own}):
+        with bounded_tasks(spark, open_files=16):
+            assert spark.conf.get(key) == applied
+        assert spark.conf.get(key) == own

@@ -1,8 +1,9 @@
 """Jobs that hold their rows in memory take them in small portions. The reports are made up for the tests."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ratemart.analytics.parcels import audit_sample
@@ -11,6 +12,7 @@ from ratemart.plans.catch_up import backfill_stale_dates
 from ratemart.plans.stages import DAMAGE_DETAIL, backfill_detail
 from ratemart.quality.completeness import dedupe_damage
 from ratemart.session import materialize, session_settings
+from ratemart.warehouse import DATE, OPEN_FILES_PER_TASK
 from tests import helpers
 from tests.helpers import assert_same_rows
 
@@ -31,6 +33,19 @@ def reports(spark):
         yield marked
 
 
+@pytest.fixture
+def insert_plans(spark, monkeypatch):
+    """The plan of every insert into a table, under the settings with which it ran."""
+    plans, insert = [], DataFrameWriter.insertInto
+
+    def explained_insert(writer, table, overwrite):
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {table} SELECT * FROM {{rows}}", rows=writer._df).first().plan)
+        insert(writer, table, overwrite)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", explained_insert)
+    return plans
+
+
 def test_reports_are_deduplicated_in_small_tasks(reports):
     found = dedupe_damage(reports).select("waybill_no", "province", "loaded_at", "copies")
     assert_same_rows(found, [(no, "East", LOADS[0], 2) for no in WAYBILLS])
@@ -50,3 +65,20 @@ def test_stale_dates_are_rebuilt_in_small_tasks(spark, warehouse, reports):
     stale = backfill_stale_dates(warehouse, RawFeeds(reports, helpers.volume_frame(spark, [])))
     assert_same_rows(stale, [("damage", helpers.day("2024-03-01"), 0, 20)])
     assert_same_rows(warehouse.read(DAMAGE_DETAIL).select("province"), [("East",)] * 20)
+
+
+def test_stale_dates_are_written_without_sorting_their_rows(spark, warehouse, insert_plans):
+    dates = ["2024-03-01", "2024-03-02"] * 3
+    damage, volume = ([row(biz_date=text) for text in dates] for row in (helpers.damage_row, helpers.volume_row))
+    backfill_stale_dates(warehouse, helpers.raw_feeds(spark, damage, volume))
+    assert [("WriteFiles" in plan, "Sort" in plan) for plan in insert_plans] == [(True, False)] * 2
+    assert_same_rows(warehouse.read(DAMAGE_DETAIL).select(DATE), [(helpers.day(text),) for text in dates])
+
+
+def test_a_task_with_more_dates_than_open_files_writes_each_whole_to_one_file(spark, warehouse):
+    dates = [None, *(helpers.day("2024-03-01") + timedelta(no) for no in range(2 * OPEN_FILES_PER_TASK))]
+    rows = [(n, day) for n in (1, 1, None) for day in dates]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        warehouse.overwrite_partitions("t", helpers.frame(spark, rows, "n int, biz_date date"), [DATE])
+    assert_same_rows(warehouse.read("t"), rows)
+    assert len(warehouse.read("t").inputFiles()) == len(dates)
